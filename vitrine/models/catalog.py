@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.concurrency import for_each
+from vitrine.errors import SourceError
 from vitrine.functions.labels import CatalogueStatus
 from vitrine.models import bronze, dimensional, marts, silver
+from vitrine.operators.dedup import keep_latest
 from vitrine.parameters import DEFAULTS, Parameters
 from vitrine.scratch import checkpoint
 from vitrine.sources.files import SOURCES, read_source
@@ -148,6 +150,8 @@ class Tables:
         if self.is_stored(name):
             rows = self._readers[name]()
             return rows.drop(BUILD_TIME) if name in SILVER else rows
+        if name not in MODELS:
+            raise SourceError(f"table {name} is not available here")
         if name not in self._derived:
             self._derived[name] = MODELS[name].build(self)
         return self._derived[name]
@@ -176,6 +180,14 @@ class Tables:
             return silver.catalogued_products(self["bronze_produtos"], self.parameters)
         return self["silver_produtos"].where(F.col("status_cadastro") == CatalogueStatus.CATALOGUED)
 
+    def latest_prices(self) -> DataFrame:
+        """Each competitor's most recent price of each product, without first reducing to days."""
+        if self.is_stored("silver_preco_competidores"):
+            seen = self["silver_preco_competidores"].select(*bronze.COLUMNS["preco_competidores"])
+        else:
+            seen = silver.price_records(self["bronze_preco_competidores"])
+        return keep_latest(seen, silver.LATEST_PRICE_EVER)
+
     def buyers(self) -> DataFrame:
         """The customer mart without its rank, which is costly to derive."""
         if self.is_stored(CUSTOMER_MART):

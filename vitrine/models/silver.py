@@ -45,6 +45,9 @@ LATEST_OBSERVATION = Precedence(
     time="data_coleta",
     ties=("nome_concorrente", "preco_concorrente"),
 )
+LATEST_PRICE_EVER = Precedence(
+    key=("id_produto", "nome_concorrente"), time="data_coleta", ties=("preco_concorrente",)
+)
 
 
 def typed(bronze: DataFrame, source: str) -> DataFrame:
@@ -151,13 +154,19 @@ def products(
     return catalogued_products(bronze, parameters).unionByName(inferred_products(bronze, mentions))
 
 
+def price_records(bronze: DataFrame) -> DataFrame:
+    """Every valid observation of a competitor's price, in standard spelling."""
+    name = text.clean_title("nome_concorrente")
+    return _valid(bronze, "preco_competidores").withColumn("nome_concorrente", name)
+
+
 def competitor_prices(bronze: DataFrame) -> DataFrame:
     """The last valid observation per product, competitor and day, with a hash of those as key."""
-    observations = (
-        _valid(bronze, "preco_competidores")
-        .withColumn("nome_concorrente", text.clean_title("nome_concorrente"))
-        .withColumn("competitor", F.lower("nome_concorrente"))
-        .withColumn("data_da_coleta", F.col("data_coleta").cast("date"))
+    observations = price_records(bronze).withColumns(
+        {
+            "competitor": F.lower("nome_concorrente"),
+            "data_da_coleta": F.col("data_coleta").cast("date"),
+        }
     )
     # Comparing the parts instead of their hash spares the hashing wherever the key is not read.
     parts = ("id_produto", "competitor", "data_da_coleta")

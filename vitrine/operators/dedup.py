@@ -1,6 +1,6 @@
 """Choosing one row among the versions of a record."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +22,10 @@ class Precedence:
         """The sort order that puts the winner first."""
         return [F.desc_nulls_last(self.time), *map(F.asc_nulls_last, self.ties)]
 
+    def per_time(self) -> "Precedence":
+        """The same rule among the versions of one time only, which keeps the history."""
+        return replace(self, key=(*self.key, self.time))
+
 
 def keep_latest(versions: DataFrame, precedence: Precedence) -> DataFrame:
     """The winning row of each key.

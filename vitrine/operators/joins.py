@@ -1,11 +1,16 @@
 """Equi-joins whose left side may be dominated by one key."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.operators.frames import union_all
+from vitrine.scratch import checkpoint
+
+# The most rows of a few ids and numbers that are sent to every executor: some 100 MB.
+BROADCAST_ROWS = 2_000_000
 
 
 def lookup(
@@ -34,6 +39,43 @@ def lookup(
     return facts.join(other.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
+def sized_lookup(
+    facts: DataFrame, other: DataFrame, size: int, keys: str | Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A ``lookup`` in a narrow table that is known to hold at most ``size`` rows.
+
+    Adaptive execution learns that a side is small only after it has shuffled both. A count taken
+    beforehand spares the facts that shuffle.
+    """
+    return lookup(facts, F.broadcast(other) if size <= BROADCAST_ROWS else other, keys, how)
+
+
+@dataclass(frozen=True)
+class KeySet:
+    """Distinct keys, computed once and counted, by which large tables are filtered."""
+
+    keys: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "KeySet":
+        """The distinct rows of ``rows``, all of whose columns form the key."""
+        keys = checkpoint(rows.distinct())
+        return cls(keys, keys.count())
+
+    def inside(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """The rows whose ``columns``, by default named as here, hold one of the keys."""
+        return self._join(rows, columns, "left_semi") if self.size else rows.limit(0)
+
+    def outside(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """The rows that ``inside`` leaves out."""
+        return self._join(rows, columns, "left_anti") if self.size else rows
+
+    def _join(self, rows: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
+        columns = columns or self.keys.columns
+        return sized_lookup(rows, self.keys.toDF(*columns), self.size, columns, how)
+
+
 def missing_keys(dimension: DataFrame, facts: Sequence[DataFrame], key: str) -> DataFrame:
     """Each non-null ``key`` that occurs in some fact table but not in the dimension, once."""
     mentioned = union_all(fact.select(key) for fact in facts).withColumn("known", F.lit(False))

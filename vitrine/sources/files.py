@@ -1,6 +1,7 @@
 """Delivered Parquet files, in a folder of any file system that Spark can reach."""
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +36,9 @@ DELTA_SUFFIX = "_delta"
 COMMIT_MARKER = "_SUCCESS"
 MARK_COMMIT = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# Spark assumes exabytes for rows that do not come from files.
+_UNKNOWN_SIZE = 2**56
+
 
 def source_path(folder: str, name: str) -> str:
     """The file, or folder of files, that holds a source."""
@@ -52,7 +56,7 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_sources(
-    spark: SparkSession, folder: str, names: tuple[str, ...] = SOURCES, suffix: str = ""
+    spark: SparkSession, folder: str, names: Iterable[str] = SOURCES, suffix: str = ""
 ) -> dict[str, DataFrame]:
     """Find all named sources, so that a missing one fails a job before it writes anything."""
     return for_each(spark, names, lambda name: read_source(spark, folder, name + suffix))
@@ -65,3 +69,9 @@ def committed_folders(spark: SparkSession, parent: str, pattern: str = "*") -> l
     settings = spark._jsparkSession.sessionState().newHadoopConf()
     found = markers.getFileSystem(settings).globStatus(markers) or []
     return [marker.getPath().getParent().getName() for marker in found]
+
+
+def scan_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a plain scan, or 0 if Spark cannot tell. No data is read."""
+    size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size if size < _UNKNOWN_SIZE else 0

@@ -92,23 +92,24 @@ class Warehouse:
     def _create_namespace(self, schema: str) -> None:
         self.spark.sql(
             f"CREATE NAMESPACE IF NOT EXISTS {self.namespace(schema)} "
-            f"LOCATION {_quoted(f'{self.location}/{schema}')}"
+            f"LOCATION {quoted(f'{self.location}/{schema}')}"
         )
 
     def _register(self, schema: str, name: str) -> None:
         self._create_namespace(schema)
         qualified = self.qualified(schema, name)
-        location = _quoted(self.path(schema, name))
+        location = quoted(self.path(schema, name))
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION {location}")
         if any(column.isPartition for column in self.spark.catalog.listColumns(qualified)):
             self.spark.catalog.recoverPartitions(qualified)
 
 
+def quoted(text: str) -> str:
+    """Text as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
         raise SettingsError(f"{name!r} is not a usable name: use letters, digits and _")
     return name
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
