@@ -4,7 +4,7 @@ import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -23,3 +23,8 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     document = json.dumps([dict(zip(row_type.names, row, strict=True)) for row in rows])
     constant = F.from_json(F.lit(document), ArrayType(row_type))
     return spark.range(1, numPartitions=1).select(F.inline(constant))
+
+
+def literal_array(numbers: Iterable[object], element_type: str) -> Column:
+    """Numbers as one constant array, built in a single call to the JVM however many there are."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{element_type}>")

@@ -11,6 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.operators.frames import literal_array
 from vitrine.scratch import checkpoint
 
 SLICE = "_slice"
@@ -53,5 +54,5 @@ def _earlier_slices(sliced: DataFrame, amount: Column) -> Column:
     per_slice = sliced.groupBy(SLICE).agg(F.sum(amount).alias("total"))
     totals = dict(per_slice.collect())
     earlier = (totals.get(number, 0) for number in range(max(totals, default=0)))
-    offsets = F.split(F.lit(",".join(map(str, accumulate(earlier, initial=0)))), ",")
-    return F.get(offsets.cast(f"array<{dict(per_slice.dtypes)['total']}>"), F.col(SLICE))
+    offsets = literal_array(accumulate(earlier, initial=0), dict(per_slice.dtypes)["total"])
+    return F.get(offsets, F.col(SLICE))

@@ -18,8 +18,9 @@ def refresh(
 ) -> Tables:
     """Load the raw tables, then rebuild every model. A failed load leaves all models as they were.
 
-    Every table is replaced whatever state it is in, so a run that stopped anywhere is repaired by
-    running again. Data checks are a separate job and never hold back publication.
+    Stale and half-written tables are replaced like any other, so a run that stopped anywhere is
+    repaired by running again; give the warehouse a ``run_id`` to keep what that run had finished.
+    Data checks are a separate job and never hold back publication.
     """
     load_raw(folder, warehouse)
     return transform(warehouse, parameters, quarantine=quarantine)

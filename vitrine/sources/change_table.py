@@ -20,8 +20,8 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from vitrine.errors import SourceError
 from vitrine.operators.frames import union_all
-from vitrine.sources.files import MARK_COMMIT, committed_folders, scan_bytes
-from vitrine.sources.warehouse import quoted
+from vitrine.sources.files import MARK_COMMIT, marked_folders, scan_bytes
+from vitrine.sources.warehouse import sql_string
 
 SIGN = "_sign"
 VERSION = "_version"
@@ -124,7 +124,7 @@ class ChangeTable:
         return [self._path(folder) for folder in self._folders() if folder not in (snapshot, *later)]
 
     def _folders(self) -> list[_Folder]:
-        return sorted(map(_Folder.parse, committed_folders(self.spark, self.location)))
+        return sorted(map(_Folder.parse, marked_folders(self.spark, self.location)))
 
     def _needed(self, as_of: int | None = None) -> tuple[_Folder, list[_Folder]]:
         folders = [folder for folder in self._folders() if as_of is None or folder.version <= as_of]
@@ -146,7 +146,7 @@ class ChangeTable:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._catalog_name(folder)} ({rows.schema.toDDL()}) "
             f"USING parquet CLUSTERED BY ({', '.join(self.key)}) INTO {folder.buckets} BUCKETS "
-            f"LOCATION {quoted(self._path(folder))}"
+            f"LOCATION {sql_string(self._path(folder))}"
         )
         return self.spark.table(self._catalog_name(folder))
 

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterable
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.concurrency import for_each
@@ -62,16 +63,28 @@ def read_sources(
     return for_each(spark, names, lambda name: read_source(spark, folder, name + suffix))
 
 
-def committed_folders(spark: SparkSession, parent: str, pattern: str = "*") -> list[str]:
-    """Names of the folders in ``parent`` that match a glob and hold a finished write."""
+def marked_folders(
+    spark: SparkSession, parent: str, pattern: str = "*", marker: str = COMMIT_MARKER
+) -> list[str]:
+    """Names of the folders in ``parent`` that match a glob and hold a marker file."""
     literal_parent = re.sub(r"([\\*?\[\]{}])", r"\\\1", parent)
-    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{literal_parent}/{pattern}/{COMMIT_MARKER}")
-    settings = spark._jsparkSession.sessionState().newHadoopConf()
-    found = markers.getFileSystem(settings).globStatus(markers) or []
-    return [marker.getPath().getParent().getName() for marker in found]
+    file_system, markers = _resolve(spark, f"{literal_parent}/{pattern}/{marker}")
+    found = file_system.globStatus(markers) or []
+    return [status.getPath().toString().split("/")[-2] for status in found]
+
+
+def mark_folder(spark: SparkSession, folder: str, marker: str) -> None:
+    """Leave an empty marker file in a folder."""
+    file_system, path = _resolve(spark, f"{folder}/{marker}")
+    file_system.create(path).close()
 
 
 def scan_bytes(scan: DataFrame) -> int:
     """The size of the files behind a plain scan, or 0 if Spark cannot tell. No data is read."""
     size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     return size if size < _UNKNOWN_SIZE else 0
+
+
+def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -3,15 +3,19 @@
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.errors import SettingsError, SourceError
 from vitrine.scratch import shared_folder, unique_name
-from vitrine.sources.files import MARK_COMMIT, committed_folders
+from vitrine.sources.files import MARK_COMMIT, mark_folder, marked_folders
 
 RAW = "raw"
 
+# A session set to dynamic overwrites would keep the days that the new rows no longer have.
+_WHOLE_TABLE = {"partitionOverwriteMode": "static"}
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -21,12 +25,15 @@ class Warehouse:
         prefix: Keeps warehouses apart that share a catalog. May be empty.
         partition_by_date: Store the large tables in one folder per day, so that date filters skip
             files. It costs a shuffle per table and pays off once a day fills whole files.
+        run_id: Names one build from fixed inputs, such as the date of a delivery. Tables that this
+            run has finished are not written again, so a restart resumes instead of starting over.
     """
 
     spark: SparkSession
     location: str
     prefix: str = ""
     partition_by_date: bool = False
+    run_id: str | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -57,7 +64,7 @@ class Warehouse:
         """
         qualified = self.qualified(schema, name)
         if not self.spark.catalog.tableExists(qualified):
-            if not committed_folders(self.spark, f"{self.location}/{schema}", name):
+            if not marked_folders(self.spark, f"{self.location}/{schema}", name):
                 raise SourceError(f"table {qualified} is not published in {self.location}")
             self._register(schema, name)
         return self.spark.table(qualified)
@@ -66,14 +73,20 @@ class Warehouse:
         self, schema: str, name: str, rows: DataFrame, date_column: str | None = None
     ) -> DataFrame:
         """Store ``rows`` in place of a table's earlier rows and columns, and read them back."""
+        marker = self.run_id and f"_RUN_{quote(self.run_id, safe='')}"
+        if marker and marked_folders(self.spark, f"{self.location}/{schema}", name, marker):
+            return self.table(schema, name)
         self._create_namespace(schema)
         writer = rows.write
         if date_column and self.partition_by_date:
             # Rebalancing gathers each day into few files, yet splits a day that is too large.
             writer = rows.hint("rebalance", date_column).write.partitionBy(date_column)
-        qualified = self.qualified(schema, name)
-        path = self.path(schema, name)
-        writer.saveAsTable(qualified, format="parquet", mode="overwrite", path=path, **MARK_COMMIT)
+        qualified, path = self.qualified(schema, name), self.path(schema, name)
+        writer.options(**MARK_COMMIT, **_WHOLE_TABLE).saveAsTable(
+            qualified, format="parquet", mode="overwrite", path=path
+        )
+        if marker:
+            mark_folder(self.spark, path, marker)
         return self.spark.table(qualified)
 
     def replace_view(
@@ -92,19 +105,19 @@ class Warehouse:
     def _create_namespace(self, schema: str) -> None:
         self.spark.sql(
             f"CREATE NAMESPACE IF NOT EXISTS {self.namespace(schema)} "
-            f"LOCATION {quoted(f'{self.location}/{schema}')}"
+            f"LOCATION {sql_string(f'{self.location}/{schema}')}"
         )
 
     def _register(self, schema: str, name: str) -> None:
         self._create_namespace(schema)
         qualified = self.qualified(schema, name)
-        location = quoted(self.path(schema, name))
+        location = sql_string(self.path(schema, name))
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION {location}")
         if any(column.isPartition for column in self.spark.catalog.listColumns(qualified)):
             self.spark.catalog.recoverPartitions(qualified)
 
 
-def quoted(text: str) -> str:
+def sql_string(text: str) -> str:
     """Text as a SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitrine.errors import SettingsError
 from vitrine.scratch import new_folder
 from vitrine.sources.files import SOURCE_SCHEMAS, read_source, source_path
 
@@ -26,6 +27,10 @@ class Inbox:
     files_per_batch: int | None = None
     schema: str | None = None
 
+    def __post_init__(self) -> None:
+        if self.source not in SOURCE_SCHEMAS:
+            raise SettingsError(f"unknown source {self.source}; use {', '.join(SOURCE_SCHEMAS)}")
+
     @classmethod
     def replaying(cls, spark: SparkSession, folder: str, source: str, batches: int = 3) -> "Inbox":
         """A finished delivery as an inbox that empties in about ``batches`` batches.

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vitrine.incremental.store import Store
 from vitrine.operators.frames import union_all
+from vitrine.sources.files import source_path
 from vitrine.streaming.inbox import Inbox
 
 # Spark's readers skip folders that start with an underscore.
@@ -19,14 +20,17 @@ _PROGRESS = "_progress"
 
 
 def land(
-    spark: SparkSession, inbox: Inbox, table: str, interval: str | None = None
+    spark: SparkSession, inbox: Inbox, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append every arriving row, unchanged and exactly once, to the Parquet table at ``table``.
+    """Append every arriving row, unchanged and exactly once, to ``<folder>/<source>.parquet``.
+
+    Batch jobs can take ``folder`` as their source at any time, and see only whole batches.
 
     Args:
         interval: How often to look for files, such as ``1 minute``. If unset, the job ends once it
             has handled the files that are waiting.
     """
+    table = source_path(folder, inbox.source)
     writer = inbox.stream(spark).writeStream.format("parquet").option("path", table)
     return _start(writer, f"{table}/{_PROGRESS}", interval)
 

@@ -12,16 +12,16 @@ from vitrine.models.bronze import COLUMNS
 from vitrine.models.catalog import SALES_MART
 from vitrine.quality.audits import first_fault
 from vitrine.scratch import new_folder
-from vitrine.sources.files import SOURCE_SCHEMAS, read_sources
+from vitrine.sources.files import SOURCE_SCHEMAS, read_sources, source_path
 from vitrine.streaming.inbox import Inbox
 from vitrine.streaming.jobs import follow, land
 
 
 def stream_land_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Land arriving sales in a raw table, and count its rows and invalid rows by sale date."""
-    table = new_folder(spark, "raw_vendas")
-    land(spark, Inbox.replaying(spark, folder, "vendas"), table).awaitTermination()
-    landed = spark.read.schema(SOURCE_SCHEMAS["vendas"]).parquet(table)
+    raw = new_folder(spark, "raw")
+    land(spark, Inbox.replaying(spark, folder, "vendas"), raw).awaitTermination()
+    landed = spark.read.schema(SOURCE_SCHEMAS["vendas"]).parquet(source_path(raw, "vendas"))
     day = F.coalesce(F.col("data_venda").cast("date").cast("string"), F.lit(NOT_INFORMED))
     return landed.groupBy(day.alias("sale_date")).agg(
         F.count("*").alias("rows_landed"),
