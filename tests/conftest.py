@@ -3,8 +3,11 @@
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import sample_folder
+from tests.deliveries import WORKED_EXAMPLE, hostile_delivery
+from tests.support import sample_folder, write_sources
+from vitrine.scratch import unique_name
 from vitrine.session import build_session
+from vitrine.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
@@ -52,3 +55,27 @@ def many_partitions(configure):
 def sample() -> str:
     """The smallest sample delivery."""
     return sample_folder("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def example(spark, tmp_path_factory) -> str:
+    """The delivery whose results are worked out by hand."""
+    return write_sources(tmp_path_factory.mktemp("example"), **WORKED_EXAMPLE)
+
+
+@pytest.fixture(scope="session")
+def hostile(spark, tmp_path_factory) -> str:
+    """A delivery of nothing but special cases."""
+    return write_sources(tmp_path_factory.mktemp("hostile"), **hostile_delivery())
+
+
+@pytest.fixture(scope="session")
+def empty(spark, tmp_path_factory) -> str:
+    """A delivery whose tables have no rows."""
+    return write_sources(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    """An empty warehouse with namespaces of its own."""
+    return Warehouse(spark, str(tmp_path / "ware house"), unique_name("test"))
