@@ -30,7 +30,7 @@ def product_pairs(baskets: Baskets) -> DataFrame:
         "baskets_a",
         "baskets_b",
         confidence.alias("confidence"),
-        ratio(confidence * baskets.count(), "baskets_b").alias("lift"),
+        ratio(confidence * baskets.count, "baskets_b").alias("lift"),
     )
 
 

@@ -16,6 +16,7 @@ from vitrine.operators.median import with_median
 from vitrine.scratch import checkpoint
 
 _SERIES = ("id_produto", "nome_concorrente")
+_WEEK = 7
 
 
 def current_position(latest_prices: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -64,24 +65,36 @@ def undercut_sales(sales: DataFrame, prices: DataFrame) -> DataFrame:
 def sales_against_market(sales: DataFrame, prices: DataFrame, shelf_life: int = 30) -> DataFrame:
     """Each sale with the number and the lowest of the competitor prices current on its date.
 
-    An observation is current for ``shelf_life`` days or until the next of its series. Spreading it
-    over those days gives one market row per product and day, which each sale finds by equality.
+    An observation is current for ``shelf_life`` days or until the next of its series. The market is
+    worked out beforehand, so a sale finds it by equality instead of searching a range of dates. It
+    has one row per product and week with seven values each, far fewer rows than one per day.
     """
-    seen = F.col("data_da_coleta")
-    lifetime = F.least(F.datediff(F.lead(seen).over(_along_series()), seen), F.lit(shelf_life))
+    seen = F.unix_date("data_da_coleta")
+    first, last = F.col("first_day"), F.col("last_day")
+    current = [
+        F.when((F.col("week") * _WEEK + weekday).between(first, last), F.col("preco_concorrente"))
+        for weekday in range(_WEEK)
+    ]
+    expiry = F.least(F.lead(seen).over(_along_series()), seen + shelf_life)
     market = (
-        prices.withColumn("lifetime", lifetime)
-        .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("lifetime") - 1)))
-        .groupBy("id_produto", F.date_add(seen, "age").alias("data_venda"))
-        .agg(F.count("*").alias("competitors"), F.min("preco_concorrente").alias("lowest_price"))
+        prices.withColumns({"first_day": seen, "last_day": expiry - 1})
+        .withColumn("week", F.explode(F.sequence(F.floor(first / _WEEK), F.floor(last / _WEEK))))
+        .groupBy("id_produto", "week")
+        .agg(
+            F.array(*map(F.count, current)).alias("competitors"),
+            F.array(*map(F.min, current)).alias("lowest"),
+        )
     )
-    return lookup(sales, market, ["id_produto", "data_venda"]).select(
+    sold = F.unix_date("data_venda")
+    competitors, lowest = (F.get(days, F.pmod(sold, _WEEK)) for days in ("competitors", "lowest"))
+    sales = sales.withColumn("week", F.floor(sold / _WEEK))
+    return lookup(sales, market, ["id_produto", "week"]).select(
         "id_venda",
         "id_produto",
         "preco_unitario",
-        money.or_zero("competitors").alias("total_concorrentes"),
-        "lowest_price",
-        money.percent_above(F.col("preco_unitario"), F.col("lowest_price")).alias("gap_pct"),
+        money.or_zero(competitors).alias("total_concorrentes"),
+        lowest.alias("lowest_price"),
+        money.percent_above(F.col("preco_unitario"), lowest).alias("gap_pct"),
     )
 
 

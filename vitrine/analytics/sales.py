@@ -1,6 +1,9 @@
 """Sales over time, by category and by product. ``sales`` is the sales fact throughout."""
 
-from pyspark.sql import DataFrame, Window
+import operator
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions import dates, labels, money
@@ -17,6 +20,8 @@ ALL_VALUES = "Total"
 # The percentage of all revenue that the products ahead must stay below, for each class but the last.
 ABC_LIMITS = {"A": 80, "B": 95}
 
+_CUBE_AXES = ("sale_month", "categoria", "canal_venda")
+
 _WEEK = 7
 _LONGEST_MONTH = 31
 _ACTIVE_DAYS = 30
@@ -29,23 +34,28 @@ def with_category(rows: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def cube(sales: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Totals and exact distinct customers for every combination of month, category and channel."""
-    axes = ("sale_month", "categoria", "canal_venda")
-    sums = (
-        money.total_revenue().alias("receita_total"),
-        F.sum("quantidade_total").alias("quantidade_total"),
-        F.sum("total_vendas").alias("total_vendas"),
-    )
-    # The cube copies each row eight times, so it gets one row per cell and customer, not per sale.
+    """Totals and exact distinct customers for every combination of month, category and channel.
+
+    A distinct count inside a cube shuffles eight copies of every row. Here each customer's first
+    cell in every group is marked instead. Marks add up, so only the totals per cell are cubed.
+    """
+    measures = ("receita_total", "quantidade_total", "total_vendas")
+    marks = _first_cell_marks()
+    customers = F.get(F.array(*map(F.sum, sorted(marks))), F.grouping_id().cast("int"))
     return (
         with_category(sales, catalogue)
-        .withColumnRenamed("quantidade", "quantidade_total")
-        .withColumns({"sale_month": dates.month_label(F.col("data_venda")), "total_vendas": F.lit(1)})
-        .groupBy(*axes, "id_cliente")
-        .agg(*sums)
-        .cube(*axes)
-        .agg(*sums, F.count_distinct("id_cliente").alias("total_clientes_unicos"))
-        .fillna(ALL_VALUES, subset=axes)
+        .withColumn("sale_month", dates.month_start("data_venda"))
+        .groupBy("id_cliente", *_CUBE_AXES)
+        .agg(money.total_revenue(), F.sum("quantidade"), F.count("*"))
+        .toDF("id_cliente", *_CUBE_AXES, *measures)
+        .withColumns(marks)
+        .groupBy(*_CUBE_AXES)
+        .agg(*(F.sum(name).alias(name) for name in (*measures, *marks)))
+        .withColumn("sale_month", dates.month_label(F.col("sale_month")))
+        .cube(*_CUBE_AXES)
+        .agg(money.total_revenue(), F.sum("quantidade_total"), F.sum("total_vendas"), customers)
+        .toDF(*_CUBE_AXES, *measures, "total_clientes_unicos")
+        .fillna(ALL_VALUES, subset=_CUBE_AXES)
     )
 
 
@@ -166,6 +176,23 @@ def hourly_anomalies(sales_mart: DataFrame, weeks: int = 8, factor: int = 3) ->
     )
 
 
+def _first_cell_marks() -> dict[str, Column]:
+    """For each grouping of the cube, named by its id: 1 on one cell per customer and group, else 0.
+
+    Every subset of three axes begins one of their three rotations, so three sorts serve all eight.
+    """
+    marks = {}
+    for turn in range(len(_CUBE_AXES)):
+        axes = _CUBE_AXES[turn:] + _CUBE_AXES[:turn]
+        cells = Window.partitionBy("id_cliente").orderBy(*axes)
+        changes = [F.lag(axes[0]).over(cells).isNull()]
+        changes += [F.col(axis) != F.lag(axis).over(cells) for axis in axes]
+        for kept, starts_group in enumerate(accumulate(changes, operator.or_)):
+            grouping_id = "".join("0" if axis in axes[:kept] else "1" for axis in _CUBE_AXES)
+            marks.setdefault(f"first_in_{grouping_id}", starts_group.cast("int"))
+    return marks
+
+
 def _calendar(dated: DataFrame) -> DataFrame:
     """Each ``data_venda`` from the earliest in ``dated`` to the latest."""
     days = dates.each_day(F.min("data_venda"), F.max("data_venda"))

@@ -64,6 +64,11 @@ def to_key(raw: Column, source_type: T.DataType) -> Typed:
     return Typed(F.when(is_filled(text), F.trim(text)))
 
 
+def to_compact_key(raw: Column, source_type: T.DataType) -> Typed:
+    """As ``to_key``, but integers stay integers, which are quicker to hash, sort and shuffle."""
+    return Typed(raw) if isinstance(source_type, T.IntegralType) else to_key(raw, source_type)
+
+
 def to_integer(raw: Column, source_type: T.DataType) -> Typed:
     """A 32-bit integer. Halves of floats round to even, halves of decimals away from zero."""
     if isinstance(source_type, _FITS_INTEGER):

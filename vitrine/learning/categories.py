@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.text import NOT_INFORMED
-from vitrine.operators.joins import lookup
+from vitrine.operators.joins import lookup, sized_lookup
 from vitrine.scratch import checkpoint
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
@@ -46,8 +46,10 @@ def predict_categories(catalogue: DataFrame, test_from: date) -> DataFrame:
     model = lookup(counts.groupBy("word", "categoria").count(), sizes, "categoria").select(
         "word", "categoria", _points(F.log(prior)).alias("prior"), _points(evidence).alias("points")
     )
+    model = checkpoint(model)
+    words = products.select("id_produto", F.explode("words").alias("word"))
     predictions = (
-        lookup(products.select("id_produto", F.explode("words").alias("word")), model, "word", "inner")
+        sized_lookup(words, model, model.count(), "word", "inner")
         .groupBy("id_produto", "categoria")
         .agg((F.max("prior") + F.sum("points")).alias("score"))
         .groupBy("id_produto")

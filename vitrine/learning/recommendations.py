@@ -6,14 +6,17 @@ the most popular ones still open to the customer. Scoring those gives exactly th
 every product for every customer would.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.analytics.checkouts import checkouts, product_pairs
+from vitrine.functions.money import or_zero
 from vitrine.operators.frames import union_all
 from vitrine.operators.joins import lookup, sized_lookup
 from vitrine.operators.ranking import with_rank
-from vitrine.scratch import checkpoint
+from vitrine.scratch import cached, checkpoint
 
 # A companion shares checkouts at least twice as often as by chance, and at least 1% of the first
 # product's. The second condition bounds a product's companions by 100 times its mean basket.
@@ -29,28 +32,41 @@ CAUTION = 2
 
 def recommend(timed_sales: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` best new products for each buyer in the silver sales, or all that remain."""
-    sales = checkpoint(timed_sales.select("id_cliente", "id_produto", "data_venda"))
-    owned = checkpoint(sales.select("id_cliente", "id_produto").distinct())
+    with cached(timed_sales.select("id_cliente", "id_produto", "data_venda")) as sales:
+        owned = checkpoint(sales.select("id_cliente", "id_produto").distinct())
+        companions = _companions(sales)
     buyers = owned.groupBy("id_produto").agg(F.count("*").alias("buyers"))
     chart = with_rank(buyers, [F.desc("buyers"), "id_produto"], "place")
-    products = chart.count()
-
-    # From here on a product goes by its place in the chart.
-    companions = sized_lookup(_companions(sales), chart, products, "id_produto")
-    companions = companions.select(F.col("bought").alias("id_produto"), "place")
-    votes = lookup(owned, companions, "id_produto", "inner").withColumn("vote", F.lit(1))
-    sizes = checkpoint(owned.groupBy("id_cliente").agg(F.count("*").alias("size")))
-    taken = sized_lookup(owned, chart, products, "id_produto").select("id_cliente", "place")
+    charted = partial(sized_lookup, other=chart, size=chart.count())
+
+    # A customer with n products has k open ones among the first n + k of the chart. The last of
+    # those sets a bar, and a companion that cannot reach it is dropped as early as that is certain.
+    sizes = owned.groupBy("id_cliente").agg(F.count("*").alias("size"))
+    sizes = charted(sizes.withColumn("place", F.col("size") + k), keys="place")
+    customers = checkpoint(sizes.select("id_cliente", "size", or_zero("buyers").alias("bar")))
+    owned = lookup(owned, customers, "id_cliente")
+    companions = charted(companions, keys="id_produto").drop("id_produto")
+    companions = companions.withColumnRenamed("bought", "id_produto")
+    within_reach = F.col("buyers") * (1 + BOOST) >= F.col("bar")
+    votes = lookup(owned, companions, "id_produto", "inner", within_reach)
+    taken = charted(owned, keys="id_produto").where(within_reach)
+
+    roles = {"vote": votes, "taken": taken, "open": _open_places(taken, customers, k)}
     candidates = (
-        union_all([votes, _open_places(taken, sizes, k), taken.withColumn("taken", F.lit(True))])
-        .groupBy("id_cliente", "place")
-        .agg(F.count("vote").alias("votes"), F.count("taken").alias("taken"))
+        union_all(
+            rows.select(*customers.columns, "place", F.lit(role).alias("role"))
+            for role, rows in roles.items()
+        )
+        .groupBy(*customers.columns, "place")
+        .agg(*(F.count_if(F.col("role") == role).alias(role) for role in ("vote", "taken")))
         .where(F.col("taken") == 0)
     )
-    score = F.col("buyers") * (F.col("size") + CAUTION + F.col("votes") * BOOST)
+    base = F.col("size") + CAUTION
+    score = F.col("buyers") * (base + F.col("vote") * BOOST)
     best_first = Window.partitionBy("id_cliente").orderBy(score.desc(), "place")
     return (
-        lookup(sized_lookup(candidates, chart, products, "place", "inner"), sizes, "id_cliente")
+        charted(candidates, keys="place", how="inner")
+        .where(score >= F.col("bar") * base)
         .withColumn("list_position", F.row_number().over(best_first))
         .where(F.col("list_position") <= k)
         .select(F.col("id_cliente").alias("cliente_id"), "list_position", "id_produto")
@@ -69,12 +85,12 @@ def _companions(sales: DataFrame) -> DataFrame:
     )
 
 
-def _open_places(taken: DataFrame, sizes: DataFrame, k: int) -> DataFrame:
+def _open_places(taken: DataFrame, customers: DataFrame, k: int) -> DataFrame:
     """Chart places that include each customer's ``k`` best ones not yet bought.
 
-    Such a place is among the first ``k``, or among the ``k`` after a bought place that is no lower
-    than the customer's number of products plus ``k``.
+    Such a place is among the first ``k``, or among the ``k`` after a bought one near the top.
     """
-    blocking = lookup(taken, sizes, "id_cliente", "left_semi", F.col("place") < F.col("size") + k)
-    starts = blocking.union(sizes.select("id_cliente", F.lit(0)))
-    return starts.withColumn("place", F.explode(F.sequence(F.col("place") + 1, F.col("place") + k)))
+    place = F.col("place")
+    blocking = taken.where(place < F.col("size") + k).select(*customers.columns, place)
+    starts = blocking.union(customers.withColumn("place", F.lit(0)))
+    return starts.withColumn("place", F.explode(F.sequence(place + 1, place + k)))

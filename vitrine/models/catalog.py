@@ -78,12 +78,10 @@ STAR_SCHEMA = {
     ),
     "gold_dim_datas": Model(
         "gold",
-        lambda t: dimensional.date_dimension(
-            t["silver_vendas"], t["silver_preco_competidores"], t.parameters
-        ),
+        lambda t: dimensional.date_dimension(t["silver_vendas"], t.prices_seen(), t.parameters),
     ),
     "gold_dim_concorrentes": Model(
-        "gold", lambda t: dimensional.competitor_dimension(t["silver_preco_competidores"])
+        "gold", lambda t: dimensional.competitor_dimension(t.competitor_names())
     ),
     "gold_fct_vendas": Model(
         "gold", lambda t: dimensional.sales_fact(t["silver_vendas"]), "data_venda"
@@ -180,13 +178,21 @@ class Tables:
             return silver.catalogued_products(self["bronze_produtos"], self.parameters)
         return self["silver_produtos"].where(F.col("status_cadastro") == CatalogueStatus.CATALOGUED)
 
+    def prices_seen(self) -> DataFrame:
+        """Valid observations, perhaps several a day, for readers that reduce them further anyway."""
+        if self.is_stored("silver_preco_competidores"):
+            return self["silver_preco_competidores"].select(*bronze.COLUMNS["preco_competidores"])
+        return silver.price_records(self["bronze_preco_competidores"])
+
     def latest_prices(self) -> DataFrame:
-        """Each competitor's most recent price of each product, without first reducing to days."""
+        """Each competitor's most recent price of each product."""
+        return keep_latest(self.prices_seen(), silver.LATEST_PRICE_EVER)
+
+    def competitor_names(self) -> DataFrame:
+        """The cleaned name of each competitor with a valid observation, perhaps repeated."""
         if self.is_stored("silver_preco_competidores"):
-            seen = self["silver_preco_competidores"].select(*bronze.COLUMNS["preco_competidores"])
-        else:
-            seen = silver.price_records(self["bronze_preco_competidores"])
-        return keep_latest(seen, silver.LATEST_PRICE_EVER)
+            return self["silver_preco_competidores"].select("nome_concorrente")
+        return silver.competitor_names(self["bronze_preco_competidores"])
 
     def buyers(self) -> DataFrame:
         """The customer mart without its rank, which is costly to derive."""

@@ -29,7 +29,8 @@ def date_dimension(
     ``numero_semana`` is the ISO week while ``ano`` is the calendar year, so the last days of
     December can lie in week 1.
     """
-    days = sales.select("data_da_venda").union(prices.select("data_da_coleta")).toDF("data")
+    observed = prices.select(F.col("data_coleta").cast("date"))
+    days = sales.select("data_da_venda").union(observed).toDF("data")
     return days.distinct().withColumns(
         {
             "ano": F.year("data"),
@@ -49,7 +50,9 @@ def date_dimension(
 def competitor_dimension(prices: DataFrame) -> DataFrame:
     """One row per competitor with a valid observation."""
     names = prices.select("nome_concorrente").distinct()
-    return names.select(competitor_key("nome_concorrente").alias("concorrente_key"), "*")
+    return names.groupBy(competitor_key("nome_concorrente").alias("concorrente_key")).agg(
+        F.min("nome_concorrente").alias("nome_concorrente")
+    )
 
 
 def sales_fact(sales: DataFrame) -> DataFrame:

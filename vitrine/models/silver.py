@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions import dates, labels, money, text
-from vitrine.functions.casts import to_key
+from vitrine.functions.casts import to_compact_key
 from vitrine.functions.keys import composite_key
 from vitrine.functions.labels import CatalogueStatus
 from vitrine.models.bronze import COLUMNS
@@ -80,10 +80,15 @@ def natural_key(source: str) -> list[Column]:
 
 def sales(bronze: DataFrame, parameters: Parameters = DEFAULTS) -> DataFrame:
     """The latest valid version of each sale, with its revenue, price band and calendar parts."""
-    versions = _valid(bronze, "vendas").withColumn("canal_venda", text.clean_slug("canal_venda"))
+    versions = (
+        coerce(bronze, COLUMNS["vendas"] | {"id_venda": to_compact_key})
+        .where(is_valid("vendas"))
+        .withColumn("canal_venda", text.clean_slug("canal_venda"))
+    )
     price, day = F.col("preco_unitario"), F.col("data_venda").cast("date")
     return keep_latest(versions, LATEST_SALE).withColumns(
         {
+            "id_venda": F.col("id_venda").cast("string"),
             "receita_total": money.line_revenue(F.col("quantidade"), price),
             "faixa_preco": labels.sale_band(price, parameters),
             "data_da_venda": day,
@@ -130,11 +135,20 @@ def catalogued_products(bronze: DataFrame, parameters: Parameters = DEFAULTS) ->
     return keep_latest(product_records(bronze, parameters), LATEST_PRODUCT)
 
 
+def missing_products(bronze: DataFrame, mentions: Sequence[DataFrame]) -> DataFrame:
+    """Each product without a record that raw rows mention, valid or not, with those ``mentions``."""
+    ids = [coerce(rows, {"id_produto": to_compact_key}) for rows in (bronze, *mentions)]
+    as_text = F.col("id_produto").cast("string")
+    if len({rows.dtypes[0] for rows in ids}) > 1:
+        ids = [rows.select(as_text) for rows in ids]
+    return missing_keys(ids[0], ids[1:], "id_produto").withColumn("id_produto", as_text)
+
+
 def inferred_products(bronze: DataFrame, mentions: Sequence[DataFrame]) -> DataFrame:
-    """A placeholder for each product that raw rows mention, even invalid ones, but has no record."""
-    catalogue, *facts = (coerce(rows, {"id_produto": to_key}) for rows in (bronze, *mentions))
+    """A placeholder record for each of the ``missing_products``."""
     unknown = F.lit(text.NOT_INFORMED)
-    return missing_keys(catalogue, facts, "id_produto").withColumns(
+    missing = missing_products(bronze, mentions).select("id_produto")
+    return missing.withColumns(
         {
             "nome_produto": F.concat(F.lit(PLACEHOLDER_NAME), "id_produto"),
             "categoria": unknown,
@@ -160,6 +174,12 @@ def price_records(bronze: DataFrame) -> DataFrame:
     return _valid(bronze, "preco_competidores").withColumn("nome_concorrente", name)
 
 
+def competitor_names(bronze: DataFrame) -> DataFrame:
+    """The names in ``price_records``, respelling each raw spelling once instead of once per row."""
+    spellings = _valid(bronze, "preco_competidores").select("nome_concorrente").distinct()
+    return spellings.select(text.clean_title("nome_concorrente").alias("nome_concorrente"))
+
+
 def competitor_prices(bronze: DataFrame) -> DataFrame:
     """The last valid observation per product, competitor and day, with a hash of those as key."""
     observations = price_records(bronze).withColumns(

@@ -8,15 +8,15 @@ items are paired only once their classes are known to belong in the result.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.operators.frames import union_all
 from vitrine.operators.joins import KeySet, lookup, sized_lookup
-from vitrine.scratch import checkpoint
+from vitrine.scratch import cached, checkpoint
 
 
 @dataclass(frozen=True)
@@ -24,12 +24,14 @@ class Baskets:
     """Sets of items, ready for questions about pairs.
 
     Attributes:
+        count: The number of baskets.
         small: One row per small basket, with its sorted ``items``.
         members: One row per ``item`` of the large baskets, with the numbers of its ``large``
             baskets; ``None`` if no basket is large.
         large_count: The number of large baskets.
     """
 
+    count: int
     small: DataFrame
     members: DataFrame | None = None
     large_count: int = 0
@@ -39,24 +41,21 @@ class Baskets:
         cls, lines: DataFrame, basket: Sequence[str], item: str, always_small: int = 64
     ) -> Baskets:
         """Gather the distinct values of ``item`` among the lines with equal ``basket`` columns."""
-        lines = checkpoint(lines.select(*basket, F.col(item).alias("item")))
-        sizes = lines.groupBy(*basket).agg(F.count("*").alias("size"))
-        histogram = sizes.where(F.col("size") > always_small).groupBy("size").count().collect()
-        if not histogram:
-            return cls(_gathered(lines, basket))
-        limit = _largest_small_size(histogram, always_small)
-        large = KeySet.of(sizes.where(F.col("size") > limit).select(*basket))
-        numbered = checkpoint(large.keys.withColumn("number", F.monotonically_increasing_id()))
-        members = (
-            sized_lookup(lines, numbered, large.size, basket, "inner")
-            .groupBy("item")
-            .agg(F.sort_array(F.collect_set("number")).alias("large"))
-        )
-        return cls(_gathered(large.outside(lines), basket), checkpoint(members), large.size)
-
-    def count(self) -> int:
-        """The number of baskets."""
-        return self.small.count() + self.large_count
+        with cached(lines.select(*basket, F.col(item).alias("item"))) as lines:
+            sizes = lines.groupBy(*basket).agg(F.count("*").alias("size"))
+            # n lines can form at most sqrt(2n) different sizes.
+            histogram = dict(sizes.groupBy("size").count().collect())
+            count, limit = sum(histogram.values()), _largest_small_size(histogram, always_small)
+            if max(histogram, default=0) <= limit:
+                return cls(count, _gathered(lines, basket))
+            large = KeySet.of(sizes.where(F.col("size") > limit).select(*basket))
+            numbered = checkpoint(large.keys.withColumn("number", F.monotonically_increasing_id()))
+            members = checkpoint(
+                sized_lookup(lines, numbered, large.size, basket, "inner")
+                .groupBy("item")
+                .agg(F.sort_array(F.collect_set("number")).alias("large"))
+            )
+            return cls(count, _gathered(large.outside(lines), basket), members, large.size)
 
     def item_counts(self) -> DataFrame:
         """Each ``item`` with the number of ``baskets`` that hold it."""
@@ -114,23 +113,28 @@ class Baskets:
         return lookup(lookup(pairs, _side(self.members, "a"), "a"), _side(self.members, "b"), "b")
 
 
-def _largest_small_size(histogram: Iterable[tuple[int, int]], always_small: int) -> int:
+def _largest_small_size(histogram: Mapping[int, int], always_small: int) -> int:
     """Call baskets large as long as there are no more of them than each has lines.
 
     Then neither a small basket's items nor an item's large baskets exceed the square root of the
     number of lines, which bounds every array built here.
     """
     larger = 0
-    for size, baskets in sorted(histogram, reverse=True):
-        larger += baskets
+    for size in sorted(histogram, reverse=True):
+        larger += histogram[size]
         if larger > size:
-            return size
+            return max(size, always_small)
     return always_small
 
 
-def _gathered(lines: DataFrame, basket: Sequence[str]) -> DataFrame:
-    items = F.sort_array(F.collect_set("item")).alias("items")
-    return checkpoint(lines.groupBy(*basket).agg(items).select("items"))
+def _gathered(small_lines: DataFrame, basket: Sequence[str]) -> DataFrame:
+    # As a window this sorts once; as an aggregate it would sort and serialise twice.
+    in_order = Window.partitionBy(*basket).orderBy("item")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    gathered = small_lines.select(
+        F.collect_set("item").over(whole).alias("items"), F.row_number().over(in_order).alias("line")
+    )
+    return checkpoint(gathered.where("line = 1").select(F.sort_array("items").alias("items")))
 
 
 def _side(members: DataFrame, side: str) -> DataFrame:

@@ -39,6 +39,11 @@ def lookup(
     return facts.join(other.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
+def fits_broadcast(size: int) -> bool:
+    """Whether that many narrow rows may be sent to every executor."""
+    return size <= BROADCAST_ROWS
+
+
 def sized_lookup(
     facts: DataFrame, other: DataFrame, size: int, keys: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -47,7 +52,10 @@ def sized_lookup(
     Adaptive execution learns that a side is small only after it has shuffled both. A count taken
     beforehand spares the facts that shuffle.
     """
-    return lookup(facts, F.broadcast(other) if size <= BROADCAST_ROWS else other, keys, how)
+    if not fits_broadcast(size):
+        return lookup(facts, other, keys, how)
+    joined = facts.join(F.broadcast(other), [keys] if isinstance(keys, str) else list(keys), how)
+    return joined.select(*dict.fromkeys([*facts.columns, *joined.columns]))
 
 
 @dataclass(frozen=True)
@@ -77,15 +85,13 @@ class KeySet:
 
 
 def missing_keys(dimension: DataFrame, facts: Sequence[DataFrame], key: str) -> DataFrame:
-    """Each non-null ``key`` that occurs in some fact table but not in the dimension, once."""
-    mentioned = union_all(fact.select(key) for fact in facts).withColumn("known", F.lit(False))
+    """Each non-null ``key`` that the dimension lacks, with its number of ``mentions`` in facts."""
     known = dimension.select(key, F.lit(True).alias("known"))
-    # One aggregate does the work of a distinct and an anti join, in a single shuffle.
+    # One aggregate does the work of a count and an anti join, in a single shuffle.
     return (
-        mentioned.unionByName(known)
-        .where(F.col(key).isNotNull())
+        union_all([known, *(fact.select(key) for fact in facts)])
         .groupBy(key)
-        .agg(F.max("known").alias("known"))
-        .where(~F.col("known"))
-        .select(key)
+        .agg(F.count("*").alias("mentions"), F.max("known").alias("known"))
+        .where(F.isnotnull(key) & F.isnull("known"))
+        .drop("known")
     )

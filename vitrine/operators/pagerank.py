@@ -1,12 +1,13 @@
 """Weighted PageRank of items, where each shared basket adds 1 to the weight between two of them."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.operators.baskets import Baskets
-from vitrine.operators.frames import union_all
-from vitrine.operators.joins import sized_lookup
-from vitrine.scratch import checkpoint, measured_checkpoint
+from vitrine.operators.joins import fits_broadcast, sized_lookup
+from vitrine.scratch import cached, checkpoint, measured_checkpoint
 
 _STEPS_PER_CHECKPOINT = 4
 
@@ -17,38 +18,64 @@ def basket_pagerank(baskets: Baskets, steps: int = 20, damping: float = 0.85) ->
     Scores start equal and add up to 1 after every step.
     """
     pairs = checkpoint(baskets.small_pairs())
-    items = checkpoint(baskets.neighbour_counts(pairs))
+    # The loop runs on numbers, which join and aggregate much faster than text.
+    number = F.monotonically_increasing_id()
+    items = checkpoint(baskets.neighbour_counts(pairs).withColumn("node", number))
     count = max(items.count(), 1)
-    edges = pairs.selectExpr("stack(2, a, b, b, a) AS (item, target)", "shared AS weight")
-
-    def received(offers: DataFrame) -> DataFrame:
-        """Per item, its total ``weight`` and the ``inflow`` from what its neighbours offer."""
-        flows = sized_lookup(edges, offers, count, "item", "inner").select(
-            F.col("target").alias("item"), "weight", F.expr("weight * offer AS inflow")
-        )
-        if baskets.members is not None:
-            flows = union_all([flows, _through_large_baskets(baskets, offers, count)])
-        return flows.groupBy("item").agg(*(F.sum(c).alias(c) for c in ("weight", "inflow")))
-
-    weights = received(items.select("item", F.lit(0.0).alias("offer")))
-    scores = weights.select("item", "weight", F.lit(1 / count).alias("score"))
-    score = (F.col("inflow") * damping + (1 - damping) / count).alias("score")
-    for step in range(1, steps + 1):
-        offers = scores.selectExpr("item", "score / weight AS offer")
-        if baskets.members is not None:
-            offers = measured_checkpoint(offers)
-        elif step % _STEPS_PER_CHECKPOINT == 0:
-            offers = checkpoint(offers)
-        scores = received(offers).select("item", "weight", score)
-    return items.join(scores.drop("weight"), "item")
-
-
-def _through_large_baskets(baskets: Baskets, offers: DataFrame, count: int) -> DataFrame:
-    """What each member of a large basket gets from the others: the basket's total less its own."""
-    seats = sized_lookup(baskets.members, offers, count, "item", "inner").select(
-        "item", "offer", F.explode("large").alias("basket")
-    )
-    totals = seats.groupBy("basket").agg(F.count("*").alias("size"), F.sum("offer").alias("total"))
-    return sized_lookup(seats, totals, baskets.large_count, "basket", "inner").selectExpr(
-        "item", "size - 1 AS weight", "total - offer AS inflow"
+
+    def numbered(rows: DataFrame, item: str, node: str) -> DataFrame:
+        numbers = items.select("item", "node").toDF(item, node)
+        return sized_lookup(rows, numbers, count, item, "inner").drop(item)
+
+    edges = numbered(numbered(pairs, "a", "one"), "b", "other").selectExpr(
+        "stack(2, one, other, other, one) AS (origin, node)", "shared AS weight"
     )
+    if fits_broadcast(count):
+        # With the scores broadcast, edges that lie with their target need no shuffle in any step.
+        edges = edges.repartition("node")
+    members = baskets.members
+    if members is not None:
+        members = checkpoint(numbered(members, "item", "origin"))
+    with cached(edges) as edges:
+        scores = _Graph(count, edges, members, baskets.large_count).rank(steps, damping)
+    return items.join(scores, "node").select("item", "neighbours", "score")
+
+
+@dataclass(frozen=True)
+class _Graph:
+    """``count`` nodes, joined by the ``edges`` of small baskets and as ``members`` of large ones."""
+
+    count: int
+    edges: DataFrame
+    members: DataFrame | None
+    large_count: int
+
+    def rank(self, steps: int, damping: float) -> DataFrame:
+        scores = self._received(None).select("node", "weight", F.lit(1 / self.count).alias("score"))
+        score = (F.col("inflow") * damping + (1 - damping) / self.count).alias("score")
+        for step in range(1, steps + 1):
+            offers = scores.selectExpr("node AS origin", "score / weight AS offer")
+            if self.members is not None:
+                offers = measured_checkpoint(offers)
+            elif step % _STEPS_PER_CHECKPOINT == 0:
+                offers = checkpoint(offers)
+            scores = self._received(offers).select("node", "weight", score)
+        return checkpoint(scores)
+
+    def _received(self, offers: DataFrame | None) -> DataFrame:
+        """Per node, its total ``weight`` and the ``inflow`` from what its neighbours offer."""
+
+        def offered(rows: DataFrame) -> DataFrame:
+            if offers is None:
+                return rows.withColumn("offer", F.lit(0.0))
+            return sized_lookup(rows, offers, self.count, "origin", "inner")
+
+        flows = offered(self.edges).selectExpr("node", "weight", "weight * offer AS inflow")
+        if self.members is not None:
+            # A member of a large basket gets what the whole basket offers, less its own offer.
+            seats = offered(self.members).selectExpr("origin", "offer", "explode(large) AS basket")
+            totals = seats.groupBy("basket").agg(F.count("*"), F.sum("offer"))
+            totals = totals.toDF("basket", "size", "total")
+            shared = sized_lookup(seats, totals, self.large_count, "basket", "inner")
+            flows = flows.union(shared.selectExpr("origin", "size - 1", "total - offer"))
+        return flows.groupBy("node").sum("weight", "inflow").toDF("node", "weight", "inflow")

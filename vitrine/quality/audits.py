@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions import money
-from vitrine.functions.casts import to_key
 from vitrine.functions.labels import CatalogueStatus
 from vitrine.models import silver
 from vitrine.models.bronze import COLUMNS
 from vitrine.models.catalog import CUSTOMER_MART, PRICING_MART, SALES_MART, Tables
-from vitrine.operators.coercion import coerce
 from vitrine.operators.frames import union_all
+from vitrine.operators.joins import KeySet
+from vitrine.scratch import checkpoint
 
 _EACH_ROW = "1"
 _NOT_KEPT = None
@@ -103,37 +103,23 @@ def reconcile_revenue(tables: Tables) -> DataFrame:
     return side_by_side.select(*measured.columns, (found == F.col("expected")).alias("reconciled"))
 
 
-def uncatalogued_products(
-    catalogue: DataFrame, mentions: Sequence[DataFrame], sales: DataFrame, prices: DataFrame
-) -> DataFrame:
-    """The products without a catalogue record, with the business that depends on each.
-
-    Args:
-        catalogue: The raw catalogue.
-        mentions: The raw tables that mention products; their invalid rows count as mentions too.
-        sales: The silver sales.
-        prices: The silver observations.
-    """
-    known, *raw = (coerce(rows, {"id_produto": to_key}) for rows in (catalogue, *mentions))
-    traces = {
-        "record": known,
-        "mention": union_all(raw),
-        "sale": sales.select("id_produto", F.col("data_da_venda").alias("day"), "receita_total"),
-        "price": prices.select("id_produto", F.col("data_da_coleta").alias("day")),
-    }
-    kind = F.col("kind")
+def catalogue_backlog(missing: DataFrame, sales: DataFrame, prices: DataFrame) -> DataFrame:
+    """The ``silver.missing_products`` with the silver sales and observations that depend on each."""
+    missing = checkpoint(missing)
+    ids = KeySet(missing.select("id_produto"), missing.count())
+    traces = [
+        missing,
+        ids.inside(sales).selectExpr("id_produto", "data_da_venda AS day", "receita_total"),
+        ids.inside(prices).selectExpr("id_produto", "data_da_coleta AS day", "preco_concorrente"),
+    ]
     return (
-        union_all(rows.withColumn("kind", F.lit(name)) for name, rows in traces.items())
-        .where(F.col("id_produto").isNotNull())
+        union_all(traces)
         .groupBy("id_produto")
         .agg(
-            F.bool_or(kind == "record").alias("catalogued"),
-            F.count_if(kind == "mention").alias("raw_mentions"),
-            F.count_if(kind == "sale").alias("total_vendas"),
+            F.sum("mentions").alias("raw_mentions"),
+            F.count("receita_total").alias("total_vendas"),
             money.total_revenue().alias("receita_total"),
-            F.count_if(kind == "price").alias("observations"),
+            F.count("preco_concorrente").alias("observations"),
             F.min("day").alias("first_seen"),
         )
-        .where(~F.col("catalogued"))
-        .drop("catalogued")
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.models import silver
 from vitrine.models.bronze import COLUMNS
 from vitrine.models.catalog import STORED_MODELS, Source, open_tables
 from vitrine.operators.coercion import malformed_values
@@ -94,9 +95,9 @@ def raw_column_profile(spark: SparkSession, source: Source) -> DataFrame:
 def inferred_product_backlog(spark: SparkSession, source: Source) -> DataFrame:
     """The products to add to the catalogue, with the sales and observations that wait for them."""
     tables = open_tables(spark, source)
-    return audits.uncatalogued_products(
-        tables["bronze_produtos"],
-        [tables["bronze_vendas"], tables["bronze_preco_competidores"]],
+    mentions = [tables["bronze_vendas"], tables["bronze_preco_competidores"]]
+    return audits.catalogue_backlog(
+        silver.missing_products(tables["bronze_produtos"], mentions),
         tables["silver_vendas"],
         tables["silver_preco_competidores"],
     )

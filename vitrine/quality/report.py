@@ -86,18 +86,19 @@ def _values(
     columns: dict[_Tally, _ColumnName],
 ) -> DataFrame:
     """One row per checked cell, leaving out filled cells where only nulls matter."""
-    cells = defaultdict(list)
-    for (domain, slot), (model, column) in columns.items():
-        cells[model].append(f"{domain}, {slot}, string(`{column}`)")
-    stacked = union_all(
-        tables[model].selectExpr(f"stack({len(cell)}, {', '.join(cell)}) AS (domain, slot, value)")
-        for model, cell in cells.items()
-    )
     compared = {
         tally.domain
         for rule, tally in zip(rules, tallies, strict=True)
         if rule.check != Check.NOT_NULL
     }
+    cells = defaultdict(list)
+    for (domain, slot), (model, column) in columns.items():
+        value = f"string(`{column}`)" if domain in compared else f"nvl2(`{column}`, '', NULL)"
+        cells[model].append(f"struct({domain} AS domain, {slot} AS slot, {value} AS value)")
+    stacked = union_all(
+        tables[model].selectExpr(f"inline(array({', '.join(checked)}))")
+        for model, checked in cells.items()
+    )
     return stacked.where(F.col("value").isNull() | F.col("domain").isin(sorted(compared)))
 
 

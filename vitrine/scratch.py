@@ -5,6 +5,8 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,8 +61,15 @@ def measured_checkpoint(rows: DataFrame) -> DataFrame:
     every join of a loop. Passing through the cache replaces the estimate with a measurement, so
     Spark broadcasts the rows if, and only if, they are small.
     """
-    cached = rows.select("*").persist()
+    with cached(rows) as measured:
+        return checkpoint(measured.select("*"))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of the block. Lost parts are recomputed."""
+    rows = rows.select("*").persist()
     try:
-        return checkpoint(cached.select("*"))
+        yield rows
     finally:
-        cached.unpersist()
+        rows.unpersist()
