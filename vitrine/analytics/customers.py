@@ -155,6 +155,55 @@ def duplicate_groups(customers: DataFrame) -> DataFrame:
     )
 
 
+def merged_segments(
+    groups: DataFrame, totals: DataFrame, parameters: Parameters = DEFAULTS
+) -> DataFrame:
+    """Each of the ``duplicate_groups`` that bought under several ids, segmented as one customer."""
+    people = (
+        totals.join(groups.where("group_size > 1"), F.col("cliente_id") == F.col("id_cliente"))
+        .groupBy("group_id")
+        .agg(
+            F.count("*").alias("buying_ids"),
+            F.sum("total_compras").alias("total_compras"),
+            money.total_revenue().alias("receita_total"),
+            labels.customer_segment(F.max("receita_total"), parameters).alias("best_own_segment"),
+            labels.customer_segment(F.sum("receita_total"), parameters).alias("merged_segment"),
+        )
+    )
+    return people.where("buying_ids > 1")
+
+
+def return_curve(sales: DataFrame) -> DataFrame:
+    """The share of new buyers who have bought again by each week after their first purchase.
+
+    It is the Kaplan-Meier estimate, in which a recent buyer counts only for the weeks that could be
+    observed. A plain share would take everyone who has not had time to return for lost.
+    """
+    day, week = F.col("data_venda"), F.col("week")
+    visits = Window.partitionBy("id_cliente").orderBy(day)
+    buyers = checkpoint(
+        sales.select("id_cliente", day)
+        .distinct()
+        .withColumn("visit", F.row_number().over(visits))
+        .groupBy("id_cliente")
+        .agg(F.min(day), F.min(F.when(F.col("visit") == 2, day)), F.max(day))
+        .toDF("id_cliente", "first", "second", "last")
+    )
+    observed_until = F.coalesce("second", buyers.agg(F.max("last")).scalar())
+    # There is one row per week of the calendar by now, so these windows may span the table.
+    earlier, later = (
+        Window.orderBy(order).rowsBetween(Window.unboundedPreceding, 0) for order in (week, -week)
+    )
+    staying_away = 1 - money.ratio("returned", "waiting")
+    return (
+        buyers.withColumn("week", F.floor(F.datediff(observed_until, "first") / 7).cast("int"))
+        .groupBy(week)
+        .agg(F.count("*").alias("leaving"), F.count("second").alias("returned"))
+        .select(week, F.sum("leaving").over(later).alias("waiting"), "returned")
+        .withColumn("returned_share", 1 - F.product(staying_away).over(earlier))
+    )
+
+
 def _monthly_revenue(sales: DataFrame) -> DataFrame:
     month = dates.month_start("data_venda").alias("month")
     return sales.groupBy("id_cliente", month).agg(money.total_revenue().alias("receita_total"))

@@ -4,7 +4,7 @@
 so the calendar bounds every window over one series, however popular the product.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vitrine.functions import dates, labels, money
@@ -136,6 +136,41 @@ def constant_price_periods(prices: DataFrame) -> DataFrame:
     )
 
 
+def price_leadership(prices: DataFrame, reaction_days: int) -> DataFrame:
+    """Per competitor and direction: how many price moves started a wave, joined one, or neither.
+
+    A move follows if another competitor moved the product's price the same way in the
+    ``reaction_days`` before. It leads if none did, but one did in the days after.
+    """
+    price, wave = F.col("preco_concorrente"), ["id_produto", "direction"]
+    change = price - F.lag(price).over(_along_series())
+    direction = F.when(change < 0, "cut").when(change > 0, "rise").alias("direction")
+    day = F.unix_date("data_da_coleta").alias("day")
+    moves = checkpoint(prices.select(*_SERIES, day, direction).dropna(subset="direction"))
+
+    def around(count: Column, group: list[str], whose: str) -> dict[str, Column]:
+        days = Window.partitionBy(group).orderBy("day")
+        spans = {"before": (-reaction_days, -1), "after": (1, reaction_days)}
+        return {
+            f"{whose}_{name}": money.or_zero(F.sum(count).over(days.rangeBetween(*span)))
+            for name, span in spans.items()
+        }
+
+    market = moves.groupBy(*wave, "day").count().withColumns(around(F.col("count"), wave, "all"))
+    own = moves.withColumns(around(F.lit(1), [*wave, "nome_concorrente"], "own"))
+    follows, followed = F.expr("all_before > own_before"), F.expr("all_after > own_after")
+    return (
+        lookup(own, market, [*wave, "day"])
+        .groupBy("nome_concorrente", "direction")
+        .agg(
+            F.count("*").alias("moves"),
+            F.count_if(~follows & followed).alias("led"),
+            F.count_if(follows).alias("joined"),
+            F.count_if(~follows & ~followed).alias("alone"),
+        )
+    )
+
+
 def price_index(prices: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Per competitor, category and month: their prices against ours, where 100 means level.
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitrine.analytics import checkouts, customers, estimates, market, sales
 from vitrine.models import silver
 from vitrine.models.catalog import SALES_MART, Source, open_tables
+from vitrine.models.marts import customer_totals
 from vitrine.operators.baskets import Baskets
 from vitrine.sources.warehouse import Warehouse
 
@@ -41,6 +42,17 @@ def hourly_revenue_anomalies(spark: SparkSession, source: Source) -> DataFrame:
     return sales.hourly_anomalies(open_tables(spark, source)[SALES_MART])
 
 
+def revenue_bridge(spark: SparkSession, source: Source, year: int = 2024) -> DataFrame:
+    """Each category's change in revenue on the year before, split into volume, price and range."""
+    tables = open_tables(spark, source)
+    return sales.revenue_bridge(tables[_SALES], tables.catalogue(), year)
+
+
+def suspected_stockouts(spark: SparkSession, source: Source, missed_days: int = 7) -> DataFrame:
+    """The spells without a sale that are too long to be chance for how often a product sells."""
+    return sales.silences(open_tables(spark, source)[_SALES], missed_days)
+
+
 def customer_history(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -71,6 +83,19 @@ def duplicate_customer_groups(spark: SparkSession, source: Source) -> DataFrame:
     return customers.duplicate_groups(open_tables(spark, source)["silver_clientes"])
 
 
+def merged_customer_segments(spark: SparkSession, source: Source) -> DataFrame:
+    """The people who buy under several ids, with the segment that their whole revenue earns."""
+    tables = open_tables(spark, source)
+    groups = customers.duplicate_groups(tables["silver_clientes"])
+    totals = customer_totals(tables[_SALES], tables.parameters)
+    return customers.merged_segments(groups, totals, tables.parameters)
+
+
+def second_purchase_curve(spark: SparkSession, source: Source) -> DataFrame:
+    """How soon new buyers come back, week by week, for timing the follow-up campaign."""
+    return customers.return_curve(open_tables(spark, source)[_SALES])
+
+
 def current_price_position(spark: SparkSession, source: Source) -> DataFrame:
     """Each list price against every competitor's latest price, instead of all history."""
     tables = open_tables(spark, source)
@@ -95,6 +120,13 @@ def competitor_price_periods(spark: SparkSession, source: Source) -> DataFrame:
     return market.constant_price_periods(open_tables(spark, source)[_PRICES])
 
 
+def competitor_price_leadership(
+    spark: SparkSession, source: Source, reaction_days: int = 7
+) -> DataFrame:
+    """Which competitors start price cuts and rises, and which only follow."""
+    return market.price_leadership(open_tables(spark, source)[_PRICES], reaction_days)
+
+
 def competitor_price_index(spark: SparkSession, source: Source) -> DataFrame:
     """A monthly index of each competitor's prices against ours, per category."""
     tables = open_tables(spark, source)

@@ -1,6 +1,7 @@
 """Sales over time, by category and by product. ``sales`` is the sales fact throughout."""
 
 import operator
+from datetime import date
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -176,6 +177,71 @@ def hourly_anomalies(sales_mart: DataFrame, weeks: int = 8, factor: int = 3) ->
     )
 
 
+def revenue_bridge(sales: DataFrame, catalogue: DataFrame, year: int) -> DataFrame:
+    """Per category, the change in revenue from the year before ``year``, split by its causes.
+
+    Products sold in both years change through volume, valued at the earlier mean price, and through
+    price. The others are new or dropped. The four effects add up to the change.
+    """
+    is_before, is_after = (F.year("data_venda") == each for each in (year - 1, year))
+    revenue, units = F.col("receita_total"), F.col("quantidade")
+    products = (
+        sales.where(F.col("data_venda").between(date(year - 1, 1, 1), date(year, 12, 31)))
+        .groupBy("id_produto")
+        .agg(
+            F.sum(F.when(is_before, revenue)).alias("before"),
+            F.sum(F.when(is_after, revenue)).alias("after"),
+            money.ratio(*(F.sum(F.when(side, units)) for side in (is_after, is_before))).alias("growth"),
+        )
+    )
+    before, after = F.col("before"), F.col("after")
+    at_earlier_price = before * F.col("growth")
+    return (
+        with_category(products, catalogue)
+        .groupBy("categoria")
+        .agg(
+            money.total_revenue(before).alias("revenue_before"),
+            money.or_zero(F.sum(at_earlier_price - before)).alias("volume_effect"),
+            money.or_zero(F.sum(after - at_earlier_price)).alias("price_effect"),
+            money.total_revenue(F.when(before.isNull(), after)).alias("new_products"),
+            money.total_revenue(F.when(after.isNull(), -before)).alias("dropped_products"),
+            money.total_revenue(after).alias("revenue_after"),
+        )
+    )
+
+
+def silences(sales: DataFrame, missed_days: int) -> DataFrame:
+    """The spells in which a product did not sell although it usually does: likely stock-outs.
+
+    A spell is listed if, at the product's rate on its other days since its first sale, it should
+    have held ``missed_days`` days with a sale. One that lasts to the newest sale is ``ongoing``.
+    """
+    day = F.col("data_venda")
+    days = checkpoint(sales.select("id_produto", day).distinct())
+    end = days.agg(F.date_add(F.max(day), 1)).scalar()
+    product = Window.partitionBy("id_produto")
+    silent, selling = F.col("silent_days"), F.col("selling_days")
+    other_days = F.datediff(end, "launch") - silent
+    return (
+        days.withColumns(
+            {
+                "resumed": F.lead(day).over(product.orderBy(day)),
+                "launch": F.min(day).over(product),
+                "selling_days": F.count("*").over(product),
+            }
+        )
+        .withColumn("silent_days", F.datediff(F.coalesce("resumed", end), day) - 1)
+        .where(silent * selling >= other_days * missed_days)
+        .select(
+            "id_produto",
+            day.alias("last_sale_date"),
+            silent,
+            money.ratio(silent * selling, other_days).alias("expected_selling_days"),
+            F.col("resumed").isNull().alias("ongoing"),
+        )
+    )
+
+
 def _first_cell_marks() -> dict[str, Column]:
     """For each grouping of the cube, named by its id: 1 on one cell per customer and group, else 0.
 

@@ -42,5 +42,12 @@ def percent_above(value: Column, base: Column) -> Column:
     return ratio((value - base) * 100, base)
 
 
+def magnitude(amount: Column) -> Column:
+    """The largest power of two that an amount reaches; 0 below 1, and null for null."""
+    whole = F.floor(amount).cast("bigint")
+    power = F.pow(2.0, F.length(F.bin(whole)) - 1).cast("bigint")
+    return F.when(whole >= 1, power).when(whole < 1, 0)
+
+
 def _double(number: Column | str) -> Column:
     return (F.col(number) if isinstance(number, str) else number).cast("double")

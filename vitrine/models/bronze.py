@@ -38,6 +38,14 @@ COLUMNS: dict[str, dict[str, Cast]] = {
     },
 }
 
+# The one time in each source, which orders the versions of a record.
+TIME_COLUMNS = {
+    source: name
+    for source, columns in COLUMNS.items()
+    for name, cast in columns.items()
+    if cast is to_wall_clock
+}
+
 
 def agreed_columns(raw: DataFrame, source: str) -> DataFrame:
     """Every row of a raw table. Extra columns are left out, and a missing one is an error."""

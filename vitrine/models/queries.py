@@ -1,6 +1,7 @@
 """Single models as one-off builds: each is published in a scratch warehouse and read back.
 
-Only the model itself is stored. Whatever it reads is derived within the same Spark job.
+Only the model itself is stored, unless it is a bronze view. Whatever it reads is derived within
+the same Spark job.
 """
 
 from dataclasses import replace
@@ -24,6 +25,26 @@ from vitrine.sources.files import read_source
 from vitrine.sources.warehouse import Warehouse
 
 
+def bronze_vendas(spark: SparkSession, source: Source) -> DataFrame:
+    """Every raw sale row, in the agreed columns."""
+    return open_tables(spark, source)["bronze_vendas"]
+
+
+def bronze_clientes(spark: SparkSession, source: Source) -> DataFrame:
+    """Every raw customer record, in the agreed columns."""
+    return open_tables(spark, source)["bronze_clientes"]
+
+
+def bronze_produtos(spark: SparkSession, source: Source) -> DataFrame:
+    """Every raw catalogue record, in the agreed columns."""
+    return open_tables(spark, source)["bronze_produtos"]
+
+
+def bronze_preco_competidores(spark: SparkSession, source: Source) -> DataFrame:
+    """Every raw price observation, in the agreed columns."""
+    return open_tables(spark, source)["bronze_preco_competidores"]
+
+
 def silver_vendas(spark: SparkSession, source: Source) -> DataFrame:
     """The latest valid version of each sale, with revenue, price band and calendar parts."""
     return _published(spark, source, "silver_vendas")

@@ -26,6 +26,22 @@ from vitrine.parameters import DEFAULTS, Parameters
 # The published name of a product that is missing from the catalogue, before its id.
 PLACEHOLDER_NAME = "Produto sem cadastro "
 
+# The standard spelling of each text column.
+SPELLINGS = {
+    "vendas": {"canal_venda": text.clean_slug},
+    "clientes": {
+        "nome_cliente": text.clean_text,
+        "estado": text.clean_upper,
+        "pais": text.clean_title,
+    },
+    "produtos": {
+        "nome_produto": text.clean_text,
+        "categoria": text.clean_upper,
+        "marca": text.clean_upper,
+    },
+    "preco_competidores": {"nome_concorrente": text.clean_title},
+}
+
 LATEST_SALE = Precedence(
     key=("id_venda",),
     time="data_venda",
@@ -78,15 +94,16 @@ def natural_key(source: str) -> list[Column]:
     return [F.col("id_produto"), competitor, F.col("data_coleta").cast("date")]
 
 
+def sale_records(bronze: DataFrame) -> DataFrame:
+    """Every valid version of a sale, in standard spelling. Integer sale ids are not text yet."""
+    rows = coerce(bronze, COLUMNS["vendas"] | {"id_venda": to_compact_key})
+    return _respelt(rows.where(is_valid("vendas")), "vendas")
+
+
 def sales(bronze: DataFrame, parameters: Parameters = DEFAULTS) -> DataFrame:
     """The latest valid version of each sale, with its revenue, price band and calendar parts."""
-    versions = (
-        coerce(bronze, COLUMNS["vendas"] | {"id_venda": to_compact_key})
-        .where(is_valid("vendas"))
-        .withColumn("canal_venda", text.clean_slug("canal_venda"))
-    )
     price, day = F.col("preco_unitario"), F.col("data_venda").cast("date")
-    return keep_latest(versions, LATEST_SALE).withColumns(
+    return keep_latest(sale_records(bronze), LATEST_SALE).withColumns(
         {
             "id_venda": F.col("id_venda").cast("string"),
             "receita_total": money.line_revenue(F.col("quantidade"), price),
@@ -103,13 +120,7 @@ def sales(bronze: DataFrame, parameters: Parameters = DEFAULTS) -> DataFrame:
 
 def customer_records(bronze: DataFrame) -> DataFrame:
     """Every customer record that has an id, in standard spelling."""
-    return _valid(bronze, "clientes").withColumns(
-        {
-            "nome_cliente": text.clean_text("nome_cliente"),
-            "estado": text.clean_upper("estado"),
-            "pais": text.clean_title("pais"),
-        }
-    )
+    return _respelt(_valid(bronze, "clientes"), "clientes")
 
 
 def customers(bronze: DataFrame) -> DataFrame:
@@ -119,11 +130,8 @@ def customers(bronze: DataFrame) -> DataFrame:
 
 def product_records(bronze: DataFrame, parameters: Parameters = DEFAULTS) -> DataFrame:
     """Every catalogue record that has an id, in standard spelling. Any price is accepted."""
-    return _valid(bronze, "produtos").withColumns(
+    return _respelt(_valid(bronze, "produtos"), "produtos").withColumns(
         {
-            "nome_produto": text.clean_text("nome_produto"),
-            "categoria": text.clean_upper("categoria"),
-            "marca": text.clean_upper("marca"),
             "faixa_preco": labels.product_band(F.col("preco_atual"), parameters),
             "status_cadastro": F.lit(CatalogueStatus.CATALOGUED),
         }
@@ -170,14 +178,13 @@ def products(
 
 def price_records(bronze: DataFrame) -> DataFrame:
     """Every valid observation of a competitor's price, in standard spelling."""
-    name = text.clean_title("nome_concorrente")
-    return _valid(bronze, "preco_competidores").withColumn("nome_concorrente", name)
+    return _respelt(_valid(bronze, "preco_competidores"), "preco_competidores")
 
 
 def competitor_names(bronze: DataFrame) -> DataFrame:
     """The names in ``price_records``, respelling each raw spelling once instead of once per row."""
     spellings = _valid(bronze, "preco_competidores").select("nome_concorrente").distinct()
-    return spellings.select(text.clean_title("nome_concorrente").alias("nome_concorrente"))
+    return _respelt(spellings, "preco_competidores")
 
 
 def competitor_prices(bronze: DataFrame) -> DataFrame:
@@ -201,6 +208,10 @@ def _valid(bronze: DataFrame, source: str) -> DataFrame:
     return typed(bronze, source).where(is_valid(source))
 
 
+def _respelt(rows: DataFrame, source: str) -> DataFrame:
+    return rows.withColumns({name: spell(name) for name, spell in SPELLINGS[source].items()})
+
+
 def _present(value: Column) -> Column:
     return value.isNotNull()
 

@@ -1,17 +1,3 @@
-WITH versions AS (
-    SELECT * REPLACE (
-        id_venda::VARCHAR AS id_venda,
-        id_cliente::VARCHAR AS id_cliente,
-        id_produto::VARCHAR AS id_produto,
-        if(
-            trim(canal_venda, ' ') <> '',
-            trim(canal_venda, ' ').lower().replace(' ', '_'),
-            'NAO_INFORMADO'
-        ) AS canal_venda,
-        round(preco_unitario, 2)::DECIMAL(10, 2) AS preco_unitario
-    )
-    FROM vendas
-)
 SELECT DISTINCT ON (id_venda)
     *,
     (preco_unitario::DECIMAL(21, 2) * quantidade)::DECIMAL(21, 2) AS receita_total,
@@ -22,6 +8,5 @@ SELECT DISTINCT ON (id_venda)
     day(data_venda)::INT AS dia_venda,
     dayofweek(data_venda)::INT AS dia_semana,
     hour(data_venda)::INT AS hora_venda
-FROM versions
-WHERE COLUMNS(*) IS NOT NULL AND least(quantidade, preco_unitario) > 0
+FROM sale_versions
 ORDER BY id_venda, data_venda DESC, id_cliente, id_produto, canal_venda, quantidade, preco_unitario

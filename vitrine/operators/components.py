@@ -63,5 +63,9 @@ def _contract(links: DataFrame) -> list[tuple[DataFrame, int]]:
 
 
 def _lot(node: str, step: int) -> Column:
-    """A node's place in an order that looks random, is repeatable and differs in every step."""
-    return F.struct(F.xxhash64(F.lit(step), node).alias("draw"), F.col(node).alias("holder"))
+    """A node's place in an order that looks random, is repeatable and differs in every step.
+
+    The first step goes by the nodes themselves, which closes a star around its smallest at once.
+    """
+    draw = F.xxhash64(F.lit(step), node) if step else F.lit(0)
+    return F.struct(draw.alias("draw"), F.col(node).alias("holder"))

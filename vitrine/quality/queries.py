@@ -3,21 +3,39 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.concurrency import for_each
+from vitrine.functions import money
+from vitrine.functions.casts import to_wall_clock
 from vitrine.models import silver
-from vitrine.models.bronze import COLUMNS
+from vitrine.models.bronze import COLUMNS, TIME_COLUMNS
 from vitrine.models.catalog import STORED_MODELS, Source, open_tables
-from vitrine.operators.coercion import malformed_values
+from vitrine.operators.coercion import coerce, malformed_values
 from vitrine.operators.frames import union_all
 from vitrine.plans.transform import QUARANTINE, publish
-from vitrine.quality import audits, checks
+from vitrine.quality import audits, checks, monitoring
 from vitrine.quality.profile import profile_columns
 from vitrine.quality.report import evaluate
 from vitrine.quality.rules import CHANNELS
-from vitrine.sources.files import SOURCES, read_source
+from vitrine.sources.files import DELTA_SUFFIX, SOURCES, read_source, read_sources
 from vitrine.sources.warehouse import Warehouse
 
 _RAW_IDS = {"vendas": "id_venda", "clientes": "id_cliente", "produtos": "id_produto"}
 
+_RECORDS = {
+    "vendas": silver.sale_records,
+    "clientes": silver.customer_records,
+    "produtos": silver.product_records,
+    "preco_competidores": silver.price_records,
+}
+
+# The labels and the amounts whose distribution should stay the same between deliveries.
+_WATCHED = {
+    "vendas": (["canal_venda"], ["quantidade", "preco_unitario"]),
+    "clientes": (["estado", "pais"], []),
+    "produtos": (["categoria"], ["preco_atual"]),
+    "preco_competidores": (["nome_concorrente"], ["preco_concorrente"]),
+}
+
 
 def contract_report(spark: SparkSession, source: Source) -> DataFrame:
     """The failures of each of the 64 rules. Models that are not published yet are built first."""
@@ -101,3 +119,50 @@ def inferred_product_backlog(spark: SparkSession, source: Source) -> DataFrame:
         tables["silver_vendas"],
         tables["silver_preco_competidores"],
     )
+
+
+def spelling_variants(spark: SparkSession, source: Source) -> DataFrame:
+    """Every raw text that cleaning respells, with its result, for fixing entry forms upstream."""
+    tables = open_tables(spark, source)
+    return union_all(
+        monitoring.respellings(tables[f"bronze_{name}"], spellings)
+        for name, spellings in silver.SPELLINGS.items()
+    )
+
+
+def tied_versions(spark: SparkSession, source: Source) -> DataFrame:
+    """The records whose latest versions contradict each other, so that a tie rule had to choose."""
+    tables = open_tables(spark, source)
+
+    def tied(name: str) -> DataFrame:
+        records = _RECORDS[name](tables[f"bronze_{name}"])
+        found = monitoring.ties(records, silver.natural_key(name), TIME_COLUMNS[name])
+        return found.select(F.lit(name).alias("table_name"), "*")
+
+    return union_all(map(tied, SOURCES))
+
+
+def sale_corrections(spark: SparkSession, source: Source) -> DataFrame:
+    """The corrected sales, with the columns that changed and the revenue that was restated."""
+    return monitoring.corrections(silver.sale_records(open_tables(spark, source)["bronze_vendas"]))
+
+
+def source_freshness(spark: SparkSession, source: Source) -> DataFrame:
+    """How far each source reaches in time, and for how many days it delivered nothing."""
+    tables = open_tables(spark, source)
+    times = {name: coerce(tables[name], {time: to_wall_clock}) for name, time in TIME_COLUMNS.items()}
+    return monitoring.freshness(times)
+
+
+def delivery_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the follow-up delivery's labels and amounts are from the first's, before merging it."""
+    first, following = (read_sources(spark, folder, suffix=suffix) for suffix in ("", DELTA_SUFFIX))
+
+    def compared(name: str) -> DataFrame:
+        labels, amounts = _WATCHED[name]
+        classes = {label: silver.SPELLINGS[name][label](label) for label in labels}
+        classes |= {amount: money.magnitude(F.col(amount)).cast("string") for amount in amounts}
+        both = (silver.typed(delivery[name], name) for delivery in (first, following))
+        return monitoring.drift(*both, classes).select(F.lit(name).alias("table_name"), "*")
+
+    return union_all(for_each(spark, SOURCES, compared).values())
