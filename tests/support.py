@@ -1,7 +1,9 @@
 """Helpers that tests share: the sample tables, DuckDB as a second engine, and comparisons."""
 
+import io
 import math
 import os
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -66,6 +68,13 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _in_order(map(tuple, frame.select(*columns or "*").collect()))
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The formatted plan. It is the final adaptive one if ``frame`` has been collected."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Equal rows in any order. Only floats may differ, and only by rounding."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"

@@ -54,21 +54,22 @@ def to_text(raw: Column, source_type: T.DataType) -> Typed:
 
 def to_key(raw: Column, source_type: T.DataType) -> Typed:
     """An id as trimmed text, null if blank. A float must be whole and gives plain digits."""
+    compact = to_compact_key(raw, source_type)
+    return Typed(compact.value.cast("string"), compact.malformed)
+
+
+def to_compact_key(raw: Column, source_type: T.DataType) -> Typed:
+    """As ``to_key``, but whole numbers stay integers, which are quicker to sort and shuffle."""
+    if isinstance(source_type, T.IntegralType):
+        return Typed(raw)
     if isinstance(source_type, _FLOATS):
         number = _nan_to_null(raw, source_type)
         whole = (F.abs(number) < _EXACT_FLOAT_LIMIT) & (number == F.rint(number))
-        return Typed(number.try_cast("bigint").cast("string"), number.isNotNull() & ~whole)
+        return Typed(number.try_cast("bigint"), number.isNotNull() & ~whole)
     text = raw.cast("string")
-    if isinstance(source_type, T.NumericType):
-        return Typed(text)
     return Typed(F.when(is_filled(text), F.trim(text)))
 
 
-def to_compact_key(raw: Column, source_type: T.DataType) -> Typed:
-    """As ``to_key``, but integers stay integers, which are quicker to hash, sort and shuffle."""
-    return Typed(raw) if isinstance(source_type, T.IntegralType) else to_key(raw, source_type)
-
-
 def to_integer(raw: Column, source_type: T.DataType) -> Typed:
     """A 32-bit integer. Halves of floats round to even, halves of decimals away from zero."""
     if isinstance(source_type, _FITS_INTEGER):

@@ -15,7 +15,7 @@ from vitrine.analytics import market
 from vitrine.functions import money
 from vitrine.incremental.merge import LATEST_PRICES, PRODUCT_CATALOGUE
 from vitrine.models import marts
-from vitrine.models.catalog import CUSTOMER_MART, MARTS, PRICING_MART, SALES_MART, Tables
+from vitrine.models.catalog import CUSTOMER_MART, MARTS, PRICING_MART, SALES_MART, SILVER, Tables
 from vitrine.operators.frames import literal_table, union_all
 from vitrine.operators.joins import KeySet
 from vitrine.scratch import checkpoint
@@ -51,9 +51,10 @@ class DerivedTable:
     revise: Callable[[Tables, Changes, DataFrame], Revision]
 
 
-def touched_dates(sales_changes: DataFrame) -> list[str]:
-    """The old and new dates of the changed sales. The calendar bounds the length of this list."""
-    days = sales_changes.select(F.col("data_da_venda").cast("string")).distinct()
+def touched_dates(changes: Changes) -> list[str]:
+    """The old and new dates of changed sales and observations. The calendar bounds this list."""
+    dated = (rows.select(SILVER[name].date_column).toDF("day") for name, rows in changes.items())
+    days = union_all(dated).distinct().select(F.col("day").cast("string"))
     return [day for (day,) in days.collect()]
 
 
@@ -63,10 +64,16 @@ def is_on(column: str, days: list[str]) -> Column:
     return F.expr(f"{column} IN ({listed})") if days else F.lit(False)
 
 
-def _revise_sales_mart(tables: Tables, changes: Changes, stored: DataFrame) -> Revision:
-    days = touched_dates(changes["silver_vendas"])
-    rows = marts.hourly_sales(tables["gold_fct_vendas"].where(is_on("data_venda", days)))
-    return Revision(rows, literal_table(tables.spark, zip(days), "data_venda date"))
+def _by_date(build: Callable[[Tables], DataFrame], *inputs: str) -> DerivedTable:
+    """A table in which each ``data_venda`` depends only on its inputs' rows of that date."""
+
+    def revise(tables: Tables, changes: Changes, stored: DataFrame) -> Revision:
+        days = touched_dates(changes)
+        dated = {name: tables[name].where(is_on(SILVER[name].date_column, days)) for name in inputs}
+        keys = literal_table(tables.spark, zip(days), "data_venda date")
+        return Revision(build(tables.including(dated)), keys)
+
+    return DerivedTable(("data_venda",), inputs, build, revise)
 
 
 def _revise_customer_segments(tables: Tables, changes: Changes, stored: DataFrame) -> Revision:
@@ -121,14 +128,14 @@ def _adjusted_totals(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def _revise_customer_mart(tables: Tables, changes: Changes, stored: DataFrame) -> Revision:
-    """Revise the affected customers. One changed revenue can move every rank, so all are renumbered."""
+    """Revise the affected customers, then renumber all: one new revenue can move every rank."""
     revised = _revise_customer_segments(tables, changes, stored)
     untouched = stored.drop("ranking_receita").join(revised.keys, "cliente_id", "left_anti")
     return Revision(marts.rank_customers(untouched.unionByName(revised.rows)))
 
 
 def _revise_pricing_mart(tables: Tables, changes: Changes, stored: DataFrame) -> Revision:
-    """Correct the sales totals without reading past sales; a minimum needs the observations again."""
+    """Correct the sales totals without reading past sales. A minimum needs all its prices again."""
     affected = KeySet.of(union_all(rows.select("id_produto") for rows in changes.values()))
     sold_before = affected.inside(stored, "produto_id").select(
         "produto_id", "receita_total", "quantidade_total"
@@ -158,17 +165,6 @@ def _undercut_sales(tables: Tables) -> DataFrame:
     return market.undercut_sales(tables["gold_fct_vendas"], tables["silver_preco_competidores"])
 
 
-def _revise_undercut_sales(tables: Tables, changes: Changes, stored: DataFrame) -> Revision:
-    keys = {
-        "silver_vendas": ("id_produto", "data_da_venda"),
-        "silver_preco_competidores": ("id_produto", "data_da_coleta"),
-    }
-    touched = (changes[name].select(*key).toDF("product", "day") for name, key in keys.items())
-    affected = KeySet.of(union_all(touched))
-    narrowed = {name: affected.inside(tables[name], *key) for name, key in keys.items()}
-    return Revision(_undercut_sales(tables.including(narrowed)), affected.keys)
-
-
 def _signed(column: str) -> Column:
     return F.when(F.col(SIGN) > 0, F.col(column)).otherwise(-F.col(column)).alias(column)
 
@@ -176,12 +172,7 @@ def _signed(column: str) -> Column:
 _CUSTOMER_INPUTS = ("silver_vendas", "silver_clientes")
 
 DERIVED = {
-    SALES_MART: DerivedTable(
-        key=("data_venda",),
-        inputs=("silver_vendas",),
-        build=MARTS[SALES_MART].build,
-        revise=_revise_sales_mart,
-    ),
+    SALES_MART: _by_date(MARTS[SALES_MART].build, "silver_vendas"),
     CUSTOMER_MART: DerivedTable(
         key=("cliente_id",),
         inputs=_CUSTOMER_INPUTS,
@@ -207,10 +198,5 @@ DERIVED = {
         build=_price_alerts,
         revise=_revise_price_alerts,
     ),
-    UNDERCUT_SALES: DerivedTable(
-        key=("id_produto", "data_venda"),
-        inputs=("silver_vendas", "silver_preco_competidores"),
-        build=_undercut_sales,
-        revise=_revise_undercut_sales,
-    ),
+    UNDERCUT_SALES: _by_date(_undercut_sales, "silver_vendas", "silver_preco_competidores"),
 }

@@ -59,7 +59,10 @@ def winning_changes(stored: DataFrame, delivered: DataFrame, precedence: Precede
     a delivery twice the same as merging it once.
     """
     key = list(precedence.key)
-    contested = stored.join(delivered.select(key), key, "left_semi").select(stored.columns)
+    # Keys are never null. Saying so keeps Spark from adding a null filter to this side of the
+    # join, after which it would no longer recognise the delivery and would clean it a second time.
+    keys = delivered.select(key).fillna("")
+    contested = stored.join(keys, key, "left_semi").select(stored.columns)
     rivals = contested.withColumn(SIGN, F.lit(-1)).unionByName(delivered.withColumn(SIGN, F.lit(1)))
     contest = Window.partitionBy(key).orderBy(*precedence.order(), SIGN)
     delivery_wins = F.first(SIGN).over(contest.rowsBetween(Window.unboundedPreceding, 0)) > 0

@@ -41,7 +41,7 @@ def upsert_competitor_prices(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_sales_mart(spark: SparkSession, folder: str) -> DataFrame:
     """The sales mart after recomputing only the dates that the delivery touched."""
     store, before = _two_deliveries(spark, folder, SALES_MART)
-    days = touched_dates(store["silver_vendas"].changes(after=before))
+    days = touched_dates({"silver_vendas": store["silver_vendas"].changes(after=before)})
     return store[SALES_MART].read().withColumn("date_touched", is_on("data_venda", days))
 
 

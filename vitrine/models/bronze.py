@@ -38,6 +38,12 @@ COLUMNS: dict[str, dict[str, Cast]] = {
     },
 }
 
+# The ids in each source.
+ID_COLUMNS = {
+    source: [name for name, cast in columns.items() if cast is to_key]
+    for source, columns in COLUMNS.items()
+}
+
 # The one time in each source, which orders the versions of a record.
 TIME_COLUMNS = {
     source: name

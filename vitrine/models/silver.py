@@ -17,7 +17,7 @@ from vitrine.functions import dates, labels, money, text
 from vitrine.functions.casts import to_compact_key
 from vitrine.functions.keys import composite_key
 from vitrine.functions.labels import CatalogueStatus
-from vitrine.models.bronze import COLUMNS
+from vitrine.models.bronze import COLUMNS, ID_COLUMNS
 from vitrine.operators.coercion import coerce
 from vitrine.operators.dedup import Precedence, keep_latest
 from vitrine.operators.joins import missing_keys
@@ -67,8 +67,12 @@ LATEST_PRICE_EVER = Precedence(
 
 
 def typed(bronze: DataFrame, source: str) -> DataFrame:
-    """All rows of a source with silver's types. A malformed value is an error."""
-    return coerce(bronze, COLUMNS[source])
+    """All rows of a source with silver's types, except that integer ids are not text yet.
+
+    Raises:
+        MalformedValueError: Some value cannot be typed.
+    """
+    return coerce(bronze, COLUMNS[source] | dict.fromkeys(ID_COLUMNS[source], to_compact_key))
 
 
 def requirements(source: str, values: Mapping[str, Column] | None = None) -> dict[str, Column]:
@@ -89,15 +93,14 @@ def is_valid(source: str) -> Column:
 def natural_key(source: str) -> list[Column]:
     """What the versions of one record have in common, among typed valid rows."""
     if source != "preco_competidores":
-        return [F.col(next(iter(COLUMNS[source])))]
+        return [F.col(ID_COLUMNS[source][0])]
     competitor = F.lower(text.clean_title("nome_concorrente"))
     return [F.col("id_produto"), competitor, F.col("data_coleta").cast("date")]
 
 
 def sale_records(bronze: DataFrame) -> DataFrame:
     """Every valid version of a sale, in standard spelling. Integer sale ids are not text yet."""
-    rows = coerce(bronze, COLUMNS["vendas"] | {"id_venda": to_compact_key})
-    return _respelt(rows.where(is_valid("vendas")), "vendas")
+    return _records(bronze, "vendas", text_ids=["id_cliente", "id_produto"])
 
 
 def sales(bronze: DataFrame, parameters: Parameters = DEFAULTS) -> DataFrame:
@@ -120,7 +123,7 @@ def sales(bronze: DataFrame, parameters: Parameters = DEFAULTS) -> DataFrame:
 
 def customer_records(bronze: DataFrame) -> DataFrame:
     """Every customer record that has an id, in standard spelling."""
-    return _respelt(_valid(bronze, "clientes"), "clientes")
+    return _records(bronze, "clientes", text_ids=["id_cliente"])
 
 
 def customers(bronze: DataFrame) -> DataFrame:
@@ -130,7 +133,7 @@ def customers(bronze: DataFrame) -> DataFrame:
 
 def product_records(bronze: DataFrame, parameters: Parameters = DEFAULTS) -> DataFrame:
     """Every catalogue record that has an id, in standard spelling. Any price is accepted."""
-    return _respelt(_valid(bronze, "produtos"), "produtos").withColumns(
+    return _records(bronze, "produtos", text_ids=["id_produto"]).withColumns(
         {
             "faixa_preco": labels.product_band(F.col("preco_atual"), parameters),
             "status_cadastro": F.lit(CatalogueStatus.CATALOGUED),
@@ -144,7 +147,7 @@ def catalogued_products(bronze: DataFrame, parameters: Parameters = DEFAULTS) ->
 
 
 def missing_products(bronze: DataFrame, mentions: Sequence[DataFrame]) -> DataFrame:
-    """Each product without a record that raw rows mention, valid or not, with those ``mentions``."""
+    """Each product that has no record, with its number of ``mentions`` in any raw rows."""
     ids = [coerce(rows, {"id_produto": to_compact_key}) for rows in (bronze, *mentions)]
     as_text = F.col("id_produto").cast("string")
     if len({rows.dtypes[0] for rows in ids}) > 1:
@@ -178,7 +181,7 @@ def products(
 
 def price_records(bronze: DataFrame) -> DataFrame:
     """Every valid observation of a competitor's price, in standard spelling."""
-    return _respelt(_valid(bronze, "preco_competidores"), "preco_competidores")
+    return _records(bronze, "preco_competidores", text_ids=["id_produto"])
 
 
 def competitor_names(bronze: DataFrame) -> DataFrame:
@@ -196,14 +199,21 @@ def competitor_prices(bronze: DataFrame) -> DataFrame:
         }
     )
     # Comparing the parts instead of their hash spares the hashing wherever the key is not read.
-    parts = ("id_produto", "competitor", "data_da_coleta")
-    return keep_latest(observations, replace(LATEST_OBSERVATION, key=parts)).select(
-        composite_key(*map(F.col, parts)).alias("preco_competidor_key"),
+    # With the day first the rows come out in date order, so date filters skip most of each file.
+    by_parts = replace(LATEST_OBSERVATION, key=("data_da_coleta", "id_produto", "competitor"))
+    key = composite_key(F.col("id_produto"), F.col("competitor"), F.col("data_da_coleta"))
+    return keep_latest(observations, by_parts).select(
+        key.alias("preco_competidor_key"),
         *COLUMNS["preco_competidores"],
         "data_da_coleta",
     )
 
 
+def _records(bronze: DataFrame, source: str, text_ids: Sequence[str]) -> DataFrame:
+    ids = {name: F.col(name).cast("string") for name in text_ids}
+    return _respelt(_valid(bronze, source), source).withColumns(ids)
+
+
 def _valid(bronze: DataFrame, source: str) -> DataFrame:
     return typed(bronze, source).where(is_valid(source))
 

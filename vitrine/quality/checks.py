@@ -3,7 +3,9 @@
 Nulls fail only the not-null check.
 """
 
+import operator
 from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +14,17 @@ from vitrine.operators.joins import lookup
 
 
 def null_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each row once for every one of ``columns`` that is null in it, led by ``column_name``."""
-    empty = F.array(*(F.when(F.col(column).isNull(), column) for column in columns))
-    return rows.select(F.explode(empty).alias("column_name"), "*").dropna(subset="column_name")
+    """Each row once for every one of ``columns`` that is null in it, led by ``column_name``.
+
+    The filter reaches the Parquet reader, which skips row groups whose statistics show no nulls.
+    """
+    is_null = {column: F.col(column).isNull() for column in columns}
+    empty = F.array(*(F.when(condition, column) for column, condition in is_null.items()))
+    return (
+        rows.where(reduce(operator.or_, is_null.values()))
+        .select(F.explode(empty).alias("column_name"), "*")
+        .dropna(subset="column_name")
+    )
 
 
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:

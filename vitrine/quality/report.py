@@ -1,13 +1,12 @@
 """Evaluating any number of rules with one scan per model and one large shuffle.
 
-Every check can be decided from how often each value occurs in a column. Columns that reference the
-same parent are counted side by side with it, so relationships need no join, and a value that fills
-a third of a table is reduced to a count before it is shuffled.
+Every check can be decided from how often each value occurs in a column. So all checked columns are
+counted together and the rules are applied to the counts. A value that fills a third of a table is
+reduced to one count per task before it is shuffled.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,20 +15,11 @@ from vitrine.models.catalog import Tables
 from vitrine.operators.frames import literal_table, union_all
 from vitrine.quality.rules import RULES, Check, Rule
 
-_RULE_TABLE = (
-    "rule int, model string, column_name string, check_name string, accepted array<string>, "
-    "domain int, slot int"
-)
-_PARENT_SLOT = 0
+_RULE = ("model", "column_name", "check_name")
+_RULE_SCHEMA = "model string, column_name string, check_name string"
 
-_ColumnName = tuple[str, str]
-
-
-class _Tally(NamedTuple):
-    """Where a column's values are counted: with which other columns, and as which of them."""
-
-    domain: int
-    slot: int
+# A model's name and the name of one of its columns.
+_ModelColumn = tuple[str, str]
 
 
 def evaluate(tables: Tables, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -37,82 +27,61 @@ def evaluate(tables: Tables, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     Failures are rows for not-null and relationship rules, and distinct values for the others.
     """
-    tallies, columns = _assign_tallies(rules)
-    slots = range(1 + max(tally.slot for tally in tallies))
-    counts = (
-        _values(tables, rules, tallies, columns)
-        .groupBy("domain", "value")
-        .agg(F.array(*(F.count_if(F.col("slot") == slot) for slot in slots)).alias("counts"))
-    )
-    described = [
-        (number, rule.model, rule.column, rule.check, rule.accepted, *tally)
-        for number, (rule, tally) in enumerate(zip(rules, tallies, strict=True))
-    ]
-    rule_table = literal_table(tables.spark, described, _RULE_TABLE)
-    names = ("rule", "model", "column_name", "check_name")
-    found = counts.join(F.broadcast(rule_table), "domain").select(*names, _failures().alias("n"))
+    counts_rows = F.col("check_name").isin(Check.NOT_NULL, Check.RELATIONSHIPS)
+    failures = F.when(counts_rows, F.col("n_records")).otherwise(1)
+    zeros = [(rule.model, rule.column, rule.check, 0) for rule in rules]
     return (
-        found.where(F.col("n") > 0)
-        .unionByName(rule_table.select(*names, F.lit(0).alias("n")))
-        .groupBy(*names)
-        .agg(F.sum("n").alias("failures"))
-        .select(*names[1:], "failures", (F.col("failures") == 0).alias("passed"))
+        literal_table(tables.spark, zeros, f"{_RULE_SCHEMA}, failures bigint")
+        .union(violations(tables, rules).select(*_RULE, failures))
+        .groupBy(*_RULE)
+        .agg(F.sum("failures").alias("failures"))
+        .withColumn("passed", F.col("failures") == 0)
     )
 
 
-def _assign_tallies(rules: Sequence[Rule]) -> tuple[list[_Tally], dict[_Tally, _ColumnName]]:
-    """The tally that decides each rule, and the column that each tally counts."""
-    domains: dict[_ColumnName, list[_ColumnName]] = {}
-    tallies = []
-    for rule in rules:
-        column = (rule.model, rule.column)
-        parent = rule.parent or column
-        members = domains.setdefault(parent, [parent])
-        if column not in members:
-            members.append(column)
-        tallies.append(_Tally(list(domains).index(parent), members.index(column)))
-    columns = {
-        _Tally(domain, slot): column
-        for domain, members in enumerate(domains.values())
-        for slot, column in enumerate(members)
-    }
-    return tallies, columns
+def violations(tables: Tables, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Each ``value`` that breaks a rule, as text, with the number of rows that hold it."""
+    own = [(rule, (rule.model, rule.column), False) for rule in rules]
+    readings = own + [(rule, rule.parent, True) for rule in rules if rule.parent]
+    columns = list(dict.fromkeys(column for _, column, _ in readings))
+    compared = {column for rule, column, _ in readings if rule.check != Check.NOT_NULL}
+    readers = literal_table(
+        tables.spark,
+        [
+            (rule.model, rule.column, rule.check, rule.accepted, columns.index(column), is_parent)
+            for rule, column, is_parent in readings
+        ],
+        f"{_RULE_SCHEMA}, accepted array<string>, column_number int, is_parent boolean",
+    )
+    return (
+        _value_counts(tables, columns, compared)
+        .join(F.broadcast(readers), "column_number")
+        .where(_is_suspect())
+        .groupBy(*_RULE, "value")
+        .agg(F.sum("count").alias("n_records"), F.bool_or("is_parent").alias("has_parent"))
+        .where(~F.col("has_parent"))
+        .drop("has_parent")
+    )
 
 
-def _values(
-    tables: Tables,
-    rules: Sequence[Rule],
-    tallies: Sequence[_Tally],
-    columns: dict[_Tally, _ColumnName],
+def _value_counts(
+    tables: Tables, columns: Sequence[_ModelColumn], compared: Collection[_ModelColumn]
 ) -> DataFrame:
-    """One row per checked cell, leaving out filled cells where only nulls matter."""
-    compared = {
-        tally.domain
-        for rule, tally in zip(rules, tallies, strict=True)
-        if rule.check != Check.NOT_NULL
-    }
+    """The ``count`` of each ``value`` per ``column_number``; of nulls only, unless ``compared``."""
     cells = defaultdict(list)
-    for (domain, slot), (model, column) in columns.items():
-        value = f"string(`{column}`)" if domain in compared else f"nvl2(`{column}`, '', NULL)"
-        cells[model].append(f"struct({domain} AS domain, {slot} AS slot, {value} AS value)")
-    stacked = union_all(
-        tables[model].selectExpr(f"inline(array({', '.join(checked)}))")
-        for model, checked in cells.items()
-    )
-    return stacked.where(F.col("value").isNull() | F.col("domain").isin(sorted(compared)))
+    for number, (model, name) in enumerate(columns):
+        cell = F.expr(f"struct({number} AS column_number, string(`{name}`) AS value)")
+        cells[model].append(cell if (model, name) in compared else F.when(F.isnull(name), cell))
+    stacked = union_all(tables[model].select(F.inline(F.array(cells[model]))) for model in cells)
+    return stacked.dropna(subset="column_number").groupBy("column_number", "value").count()
 
 
-def _failures() -> Column:
-    """What one value adds to one rule's failures."""
+def _is_suspect() -> Column:
+    """Whether a counted value breaks its rule, or, in a relationship, would without a parent."""
     check, value = F.col("check_name"), F.col("value")
-    rows, parents = F.get("counts", F.col("slot")), F.get("counts", _PARENT_SLOT)
     return (
-        F.when(value.isNull(), F.when(check == Check.NOT_NULL, rows))
-        .when((check == Check.UNIQUE) & (rows > 1), 1)
-        .when((check == Check.RELATIONSHIPS) & (parents == 0), rows)
-        .when(check == Check.ACCEPTED_VALUES, _unlisted(value, rows))
+        F.when(value.isNull(), check == Check.NOT_NULL)
+        .when(check == Check.UNIQUE, F.col("count") > 1)
+        .when(check == Check.ACCEPTED_VALUES, ~F.array_contains("accepted", value))
+        .otherwise(check == Check.RELATIONSHIPS)
     )
-
-
-def _unlisted(value: Column, rows: Column) -> Column:
-    return F.when((rows > 0) & ~F.array_contains("accepted", value), 1)

@@ -20,7 +20,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from vitrine.errors import SourceError
 from vitrine.operators.frames import union_all
-from vitrine.sources.files import MARK_COMMIT, marked_folders, scan_bytes
+from vitrine.sources.files import MARK_COMMIT, marked_folders, require_plain_path, scan_bytes
 from vitrine.sources.warehouse import sql_string
 
 SIGN = "_sign"
@@ -53,6 +53,7 @@ class ChangeTable:
     def __init__(
         self, spark: SparkSession, location: str, key: Sequence[str], sort_by: Sequence[str] = ()
     ) -> None:
+        require_plain_path(location)
         self.spark = spark
         self.location = location
         self.key = list(key)

@@ -7,7 +7,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.concurrency import for_each
-from vitrine.errors import SourceError, reported_as
+from vitrine.errors import SettingsError, SourceError, reported_as
 
 # The four sources with their usual types. Batch jobs take the types from the files instead.
 SOURCE_SCHEMAS = {
@@ -63,12 +63,17 @@ def read_sources(
     return for_each(spark, names, lambda name: read_source(spark, folder, name + suffix))
 
 
+def require_plain_path(location: str) -> None:
+    """Refuse a location that Spark would write to by name but read back as a pattern."""
+    if re.search(r"[\\*?\[\]{}]", location):
+        raise SettingsError(f"cannot keep tables in {location}: it reads as a file pattern")
+
+
 def marked_folders(
     spark: SparkSession, parent: str, pattern: str = "*", marker: str = COMMIT_MARKER
 ) -> list[str]:
     """Names of the folders in ``parent`` that match a glob and hold a marker file."""
-    literal_parent = re.sub(r"([\\*?\[\]{}])", r"\\\1", parent)
-    file_system, markers = _resolve(spark, f"{literal_parent}/{pattern}/{marker}")
+    file_system, markers = _resolve(spark, f"{parent}/{pattern}/{marker}")
     found = file_system.globStatus(markers) or []
     return [status.getPath().toString().split("/")[-2] for status in found]
 

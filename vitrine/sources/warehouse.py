@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.errors import SettingsError, SourceError
 from vitrine.scratch import shared_folder, unique_name
-from vitrine.sources.files import MARK_COMMIT, mark_folder, marked_folders
+from vitrine.sources.files import MARK_COMMIT, mark_folder, marked_folders, require_plain_path
 
 RAW = "raw"
 
@@ -35,6 +35,9 @@ class Warehouse:
     partition_by_date: bool = False
     run_id: str | None = None
 
+    def __post_init__(self) -> None:
+        require_plain_path(self.location)
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse in the shared working folder, for a one-off build."""

@@ -41,9 +41,10 @@ class Inbox:
         rows, path = read_source(spark, folder, source), source_path(folder, source)
         if len(rows.inputFiles()) < batches:
             path = new_folder(spark, "inbox")
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
+            files = batches * spark.sparkContext.defaultParallelism
+            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(path)
             rows = spark.read.schema(rows.schema).parquet(path)
-        return cls(source, path, max(1, round(len(rows.inputFiles()) / batches)))
+        return cls(source, path, max(1, math.ceil(len(rows.inputFiles()) / batches)))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The rows of every file, each exactly once, as a stream."""
