@@ -46,7 +46,7 @@ _PEOPLE = ["Ana", "ana", "Anna", "Ann", "Anny", "A", "B", "Jõo", "João", "
 
 
 def hostile_delivery(seed: int = 1) -> dict[str, list[tuple]]:
-    """Both deliveries of every source, full of nulls, ties, repeats, hot keys and huge checkouts."""
+    """Both deliveries of every source, with nulls, ties, repeats, hot keys and huge checkouts."""
     draw = random.Random(seed)
     # The first instant lies in the hour that the test session's time zone skips.
     start = datetime(2023, 10, 1, 0, 30)
@@ -69,7 +69,7 @@ def hostile_delivery(seed: int = 1) -> dict[str, list[tuple]]:
         return (key(ids), name, *place, draw.choice(times[:40]))
 
     def product(ids: int) -> tuple:
-        texts = (draw.choice(options) for options in (["Mesa", "a\nb"], ["casa", " Moda", ""], "xy"))
+        texts = map(draw.choice, (["Mesa", "a\nb"], ["casa", " Moda", ""], "xy"))
         return (key(ids), *texts, price(), draw.choice(times))
 
     def observation(products: int) -> tuple:

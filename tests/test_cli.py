@@ -47,6 +47,16 @@ def test_sql_takes_values_and_refuses_to_write(spark, result_of, published):
     assert main(["sql", "DROP TABLE gold_fct_vendas", *published], spark) == 1
 
 
+def test_marts_are_exported_to_the_database_of_the_environment(
+    spark, example, published, monkeypatch
+):
+    url = f"jdbc:derby:memory:{unique_name('export')};create=true"
+    monkeypatch.setenv("VITRINE_DB_URL", url)
+    monkeypatch.setenv("VITRINE_DB_SCHEMA", "app")
+    assert main(["export", *published], spark) == 0
+    assert_matches_definition(spark.read.jdbc(url, SALES_MART), SALES_MART, example)
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [

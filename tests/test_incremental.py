@@ -62,7 +62,7 @@ def test_the_order_of_deliveries_and_compaction_make_no_difference(spark, hostil
     assert len(store["silver_vendas"].obsolete_folders()) == 3
 
 
-def test_a_correction_takes_a_sale_away_from_its_day_customer_and_product(spark, tmp_path, location):
+def test_a_correction_takes_a_sale_from_its_day_customer_and_product(spark, tmp_path, location):
     folder = write_sources(
         tmp_path,
         vendas=[

@@ -1,4 +1,4 @@
-"""The learned models: held-out accuracy, brute-force equivalents and independence of later sales."""
+"""The learned models: held-out accuracy, brute-force equivalents and no use of later sales."""
 
 from collections import Counter, defaultdict
 from datetime import date
@@ -38,7 +38,8 @@ def known_tables(tables):
 
 @pytest.fixture(scope="module")
 def sales(folder):
-    sold, products = (run_sql(folder, definition(f"silver_{t}")).df() for t in ("vendas", "produtos"))
+    sold = run_sql(folder, definition("silver_vendas")).df()
+    products = run_sql(folder, definition("silver_produtos")).df()
     sold["known"] = sold.data_da_venda <= pd.Timestamp(BACKTEST_CUTOFF)
     return sold.merge(products[["id_produto", "categoria"]])
 
@@ -100,7 +101,8 @@ def test_recommendations_equal_scoring_every_product_and_beat_the_chart(spark, t
     buyers = Counter(product for products in owned for product in products)
     held = Counter(product for basket in baskets for product in basket)
     companions = defaultdict(list)
-    for (a, b), n in Counter(pair for basket in baskets for pair in permutations(basket, 2)).items():
+    shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
+    for (a, b), n in shared.items():
         lifted = n * len(baskets) >= recommendations.MIN_LIFT * held[a] * held[b]
         if n >= 2 and lifted and n >= recommendations.MIN_CONFIDENCE * held[a]:
             companions[a].append(b)

@@ -18,7 +18,7 @@ from vitrine.operators.median import with_median
 from vitrine.operators.near_text import one_edit_links
 from vitrine.operators.ordered_groups import OrderedGroups
 from vitrine.operators.pagerank import basket_pagerank
-from vitrine.operators.ranking import with_rank, with_running_totals
+from vitrine.operators.ranking import exact_quantiles, with_rank, with_running_totals
 
 
 @pytest.fixture
@@ -55,6 +55,13 @@ def test_rank_and_running_totals_span_slices(spark, many_partitions, draw):
     assert_same_rows(rows_of(with_running_totals(table, order, total=F.col("amount"))), summed)
 
 
+def test_exact_quantiles_of_several_measures(spark, many_partitions, draw):
+    amounts = sorted(draw.choice([7, draw.randrange(99)]) for _ in range(101))
+    table = literal_table(spark, zip(amounts), "amount int")
+    borders = exact_quantiles(table, {"up": F.col("amount"), "down": -F.col("amount")}, parts=4)
+    assert borders == {"up": amounts[25:76:25], "down": [-n for n in amounts[75:24:-25]]}
+
+
 def test_ordered_groups_carry_values_across_slices(spark, many_partitions, draw):
     rows = [
         (draw.choice("aaaaaabcd"), time, time if time % 150 == 7 else None) for time in range(400)
@@ -149,7 +156,8 @@ def test_one_edit_links_connect_what_comparing_all_pairs_does(spark, either_join
     }
 
     rows = [(node, *text) for node, text in nodes.items()]
-    links = rows_of(one_edit_links(literal_table(spark, rows, "node int, scope string, text string")))
+    table = literal_table(spark, rows, "node int, scope string, text string")
+    links = rows_of(one_edit_links(table))
     assert len(expected) > 100
     assert set(links) <= expected
     assert components_of(nodes, links) == components_of(nodes, expected)

@@ -60,12 +60,13 @@ def test_a_failed_write_names_its_table_and_builds_no_model(warehouse, example):
     assert not is_published(warehouse, "bronze", "bronze_clientes")
 
 
-def test_a_refresh_publishes_views_and_stamped_tables_in_their_namespaces(spark, warehouse, example):
+def test_a_refresh_publishes_views_and_stamped_tables_by_namespace(spark, warehouse, example):
     refresh(example, warehouse)
     for name, model in MODELS.items():
         table = spark.catalog.getTable(f"{warehouse.prefix}_{model.schema}.{name}")
         assert table.tableType == ("VIEW" if name in BRONZE else "EXTERNAL")
-    stamps = {row for name in SILVER for row in rows_of(warehouse.table("silver", name), BUILD_TIME)}
+    stored = [warehouse.table("silver", name) for name in SILVER]
+    stamps = {row for table in stored for row in rows_of(table, BUILD_TIME)}
     assert len(stamps) == 1
 
 
@@ -115,7 +116,8 @@ def test_a_restart_repairs_stale_and_half_written_tables(
         refresh(str(delivery), warehouse)
     loaded = files_of(warehouse, "raw", "vendas")
 
-    summary = {row.model: row for row in refresh_summary(refresh(str(delivery), warehouse)).collect()}
+    restarted = refresh(str(delivery), warehouse)
+    summary = {row.model: row for row in refresh_summary(restarted).collect()}
     assert [row.receita_total for row in summary.values() if row.receita_total] == [10] * 5
     assert summary["bronze_vendas"].row_count == summary["gold_fct_vendas"].row_count == 1
     assert (files_of(warehouse, "raw", "vendas") == loaded) == bool(run_id)

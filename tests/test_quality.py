@@ -9,6 +9,7 @@ from tests.support import rows_of
 from vitrine.models.catalog import PRICING_MART, SALES_MART, SILVER, Tables
 from vitrine.operators.frames import literal_table
 from vitrine.quality import audits, checks
+from vitrine.quality.comparison import differences
 from vitrine.quality.report import evaluate
 from vitrine.quality.rules import RULES, Check, Rule
 
@@ -54,7 +55,7 @@ def test_the_report_counts_what_the_single_checks_list(spark):
             9,
         ),
     ]
-    tables = Tables(spark, {}).including({"child": child, "parent": parent})
+    tables = Tables.of(spark, {"child": child, "parent": parent})
     report = evaluate(tables, [rule for rule, _, _ in cases])
     assert rows_of(report) == sorted((r.model, r.column, r.check, n, n == 0) for r, _, n in cases)
     assert [violations.count() for _, violations, _ in cases] == [n for _, _, n in cases]
@@ -77,3 +78,14 @@ def test_the_row_balance_shows_a_stale_silver_table(tables):
 def test_a_malformed_value_is_reported_as_its_columns_fault(tables):
     spoilt = tables["vendas"].withColumn("data_venda", F.lit("ontem"))
     assert rows_of(audits.rejected_rows(spoilt, "vendas"), "failed_column") == [("data_venda",)] * 6
+
+
+def test_a_comparison_finds_added_removed_and_changed_rows_and_takes_nulls_as_values(spark):
+    schema = "key int, a int, b string"
+    before = literal_table(spark, [(1, 1, None), (2, 1, "x"), (3, None, None)], schema)
+    after = literal_table(spark, [(1, 1, None), (2, 1, None), (4, None, None)], schema)
+    assert rows_of(differences(before, after, ["key"])) == [
+        (2, "changed", ["b"]),
+        (3, "removed", None),
+        (4, "added", None),
+    ]

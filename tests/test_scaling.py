@@ -58,7 +58,7 @@ def test_a_lookup_splits_a_hot_key_even_against_a_fresh_aggregate(spark, configu
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
         }
     )
-    facts = spark.range(60_000).selectExpr("if(id % 2 = 0, 0, id) AS key", "md5(string(id)) AS load")
+    facts = spark.range(60_000).selectExpr("if(id % 2 = 0, 0, id) AS key", "md5(string(id))")
     joined = joins.lookup(facts, facts.groupBy("key").count(), "key")
     assert len(joined.collect()) == 60_000
     assert "skew=true" in physical_plan(joined)

@@ -73,7 +73,7 @@ def test_following_resumes_after_a_batch_that_was_half_applied(
         assert_matches_definition(store[name].read(), name, hostile)
 
 
-def test_a_newer_price_closes_an_alert_and_a_late_older_one_leaves_it_closed(spark, arrive, example):
+def test_a_newer_price_closes_an_alert_and_a_late_one_leaves_it_closed(spark, arrive, example):
     store = Store.scratch(spark, PRICE_ALERTS)
     store.apply(read_sources(spark, example, ["produtos"]))
 

@@ -1,21 +1,18 @@
-"""Customers over time: their records, scores, cohorts and segments, and likely duplicates.
+"""Customers over time: their scores, cohorts and segments, and likely duplicates.
 
 Windows over a customer's sales run on monthly totals, so the calendar bounds them for any account.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions import dates, labels, money
 from vitrine.functions.text import NOT_INFORMED
 from vitrine.models.marts import customer_totals
-from vitrine.models.silver import LATEST_CUSTOMER
 from vitrine.operators.components import connected_components
-from vitrine.operators.dedup import keep_latest
 from vitrine.operators.joins import lookup
 from vitrine.operators.near_text import one_edit_links
-from vitrine.operators.ordered_groups import OrderedGroups
-from vitrine.operators.ranking import with_running_totals
+from vitrine.operators.ranking import exact_quantiles
 from vitrine.parameters import DEFAULTS, Parameters
 from vitrine.scratch import checkpoint
 
@@ -25,32 +22,6 @@ NO_SEGMENT = "NONE"
 _SCORE_LEVELS = 5
 
 
-def history(records: DataFrame) -> DataFrame:
-    """Each customer's versions, numbered, with the period in which each was valid.
-
-    A record that repeats the values before it starts no version. Undated records are left out.
-    """
-    described = LATEST_CUSTOMER.ties
-    dated = keep_latest(records.dropna(subset="data_cadastro"), LATEST_CUSTOMER.per_time())
-    values = F.struct(*described)
-    return (
-        OrderedGroups.of(dated, "id_cliente", "data_cadastro")
-        .with_previous("previous", values)
-        .where(~values.eqNullSafe(F.col("previous")))
-        .with_number("version_number")
-        .with_next("valid_to", F.col("data_cadastro"))
-        .rows()
-        .select(
-            "id_cliente",
-            F.col("version_number").cast("int"),
-            *described,
-            F.col("data_cadastro").alias("valid_from"),
-            "valid_to",
-            F.col("valid_to").isNull().alias("is_current"),
-        )
-    )
-
-
 def behaviour(sales: DataFrame) -> DataFrame:
     """Each buyer's days since their last purchase, as of the latest sale, purchases and revenue."""
     totals = checkpoint(customer_totals(sales).drop("primeira_compra"))
@@ -70,7 +41,7 @@ def rfm_scores(buyers: DataFrame) -> DataFrame:
         "frequency_score": F.col("total_compras"),
         "monetary_score": F.col("receita_total"),
     }
-    borders = _fifths(buyers, merits)
+    borders = exact_quantiles(buyers, merits, _SCORE_LEVELS)
     return buyers.withColumns(
         {
             name: sum(((merit > border).cast("int") for border in borders[name]), start=F.lit(1))
@@ -207,22 +178,3 @@ def return_curve(sales: DataFrame) -> DataFrame:
 def _monthly_revenue(sales: DataFrame) -> DataFrame:
     month = dates.month_start("data_venda").alias("month")
     return sales.groupBy("id_cliente", month).agg(money.total_revenue().alias("receita_total"))
-
-
-def _fifths(buyers: DataFrame, merits: dict[str, Column]) -> dict[str, list]:
-    """Per merit, the values held by the buyers who end the first four fifths in rising order."""
-    count = buyers.count()
-    values = F.array(*(merit.cast(money.TOTAL_REVENUE) for merit in merits.values()))
-    histogram = buyers.select(F.posexplode(values).alias("merit", "value")).groupBy("merit", "value")
-    reached = with_running_totals(histogram.count(), ["merit", "value"], reached=F.col("count"))
-    # The merits lie one after the other in the running total, each taking up all buyers.
-    last_place = F.col("reached") - F.col("merit").cast("bigint") * count
-    places = [-(-count * level // _SCORE_LEVELS) for level in range(1, _SCORE_LEVELS)]
-    found = (
-        reached.withColumn("place", F.explode(F.lit(places)))
-        .where(F.col("place").between(last_place - F.col("count") + 1, last_place))
-        .collect()
-    )
-    return {
-        name: [row.value for row in found if row.merit == index] for index, name in enumerate(merits)
-    }

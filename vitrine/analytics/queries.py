@@ -7,6 +7,7 @@ from vitrine.models import silver
 from vitrine.models.catalog import SALES_MART, Source, open_tables
 from vitrine.models.marts import customer_totals
 from vitrine.operators.baskets import Baskets
+from vitrine.operators.history import validity_periods
 from vitrine.sources.warehouse import Warehouse
 
 ANALYTICS = "analytics"
@@ -38,7 +39,7 @@ def product_abc_classes(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def hourly_revenue_anomalies(spark: SparkSession, source: Source) -> DataFrame:
-    """The hours whose revenue is far from normal for the weekday, such as outages and promotions."""
+    """The hours whose revenue is far from normal for the weekday: outages and promotions."""
     return sales.hourly_anomalies(open_tables(spark, source)[SALES_MART])
 
 
@@ -58,8 +59,18 @@ def customer_history(
 ) -> DataFrame:
     """Replace ``analytics.customer_history`` with each customer's versions and their periods."""
     records = silver.customer_records(open_tables(spark, source)["bronze_clientes"])
-    warehouse = warehouse or Warehouse.scratch(spark)
-    return warehouse.replace_table(ANALYTICS, "customer_history", customers.history(records))
+    history = validity_periods(records, silver.LATEST_CUSTOMER, ["nome_cliente", "estado", "pais"])
+    return _stored(history, "customer_history", warehouse)
+
+
+def product_history(
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Replace ``analytics.product_history`` with each product's past descriptions and prices."""
+    records = silver.product_records(open_tables(spark, source)["bronze_produtos"])
+    tracked = ["nome_produto", "categoria", "marca", "preco_atual"]
+    history = validity_periods(records, silver.LATEST_PRODUCT, tracked)
+    return _stored(history, "product_history", warehouse)
 
 
 def customer_rfm_scores(spark: SparkSession, source: Source) -> DataFrame:
@@ -163,9 +174,7 @@ def approx_unique_customers(
 ) -> DataFrame:
     """Distinct buyers per day, month, year and overall, estimated from stored daily sketches."""
     sketches = estimates.daily_customer_sketches(open_tables(spark, source)[_SALES])
-    warehouse = warehouse or Warehouse.scratch(spark)
-    stored = warehouse.replace_table(ANALYTICS, "daily_customer_sketches", sketches)
-    return estimates.unique_customers(stored)
+    return estimates.unique_customers(_stored(sketches, "daily_customer_sketches", warehouse))
 
 
 def approx_ticket_quantiles(spark: SparkSession, source: Source) -> DataFrame:
@@ -182,3 +191,7 @@ def approx_dominant_keys(spark: SparkSession, source: Source) -> DataFrame:
 
 def _checkouts(spark: SparkSession, source: Source) -> Baskets:
     return checkouts.checkouts(open_tables(spark, source)["silver_vendas"])
+
+
+def _stored(rows: DataFrame, name: str, warehouse: Warehouse | None) -> DataFrame:
+    return (warehouse or Warehouse.scratch(rows.sparkSession)).replace_table(ANALYTICS, name, rows)

@@ -18,7 +18,7 @@ from vitrine.scratch import checkpoint
 # What a cube shows in a column that it sums over. Cleaned values are never in mixed case.
 ALL_VALUES = "Total"
 
-# The percentage of all revenue that the products ahead must stay below, for each class but the last.
+# Per class but the last, the percentage of all revenue that the products ahead must stay below.
 ABC_LIMITS = {"A": 80, "B": 95}
 
 _CUBE_AXES = ("sale_month", "categoria", "canal_venda")
@@ -191,11 +191,12 @@ def revenue_bridge(sales: DataFrame, catalogue: DataFrame, year: int) -> DataFra
         .agg(
             F.sum(F.when(is_before, revenue)).alias("before"),
             F.sum(F.when(is_after, revenue)).alias("after"),
-            money.ratio(*(F.sum(F.when(side, units)) for side in (is_after, is_before))).alias("growth"),
+            F.sum(F.when(is_before, units)).alias("units_before"),
+            F.sum(F.when(is_after, units)).alias("units_after"),
         )
     )
     before, after = F.col("before"), F.col("after")
-    at_earlier_price = before * F.col("growth")
+    at_earlier_price = before * money.ratio("units_after", "units_before")
     return (
         with_category(products, catalogue)
         .groupBy("categoria")

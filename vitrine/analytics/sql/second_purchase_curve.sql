@@ -1,5 +1,7 @@
 WITH buyers AS (
-    SELECT list_sort(list(DISTINCT data_da_venda)) AS days, max(max(data_da_venda)) OVER () AS newest
+    SELECT
+        list_sort(list(DISTINCT data_da_venda)) AS days,
+        max(max(data_da_venda)) OVER () AS newest
     FROM silver_vendas
     GROUP BY id_cliente
 ),

@@ -17,7 +17,7 @@ from vitrine.incremental.merge import MERGED
 from vitrine.incremental.store import Store
 from vitrine.models.catalog import MARTS, MODELS, Tables
 from vitrine.parameters import DEFAULTS, Parameters
-from vitrine.plans.load import load_database, load_raw
+from vitrine.plans.load import copy_to_database, load_database, load_raw
 from vitrine.plans.refresh import refresh, refresh_summary
 from vitrine.plans.transform import transform
 from vitrine.quality.report import evaluate
@@ -33,6 +33,7 @@ from vitrine.streaming.jobs import follow, land
 
 log = logging.getLogger("vitrine")
 
+_LOG_LEVELS = ("DEBUG", "INFO", "WARNING", "ERROR")
 _THRESHOLDS = [name for name, value in asdict(DEFAULTS).items() if isinstance(value, Decimal)]
 
 
@@ -85,6 +86,13 @@ def _check(spark: SparkSession, args: Namespace) -> None:
         raise JobError(f"{failed} of {len(RULES)} rules do not hold")
 
 
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Copy published models to the SQL database that the VITRINE_DB_* variables name."""
+    tables = Tables.from_warehouse(_warehouse(spark, args))
+    models = {name: tables[name] for name in args.models}
+    copy_to_database(models, Database.from_environment(spark))
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query; see the list command."""
     query = registry.QUERIES[args.name]
@@ -148,11 +156,11 @@ def _parameters(args: Namespace, base: Parameters = DEFAULTS) -> Parameters:
 
 def _option(name: str, text: str, defaults: dict[str, object]) -> object:
     readers = {int: int, float: float, str: str, date: date.fromisoformat}
-    settable = {key: readers[type(value)] for key, value in defaults.items() if type(value) in readers}
+    settable = [key for key, value in defaults.items() if type(value) in readers]
     if name not in settable:
         raise SettingsError(f"no option {name}; this query has: {', '.join(settable) or 'none'}")
     try:
-        return settable[name](text)
+        return readers[type(defaults[name])](text)
     except ValueError as error:
         raise SettingsError(f"option {name}: {error}") from error
 
@@ -180,7 +188,7 @@ def _amount(text: str) -> Decimal:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="vitrine", description=__doc__)
-    parser.add_argument("--log-level", choices=["DEBUG", "INFO", "WARNING", "ERROR"], default="INFO")
+    parser.add_argument("--log-level", choices=_LOG_LEVELS, default="INFO")
     parser.add_argument("--s3-endpoint", help="address of an S3-compatible store for s3a:// paths")
     parser.add_argument("--s3-region", help="region of that store")
     parser.set_defaults(partition_by_date=False, run_id=None)
@@ -202,6 +210,9 @@ def _parser() -> ArgumentParser:
     )
     command(_refresh, _from_files, _in_warehouse, _writing, _building)
     command(_check, _in_warehouse, _with_result)
+    command(_export, _in_warehouse).add_argument(
+        "--models", nargs="+", choices=MODELS, default=list(MARTS), metavar="MODEL"
+    )
     command(_query, _asking).add_argument("name", choices=registry.QUERIES, metavar="name")
     command(_sql, _asking).add_argument("statement")
     merge = command(_merge, _from_files, _in_store)

@@ -1,4 +1,4 @@
-"""Submitting independent Spark jobs side by side, so that small ones fill the gaps of large ones."""
+"""Running independent Spark jobs side by side, so that small ones fill the gaps of large ones."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor

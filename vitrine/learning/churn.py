@@ -13,7 +13,7 @@ _SIGNALS = ("recency_days", "tenure_days", "visits", "recent_visits")
 
 
 def predict_churn(sales: DataFrame, cutoff: date, horizon: int = 92) -> DataFrame:
-    """For each buyer up to ``cutoff``, the probability of no purchase in the ``horizon`` days after.
+    """Each buyer's probability of no purchase in the ``horizon`` days after ``cutoff``.
 
     The model learns from the same question asked one horizon earlier, whose answer is known by the
     cut-off. Later sales only fill in ``churned``, the outcome to judge the prediction by.
@@ -58,5 +58,6 @@ def _fit(examples: DataFrame) -> Column:
         F.col("churned").cast("double").alias("label"),
     )
     model = LogisticRegression(regParam=1 / count, tol=1e-4).fit(labelled)
-    terms = (value * float(weight) for value, weight in zip(inputs, model.coefficients, strict=True))
+    weights = model.coefficients.tolist()
+    terms = (value * weight for value, weight in zip(inputs, weights, strict=True))
     return 1 / (1 + F.exp(-sum(terms, start=F.lit(model.intercept))))

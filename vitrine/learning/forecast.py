@@ -73,7 +73,8 @@ def _rhythm(totals: dict[int, float], days: np.ndarray, seasonal: bool) -> np.nd
     terms = np.eye(7)[days % 7]
     if seasonal:
         years = days / _YEAR
-        terms = np.column_stack([terms, years, np.sin(2 * np.pi * years), np.cos(2 * np.pi * years)])
+        angle = 2 * np.pi * years
+        terms = np.column_stack([terms, years, np.sin(angle), np.cos(angle)])
     seen = terms[np.array(list(totals)) - days[0]]
     logs = np.log(list(totals.values()))
     logs -= logs.mean()

@@ -128,6 +128,13 @@ class Tables:
         self._readers = dict(readers)
         self._derived: dict[str, DataFrame] = {}
 
+    @classmethod
+    def of(
+        cls, spark: SparkSession, tables: Mapping[str, DataFrame], parameters: Parameters = DEFAULTS
+    ) -> Tables:
+        """Models derived from the given DataFrames, wherever those come from."""
+        return cls(spark, {}, parameters).including(tables)
+
     @classmethod
     def from_folder(
         cls, spark: SparkSession, folder: str, parameters: Parameters = DEFAULTS
@@ -179,7 +186,7 @@ class Tables:
         return self["silver_produtos"].where(F.col("status_cadastro") == CatalogueStatus.CATALOGUED)
 
     def prices_seen(self) -> DataFrame:
-        """Valid observations, perhaps several a day, for readers that reduce them further anyway."""
+        """Valid observations, perhaps several a day, for readers that reduce them anyway."""
         if self.is_stored("silver_preco_competidores"):
             return self["silver_preco_competidores"].select(*bronze.COLUMNS["preco_competidores"])
         return silver.price_records(self["bronze_preco_competidores"])

@@ -136,7 +136,7 @@ def _published(spark: SparkSession, source: Source, model: str) -> DataFrame:
 
 def _cleaned_delivery(spark: SparkSession, folder: str, name: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
-    tables = Tables(spark, {"vendas": lambda: read_source(spark, folder, name)})
+    tables = Tables.of(spark, {"vendas": read_source(spark, folder, name)})
     tables = quarantine_malformed(tables, warehouse, ["vendas"])
     sales = publish(tables, warehouse, ["silver_vendas"])["silver_vendas"]
     return sales.select(*COLUMNS["vendas"], "receita_total")

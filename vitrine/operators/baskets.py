@@ -132,7 +132,8 @@ def _gathered(small_lines: DataFrame, basket: Sequence[str]) -> DataFrame:
     in_order = Window.partitionBy(*basket).orderBy("item")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     gathered = small_lines.select(
-        F.collect_set("item").over(whole).alias("items"), F.row_number().over(in_order).alias("line")
+        F.collect_set("item").over(whole).alias("items"),
+        F.row_number().over(in_order).alias("line"),
     )
     return checkpoint(gathered.where("line = 1").select(F.sort_array("items").alias("items")))
 

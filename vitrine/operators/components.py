@@ -25,7 +25,8 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     roots, bound = contractions.pop()
     for leaders, earlier_bound in reversed(contractions):
         followed = sized_lookup(leaders, roots.toDF("leader", "root"), bound, "leader")
-        roots, bound = followed.selectExpr("node", "coalesce(root, leader) AS leader"), earlier_bound
+        roots = followed.selectExpr("node", "coalesce(root, leader) AS leader")
+        bound = earlier_bound
     rooted = checkpoint(sized_lookup(nodes, roots, bound, "node"))
     components = (
         rooted.dropna(subset="leader")
@@ -40,7 +41,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _contract(links: DataFrame) -> list[tuple[DataFrame, int]]:
-    """Per step, the ``leader`` of each ``node`` that still had links, and a bound on their number."""
+    """Per step, the ``leader`` of each ``node`` with links left, and a bound on their number."""
     contractions = []
     links = measured_checkpoint(links.select("a", "b"))
     while bound := 2 * links.count():

@@ -43,7 +43,7 @@ def basket_pagerank(baskets: Baskets, steps: int = 20, damping: float = 0.85) ->
 
 @dataclass(frozen=True)
 class _Graph:
-    """``count`` nodes, joined by the ``edges`` of small baskets and as ``members`` of large ones."""
+    """``count`` nodes, joined by ``edges`` of small baskets and as ``members`` of large ones."""
 
     count: int
     edges: DataFrame

@@ -1,11 +1,11 @@
-"""Ranks and running totals over a whole table, without sending it to one task.
+"""Ranks, running totals and quantiles over a whole table, without sending it to one task.
 
 The table is range-partitioned into slices, each slice is worked on its own, and the totals of the
 slices before it are added. Only one row per slice is collected. The slices are checkpointed,
 because their borders come from a sample and must not move between the two passes.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -49,6 +49,30 @@ def with_running_totals(
     return sliced.withColumns(totals).drop(SLICE)
 
 
+def exact_quantiles(rows: DataFrame, measures: Mapping[str, Column], parts: int) -> dict[str, list]:
+    """Per non-null numeric measure, the values that cut the rising rows into equal ``parts``.
+
+    All measures share one histogram, in which they lie one after the other, each taking up as many
+    places as there are rows. Only the ``parts`` - 1 borders of each are collected.
+    """
+    count = rows.count()
+    values = rows.select(F.posexplode(F.array(*measures.values())).alias("measure", "value"))
+    histogram = values.groupBy("measure", "value").count()
+    last_place = F.col("reached") - F.col("measure").cast("bigint") * count
+    first_place = last_place - F.col("count") + 1
+    places = [(count * part + parts - 1) // parts for part in range(1, parts)]
+    borders = (
+        with_running_totals(histogram, ["measure", "value"], reached=F.col("count"))
+        .withColumn("place", F.explode(F.lit(places)))
+        .where(F.col("place").between(first_place, last_place))
+        .collect()
+    )
+    return {
+        name: sorted(border.value for border in borders if border.measure == number)
+        for number, name in enumerate(measures)
+    }
+
+
 def _earlier_slices(sliced: DataFrame, amount: Column) -> Column:
     """The sum of ``amount`` over all slices before the row's own."""
     per_slice = sliced.groupBy(SLICE).agg(F.sum(amount).alias("total"))

@@ -104,7 +104,7 @@ def reconcile_revenue(tables: Tables) -> DataFrame:
 
 
 def catalogue_backlog(missing: DataFrame, sales: DataFrame, prices: DataFrame) -> DataFrame:
-    """The ``silver.missing_products`` with the silver sales and observations that depend on each."""
+    """The ``silver.missing_products`` with the sales and observations that depend on each."""
     missing = checkpoint(missing)
     ids = KeySet(missing.select("id_produto"), missing.count())
     traces = [

@@ -17,7 +17,7 @@ def freshness(times: Mapping[str, DataFrame]) -> DataFrame:
     """Per table, from its one column of times: the first and last, and the days without any."""
     day, time = F.col("day"), F.col("time")
     since_previous = F.datediff(day, F.lag(day).over(Window.partitionBy("table_name").orderBy(day)))
-    named = (rows.toDF("time").withColumn("table_name", F.lit(name)) for name, rows in times.items())
+    named = (times[name].toDF("time").withColumn("table_name", F.lit(name)) for name in times)
     return (
         union_all(named)
         .groupBy("table_name", time.cast("date").alias("day"))
@@ -94,7 +94,8 @@ def corrections(sale_records: DataFrame) -> DataFrame:
     version = F.struct(time, *values)
     first, kept = F.col("first"), F.col("kept")
     changed = (F.when(first[name] != kept[name], name) for name in values)
-    before, after = (money.line_revenue(v["quantidade"], v["preco_unitario"]) for v in (first, kept))
+    before = money.line_revenue(first["quantidade"], first["preco_unitario"])
+    after = money.line_revenue(kept["quantidade"], kept["preco_unitario"])
     return (
         sale_records.groupBy("id_venda")
         .agg(F.min(version).alias("first"), F.min_by(version, F.struct(age, *values)).alias("kept"))

@@ -8,13 +8,14 @@ from vitrine.functions import money
 from vitrine.functions.casts import to_wall_clock
 from vitrine.models import silver
 from vitrine.models.bronze import COLUMNS, TIME_COLUMNS
-from vitrine.models.catalog import STORED_MODELS, Source, open_tables
+from vitrine.models.catalog import MARTS, STORED_MODELS, Source, Tables, open_tables
 from vitrine.operators.coercion import coerce, malformed_values
 from vitrine.operators.frames import union_all
 from vitrine.plans.transform import QUARANTINE, publish
 from vitrine.quality import audits, checks, monitoring
+from vitrine.quality.comparison import compare_models
 from vitrine.quality.profile import profile_columns
-from vitrine.quality.report import evaluate
+from vitrine.quality.report import evaluate, violations
 from vitrine.quality.rules import CHANNELS
 from vitrine.sources.files import DELTA_SUFFIX, SOURCES, read_source, read_sources
 from vitrine.sources.warehouse import Warehouse
@@ -39,10 +40,12 @@ _WATCHED = {
 
 def contract_report(spark: SparkSession, source: Source) -> DataFrame:
     """The failures of each of the 64 rules. Models that are not published yet are built first."""
-    tables = open_tables(spark, source)
-    if missing := [name for name in STORED_MODELS if not tables.is_stored(name)]:
-        tables = publish(tables, Warehouse.scratch(spark), missing)
-    return evaluate(tables)
+    return evaluate(_all_published(spark, source))
+
+
+def contract_violations(spark: SparkSession, source: Source) -> DataFrame:
+    """The values behind the failures of the 64 rules, each with its number of rows."""
+    return violations(_all_published(spark, source))
 
 
 def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
@@ -91,7 +94,7 @@ def quarantine_sales(
 
 
 def cleaning_row_balance(spark: SparkSession, source: Source) -> DataFrame:
-    """Per source, how many rows were rejected, superseded, kept and inferred on the way to silver."""
+    """Per source, the rows rejected, superseded, kept and inferred on the way to silver."""
     tables = open_tables(spark, source)
     return union_all(
         audits.row_balance(tables[f"bronze_{name}"], tables[f"silver_{name}"], name)
@@ -150,12 +153,13 @@ def sale_corrections(spark: SparkSession, source: Source) -> DataFrame:
 def source_freshness(spark: SparkSession, source: Source) -> DataFrame:
     """How far each source reaches in time, and for how many days it delivered nothing."""
     tables = open_tables(spark, source)
-    times = {name: coerce(tables[name], {time: to_wall_clock}) for name, time in TIME_COLUMNS.items()}
-    return monitoring.freshness(times)
+    return monitoring.freshness(
+        {name: coerce(tables[name], {time: to_wall_clock}) for name, time in TIME_COLUMNS.items()}
+    )
 
 
 def delivery_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """How far the follow-up delivery's labels and amounts are from the first's, before merging it."""
+    """How far the labels and amounts of the follow-up delivery are from those of the first."""
     first, following = (read_sources(spark, folder, suffix=suffix) for suffix in ("", DELTA_SUFFIX))
 
     def compared(name: str) -> DataFrame:
@@ -166,3 +170,16 @@ def delivery_drift(spark: SparkSession, folder: str) -> DataFrame:
         return monitoring.drift(*both, classes).select(F.lit(name).alias("table_name"), "*")
 
     return union_all(for_each(spark, SOURCES, compared).values())
+
+
+def delivery_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows of each mart the follow-up delivery would add, remove or restate, by column."""
+    first, later = (read_sources(spark, folder, suffix=suffix) for suffix in ("", DELTA_SUFFIX))
+    grown = {name: first[name].unionByName(later[name]) for name in SOURCES}
+    return compare_models(Tables.of(spark, first), Tables.of(spark, grown), MARTS)
+
+
+def _all_published(spark: SparkSession, source: Source) -> Tables:
+    tables = open_tables(spark, source)
+    missing = [name for name in STORED_MODELS if not tables.is_stored(name)]
+    return publish(tables, Warehouse.scratch(spark), missing) if missing else tables

@@ -1,6 +1,7 @@
 SELECT
     model, row_count, receita_total,
-    if(schema_name = 'gold_cs', NULL, (SELECT ifnull(sum(quantidade), 0) FROM silver_vendas))::BIGINT
+    (SELECT if(schema_name = 'gold_cs', NULL, ifnull(sum(quantidade), 0)::BIGINT)
+     FROM silver_vendas)
         AS quantidade_total,
     if(schema_name = 'gold_pricing', NULL, (SELECT count(*) FROM silver_vendas)) AS total_vendas,
     true AS reconciled

@@ -1,4 +1,7 @@
-SELECT table_name, unnest(names) AS column_name, generate_subscripts(names, 1)::INT AS column_position
+SELECT
+    table_name,
+    unnest(names) AS column_name,
+    generate_subscripts(names, 1)::INT AS column_position
 FROM (
     VALUES
         ('vendas', [

@@ -5,7 +5,9 @@ WITH times (table_name, moment) AS (
     UNION ALL SELECT 'preco_competidores', data_coleta FROM preco_competidores
 ),
 steps AS (
-    SELECT *, moment::DATE - lag(moment::DATE) OVER (PARTITION BY table_name ORDER BY moment) AS step
+    SELECT
+        *,
+        moment::DATE - lag(moment::DATE) OVER (PARTITION BY table_name ORDER BY moment) AS step
     FROM times
 )
 SELECT

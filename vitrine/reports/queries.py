@@ -8,17 +8,23 @@ from vitrine.models.catalog import PRICING_MART, SALES_MART, Source, open_tables
 from vitrine.reports import dashboards
 from vitrine.reports.adhoc import ask
 
+# Sales are added up before they meet the customers, so a dominant account cannot skew that join.
 CHANNEL_SALES_BY_STATE_AND_CATEGORY = """
+WITH per_customer AS (
+    SELECT sale.id_cliente, product.categoria, sum(sale.receita_total) AS revenue, count(*) AS sales
+    FROM gold_fct_vendas AS sale
+    LEFT JOIN gold_dim_produtos AS product USING (id_produto)
+    WHERE sale.canal_venda = :channel AND sale.data_venda BETWEEN :first_day AND :last_day
+    GROUP BY ALL
+)
 SELECT
     coalesce(customer.estado, 'NAO_INFORMADO') AS estado,
-    product.categoria,
-    sum(sale.receita_total) AS receita_total,
-    count(*) AS total_vendas,
-    count(DISTINCT sale.id_cliente) AS total_clientes_unicos
-FROM gold_fct_vendas AS sale
-LEFT JOIN gold_dim_produtos AS product USING (id_produto)
+    per_customer.categoria,
+    cast(sum(per_customer.revenue) AS decimal(31, 2)) AS receita_total,
+    sum(per_customer.sales) AS total_vendas,
+    count(*) AS total_clientes_unicos
+FROM per_customer
 LEFT JOIN gold_dim_clientes AS customer USING (id_cliente)
-WHERE sale.canal_venda = :channel AND sale.data_venda BETWEEN :first_day AND :last_day
 GROUP BY ALL
 """
 

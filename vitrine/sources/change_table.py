@@ -122,7 +122,8 @@ class ChangeTable:
     def obsolete_folders(self) -> list[str]:
         """The folders that the latest version no longer needs, for a retention job to expire."""
         snapshot, later = self._needed()
-        return [self._path(folder) for folder in self._folders() if folder not in (snapshot, *later)]
+        needed = {snapshot, *later}
+        return [self._path(folder) for folder in self._folders() if folder not in needed]
 
     def _folders(self) -> list[_Folder]:
         return sorted(map(_Folder.parse, marked_folders(self.spark, self.location)))

@@ -58,7 +58,11 @@ def stream_undercut_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _streamed(
-    spark: SparkSession, folder: str, target: str, streams: Sequence[str], static: Sequence[str] = ()
+    spark: SparkSession,
+    folder: str,
+    target: str,
+    streams: Sequence[str],
+    static: Sequence[str] = (),
 ) -> DataFrame:
     store = Store.scratch(spark, target)
     if static:
