@@ -3,13 +3,13 @@
 from collections import Counter, defaultdict
 from datetime import date
 from decimal import Decimal
-from itertools import permutations
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests.brute_force import companions_of
 from tests.support import assert_same_rows, rows_of, run_sql, sample_folder, write_sources
 from vitrine.definitions import definition
 from vitrine.learning import queries, recommendations
@@ -97,15 +97,11 @@ def test_forecast_beats_repeating_the_last_week(spark, tables, sales):
 def test_recommendations_equal_scoring_every_product_and_beat_the_chart(spark, tables, sales):
     known = sales[sales.known]
     owned = known.groupby("id_cliente").id_produto.agg(set)
-    baskets = known.groupby(["id_cliente", "data_venda"]).id_produto.agg(set)
+    baskets = known.groupby(["id_cliente", "data_venda"]).id_produto.agg(list)
     buyers = Counter(product for products in owned for product in products)
-    held = Counter(product for basket in baskets for product in basket)
     companions = defaultdict(list)
-    shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
-    for (a, b), n in shared.items():
-        lifted = n * len(baskets) >= recommendations.MIN_LIFT * held[a] * held[b]
-        if n >= 2 and lifted and n >= recommendations.MIN_CONFIDENCE * held[a]:
-            companions[a].append(b)
+    for product, companion in companions_of(baskets, recommendations.COMPANION_ONE_IN):
+        companions[product].append(companion)
     chart = sorted(buyers, key=lambda product: (-buyers[product], product))
 
     def best(products, boost):

@@ -8,7 +8,9 @@ from itertools import accumulate, combinations, permutations
 import pytest
 from pyspark.sql import functions as F
 
+from tests.brute_force import companions_of, components_of, one_edit_apart
 from tests.support import assert_same_rows, rows_of
+from vitrine.analytics.checkouts import families
 from vitrine.operators import joins
 from vitrine.operators.as_of import as_of_join
 from vitrine.operators.baskets import Baskets
@@ -34,14 +36,6 @@ def either_join(request, monkeypatch, configure):
         configure({"spark.sql.autoBroadcastJoinThreshold": -1})
 
 
-def components_of(nodes, links):
-    groups = {node: frozenset([node]) for node in nodes}
-    for a, b in links:
-        joined = groups[a] | groups[b]
-        groups.update(dict.fromkeys(joined, joined))
-    return groups
-
-
 def test_rank_and_running_totals_span_slices(spark, many_partitions, draw):
     rows = [(str(n), draw.choice([7, 7, draw.randrange(99)])) for n in range(500)]
     table = literal_table(spark, rows, "id string, amount int").repartition(5)
@@ -131,15 +125,6 @@ def test_components_of_a_chain_a_star_and_a_loner(spark, either_join):
     assert rows_of(result) == [(n, 2, min(group), 2 * len(group)) for n, group in groups.items()]
 
 
-def one_edit_apart(first, second):
-    shorter, longer = sorted([first, second], key=len)
-    rest = 1 - (len(longer) - len(shorter))
-    return rest >= 0 and any(
-        longer[:n] == shorter[:n] and longer[n + 1 :] == shorter[n + rest :]
-        for n in range(len(longer))
-    )
-
-
 def test_one_edit_links_connect_what_comparing_all_pairs_does(spark, either_join, draw):
     texts = set()
     for length in [1, 2, 3, 4, 8, 9, 10, 15, 16, 17, 25, 900]:
@@ -186,6 +171,33 @@ def test_pairs_do_not_depend_on_which_baskets_are_large(spark, contents, always_
     assert_same_rows(rows_of(baskets.repeated_pairs()), repeated)
 
 
+@pytest.mark.parametrize("always_small", [64, 4])
+def test_companions_count_the_points_of_large_baskets_too(spark, contents, always_small):
+    expected = companions_of(contents, one_in=3)
+    assert set(expected) - set(companions_of([c for c in contents if len(c) <= 4], one_in=3))
+    assert_same_rows(rows_of(baskets_of(spark, contents, always_small).companions(3)), expected)
+
+
+def test_repeated_bulk_orders_make_one_family_and_no_companions_without_being_expanded(spark):
+    bulk = spark.range(100_000).selectExpr("id DIV 50000 AS n", "id % 50000 AS item")
+    baskets = Baskets.of(bulk.union(spark.range(2).selectExpr("2", "id")), ["n"], "item")
+    assert rows_of(baskets.companions(50)) == [(0, 1), (1, 0)]
+    assert rows_of(families(baskets).drop("id_produto").distinct()) == [(0, 50_000)]
+
+
+@pytest.mark.parametrize("min_percent", [30, 45])
+def test_families_equal_the_components_of_all_regular_pairs(spark, contents, min_percent):
+    held = Counter(item for items in contents for item in set(items))
+    shared = Counter(pair for items in contents for pair in combinations(sorted(set(items)), 2))
+    needed = {item: max(2, count * min_percent / 100) for item, count in held.items()}
+    links = [(a, b) for (a, b), count in shared.items() if count >= max(needed[a], needed[b])]
+    groups = components_of(held, links)
+    expected = [(item, min(group), len(group)) for item, group in groups.items()]
+
+    assert len({family for _, family, _ in expected}) in range(2, len(held))
+    assert_same_rows(rows_of(families(baskets_of(spark, contents, 4), min_percent)), expected)
+
+
 def test_a_basket_with_a_billion_pairs_is_never_expanded(spark):
     huge = spark.range(50_000).selectExpr("0 AS n", "id AS item")
     lines = huge.union(spark.range(2).selectExpr("1", "id"))

@@ -8,12 +8,16 @@ from vitrine.operators.baskets import Baskets
 from vitrine.operators.components import connected_components
 from vitrine.operators.joins import lookup
 from vitrine.operators.pagerank import basket_pagerank
-from vitrine.scratch import checkpoint
+from vitrine.scratch import cached, checkpoint
+
+# What the lines of one checkout have in common.
+CHECKOUT = ("id_cliente", "data_venda")
 
 
 def checkouts(timed_sales: DataFrame) -> Baskets:
     """The distinct products of each checkout in the silver sales."""
-    return Baskets.of(timed_sales, ["id_cliente", "data_venda"], "id_produto")
+    with cached(timed_sales.select(*CHECKOUT, "id_produto")) as lines:
+        return Baskets.of(lines, CHECKOUT, "id_produto")
 
 
 def product_pairs(baskets: Baskets) -> DataFrame:
@@ -23,7 +27,7 @@ def product_pairs(baskets: Baskets) -> DataFrame:
     many times more often they meet than they would by chance.
     """
     confidence = ratio("shared", "baskets_a")
-    return _counted_pairs(baskets, baskets.item_counts()).select(
+    return _with_counts(baskets.repeated_pairs(), baskets.item_counts()).select(
         F.col("a").alias("product_a"),
         F.col("b").alias("product_b"),
         F.col("shared").alias("baskets_both"),
@@ -43,7 +47,8 @@ def families(baskets: Baskets, min_percent: int = 5) -> DataFrame:
     counts = checkpoint(baskets.item_counts())
     regular = F.col("shared") * 100 >= F.greatest("baskets_a", "baskets_b") * min_percent
     products = counts.select(F.col("item").alias("node"), F.lit(1).alias("size"))
-    return connected_components(products, _counted_pairs(baskets, counts).where(regular)).select(
+    links = _with_counts(baskets.connecting_pairs(counts), counts).where(regular)
+    return connected_components(products, links).select(
         F.col("node").alias("id_produto"),
         F.col("component").alias("family_id"),
         F.col("component_size").alias("family_size"),
@@ -55,8 +60,7 @@ def centrality(baskets: Baskets) -> DataFrame:
     return basket_pagerank(baskets).withColumnRenamed("item", "id_produto")
 
 
-def _counted_pairs(baskets: Baskets, item_counts: DataFrame) -> DataFrame:
-    pairs = baskets.repeated_pairs()
+def _with_counts(pairs: DataFrame, item_counts: DataFrame) -> DataFrame:
     for side in ("a", "b"):
         pairs = lookup(pairs, item_counts.toDF(side, f"baskets_{side}"), side)
     return pairs

@@ -1,7 +1,8 @@
-"""Learning product categories from names and brands, by naive Bayes.
+"""Learning product categories from names and brands.
 
-The model is a table of word and category counts that stays on the cluster, so neither the
-vocabulary nor the number of categories has a limit.
+Every word votes for the categories in which it was seen, with the square of its share in each. So
+one word that points to a single category, such as the kind of product, outvotes several that occur
+everywhere, such as colours. The model is a table of these votes that stays on the cluster.
 """
 
 from datetime import date
@@ -15,11 +16,11 @@ from vitrine.scratch import checkpoint
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
-# Each word is credited with this many extra products, spread over the categories by their size.
-_SMOOTHING = 2.0
+# Each word is credited with this many products of no category, so that one sighting proves little.
+_CAUTION = 1
 
-# Log odds are summed as integers of this unit, so that the order of summing cannot break a tie.
-_POINTS_PER_UNIT = 1_000_000
+# Votes are whole points out of this many, so that the order of summing cannot break a tie.
+_FULL_VOTE = 10_000
 
 
 def predict_categories(catalogue: DataFrame, test_from: date) -> DataFrame:
@@ -37,21 +38,13 @@ def predict_categories(catalogue: DataFrame, test_from: date) -> DataFrame:
         catalogue.select("id_produto", "categoria", split.alias("data_split"), _words())
     )
     examples = products.where(F.col("data_split") == TRAIN)
-    sizes = examples.groupBy("categoria").agg(F.count("*").alias("size"))
-    total, largest = sizes.agg(F.sum("size"), _best("size")).first()
-
-    prior = F.col("size") / (total or 1)
-    evidence = F.log1p(F.col("count") / (prior * _SMOOTHING))
-    counts = examples.select("categoria", F.explode("words").alias("word"))
-    model = lookup(counts.groupBy("word", "categoria").count(), sizes, "categoria").select(
-        "word", "categoria", _points(F.log(prior)).alias("prior"), _points(evidence).alias("points")
-    )
-    model = checkpoint(model)
+    (largest,) = examples.groupBy("categoria").count().agg(_best("count")).first()
+    model = checkpoint(_votes(examples))
     words = products.select("id_produto", F.explode("words").alias("word"))
     predictions = (
         sized_lookup(words, model, model.count(), "word", "inner")
         .groupBy("id_produto", "categoria")
-        .agg((F.max("prior") + F.sum("points")).alias("score"))
+        .agg(F.sum("points").alias("score"))
         .groupBy("id_produto")
         .agg(_best("score").alias("likeliest"))
     )
@@ -67,8 +60,16 @@ def _words() -> Column:
     return F.array_except(F.split(text, r"\s+"), F.lit(["", NOT_INFORMED])).alias("words")
 
 
-def _points(log_odds: Column) -> Column:
-    return (log_odds * _POINTS_PER_UNIT).cast("bigint")
+def _votes(examples: DataFrame) -> DataFrame:
+    """The ``points`` that each ``word`` gives to a category. No word has any for more than 100."""
+    seen = examples.select("categoria", F.explode("words").alias("word"))
+    totals = seen.groupBy("word").agg(F.count("*").alias("total"))
+    share = F.col("count") / (F.col("total") + _CAUTION)
+    return (
+        lookup(seen.groupBy("word", "categoria").count(), totals, "word")
+        .select("word", "categoria", F.floor(share * share * _FULL_VOTE).alias("points"))
+        .where(F.col("points") > 0)
+    )
 
 
 def _best(merit: str) -> Column:

@@ -11,20 +11,19 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.analytics.checkouts import checkouts, product_pairs
+from vitrine.analytics.checkouts import CHECKOUT
 from vitrine.functions.money import or_zero
+from vitrine.operators.baskets import Baskets
 from vitrine.operators.frames import union_all
 from vitrine.operators.joins import lookup, sized_lookup
 from vitrine.operators.ranking import with_rank
 from vitrine.scratch import cached, checkpoint
 
-# A companion shares checkouts at least twice as often as by chance, and at least 1% of the first
-# product's. The second condition bounds a product's companions by 100 times its mean basket.
-MIN_LIFT = 2
-MIN_CONFIDENCE = 0.01
+# A companion is, on average, at least one in this many of the other lines in a product's checkouts.
+COMPANION_ONE_IN = 50
 
 # A companion of everything a customer bought counts for up to this many times more buyers.
-BOOST = 10
+BOOST = 30
 
 # Imaginary unrelated purchases, which keep a single real one from deciding a list.
 CAUTION = 2
@@ -32,9 +31,9 @@ CAUTION = 2
 
 def recommend(timed_sales: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` best new products for each buyer in the silver sales, or all that remain."""
-    with cached(timed_sales.select("id_cliente", "id_produto", "data_venda")) as sales:
+    with cached(timed_sales.select(*CHECKOUT, "id_produto")) as sales:
         owned = checkpoint(sales.select("id_cliente", "id_produto").distinct())
-        companions = _companions(sales)
+        companions = Baskets.of(sales, CHECKOUT, "id_produto").companions(COMPANION_ONE_IN)
     buyers = owned.groupBy("id_produto").agg(F.count("*").alias("buyers"))
     chart = with_rank(buyers, [F.desc("buyers"), "id_produto"], "place")
     charted = partial(sized_lookup, other=chart, size=chart.count())
@@ -45,8 +44,8 @@ def recommend(timed_sales: DataFrame, k: int = 5) -> DataFrame:
     sizes = charted(sizes.withColumn("place", F.col("size") + k), keys="place")
     customers = checkpoint(sizes.select("id_cliente", "size", or_zero("buyers").alias("bar")))
     owned = lookup(owned, customers, "id_cliente")
-    companions = charted(companions, keys="id_produto").drop("id_produto")
-    companions = companions.withColumnRenamed("bought", "id_produto")
+    companions = charted(companions.toDF("bought", "id_produto"), keys="id_produto")
+    companions = companions.selectExpr("bought AS id_produto", "buyers", "place")
     within_reach = F.col("buyers") * (1 + BOOST) >= F.col("bar")
     votes = lookup(owned, companions, "id_produto", "inner", within_reach)
     taken = charted(owned, keys="id_produto").where(within_reach)
@@ -73,18 +72,6 @@ def recommend(timed_sales: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def _companions(sales: DataFrame) -> DataFrame:
-    """Each product ``bought`` with every ``id_produto`` that tends to come with it."""
-    both_ways = "stack(2, product_a, product_b, baskets_a, product_b, product_a, baskets_b)"
-    return (
-        product_pairs(checkouts(sales))
-        .where(F.col("lift") >= MIN_LIFT)
-        .selectExpr(f"{both_ways} AS (bought, id_produto, baskets)", "baskets_both")
-        .where(F.col("baskets_both") >= F.col("baskets") * MIN_CONFIDENCE)
-        .select("bought", "id_produto")
-    )
-
-
 def _open_places(taken: DataFrame, customers: DataFrame, k: int) -> DataFrame:
     """Chart places that include each customer's ``k`` best ones not yet bought.
 

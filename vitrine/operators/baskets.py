@@ -10,13 +10,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.operators.frames import union_all
+from vitrine.operators.frames import spread, union_all
 from vitrine.operators.joins import KeySet, lookup, sized_lookup
-from vitrine.scratch import cached, checkpoint
+from vitrine.scratch import checkpoint
+
+# The points that a line shares out among the other lines of its basket. They are whole numbers, so
+# that sums do not depend on their order, and this many divide evenly among up to 16.
+POINTS = 720_720
 
 
 @dataclass(frozen=True)
@@ -24,15 +29,17 @@ class Baskets:
     """Sets of items, ready for questions about pairs.
 
     Attributes:
-        count: The number of baskets.
-        small: One row per small basket, with its sorted ``items``.
+        small_limit: The most lines in a small basket.
+        small: One row per small basket, with its ``size`` in lines and its sorted ``items``.
+        large: One row per large basket, with its ``number`` and ``size``; ``None`` without any.
         members: One row per ``item`` of the large baskets, with the numbers of its ``large``
-            baskets; ``None`` if no basket is large.
+            baskets; ``None`` without any.
         large_count: The number of large baskets.
     """
 
-    count: int
+    small_limit: int
     small: DataFrame
+    large: DataFrame | None = None
     members: DataFrame | None = None
     large_count: int = 0
 
@@ -40,22 +47,33 @@ class Baskets:
     def of(
         cls, lines: DataFrame, basket: Sequence[str], item: str, always_small: int = 64
     ) -> Baskets:
-        """Gather the distinct values of ``item`` among the lines with equal ``basket`` columns."""
-        with cached(lines.select(*basket, F.col(item).alias("item"))) as lines:
-            sizes = lines.groupBy(*basket).agg(F.count("*").alias("size"))
-            # n lines can form at most sqrt(2n) different sizes.
-            histogram = dict(sizes.groupBy("size").count().collect())
-            count, limit = sum(histogram.values()), _largest_small_size(histogram, always_small)
-            if max(histogram, default=0) <= limit:
-                return cls(count, _gathered(lines, basket))
-            large = KeySet.of(sizes.where(F.col("size") > limit).select(*basket))
-            numbered = checkpoint(large.keys.withColumn("number", F.monotonically_increasing_id()))
-            members = checkpoint(
-                sized_lookup(lines, numbered, large.size, basket, "inner")
-                .groupBy("item")
-                .agg(F.sort_array(F.collect_set("number")).alias("large"))
-            )
-            return cls(count, _gathered(large.outside(lines), basket), members, large.size)
+        """Gather the distinct values of ``item`` among the lines with equal ``basket`` columns.
+
+        The lines are read up to three times, so cache them if they are costly to compute.
+        """
+        lines = lines.select(*basket, F.col(item).alias("item"))
+        sizes = lines.groupBy(*basket).agg(F.count("*").alias("size"))
+        oversized = sizes.where(F.col("size") > always_small)
+        oversized = checkpoint(oversized.withColumn("number", F.monotonically_increasing_id()))
+        # n lines can form at most sqrt(2n) different sizes.
+        histogram = dict(oversized.groupBy("size").count().collect())
+        limit = _largest_small_size(histogram, always_small)
+        large = oversized.where(F.col("size") > limit)
+        keys = KeySet(large.select(*basket), sum(histogram[n] for n in histogram if n > limit))
+        small = _gathered(keys.outside(lines), basket)
+        if not keys.size:
+            return cls(limit, small)
+        members = checkpoint(
+            sized_lookup(lines, large, keys.size, basket, "inner")
+            .groupBy("item")
+            .agg(F.sort_array(F.collect_set("number")).alias("large"))
+        )
+        return cls(limit, small, large.select("number", "size"), members, keys.size)
+
+    @cached_property
+    def count(self) -> int:
+        """The number of baskets."""
+        return self.small.count() + self.large_count
 
     def item_counts(self) -> DataFrame:
         """Each ``item`` with the number of ``baskets`` that hold it."""
@@ -65,32 +83,50 @@ class Baskets:
         return counts.groupBy("item").agg(F.sum("baskets").alias("baskets"))
 
     def small_pairs(self) -> DataFrame:
-        """Each pair ``a`` < ``b`` with the number of small baskets that it has ``shared``."""
+        """Each pair ``a`` < ``b`` with the small baskets ``shared`` and the ``points`` in them."""
         items = F.col("items")
         later_items = F.slice(items, F.col("position") + 2, F.size(items))
-        return (
-            self.small.select(items, F.posexplode(items).alias("position", "a"))
-            .select("a", F.explode(later_items).alias("b"))
-            .groupBy("a", "b")
-            .agg(F.count("*").alias("shared"))
-        )
+        firsts = self.small.select("*", F.posexplode(items).alias("position", "a"))
+        return _tally(firsts.select("a", F.explode(later_items).alias("b"), "size"))
 
     def repeated_pairs(self) -> DataFrame:
         """Each pair ``a`` < ``b`` that has ``shared`` two or more baskets of any size."""
-        pairs = self.small_pairs()
+        return self._repeated_pairs(self.members, F.col("a") < F.col("b"))
+
+    def connecting_pairs(self, item_counts: DataFrame) -> DataFrame:
+        """Enough of the ``repeated_pairs`` to connect the same groups, but far from all.
+
+        Through large baskets an item is paired only with the rarest item of each class. That loses
+        no connection under a rule for links that is no harder to meet for rarer items.
+        """
         if self.members is None:
-            return pairs.where(F.col("shared") >= 2)
-        recurring = self.members.where(F.size("large") >= 2)
-        classes = _overlaps(recurring).where(F.col("shared") >= 2)
-        in_large = lookup(_side(recurring, "a"), classes, "large_a", "inner")
-        in_large = lookup(in_large, _side(recurring, "b"), "large_b", "inner").where("a < b")
-        in_any = self._with_classes(pairs).withColumn("shared", F.col("shared") + _shared_large())
-        return (
-            union_all(found.select("a", "b", "shared") for found in (in_any, in_large))
-            .where(F.col("shared") >= 2)
-            .groupBy("a", "b")
-            .agg(F.max("shared").alias("shared"))
+            return self.repeated_pairs()
+        rarest = F.min_by("item", F.struct("baskets", "item")).alias("item")
+        delegates = self.members.join(item_counts, "item").groupBy("large").agg(rarest)
+        return self._repeated_pairs(delegates, F.col("a") != F.col("b"))
+
+    def companions(self, one_in: int) -> DataFrame:
+        """Each ``item`` with every ``companion`` that got at least ``one_in`` of its points.
+
+        An item has ``POINTS`` to share out in each of its baskets, so a bulk order says little
+        about any one pair, and no item can have more than ``one_in`` companions. A pair must also
+        have met twice. Large baskets add their points, but spread them too thinly to suffice alone.
+        """
+        if one_in >= self.small_limit:
+            raise ValueError(f"one_in must be below the size of large baskets, {self.small_limit}")
+        pairs = self.small_pairs()
+        if self.members is not None:
+            number = F.explode(F.array_intersect("large_a", "large_b")).alias("number")
+            met = self._with_classes(pairs).select("a", "b", number)
+            in_large = _tally(sized_lookup(met, self.large, self.large_count, "number", "inner"))
+            totals = pairs.union(in_large).groupBy("a", "b").sum("shared", "points")
+            pairs = totals.toDF(*pairs.columns)
+        both_ways = pairs.where(F.col("shared") >= 2).selectExpr(
+            "stack(2, a, b, b, a) AS (item, companion)", "points"
         )
+        enough = F.col("points") / POINTS >= F.col("baskets") / one_in
+        found = lookup(both_ways, self.item_counts(), "item", "inner", enough)
+        return found.select("item", "companion")
 
     def neighbour_counts(self, small_pairs: DataFrame) -> DataFrame:
         """Each ``item`` that shares any basket with others, with how many ``neighbours`` it has.
@@ -109,6 +145,25 @@ class Baskets:
             counts = only_small.select(*both_ends).union(in_large.where(F.col("neighbours") > 0))
         return counts.groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
 
+    def _repeated_pairs(self, partners: DataFrame | None, wanted: Column) -> DataFrame:
+        """The repeated pairs that met in a small basket, or are a member and ``wanted`` partner."""
+        pairs, repeated = self.small_pairs().drop("points"), F.col("shared") >= 2
+        if partners is None:
+            return pairs.where(repeated)
+        recurring = self.members.where(F.size("large") >= 2)
+        classes = _overlaps(recurring).where(repeated)
+        firsts = spread(lookup(_side(recurring, "a"), classes, "large_a", "inner"), "a")
+        seats = self.members.select(F.explode("large")).count()
+        seconds = _side(partners, "b")
+        in_large = sized_lookup(firsts, seconds, seats, "large_b", "inner").where(wanted)
+        in_any = self._with_classes(pairs).withColumn("shared", F.col("shared") + _shared_large())
+        return (
+            union_all(found.select("a", "b", "shared") for found in (in_any, in_large))
+            .where(repeated)
+            .groupBy("a", "b")
+            .agg(F.max("shared").alias("shared"))
+        )
+
     def _with_classes(self, pairs: DataFrame) -> DataFrame:
         return lookup(lookup(pairs, _side(self.members, "a"), "a"), _side(self.members, "b"), "b")
 
@@ -132,14 +187,21 @@ def _gathered(small_lines: DataFrame, basket: Sequence[str]) -> DataFrame:
     in_order = Window.partitionBy(*basket).orderBy("item")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     gathered = small_lines.select(
+        F.count("*").over(whole).alias("size"),
         F.collect_set("item").over(whole).alias("items"),
         F.row_number().over(in_order).alias("line"),
     )
-    return checkpoint(gathered.where("line = 1").select(F.sort_array("items").alias("items")))
+    return checkpoint(gathered.where("line = 1").selectExpr("size", "sort_array(items) AS items"))
+
+
+def _tally(meetings: DataFrame) -> DataFrame:
+    """Sum up the times that ``a`` and ``b`` met in a basket of some ``size``."""
+    points = F.sum(F.expr(f"{POINTS} DIV (size - 1)"))
+    return meetings.groupBy("a", "b").agg(F.count("*").alias("shared"), points.alias("points"))
 
 
 def _side(members: DataFrame, side: str) -> DataFrame:
-    return members.toDF(side, f"large_{side}")
+    return members.select("item", "large").toDF(side, f"large_{side}")
 
 
 def _shared_large() -> Column:

@@ -1,8 +1,9 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each step every node joins whichever of itself and its neighbours hashes lowest, and the graph
-of those groups replaces the graph of nodes. It shrinks by a constant factor per step, so a chain
-of any length needs only logarithmically many. No step gathers a component in one place.
+In each step every node points to whichever of itself and its neighbours hashes lowest, and joins
+the node that a few such pointers lead to. The graph of those groups replaces the graph of nodes. It
+shrinks by a constant factor per step, so a chain of any length needs only logarithmically many. No
+step gathers a component in one place.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from vitrine.operators.joins import sized_lookup
 from vitrine.scratch import checkpoint, measured_checkpoint
 
+_POINTERS_FOLLOWED = 3
+
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add each node's ``component``, named by its smallest node, and the ``component_size``.
@@ -45,13 +48,7 @@ def _contract(links: DataFrame) -> list[tuple[DataFrame, int]]:
     contractions = []
     links = measured_checkpoint(links.select("a", "b"))
     while bound := 2 * links.count():
-        step = len(contractions)
-        lowest = F.least(F.min(_lot("neighbour", step)), _lot("node", step))
-        leaders = checkpoint(
-            links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-            .groupBy("node")
-            .agg(lowest["holder"].alias("leader"))
-        )
+        leaders = _leaders(links, bound, step=len(contractions))
         contractions.append((leaders, bound))
         for end in ("a", "b"):
             links = sized_lookup(links, leaders.toDF(end, f"leader_{end}"), bound, end, "inner")
@@ -63,6 +60,19 @@ def _contract(links: DataFrame) -> list[tuple[DataFrame, int]]:
     return contractions
 
 
+def _leaders(links: DataFrame, bound: int, step: int) -> DataFrame:
+    lowest = F.least(F.min(_lot("neighbour", step)), _lot("node", step))
+    leaders = pointers = checkpoint(
+        links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+        .groupBy("node")
+        .agg(lowest["holder"].alias("leader"))
+    )
+    for _ in range(_POINTERS_FOLLOWED - 1):
+        followed = sized_lookup(leaders, pointers.toDF("leader", "further"), bound, "leader")
+        leaders = followed.selectExpr("node", "further AS leader")
+    return checkpoint(leaders)
+
+
 def _lot(node: str, step: int) -> Column:
     """A node's place in an order that looks random, is repeatable and differs in every step.
 

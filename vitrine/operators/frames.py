@@ -14,6 +14,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Deal rows out over all shuffle partitions, ahead of a step that multiplies them.
+
+    Adaptive execution sizes tasks by their input, and would leave a small one to a single task.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *columns)
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A handful of rows as a constant of the plan.
 

@@ -4,30 +4,33 @@ Two texts differ by one replacement if deleting the same position makes them equ
 insertion if deleting some position of one gives the other. Both are equi-joins on deletions.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.operators.joins import KeySet, lookup
-from vitrine.scratch import checkpoint
+from vitrine.operators.joins import KeySet
 
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` that connect all texts of a scope that differ in one code point.
 
-    Every link is such a pair. Texts that all differ at one position are linked through one of
-    them, not each with each, which gives the same connected components from linearly many links.
+    Every link is such a pair. Texts that all differ at one position are linked through the text
+    that lacks it, or else through one of them. That gives the same connected components as linking
+    each with each, from linearly many links.
 
     Args:
         texts: A ``node`` id for each distinct ``scope`` and non-empty ``text``.
     """
     text, position = F.col("text"), F.col("position")
     deletion = F.concat(F.left(text, position), F.substr(text, position + 2)).alias("text")
-    deletions = checkpoint(_suspect_positions(texts).select("node", "scope", "position", deletion))
-    variant = ["scope", "text", "position"]
-    hubs = deletions.groupBy(variant).agg(F.min("node").alias("hub"))
-    replaced = lookup(deletions, hubs, variant, "inner").select("node", "hub")
-    inserted = hubs.join(texts, ["scope", "text"]).select("node", "hub")
-    return replaced.union(inserted).toDF("a", "b").where("a <> b")
+    deletions = _suspect_positions(texts).select("node", "scope", "position", deletion)
+    shorter = texts.select("scope", "text", F.col("node").alias("shorter"))
+    # Distinct texts that agree everywhere else are no more than the alphabet has letters.
+    first_alike = F.min("node").over(Window.partitionBy("scope", "text", "position"))
+    return (
+        deletions.join(shorter, ["scope", "text"], "left")
+        .select(F.col("node").alias("a"), F.coalesce("shorter", first_alike).alias("b"))
+        .where("a <> b")
+    )
 
 
 def _suspect_positions(texts: DataFrame) -> DataFrame:

@@ -1,15 +1,14 @@
 """Weighted PageRank of items, where each shared basket adds 1 to the weight between two of them."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.operators.baskets import Baskets
 from vitrine.operators.joins import fits_broadcast, sized_lookup
-from vitrine.scratch import cached, checkpoint, measured_checkpoint
-
-_STEPS_PER_CHECKPOINT = 4
+from vitrine.scratch import cached, checkpoint
 
 
 def basket_pagerank(baskets: Baskets, steps: int = 20, damping: float = 0.85) -> DataFrame:
@@ -17,65 +16,60 @@ def basket_pagerank(baskets: Baskets, steps: int = 20, damping: float = 0.85) ->
 
     Scores start equal and add up to 1 after every step.
     """
-    pairs = checkpoint(baskets.small_pairs())
+    pairs = checkpoint(baskets.small_pairs().drop("points"))
     # The loop runs on numbers, which join and aggregate much faster than text.
     number = F.monotonically_increasing_id()
     items = checkpoint(baskets.neighbour_counts(pairs).withColumn("node", number))
     count = max(items.count(), 1)
+    nodes = count + baskets.large_count
 
-    def numbered(rows: DataFrame, item: str, node: str) -> DataFrame:
-        numbers = items.select("item", "node").toDF(item, node)
-        return sized_lookup(rows, numbers, count, item, "inner").drop(item)
-
-    edges = numbered(numbered(pairs, "a", "one"), "b", "other").selectExpr(
-        "stack(2, one, other, other, one) AS (origin, node)", "shared AS weight"
-    )
-    if fits_broadcast(count):
+    hops = _hops(baskets, pairs, items.select("item", "node"), count)
+    if fits_broadcast(nodes):
         # With the scores broadcast, edges that lie with their target need no shuffle in any step.
-        edges = edges.repartition("node")
-    members = baskets.members
-    if members is not None:
-        members = checkpoint(numbered(members, "item", "origin"))
-    with cached(edges) as edges:
-        scores = _Graph(count, edges, members, baskets.large_count).rank(steps, damping)
+        hops = [edges.repartition("node") for edges in hops]
+    with ExitStack() as held:
+        hops = [held.enter_context(cached(edges)) for edges in hops]
+        scores = _pass_on(items.selectExpr("node", "0D AS amount", "1 AS weight"), hops, nodes)
+        scores = scores.select("node", "weight", F.lit(1 / count).alias("score"))
+        new_score = (F.col("amount") * damping + (1 - damping) / count).alias("score")
+        for _ in range(steps):
+            offers = scores.selectExpr("node", "score / weight AS amount", "1 AS weight")
+            scores = checkpoint(_pass_on(offers, hops, nodes).select("node", "weight", new_score))
     return items.join(scores, "node").select("item", "neighbours", "score")
 
 
-@dataclass(frozen=True)
-class _Graph:
-    """``count`` nodes, joined by ``edges`` of small baskets and as ``members`` of large ones."""
-
-    count: int
-    edges: DataFrame
-    members: DataFrame | None
-    large_count: int
+def _hops(baskets: Baskets, pairs: DataFrame, numbers: DataFrame, count: int) -> list[DataFrame]:
+    """The edges (``origin``, ``node``, ``factor``) that lead from items to their neighbours.
 
-    def rank(self, steps: int, damping: float) -> DataFrame:
-        scores = self._received(None).select("node", "weight", F.lit(1 / self.count).alias("score"))
-        score = (F.col("inflow") * damping + (1 - damping) / self.count).alias("score")
-        for step in range(1, steps + 1):
-            offers = scores.selectExpr("node AS origin", "score / weight AS offer")
-            if self.members is not None:
-                offers = measured_checkpoint(offers)
-            elif step % _STEPS_PER_CHECKPOINT == 0:
-                offers = checkpoint(offers)
-            scores = self._received(offers).select("node", "weight", score)
-        return checkpoint(scores)
-
-    def _received(self, offers: DataFrame | None) -> DataFrame:
-        """Per node, its total ``weight`` and the ``inflow`` from what its neighbours offer."""
+    Without large baskets that is one hop. A large basket is a node of its own, with a negative
+    number: in a first hop it gathers the offers of all members, and in a second it hands each the
+    total. That would return a member's own offer to it, so the first hop takes this off beforehand.
+    """
 
-        def offered(rows: DataFrame) -> DataFrame:
-            if offers is None:
-                return rows.withColumn("offer", F.lit(0.0))
-            return sized_lookup(rows, offers, self.count, "origin", "inner")
+    def numbered(rows: DataFrame, item: str, node: str) -> DataFrame:
+        return sized_lookup(rows, numbers.toDF(item, node), count, item, "inner")
 
-        flows = offered(self.edges).selectExpr("node", "weight", "weight * offer AS inflow")
-        if self.members is not None:
-            # A member of a large basket gets what the whole basket offers, less its own offer.
-            seats = offered(self.members).selectExpr("origin", "offer", "explode(large) AS basket")
-            totals = seats.groupBy("basket").agg(F.count("*"), F.sum("offer"))
-            totals = totals.toDF("basket", "size", "total")
-            shared = sized_lookup(seats, totals, self.large_count, "basket", "inner")
-            flows = flows.union(shared.selectExpr("origin", "size - 1", "total - offer"))
-        return flows.groupBy("node").sum("weight", "inflow").toDF("node", "weight", "inflow")
+    direct = numbered(numbered(pairs, "a", "one"), "b", "other").selectExpr(
+        "stack(2, one, other, other, one) AS (origin, node)", "shared AS factor"
+    )
+    if baskets.members is None:
+        return [direct]
+    members = numbered(baskets.members, "item", "member")
+    seats = members.selectExpr("member", "explode(transform(large, n -> -1 - n)) AS basket")
+    to_basket = seats.selectExpr("member AS origin", "basket AS node", "1 AS factor")
+    to_itself = members.selectExpr("member AS origin", "member AS node", "-size(large) AS factor")
+    staying = numbers.selectExpr("node AS origin", "node", "1 AS factor")
+    to_member = seats.selectExpr("basket AS origin", "member AS node", "1 AS factor")
+    return [direct.union(to_basket).union(to_itself), staying.union(to_member)]
+
+
+def _pass_on(offers: DataFrame, hops: Sequence[DataFrame], nodes: int) -> DataFrame:
+    """Per ``node``, the ``amount`` and the ``weight`` that reach it from its neighbours."""
+    for edges in hops:
+        sent = offers.withColumnRenamed("node", "origin")
+        offers = (
+            sized_lookup(edges, sent, nodes, "origin", "inner")
+            .groupBy("node")
+            .agg(F.expr("sum(factor * amount) AS amount"), F.expr("sum(factor * weight) AS weight"))
+        )
+    return offers
