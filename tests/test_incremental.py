@@ -1,6 +1,7 @@
 """A store must equal a full rebuild, however its deliveries are cut, repeated or interrupted."""
 
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -13,8 +14,9 @@ from vitrine.incremental.store import Store
 from vitrine.models import silver
 from vitrine.models.catalog import CUSTOMER_MART, MARTS, PRICING_MART, SALES_MART, SILVER
 from vitrine.operators.frames import literal_table
+from vitrine.parameters import Parameters
 from vitrine.sources.change_table import ChangeTable
-from vitrine.sources.files import COMMIT_MARKER, DELTA_SUFFIX, read_sources
+from vitrine.sources.files import COMMIT_MARKER, DELTA_SUFFIX, read_source, read_sources
 
 
 @pytest.fixture
@@ -92,14 +94,16 @@ def test_a_correction_takes_a_sale_from_its_day_customer_and_product(spark, tmp_
     assert rows_of(tables[PRICING_MART], *position) == [("10", 8, 11), ("11", None, 6000)]
 
 
-def test_a_merge_does_not_shuffle_a_bucketed_history(spark, configure, hostile, location):
+def test_a_merge_neither_shuffles_nor_sorts_a_bucketed_history(spark, configure, hostile, location):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     store = Store(spark, location, ["silver_vendas"], bucket_bytes=2**12)
-    delivery = read_sources(spark, hostile, ["vendas"])
-    store.apply(delivery)
-    delivered = silver.sales(delivery["vendas"])
+    store.apply(read_sources(spark, hostile, ["vendas"]))
+    delivered = silver.sales(read_source(spark, hostile, f"vendas{DELTA_SUFFIX}"))
     changes = winning_changes(store["silver_vendas"].read(), delivered, silver.LATEST_SALE)
-    assert "Bucketed: true" in physical_plan(changes)
+    assert changes.collect()
+    plan = physical_plan(changes)
+    assert "Bucketed: true" in plan
+    assert "ShuffledHashJoin LeftSemi" in plan
 
 
 def test_a_change_table_keeps_its_versions_and_ignores_an_uncommitted_one(spark, location):
@@ -125,3 +129,15 @@ def test_an_unknown_target_and_a_location_that_could_not_be_read_back_are_refuse
         Store(spark, location, ["gold_dim_datas"])
     with pytest.raises(SettingsError, match="file pattern"):
         Store(spark, f"{location} [1]")
+
+
+def test_a_store_refuses_other_targets_or_parameters_than_it_began_with(spark, location):
+    def apply(target: str, threshold: str) -> None:
+        parameters = Parameters(segmentacao_vip_threshold=Decimal(threshold))
+        Store(spark, location, [target], parameters).apply({})
+
+    apply(CUSTOMER_MART, "9000")
+    apply(CUSTOMER_MART, "9000.00")
+    for other in [(CUSTOMER_MART, "9001"), (SALES_MART, "9000")]:
+        with pytest.raises(SettingsError, match="other targets or parameters"):
+            apply(*other)

@@ -1,5 +1,6 @@
 """Loading, publishing and restarting."""
 
+import os
 import shutil
 from dataclasses import replace
 from pathlib import Path
@@ -32,7 +33,7 @@ def is_published(warehouse, schema, name):
 
 
 def files_of(warehouse, schema, name):
-    return sorted(Path(warehouse.path(schema, name)).rglob("*.parquet"))
+    return sorted(Path(warehouse.location, schema, name).rglob("*.parquet"))
 
 
 def test_a_load_keeps_every_value_and_replaces_rows_and_schema(spark, warehouse, hostile):
@@ -115,6 +116,7 @@ def test_a_restart_repairs_stale_and_half_written_tables(
         patch.setattr(Warehouse, "replace_table", failing_write)
         refresh(str(delivery), warehouse)
     loaded = files_of(warehouse, "raw", "vendas")
+    assert loaded
 
     restarted = refresh(str(delivery), warehouse)
     summary = {row.model: row for row in refresh_summary(restarted).collect()}
@@ -140,6 +142,15 @@ def test_partitioned_tables_lose_vanished_days_and_are_found_by_a_new_catalog(
         reopened.table("gold", "gold_dim_datas")
 
 
+def test_an_empty_partitioned_table_in_a_relative_folder_is_found_again(spark, warehouse, empty):
+    relative = os.path.relpath(warehouse.location)
+    written = replace(warehouse, location=relative, partition_by_date=True)
+    publish(Tables.from_folder(spark, empty), written, ["gold_fct_vendas"])
+
+    fact = replace(warehouse, prefix=unique_name("reopened")).table("gold", "gold_fct_vendas")
+    assert (fact.count(), len(fact.columns)) == (0, 9)
+
+
 def test_names_cannot_carry_sql_or_leave_the_warehouse(spark, warehouse):
     with pytest.raises(SettingsError):
         warehouse.replace_table("raw", "../elsewhere", spark.range(1))

@@ -71,6 +71,17 @@ def test_only_a_side_of_checked_size_is_broadcast(spark, configure, excess):
     assert ("BroadcastExchange" in physical_plan(joined)) == (excess == 0)
 
 
+@pytest.mark.parametrize(("length", "broadcast"), [(10, True), (10_000, False)])
+def test_long_texts_keep_a_few_rows_from_being_broadcast(
+    spark, configure, monkeypatch, length, broadcast
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 100)
+    names = spark.range(3).withColumn("name", F.lit("x" * length))
+    joined = joins.measured_lookup(spark.range(9), names, "id")
+    assert ("BroadcastExchange" in physical_plan(joined)) == broadcast
+
+
 def test_checkpoints_lie_in_the_shared_folder(spark):
     shared = Path(spark.conf.get(scratch.SHARED_FOLDER_SETTING))
     before = set(shared.glob("*/rdd-*"))

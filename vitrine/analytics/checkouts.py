@@ -8,16 +8,15 @@ from vitrine.operators.baskets import Baskets
 from vitrine.operators.components import connected_components
 from vitrine.operators.joins import lookup
 from vitrine.operators.pagerank import basket_pagerank
-from vitrine.scratch import cached, checkpoint
+from vitrine.scratch import checkpoint
 
-# What the lines of one checkout have in common.
-CHECKOUT = ("id_cliente", "data_venda")
+# The columns of the silver sales that make up checkouts.
+LINE_COLUMNS = ("id_cliente", "data_venda", "id_produto")
 
 
-def checkouts(timed_sales: DataFrame) -> Baskets:
-    """The distinct products of each checkout in the silver sales."""
-    with cached(timed_sales.select(*CHECKOUT, "id_produto")) as lines:
-        return Baskets.of(lines, CHECKOUT, "id_produto")
+def checkouts(lines: DataFrame) -> Baskets:
+    """The distinct products of each checkout in the silver sales, which are read repeatedly."""
+    return Baskets.of(lines, ["id_cliente", "data_venda"], "id_produto")
 
 
 def product_pairs(baskets: Baskets) -> DataFrame:

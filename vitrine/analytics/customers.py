@@ -10,7 +10,7 @@ from vitrine.functions import dates, labels, money
 from vitrine.functions.text import NOT_INFORMED
 from vitrine.models.marts import customer_totals
 from vitrine.operators.components import connected_components
-from vitrine.operators.joins import lookup
+from vitrine.operators.joins import measured_lookup
 from vitrine.operators.near_text import one_edit_links
 from vitrine.operators.ranking import exact_quantiles
 from vitrine.parameters import DEFAULTS, Parameters
@@ -119,7 +119,8 @@ def duplicate_groups(customers: DataFrame) -> DataFrame:
         .agg(F.min("id_cliente").alias("node"), F.count("*").alias("size"))
     )
     groups = connected_components(names, one_edit_links(names.drop("size")))
-    return lookup(people, groups, ["scope", "text"]).select(
+    shared = groups.where(F.col("component_size") > 1).drop("node", "size")
+    return measured_lookup(people, shared, ["scope", "text"]).select(
         "id_cliente",
         F.coalesce("component", "id_cliente").alias("group_id"),
         F.coalesce("component_size", F.lit(1)).alias("group_size"),

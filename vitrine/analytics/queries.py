@@ -190,7 +190,8 @@ def approx_dominant_keys(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _checkouts(spark: SparkSession, source: Source) -> Baskets:
-    return checkouts.checkouts(open_tables(spark, source)["silver_vendas"])
+    lines = open_tables(spark, source).reusable("silver_vendas", *checkouts.LINE_COLUMNS)
+    return checkouts.checkouts(lines)
 
 
 def _stored(rows: DataFrame, name: str, warehouse: Warehouse | None) -> DataFrame:

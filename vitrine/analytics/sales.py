@@ -11,7 +11,7 @@ from vitrine.functions import dates, labels, money
 from vitrine.functions.text import NOT_INFORMED
 from vitrine.models.marts import product_totals
 from vitrine.operators.frames import union_all
-from vitrine.operators.joins import lookup
+from vitrine.operators.joins import measured_lookup
 from vitrine.operators.ranking import with_running_totals
 from vitrine.scratch import checkpoint
 
@@ -31,7 +31,7 @@ _ACTIVE_DAYS = 30
 def with_category(rows: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Add the ``categoria`` of each row's product, or the marker if it is not catalogued."""
     categories = catalogue.select("id_produto", "categoria")
-    return lookup(rows, categories, "id_produto").fillna({"categoria": NOT_INFORMED})
+    return measured_lookup(rows, categories, "id_produto").fillna({"categoria": NOT_INFORMED})
 
 
 def cube(sales: DataFrame, catalogue: DataFrame) -> DataFrame:

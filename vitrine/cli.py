@@ -47,8 +47,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             print(f"{name}: {registry.purpose(query)}")
         return 0
     storage = object_store_settings(args.s3_endpoint, args.s3_region) if args.s3_endpoint else {}
+    settings = storage | dict(args.conf)
     try:
-        args.run(spark or build_session(f"vitrine {args.command}", storage), args)
+        args.run(spark or build_session(f"vitrine {args.command}", settings), args)
     except (JobError, *SPARK_ERRORS) as error:
         log.error("%s failed: %s", args.command, headline(error))
         log.debug("details of the failure", exc_info=True)
@@ -189,6 +190,9 @@ def _amount(text: str) -> Decimal:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="vitrine", description=__doc__)
     parser.add_argument("--log-level", choices=_LOG_LEVELS, default="INFO")
+    parser.add_argument(
+        "--conf", action="append", default=[], type=_pair, help="a Spark setting, as KEY=VALUE"
+    )
     parser.add_argument("--s3-endpoint", help="address of an S3-compatible store for s3a:// paths")
     parser.add_argument("--s3-region", help="region of that store")
     parser.set_defaults(partition_by_date=False, run_id=None)

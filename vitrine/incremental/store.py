@@ -1,7 +1,10 @@
 """The tables that are kept current from one delivery to the next."""
 
+import hashlib
 import logging
 from collections.abc import Collection, Mapping
+from dataclasses import astuple
+from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +18,7 @@ from vitrine.operators.frames import literal_table
 from vitrine.parameters import DEFAULTS, Parameters
 from vitrine.scratch import new_folder
 from vitrine.sources.change_table import ChangeTable
-from vitrine.sources.files import SOURCE_SCHEMAS, scan_bytes
+from vitrine.sources.files import SOURCE_SCHEMAS, has_marker, mark_folder, scan_bytes
 
 log = logging.getLogger(__name__)
 
@@ -75,8 +78,10 @@ class Store:
             The version under which the changes were committed.
 
         Raises:
+            SettingsError: The store was begun with other targets or parameters.
             ModelError: A table could not be updated. It still shows its previous version.
         """
+        self._require_same_setup()
         version = max(self._versions().values(), default=-1) + 1
         absent = {name: partial(_no_rows, self.spark, name) for name in SOURCE_SCHEMAS}
         delivered = Tables(self.spark, absent, self._parameters).including(delivery)
@@ -98,6 +103,17 @@ class Store:
         if table.backlog():
             table.write_snapshot(table.version(), table.read(), self._buckets(table.stored_bytes()))
 
+    def _require_same_setup(self) -> None:
+        """Refuse a change of setup, since rows that no delivery touches would keep the old one."""
+        values = (v.normalize() if isinstance(v, Decimal) else v for v in astuple(self._parameters))
+        setup = repr([*self._tables, *values])
+        marker = f"_SETUP_{hashlib.sha256(setup.encode()).hexdigest()[:16]}"
+        if has_marker(self.spark, self.location, marker):
+            return
+        if has_marker(self.spark, self.location, "_SETUP_*"):
+            raise SettingsError(f"store {self.location} was begun with other targets or parameters")
+        mark_folder(self.spark, self.location, marker)
+
     def _open(self, name: str) -> ChangeTable:
         location = f"{self.location}/{name}"
         if name in DERIVED:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.text import NOT_INFORMED
-from vitrine.operators.joins import lookup, sized_lookup
+from vitrine.operators.joins import lookup, measured_lookup
 from vitrine.scratch import checkpoint
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
@@ -39,10 +39,9 @@ def predict_categories(catalogue: DataFrame, test_from: date) -> DataFrame:
     )
     examples = products.where(F.col("data_split") == TRAIN)
     (largest,) = examples.groupBy("categoria").count().agg(_best("count")).first()
-    model = checkpoint(_votes(examples))
     words = products.select("id_produto", F.explode("words").alias("word"))
     predictions = (
-        sized_lookup(words, model, model.count(), "word", "inner")
+        measured_lookup(words, _votes(examples), "word", "inner")
         .groupBy("id_produto", "categoria")
         .agg(F.sum("points").alias("score"))
         .groupBy("id_produto")

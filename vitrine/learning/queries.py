@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.analytics.checkouts import LINE_COLUMNS
 from vitrine.analytics.customers import behaviour
 from vitrine.learning.categories import predict_categories
 from vitrine.learning.churn import predict_churn
@@ -53,8 +54,8 @@ def product_recommendations(
     spark: SparkSession, source: Source, cutoff: date = BACKTEST_CUTOFF, k: int = 5
 ) -> DataFrame:
     """New products for every buyer, learned from what all customers bought up to the cut-off."""
-    sales = open_tables(spark, source)["silver_vendas"]
-    return recommend(sales.where(F.col("data_da_venda") <= cutoff), k)
+    lines = open_tables(spark, source).reusable("silver_vendas", *LINE_COLUMNS)
+    return recommend(lines.where(F.col("data_venda").cast("date") <= cutoff), k)
 
 
 def product_category_prediction(

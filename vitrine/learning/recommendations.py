@@ -6,18 +6,17 @@ the most popular ones still open to the customer. Scoring those gives exactly th
 every product for every customer would.
 """
 
-from functools import partial
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.analytics.checkouts import CHECKOUT
+from vitrine.analytics.checkouts import checkouts
 from vitrine.functions.money import or_zero
-from vitrine.operators.baskets import Baskets
 from vitrine.operators.frames import union_all
-from vitrine.operators.joins import lookup, sized_lookup
+from vitrine.operators.joins import measured_lookup, sized_lookup
 from vitrine.operators.ranking import with_rank
-from vitrine.scratch import cached, checkpoint
+from vitrine.scratch import checkpoint
 
 # A companion is, on average, at least one in this many of the other lines in a product's checkouts.
 COMPANION_ONE_IN = 50
@@ -29,42 +28,19 @@ BOOST = 30
 CAUTION = 2
 
 
-def recommend(timed_sales: DataFrame, k: int = 5) -> DataFrame:
+def recommend(lines: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` best new products for each buyer in the silver sales, or all that remain."""
-    with cached(timed_sales.select(*CHECKOUT, "id_produto")) as sales:
-        owned = checkpoint(sales.select("id_cliente", "id_produto").distinct())
-        companions = Baskets.of(sales, CHECKOUT, "id_produto").companions(COMPANION_ONE_IN)
-    buyers = owned.groupBy("id_produto").agg(F.count("*").alias("buyers"))
-    chart = with_rank(buyers, [F.desc("buyers"), "id_produto"], "place")
-    charted = partial(sized_lookup, other=chart, size=chart.count())
-
-    # A customer with n products has k open ones among the first n + k of the chart. The last of
-    # those sets a bar, and a companion that cannot reach it is dropped as early as that is certain.
-    sizes = owned.groupBy("id_cliente").agg(F.count("*").alias("size"))
-    sizes = charted(sizes.withColumn("place", F.col("size") + k), keys="place")
-    customers = checkpoint(sizes.select("id_cliente", "size", or_zero("buyers").alias("bar")))
-    owned = lookup(owned, customers, "id_cliente")
-    companions = charted(companions.toDF("bought", "id_produto"), keys="id_produto")
-    companions = companions.selectExpr("bought AS id_produto", "buyers", "place")
-    within_reach = F.col("buyers") * (1 + BOOST) >= F.col("bar")
-    votes = lookup(owned, companions, "id_produto", "inner", within_reach)
-    taken = charted(owned, keys="id_produto").where(within_reach)
-
-    roles = {"vote": votes, "taken": taken, "open": _open_places(taken, customers, k)}
-    candidates = (
-        union_all(
-            rows.select(*customers.columns, "place", F.lit(role).alias("role"))
-            for role, rows in roles.items()
-        )
-        .groupBy(*customers.columns, "place")
-        .agg(*(F.count_if(F.col("role") == role).alias(role) for role in ("vote", "taken")))
-        .where(F.col("taken") == 0)
-    )
+    owned = checkpoint(lines.select("id_cliente", "id_produto").distinct())
+    chart = _Chart.of(owned)
+    customers = _customers(owned, chart, k)
+    companions = checkouts(lines).companions(COMPANION_ONE_IN).toDF("bought", "id_produto")
+    candidates = _candidates(owned, customers, companions, chart, k)
+
     base = F.col("size") + CAUTION
-    score = F.col("buyers") * (base + F.col("vote") * BOOST)
+    score = F.col("buyers") * (base + F.col("votes") * BOOST)
     best_first = Window.partitionBy("id_cliente").orderBy(score.desc(), "place")
     return (
-        charted(candidates, keys="place", how="inner")
+        chart.added_to(candidates, by="place", how="inner")
         .where(score >= F.col("bar") * base)
         .withColumn("list_position", F.row_number().over(best_first))
         .where(F.col("list_position") <= k)
@@ -72,6 +48,57 @@ def recommend(timed_sales: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class _Chart:
+    """Every product sold, with its number of ``buyers`` and its ``place`` by that number."""
+
+    products: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, owned: DataFrame) -> "_Chart":
+        buyers = owned.groupBy("id_produto").agg(F.count("*").alias("buyers"))
+        products = with_rank(buyers, [F.desc("buyers"), "id_produto"], "place")
+        return cls(products, products.count())
+
+    def added_to(self, rows: DataFrame, by: str, how: str = "left") -> DataFrame:
+        return sized_lookup(rows, self.products, self.size, by, how)
+
+
+def _customers(owned: DataFrame, chart: _Chart, k: int) -> DataFrame:
+    """Each customer with the ``size`` of their collection and the ``bar`` for their list.
+
+    A customer with n products has k open ones among the first n + k of the chart, so nothing that
+    counts for fewer buyers than the last of those can reach the list.
+    """
+    sizes = owned.groupBy("id_cliente").agg(F.count("*").alias("size"))
+    last_needed = chart.added_to(sizes.withColumn("place", F.col("size") + k), by="place")
+    return checkpoint(last_needed.select("id_cliente", "size", or_zero("buyers").alias("bar")))
+
+
+def _candidates(
+    owned: DataFrame, customers: DataFrame, companions: DataFrame, chart: _Chart, k: int
+) -> DataFrame:
+    """Per customer, the ``place`` of each new product that may reach the bar, and its ``votes``."""
+    within_reach = F.col("buyers") * (1 + BOOST) >= F.col("bar")
+    owned = sized_lookup(owned, customers, customers.count(), "id_cliente")
+    taken = chart.added_to(owned, by="id_produto").where(within_reach)
+    voters = owned.withColumnRenamed("id_produto", "bought")
+    companions = chart.added_to(companions, by="id_produto")
+    roles = {
+        "vote": measured_lookup(voters, companions, "bought", "inner", within_reach),
+        "taken": taken,
+        "open": _open_places(taken, customers, k),
+    }
+    role = F.col("role")
+    return (
+        union_all(rows.withColumn("role", F.lit(name)) for name, rows in roles.items())
+        .groupBy(*customers.columns, "place")
+        .agg(F.count_if(role == "vote").alias("votes"), F.bool_or(role == "taken").alias("taken"))
+        .where(~F.col("taken"))
+    )
+
+
 def _open_places(taken: DataFrame, customers: DataFrame, k: int) -> DataFrame:
     """Chart places that include each customer's ``k`` best ones not yet bought.
 

@@ -179,6 +179,11 @@ class Tables:
         derived = [name for name in names if not self.is_stored(name)]
         return self.including(for_each(self.spark, derived, lambda name: checkpoint(self[name])))
 
+    def reusable(self, name: str, *columns: str) -> DataFrame:
+        """Some columns of a model that are read repeatedly: computed once unless it is stored."""
+        rows = self[name].select(*columns)
+        return rows if self.is_stored(name) else checkpoint(rows)
+
     def catalogue(self) -> DataFrame:
         """The products with a record, without the scan of both facts that placeholders need."""
         if not self.is_stored("silver_produtos"):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.operators.frames import union_all
-from vitrine.operators.joins import KeySet, lookup
+from vitrine.operators.joins import KeySet, measured_lookup
 from vitrine.operators.ordered_groups import OrderedGroups
 
 
@@ -40,7 +40,7 @@ def _join_periods(
     time, until = F.col(fact_time), F.col("_until")
     in_force = (time >= F.col(version_time)) & (until.isNull() | (time < until))
     periods = versions.withColumn("_until", successor)
-    return lookup(facts, periods, key, condition=in_force).drop("_until")
+    return measured_lookup(facts, periods, key, condition=in_force).drop("_until")
 
 
 def _carry_forward(

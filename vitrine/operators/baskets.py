@@ -49,7 +49,7 @@ class Baskets:
     ) -> Baskets:
         """Gather the distinct values of ``item`` among the lines with equal ``basket`` columns.
 
-        The lines are read up to three times, so cache them if they are costly to compute.
+        The lines are read up to three times, so they should be cheap to compute.
         """
         lines = lines.select(*basket, F.col(item).alias("item"))
         sizes = lines.groupBy(*basket).agg(F.count("*").alias("size"))

@@ -8,19 +8,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+_ROWS_WORTH_A_TASK = 50_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the given frames, matched by column name, with null where one lacks a column."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
-def spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Deal rows out over all shuffle partitions, ahead of a step that multiplies them.
+def spread(rows: DataFrame, column: str, size: int | None = None) -> DataFrame:
+    """Partition rows by a column, in a way that adaptive execution leaves alone.
 
-    Adaptive execution sizes tasks by their input, and would leave a small one to a single task.
+    It sizes tasks by their input, so it would give a small input to one task even ahead of a step
+    that multiplies the rows. All shuffle partitions are used, unless ``size`` rows need fewer.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *columns)
+    if size is not None:
+        partitions = min(partitions, size // _ROWS_WORTH_A_TASK + 1)
+    return rows.repartition(partitions, column)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

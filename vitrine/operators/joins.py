@@ -1,4 +1,11 @@
-"""Equi-joins whose left side may be dominated by one key."""
+"""Equi-joins whose left side may be dominated by one key.
+
+All three lookups give the same rows. They differ in when the size of the right side is known:
+
+- ``lookup`` leaves it to adaptive execution, which learns it after shuffling both sides;
+- ``sized_lookup`` is told the size, and spares the facts their shuffle if it is small;
+- ``measured_lookup`` finds the size out first, which pays off when the facts are far larger.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,11 +19,16 @@ from vitrine.scratch import checkpoint
 # The most rows of a few ids and numbers that are sent to every executor: some 100 MB.
 BROADCAST_ROWS = 2_000_000
 
+# This much text weighs as one such row.
+_TEXT_BYTES_PER_ROW = 32
+
+Keys = str | Sequence[str]
+
 
 def lookup(
     facts: DataFrame,
     other: DataFrame,
-    keys: str | Sequence[str],
+    keys: Keys,
     how: str = "left",
     condition: Column | None = None,
 ) -> DataFrame:
@@ -30,32 +42,34 @@ def lookup(
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    theirs = {key: f"_their_{key}" for key in keys}
-    matches = [F.col(key) == F.col(their_key) for key, their_key in theirs.items()]
-    matches.append(F.xxhash64(*keys) == F.xxhash64(*theirs.values()))
-    if condition is not None:
-        matches.append(condition)
-    return facts.join(other.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
+    return _join(facts, other, keys, how, condition, broadcast=False)
 
 
-def fits_broadcast(size: int) -> bool:
-    """Whether that many narrow rows may be sent to every executor."""
-    return size <= BROADCAST_ROWS
+def sized_lookup(
+    facts: DataFrame, other: DataFrame, size: int, keys: Keys, how: str = "left"
+) -> DataFrame:
+    """A ``lookup`` in a narrow table that is known to hold at most ``size`` rows."""
+    return _join(facts, other, keys, how, None, broadcast=fits_broadcast(size))
 
 
-def sized_lookup(
-    facts: DataFrame, other: DataFrame, size: int, keys: str | Sequence[str], how: str = "left"
+def measured_lookup(
+    facts: DataFrame,
+    other: DataFrame,
+    keys: Keys,
+    how: str = "left",
+    condition: Column | None = None,
 ) -> DataFrame:
-    """A ``lookup`` in a narrow table that is known to hold at most ``size`` rows.
+    """A ``lookup`` in a flat table that is computed first, and weighed by its rows and its text."""
+    other = checkpoint(other)
+    texts = F.concat_ws("", *(name for name, kind in other.dtypes if kind == "string"))
+    rows, text_bytes = other.agg(F.count("*"), F.sum(F.octet_length(texts))).first()
+    size = max(rows, (text_bytes or 0) // _TEXT_BYTES_PER_ROW)
+    return _join(facts, other, keys, how, condition, broadcast=fits_broadcast(size))
 
-    Adaptive execution learns that a side is small only after it has shuffled both. A count taken
-    beforehand spares the facts that shuffle.
-    """
-    if not fits_broadcast(size):
-        return lookup(facts, other, keys, how)
-    joined = facts.join(F.broadcast(other), [keys] if isinstance(keys, str) else list(keys), how)
-    return joined.select(*dict.fromkeys([*facts.columns, *joined.columns]))
+
+def fits_broadcast(size: int) -> bool:
+    """Whether that many narrow rows may be sent to every executor."""
+    return size <= BROADCAST_ROWS
 
 
 @dataclass(frozen=True)
@@ -73,13 +87,13 @@ class KeySet:
 
     def inside(self, rows: DataFrame, *columns: str) -> DataFrame:
         """The rows whose ``columns``, by default named as here, hold one of the keys."""
-        return self._join(rows, columns, "left_semi") if self.size else rows.limit(0)
+        return self._filter(rows, columns, "left_semi") if self.size else rows.limit(0)
 
     def outside(self, rows: DataFrame, *columns: str) -> DataFrame:
         """The rows that ``inside`` leaves out."""
-        return self._join(rows, columns, "left_anti") if self.size else rows
+        return self._filter(rows, columns, "left_anti") if self.size else rows
 
-    def _join(self, rows: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
+    def _filter(self, rows: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
         columns = columns or self.keys.columns
         return sized_lookup(rows, self.keys.toDF(*columns), self.size, columns, how)
 
@@ -95,3 +109,23 @@ def missing_keys(dimension: DataFrame, facts: Sequence[DataFrame], key: str) ->
         .where(F.isnotnull(key) & F.isnull("known"))
         .drop("known")
     )
+
+
+def _join(
+    facts: DataFrame,
+    other: DataFrame,
+    keys: Keys,
+    how: str,
+    condition: Column | None,
+    broadcast: bool,
+) -> DataFrame:
+    theirs = {key: f"_their_{key}" for key in ([keys] if isinstance(keys, str) else keys)}
+    other = other.withColumnsRenamed(theirs)
+    matches = [F.col(key) == F.col(their_key) for key, their_key in theirs.items()]
+    if condition is not None:
+        matches.append(condition)
+    if broadcast:
+        other = F.broadcast(other)
+    else:
+        matches.append(F.xxhash64(*theirs) == F.xxhash64(*theirs.values()))
+    return facts.join(other, matches, how).drop(*theirs.values())

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.operators.baskets import Baskets
+from vitrine.operators.frames import spread
 from vitrine.operators.joins import fits_broadcast, sized_lookup
 from vitrine.scratch import cached, checkpoint
 
@@ -26,7 +27,7 @@ def basket_pagerank(baskets: Baskets, steps: int = 20, damping: float = 0.85) ->
     hops = _hops(baskets, pairs, items.select("item", "node"), count)
     if fits_broadcast(nodes):
         # With the scores broadcast, edges that lie with their target need no shuffle in any step.
-        hops = [edges.repartition("node") for edges in hops]
+        hops = [spread(edges, "node", edges.count()) for edges in hops]
     with ExitStack() as held:
         hops = [held.enter_context(cached(edges)) for edges in hops]
         scores = _pass_on(items.selectExpr("node", "0D AS amount", "1 AS weight"), hops, nodes)

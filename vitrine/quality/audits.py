@@ -94,6 +94,7 @@ def reconcile_revenue(tables: Tables) -> DataFrame:
         )
         for model, (units, sales) in _RECONCILED.items()
     )
+    # Gathering the five rows sets each beside the yardstick without measuring silver twice.
     is_yardstick = F.col("model") == next(iter(_RECONCILED))
     side_by_side = measured.agg(
         F.collect_list(F.struct("*")).alias("five_models"),

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.operators.joins import lookup
+from vitrine.operators.joins import measured_lookup
 
 
 def null_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -40,7 +40,7 @@ def unlisted_values(rows: DataFrame, column: str, accepted: Collection[str]) ->
 def orphan_rows(rows: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """The rows whose ``column`` holds a value that no row of ``parent`` has."""
     known = parent.select(F.col(parent_column).alias(column)).distinct()
-    return lookup(rows.where(F.col(column).isNotNull()), known, column, "left_anti")
+    return measured_lookup(rows.where(F.col(column).isNotNull()), known, column, "left_anti")
 
 
 def _frequencies(rows: DataFrame, column: str) -> DataFrame:

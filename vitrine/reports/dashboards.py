@@ -38,11 +38,12 @@ def top_customers(buyers: DataFrame, k: int) -> DataFrame:
     """The ``k`` customers with the highest revenue. Only those are numbered, not all buyers."""
     shown = ("nome_cliente", "estado", "receita_total", "total_compras", "segmento_cliente")
     best = buyers.orderBy(*revenue_order()).limit(k)
+    # The k rows become one sorted array, and a row's place in it is its rank.
     entry = F.struct((-F.col("receita_total")).alias("order"), "cliente_id", *shown)
     return (
         best.agg(F.sort_array(F.collect_list(entry)).alias("best"))
-        .select(F.posexplode("best"))
-        .select((F.col("pos") + 1).cast("bigint").alias("ranking_receita"), "col.*")
+        .select(F.posexplode("best").alias("place", "entry"))
+        .select((F.col("place") + 1).cast("bigint").alias("ranking_receita"), "entry.*")
         .drop("order")
     )
 

@@ -55,14 +55,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def measured_checkpoint(rows: DataFrame) -> DataFrame:
-    """A checkpoint whose real size is known to the optimizer.
+    """A checkpoint whose real size is known to the optimizer, because it is a Parquet table.
 
-    A plain checkpoint inherits the size estimate of the plan behind it, which multiplies with
-    every join of a loop. Passing through the cache replaces the estimate with a measurement, so
-    Spark broadcasts the rows if, and only if, they are small.
+    A plain checkpoint inherits the size estimate of the plan behind it, which is raised to a power
+    with every pass of a loop that joins a table to itself.
     """
-    with cached(rows) as measured:
-        return checkpoint(measured.select("*"))
+    spark = rows.sparkSession
+    folder = new_folder(spark, "checkpoint")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

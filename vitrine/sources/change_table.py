@@ -20,7 +20,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from vitrine.errors import SourceError
 from vitrine.operators.frames import union_all
-from vitrine.sources.files import MARK_COMMIT, marked_folders, require_plain_path, scan_bytes
+from vitrine.sources.files import MARK_COMMIT, absolute_location, committed_folders, scan_bytes
 from vitrine.sources.warehouse import sql_string
 
 SIGN = "_sign"
@@ -53,9 +53,8 @@ class ChangeTable:
     def __init__(
         self, spark: SparkSession, location: str, key: Sequence[str], sort_by: Sequence[str] = ()
     ) -> None:
-        require_plain_path(location)
         self.spark = spark
-        self.location = location
+        self.location = absolute_location(spark, location)
         self.key = list(key)
         self._sort_by = list(sort_by)
         self._schema: StructType | None = None
@@ -126,7 +125,7 @@ class ChangeTable:
         return [self._path(folder) for folder in self._folders() if folder not in needed]
 
     def _folders(self) -> list[_Folder]:
-        return sorted(map(_Folder.parse, marked_folders(self.spark, self.location)))
+        return sorted(map(_Folder.parse, committed_folders(self.spark, self.location)))
 
     def _needed(self, as_of: int | None = None) -> tuple[_Folder, list[_Folder]]:
         folders = [folder for folder in self._folders() if as_of is None or folder.version <= as_of]

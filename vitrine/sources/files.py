@@ -63,19 +63,26 @@ def read_sources(
     return for_each(spark, names, lambda name: read_source(spark, folder, name + suffix))
 
 
-def require_plain_path(location: str) -> None:
-    """Refuse a location that Spark would write to by name but read back as a pattern."""
+def absolute_location(spark: SparkSession, location: str) -> str:
+    """A folder for tables, spelt in full: the catalog would resolve a relative one elsewhere.
+
+    Raises:
+        SettingsError: Spark would write to the folder by name but read it back as a pattern.
+    """
     if re.search(r"[\\*?\[\]{}]", location):
         raise SettingsError(f"cannot keep tables in {location}: it reads as a file pattern")
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
 
+def committed_folders(spark: SparkSession, parent: str) -> list[str]:
+    """Names of the folders in ``parent`` whose write has committed."""
+    return [path.split("/")[-2] for path in _glob(spark, f"{parent}/*/{COMMIT_MARKER}")]
 
-def marked_folders(
-    spark: SparkSession, parent: str, pattern: str = "*", marker: str = COMMIT_MARKER
-) -> list[str]:
-    """Names of the folders in ``parent`` that match a glob and hold a marker file."""
-    file_system, markers = _resolve(spark, f"{parent}/{pattern}/{marker}")
-    found = file_system.globStatus(markers) or []
-    return [status.getPath().toString().split("/")[-2] for status in found]
+
+def has_marker(spark: SparkSession, folder: str, marker: str) -> bool:
+    """Whether a folder holds a marker file with that name or name pattern."""
+    return bool(_glob(spark, f"{folder}/{marker}"))
 
 
 def mark_folder(spark: SparkSession, folder: str, marker: str) -> None:
@@ -90,6 +97,11 @@ def scan_bytes(scan: DataFrame) -> int:
     return size if size < _UNKNOWN_SIZE else 0
 
 
+def _glob(spark: SparkSession, pattern: str) -> list[str]:
+    file_system, path = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

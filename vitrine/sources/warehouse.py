@@ -3,19 +3,17 @@
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.errors import SettingsError, SourceError
 from vitrine.scratch import shared_folder, unique_name
-from vitrine.sources.files import MARK_COMMIT, mark_folder, marked_folders, require_plain_path
+from vitrine.sources import files
 
 RAW = "raw"
 
-# A session set to dynamic overwrites would keep the days that the new rows no longer have.
-_WHOLE_TABLE = {"partitionOverwriteMode": "static"}
-
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -35,15 +33,17 @@ class Warehouse:
     partition_by_date: bool = False
     run_id: str | None = None
 
-    def __post_init__(self) -> None:
-        require_plain_path(self.location)
-
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse in the shared working folder, for a one-off build."""
         prefix = unique_name("warehouse")
         return cls(spark, f"{shared_folder(spark)}/{prefix}", prefix)
 
+    @cached_property
+    def root(self) -> str:
+        """The warehouse's folder, spelt in full."""
+        return files.absolute_location(self.spark, self.location)
+
     def namespace(self, schema: str) -> str:
         """The catalog namespace of a schema."""
         return _identifier(f"{self.prefix}_{schema}" if self.prefix else schema)
@@ -54,7 +54,7 @@ class Warehouse:
 
     def path(self, schema: str, name: str) -> str:
         """The folder that holds a table's files."""
-        return f"{self.location}/{_identifier(schema)}/{_identifier(name)}"
+        return f"{self.root}/{_identifier(schema)}/{_identifier(name)}"
 
     def table(self, schema: str, name: str) -> DataFrame:
         """A published table or view.
@@ -67,7 +67,7 @@ class Warehouse:
         """
         qualified = self.qualified(schema, name)
         if not self.spark.catalog.tableExists(qualified):
-            if not marked_folders(self.spark, f"{self.location}/{schema}", name):
+            if not files.has_marker(self.spark, self.path(schema, name), files.COMMIT_MARKER):
                 raise SourceError(f"table {qualified} is not published in {self.location}")
             self._register(schema, name)
         return self.spark.table(qualified)
@@ -76,20 +76,21 @@ class Warehouse:
         self, schema: str, name: str, rows: DataFrame, date_column: str | None = None
     ) -> DataFrame:
         """Store ``rows`` in place of a table's earlier rows and columns, and read them back."""
+        qualified, path = self.qualified(schema, name), self.path(schema, name)
         marker = self.run_id and f"_RUN_{quote(self.run_id, safe='')}"
-        if marker and marked_folders(self.spark, f"{self.location}/{schema}", name, marker):
+        if marker and files.has_marker(self.spark, path, marker):
             return self.table(schema, name)
         self._create_namespace(schema)
-        writer = rows.write
         if date_column and self.partition_by_date:
             # Rebalancing gathers each day into few files, yet splits a day that is too large.
-            writer = rows.hint("rebalance", date_column).write.partitionBy(date_column)
-        qualified, path = self.qualified(schema, name), self.path(schema, name)
-        writer.options(**MARK_COMMIT, **_WHOLE_TABLE).saveAsTable(
-            qualified, format="parquet", mode="overwrite", path=path
-        )
+            _overwrite(rows.hint("rebalance", date_column), qualified, path, date_column)
+            if self.spark.table(qualified).isEmpty():
+                # Without a day there is no file that a later session could take the columns from.
+                _overwrite(rows.limit(0), qualified, path)
+        else:
+            _overwrite(rows, qualified, path)
         if marker:
-            mark_folder(self.spark, path, marker)
+            files.mark_folder(self.spark, path, marker)
         return self.spark.table(qualified)
 
     def replace_view(
@@ -108,7 +109,7 @@ class Warehouse:
     def _create_namespace(self, schema: str) -> None:
         self.spark.sql(
             f"CREATE NAMESPACE IF NOT EXISTS {self.namespace(schema)} "
-            f"LOCATION {sql_string(f'{self.location}/{schema}')}"
+            f"LOCATION {sql_string(f'{self.root}/{schema}')}"
         )
 
     def _register(self, schema: str, name: str) -> None:
@@ -125,6 +126,12 @@ def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _overwrite(rows: DataFrame, table: str, path: str, partition_by: str | None = None) -> None:
+    # A session set to dynamic overwrites would keep the days that the new rows no longer have.
+    writer = rows.write.options(path=path, partitionOverwriteMode="static", **files.MARK_COMMIT)
+    writer.saveAsTable(table, format="parquet", mode="overwrite", partitionBy=partition_by)
+
+
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
         raise SettingsError(f"{name!r} is not a usable name: use letters, digits and _")
