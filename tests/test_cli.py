@@ -72,10 +72,14 @@ def test_a_failure_exits_with_1_and_says_why(spark, tmp_path, caplog, arguments,
     assert message in caplog.text
 
 
-def test_merged_deliveries_can_be_queried(spark, result_of, hostile, tmp_path):
-    store = ["--store", str(tmp_path / "store")]
-    merge = ["merge", "--source", hostile, *store, "--maintain", SALES_MART, "--sources", "vendas"]
+def test_a_store_can_be_merged_compacted_and_queried(spark, result_of, hostile, tmp_path, capsys):
+    store, mart = ["--store", str(tmp_path / "store")], ["--maintain", SALES_MART]
+    merge = ["merge", "--source", hostile, *store, *mart, "--sources", "vendas"]
     assert main(merge, spark) == main([*merge, "--suffix", "_delta"], spark) == 0
+    assert main(["compact", *store, *mart], spark) == 0
+    obsolete = [folder.rpartition("/")[2] for folder in capsys.readouterr().out.splitlines()]
+    assert obsolete == ["0000000000.snapshot", "0000000001.changes"] * 2
+
     totals = result_of("query", "report_sales_totals", *store)
     assert_matches_definition(totals, "grown_report_sales_totals", hostile)
 

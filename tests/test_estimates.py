@@ -16,7 +16,7 @@ from vitrine.definitions import definition
 
 @pytest.fixture(scope="module")
 def delivery() -> dict[str, list[tuple]]:
-    """The hostile delivery plus a crowd of buyers, three of them with 30%, 1.1% and 0.4% of it."""
+    """The hostile delivery plus a made-up crowd, in which three buyers hold 30%, 1.1% and 0.4%."""
     draw, tables = random.Random(3), hostile_delivery()
     for number in range(100_000, 200_000):
         (buyer,) = draw.choices([1, 777, 888, number], weights=[300, 11, 4, 685])

@@ -93,6 +93,9 @@ def test_a_correction_takes_a_sale_from_its_day_customer_and_product(spark, tmp_
     position = ("produto_id", "preco_minimo_concorrentes", "receita_total")
     assert rows_of(tables[PRICING_MART], *position) == [("10", 8, 11), ("11", None, 6000)]
 
+    version = store.apply(read_sources(spark, folder, ["produtos"]))
+    assert [name for name in MARTS if store[name].version() == version] == [PRICING_MART]
+
 
 def test_a_merge_neither_shuffles_nor_sorts_a_bucketed_history(spark, configure, hostile, location):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})

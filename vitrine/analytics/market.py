@@ -88,7 +88,8 @@ def sales_against_market(sales: DataFrame, prices: DataFrame, shelf_life: int =
     sold = F.unix_date("data_venda")
     competitors, lowest = (F.get(days, F.pmod(sold, _WEEK)) for days in ("competitors", "lowest"))
     sales = sales.withColumn("week", F.floor(sold / _WEEK))
-    return lookup(sales, market, ["id_produto", "week"]).select(
+    # Spark's estimate ignores the explode, so without the hint it may broadcast a large market.
+    return lookup(sales, market.hint("merge"), ["id_produto", "week"]).select(
         "id_venda",
         "id_produto",
         "preco_unitario",

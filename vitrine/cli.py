@@ -121,6 +121,12 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     _store(spark, args).apply(read_sources(spark, args.source, args.sources, args.suffix))
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite a store's tables as snapshots, and print the folders that may then be expired."""
+    for folder in _store(spark, args).compact():
+        print(folder)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a store current from files as they arrive."""
     inboxes = [Inbox(source, folder, args.files_per_batch) for source, folder in args.inbox]
@@ -222,6 +228,7 @@ def _parser() -> ArgumentParser:
     merge = command(_merge, _from_files, _in_store)
     merge.add_argument("--sources", nargs="+", choices=SOURCES, default=SOURCES)
     merge.add_argument("--suffix", default="", help="read <source><suffix>.parquet")
+    command(_compact, _in_store)
     command(_stream, _from_inboxes, _in_store)
     command(_land, _from_inboxes).add_argument("--into", required=True, metavar="FOLDER")
     return parser

@@ -1,4 +1,4 @@
-"""The business labels of prices, customers and market positions."""
+"""The business labels of channels, prices, customers and market positions."""
 
 from enum import StrEnum
 
@@ -9,6 +9,13 @@ from vitrine.functions.text import NOT_INFORMED
 from vitrine.parameters import DEFAULTS, Parameters
 
 
+class Channel(StrEnum):
+    """The sales channels that the business knows, as cleaned."""
+
+    ONLINE = "ecommerce"
+    STORE = "loja_fisica"
+
+
 class SaleBand(StrEnum):
     """The published labels for the unit price of a sale."""
 

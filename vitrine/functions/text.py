@@ -1,6 +1,6 @@
 """Standard spellings for free text. Only spaces are trimmed, and accents always stay."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,9 +43,15 @@ def clean_title(text: Column | str) -> Column:
     return _respelt(text, title_case)
 
 
-def clean_slug(text: Column | str) -> Column:
-    """Trimmed lower-case text with ``_`` for each inner space, or the marker."""
-    return _respelt(text, lambda trimmed: F.replace(F.lower(trimmed), F.lit(" "), F.lit("_")))
+def clean_slug(text: Column | str, usual: Collection[str] = ()) -> Column:
+    """Trimmed lower-case text with ``_`` for each inner space, or the marker.
+
+    Args:
+        usual: Frequent values that are already spelt that way, and may skip the work.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    slug = _respelt(text, lambda trimmed: F.replace(F.lower(trimmed), F.lit(" "), F.lit("_")))
+    return F.when(text.isin(*usual), text).otherwise(slug)
 
 
 def _respelt(text: Column | str, spelling: Callable[[Column], Column]) -> Column:

@@ -88,21 +88,41 @@ class Store:
         fed = [name for name in self._merged if delivery.keys() & MERGED[name].sources]
         for_each(self.spark, fed, partial(self._merge, delivered, version))
 
-        stored = self._versions().keys()
-        ready = [name for name in self._derived if stored >= set(DERIVED[name].inputs)]
-        for_each(self.spark, ready, partial(self._derive, self.tables(), version))
+        behind = self._behind()
+        for_each(self.spark, behind, partial(self._derive, self.tables(), version))
 
-        overdue = [name for name in fed + ready if self[name].backlog() >= self._compact_after]
-        for_each(self.spark, overdue, self.compact)
-        log.info("committed version %d of %s", version, ", ".join(fed + ready))
+        overdue = [name for name in fed + behind if self[name].backlog() >= self._compact_after]
+        for_each(self.spark, overdue, self._compact)
+        log.info("committed version %d of: %s", version, ", ".join(fed + behind) or "no table")
         return version
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table as one snapshot, so that readers no longer apply its changes."""
+    def compact(self) -> list[str]:
+        """Rewrite every table as one snapshot, so that readers no longer apply its changes.
+
+        Returns:
+            The folders that are no longer needed, for a retention job to expire.
+        """
+        # An update that was stopped halfway still needs the changes, so it is finished first.
+        self.apply({})
+        stored = list(self._versions())
+        for_each(self.spark, stored, self._compact)
+        return [folder for name in stored for folder in self[name].obsolete_folders()]
+
+    def _compact(self, name: str) -> None:
         table = self[name]
         if table.backlog():
             table.write_snapshot(table.version(), table.read(), self._buckets(table.stored_bytes()))
 
+    def _behind(self) -> list[str]:
+        """The derived tables whose inputs all exist and have a version that they have not seen."""
+        versions = self._versions()
+
+        def is_behind(name: str) -> bool:
+            inputs = [versions.get(table) for table in DERIVED[name].inputs]
+            return None not in inputs and max(inputs) > versions.get(name, -1)
+
+        return list(filter(is_behind, self._derived))
+
     def _require_same_setup(self) -> None:
         """Refuse a change of setup, since rows that no delivery touches would keep the old one."""
         values = (v.normalize() if isinstance(v, Decimal) else v for v in astuple(self._parameters))

@@ -8,7 +8,7 @@ good row before it.
 import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from vitrine.functions import dates, labels, money, text
 from vitrine.functions.casts import to_compact_key
 from vitrine.functions.keys import composite_key
-from vitrine.functions.labels import CatalogueStatus
+from vitrine.functions.labels import CatalogueStatus, Channel
 from vitrine.models.bronze import COLUMNS, ID_COLUMNS
 from vitrine.operators.coercion import coerce
 from vitrine.operators.dedup import Precedence, keep_latest
@@ -28,7 +28,7 @@ PLACEHOLDER_NAME = "Produto sem cadastro "
 
 # The standard spelling of each text column.
 SPELLINGS = {
-    "vendas": {"canal_venda": text.clean_slug},
+    "vendas": {"canal_venda": partial(text.clean_slug, usual=tuple(Channel))},
     "clientes": {
         "nome_cliente": text.clean_text,
         "estado": text.clean_upper,

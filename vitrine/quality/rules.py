@@ -4,12 +4,12 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from enum import StrEnum
 
-from vitrine.functions.labels import CatalogueStatus, Position, ProductBand
+from vitrine.functions.labels import CatalogueStatus, Channel, Position, ProductBand
 from vitrine.functions.text import NOT_INFORMED
 from vitrine.models.catalog import CUSTOMER_MART, PRICING_MART, SALES_MART
 
-# The sales channels that the business knows, as cleaned.
-CHANNELS = ("ecommerce", "loja_fisica", NOT_INFORMED)
+# The accepted channels of a sale.
+CHANNELS = (*Channel, NOT_INFORMED)
 
 # The column that identifies a row. The sales mart needs two and is not listed.
 KEYS = {
