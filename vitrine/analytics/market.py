@@ -1,4 +1,4 @@
-"""Our prices against the competitors' and against our own list.
+"""Our prices against the competitors'.
 
 ``prices`` are silver observations throughout. They hold one row per product, competitor and day,
 so the calendar bounds every window over one series, however popular the product.
@@ -8,9 +8,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vitrine.functions import dates, labels, money
-from vitrine.models.silver import LATEST_PRODUCT
-from vitrine.operators.as_of import as_of_join
-from vitrine.operators.dedup import keep_latest
 from vitrine.operators.joins import lookup
 from vitrine.operators.median import with_median
 from vitrine.scratch import checkpoint
@@ -99,24 +96,6 @@ def sales_against_market(sales: DataFrame, prices: DataFrame, shelf_life: int =
     )
 
 
-def sales_against_list(timed_sales: DataFrame, product_records: DataFrame) -> DataFrame:
-    """Each silver sale with the list price in force at its time, and its discount on that price.
-
-    A record without a price ends the one before it. A surcharge is a negative discount.
-    """
-    dated = keep_latest(product_records.dropna(subset="data_criacao"), LATEST_PRODUCT.per_time())
-    listed, paid = F.col("list_price"), F.col("preco_unitario")
-    matched = as_of_join(
-        timed_sales.select("id_venda", "id_produto", "data_venda", paid),
-        dated.select("id_produto", "data_criacao", F.col("preco_atual").alias("list_price")),
-        key="id_produto",
-        fact_time="data_venda",
-        version_time="data_criacao",
-    )
-    discount = F.when(listed > 0, money.ratio((listed - paid) * 100, listed))
-    return matched.select("id_venda", "id_produto", paid, listed, discount.alias("discount_pct"))
-
-
 def constant_price_periods(prices: DataFrame) -> DataFrame:
     """Each run of equal prices in a series, with its dates, its length and the change it began."""
     price, seen, series = F.col("preco_concorrente"), F.col("data_da_coleta"), _along_series()

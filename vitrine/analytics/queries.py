@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.analytics import checkouts, customers, estimates, market, sales
+from vitrine.analytics import checkouts, customers, estimates, market, own_prices, sales
 from vitrine.models import silver
 from vitrine.models.catalog import SALES_MART, Source, open_tables
 from vitrine.models.marts import customer_totals
@@ -123,7 +123,22 @@ def discount_vs_list_price(spark: SparkSession, source: Source) -> DataFrame:
     """Every sale's discount on the list price that was in force at its time."""
     tables = open_tables(spark, source)
     records = silver.product_records(tables["bronze_produtos"])
-    return market.sales_against_list(tables["silver_vendas"], records)
+    return own_prices.sales_against_list(tables["silver_vendas"], records)
+
+
+def list_price_change_effects(spark: SparkSession, source: Source, days: int = 28) -> DataFrame:
+    """What each product sold in the weeks before and after each change of its list price."""
+    tables = open_tables(spark, source)
+    columns = ("id_produto", "data_venda", "quantidade", "receita_total")
+    sold = tables.reusable("silver_vendas", *columns)
+    records = silver.product_records(tables["bronze_produtos"])
+    return own_prices.price_change_effects(sold, records, days)
+
+
+def paid_price_index(spark: SparkSession, source: Source) -> DataFrame:
+    """A monthly index of the prices paid in each category, free of shifts in what was bought."""
+    tables = open_tables(spark, source)
+    return own_prices.paid_price_index(tables[_SALES], tables.catalogue())
 
 
 def competitor_price_periods(spark: SparkSession, source: Source) -> DataFrame:

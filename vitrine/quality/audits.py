@@ -1,7 +1,5 @@
 """Audits that follow rows and revenue from the sources to the marts."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
