@@ -62,6 +62,7 @@ def test_marts_are_exported_to_the_database_of_the_environment(
     [
         ("load --source {0}/none --warehouse {0}", "cannot read source vendas"),
         ("transform --warehouse {0} --prefix never_loaded", "raw.vendas is not published"),
+        ("transform --warehouse {0} --source {0}/none", "cannot read source vendas"),
         ("query full_refresh --warehouse {0}", "give --source"),
         ("query report_top_customers --source {0} --set n=2", "this query has: k"),
         ("query report_top_customers --source {0} --set k=two", "option k"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, rows_of, write_table
 from vitrine.errors import LoadError, ModelError, SettingsError, SourceError
 from vitrine.models.catalog import BRONZE, BUILD_TIME, MODELS, SILVER, Tables
-from vitrine.plans.load import load_database, load_raw
+from vitrine.plans.load import attach_raw, load_database, load_raw
 from vitrine.plans.refresh import refresh, refresh_summary
 from vitrine.plans.transform import publish, transform
 from vitrine.scratch import unique_name
@@ -45,6 +45,18 @@ def test_a_load_keeps_every_value_and_replaces_rows_and_schema(spark, warehouse,
         assert_same_rows(rows_of(stored), rows_of(source))
 
 
+def test_attached_sources_are_not_copied_and_survive_a_later_load(warehouse, delivery, hostile):
+    delivered = {path: path.read_bytes() for path in delivery.iterdir()}
+    attach_raw(hostile, warehouse)
+    attach_raw(str(delivery), warehouse)
+    assert transform(warehouse, models=BRONZE)["bronze_vendas"].count() == 6
+    assert not list(Path(warehouse.location).rglob("*.parquet"))
+
+    load_raw(hostile, warehouse)
+    assert warehouse.table("bronze", "bronze_vendas").count() > 6
+    assert {path: path.read_bytes() for path in delivery.iterdir()} == delivered
+
+
 def test_an_unreadable_source_is_named_before_anything_is_written(warehouse, delivery):
     # Made-up content that is not Parquet.
     (delivery / "preco_competidores.parquet").write_text("not a table")

@@ -17,7 +17,7 @@ from vitrine.incremental.merge import MERGED
 from vitrine.incremental.store import Store
 from vitrine.models.catalog import MARTS, MODELS, Tables
 from vitrine.parameters import DEFAULTS, Parameters
-from vitrine.plans.load import copy_to_database, load_database, load_raw
+from vitrine.plans.load import attach_raw, copy_to_database, load_database, load_raw
 from vitrine.plans.refresh import refresh, refresh_summary
 from vitrine.plans.transform import transform
 from vitrine.quality.report import evaluate
@@ -69,8 +69,11 @@ def _load_database(spark: SparkSession, args: Namespace) -> None:
 
 
 def _transform(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild models from the raw tables that are already loaded."""
-    transform(_warehouse(spark, args), _parameters(args), args.models, args.quarantine)
+    """Rebuild models from the raw tables that are already loaded, or from files where they lie."""
+    warehouse = _warehouse(spark, args)
+    if args.source:
+        attach_raw(args.source, warehouse)
+    transform(warehouse, _parameters(args), args.models, args.quarantine)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
@@ -215,9 +218,9 @@ def _parser() -> ArgumentParser:
 
     command(_load, _from_files, _in_warehouse, _writing)
     command(_load_database, _from_files)
-    command(_transform, _in_warehouse, _writing, _building).add_argument(
-        "--models", nargs="+", choices=MODELS, default=list(MODELS), metavar="MODEL"
-    )
+    rebuild = command(_transform, _in_warehouse, _writing, _building)
+    rebuild.add_argument("--models", nargs="+", choices=MODELS, default=MODELS, metavar="MODEL")
+    rebuild.add_argument("--source", help="use this delivery as the raw tables, without a copy")
     command(_refresh, _from_files, _in_warehouse, _writing, _building)
     command(_check, _in_warehouse, _with_result)
     command(_export, _in_warehouse).add_argument(

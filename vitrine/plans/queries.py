@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vitrine.models.catalog import BRONZE, CUSTOMER_MART, MODELS, Tables
 from vitrine.operators.frames import union_all
 from vitrine.parameters import Parameters
-from vitrine.plans.load import load_database, load_raw
+from vitrine.plans.load import attach_raw, load_database, load_raw
 from vitrine.plans.refresh import refresh, refresh_summary
 from vitrine.plans.transform import publish, transform
 from vitrine.quality.profile import filled_counts
@@ -46,16 +46,14 @@ def extract_load_database(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_views(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the bronze views over freshly loaded raw tables and count each column's values."""
-    warehouse = Warehouse.scratch(spark)
-    load_raw(folder, warehouse)
-    tables = transform(warehouse, models=BRONZE)
+    """Publish the bronze views, which store no rows, and count each column's values."""
+    tables = transform(_over_delivery(spark, folder), models=BRONZE)
     return filled_counts({name: tables[name] for name in BRONZE})
 
 
 def transform_models(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild all 17 models and show where and how each is published, with its size."""
-    tables = refresh(folder, Warehouse.scratch(spark))
+    tables = transform(_over_delivery(spark, folder))
     return union_all(
         tables[name].agg(
             F.lit(name).alias("model"),
@@ -83,3 +81,10 @@ def transform_with_parameters(
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Run the daily job and show the size and revenue of everything it published."""
     return refresh_summary(refresh(folder, Warehouse.scratch(spark)))
+
+
+def _over_delivery(spark: SparkSession, folder: str) -> Warehouse:
+    """A scratch warehouse whose raw tables are the delivered files themselves."""
+    warehouse = Warehouse.scratch(spark)
+    attach_raw(folder, warehouse)
+    return warehouse

@@ -69,7 +69,7 @@ class Warehouse:
         if not self.spark.catalog.tableExists(qualified):
             if not files.has_marker(self.spark, self.path(schema, name), files.COMMIT_MARKER):
                 raise SourceError(f"table {qualified} is not published in {self.location}")
-            self._register(schema, name)
+            self._register(schema, name, self.path(schema, name))
         return self.spark.table(qualified)
 
     def replace_table(
@@ -93,6 +93,14 @@ class Warehouse:
             files.mark_folder(self.spark, path, marker)
         return self.spark.table(qualified)
 
+    def attach_table(self, schema: str, name: str, path: str) -> None:
+        """Publish Parquet files as a table where they lie. They are never written or removed.
+
+        Only the catalog knows of this, so without a metastore it lasts as long as the session.
+        """
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(schema, name)}")
+        self._register(schema, name, files.absolute_location(self.spark, path))
+
     def replace_view(
         self, schema: str, name: str, raw_table: str, columns: Sequence[str]
     ) -> DataFrame:
@@ -112,10 +120,10 @@ class Warehouse:
             f"LOCATION {sql_string(f'{self.root}/{schema}')}"
         )
 
-    def _register(self, schema: str, name: str) -> None:
+    def _register(self, schema: str, name: str, path: str) -> None:
         self._create_namespace(schema)
         qualified = self.qualified(schema, name)
-        location = sql_string(self.path(schema, name))
+        location = sql_string(path)
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION {location}")
         if any(column.isPartition for column in self.spark.catalog.listColumns(qualified)):
             self.spark.catalog.recoverPartitions(qualified)
