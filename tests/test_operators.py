@@ -207,6 +207,17 @@ def test_a_basket_with_a_billion_pairs_is_never_expanded(spark):
     assert rows_of(neighbours.groupBy("neighbours").count()) == [(49_999, 50_000)]
 
 
+def test_the_largest_basket_is_not_expanded_even_if_each_item_is_a_class_of_its_own(spark):
+    # 80 rows and 80 columns of a grid are baskets, and one more holds the whole grid and an extra.
+    cells = spark.range(3 * 6400).selectExpr("id % 6400 AS item")
+    lines = cells.selectExpr("explode(array(item DIV 80, 80 + item % 80, -1)) AS n", "item")
+    baskets = Baskets.of(lines.union(spark.range(1).selectExpr("-1", "6400")), ["n"], "item")
+    assert baskets.large_count == 161
+    neighbours = baskets.neighbour_counts(baskets.small_pairs())
+    assert rows_of(neighbours.groupBy("neighbours").count()) == [(6400, 6401)]
+    assert baskets.repeated_pairs().count() == 160 * (80 * 79 // 2)
+
+
 @pytest.mark.parametrize("always_small", [64, 4])
 def test_pagerank_equals_the_plain_iteration(spark, either_join, contents, always_small):
     weights = defaultdict(Counter)

@@ -2,8 +2,9 @@
 
 Listing a basket's pairs takes the square of its size, so that is done only for small baskets. The
 large ones are few. Items that lie in just the same large baskets form a *class*, and two items
-share as many large baskets as their classes do. A large basket is therefore never expanded: its
-items are paired only once their classes are known to belong in the result.
+share as many large baskets as their classes do. So large baskets pair up classes instead of items,
+and the largest, which may hold every class, is only counted. Items of large baskets are paired only
+once their classes are known to belong in the result.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.functions.money import or_zero
 from vitrine.operators.frames import spread, union_all
 from vitrine.operators.joins import KeySet, lookup, sized_lookup
 from vitrine.scratch import checkpoint
@@ -138,11 +140,8 @@ class Baskets:
         if self.members is None:
             counts = small_pairs.select(*both_ends)
         else:
-            reach = _overlaps(self.members).groupBy(F.col("large_a").alias("large"))
-            reach = reach.agg((F.sum("items_b") - 1).alias("neighbours"))
-            in_large = lookup(self.members, reach, "large").select("item", "neighbours")
             only_small = self._with_classes(small_pairs).where(_shared_large() == 0)
-            counts = only_small.select(*both_ends).union(in_large.where(F.col("neighbours") > 0))
+            counts = only_small.select(*both_ends).union(self._neighbours_in_large())
         return counts.groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
 
     def _repeated_pairs(self, partners: DataFrame | None, wanted: Column) -> DataFrame:
@@ -151,7 +150,8 @@ class Baskets:
         if partners is None:
             return pairs.where(repeated)
         recurring = self.members.where(F.size("large") >= 2)
-        classes = _overlaps(recurring).where(repeated)
+        # Whatever shares two baskets shares one besides the largest.
+        classes = self._meetings(recurring).withColumn("shared", _shared_large()).where(repeated)
         firsts = spread(lookup(_side(recurring, "a"), classes, "large_a", "inner"), "a")
         seats = self.members.select(F.explode("large")).count()
         seconds = _side(partners, "b")
@@ -164,6 +164,40 @@ class Baskets:
             .agg(F.max("shared").alias("shared"))
         )
 
+    def _neighbours_in_large(self) -> DataFrame:
+        """Each ``item`` that has ``neighbours`` in large baskets, with their number."""
+
+        def in_largest(baskets: str) -> Column:
+            return F.array_contains(baskets, self._largest)
+
+        crowd = self.members.where(in_largest("large")).count()
+        others = (
+            self._meetings(self.members)
+            .where(~(in_largest("large_a") & in_largest("large_b")))
+            .groupBy(F.col("large_a").alias("large"))
+            .agg(F.sum("items_b").alias("others"))
+        )
+        with_itself = F.when(in_largest("large"), crowd).otherwise(0) + or_zero("others")
+        return (
+            lookup(self.members, others, "large")
+            .select("item", (with_itself - 1).alias("neighbours"))
+            .where(F.col("neighbours") > 0)
+        )
+
+    def _meetings(self, members: DataFrame) -> DataFrame:
+        """The ordered pairs of classes that meet outside the largest basket, with ``items_b``."""
+        number = F.explode(F.array_remove("large", self._largest))
+        classes = members.groupBy("large").count().withColumn("number", number)
+        first, second = (classes.toDF(f"large_{side}", f"items_{side}", "number") for side in "ab")
+        pairs = lookup(first, second, "number", "inner")
+        return pairs.select("large_a", "large_b", "items_b").distinct()
+
+    @cached_property
+    def _largest(self) -> int:
+        """The number of the largest basket."""
+        (number,) = self.large.agg(F.max_by("number", "size")).first()
+        return number
+
     def _with_classes(self, pairs: DataFrame) -> DataFrame:
         return lookup(lookup(pairs, _side(self.members, "a"), "a"), _side(self.members, "b"), "b")
 
@@ -205,12 +239,4 @@ def _side(members: DataFrame, side: str) -> DataFrame:
 
 
 def _shared_large() -> Column:
-    return F.coalesce(F.array_size(F.array_intersect("large_a", "large_b")), F.lit(0))
-
-
-def _overlaps(members: DataFrame) -> DataFrame:
-    """Each ordered pair of classes with the large baskets ``shared``, and the second's size."""
-    classes = members.groupBy("large").count().withColumn("number", F.explode("large"))
-    first, second = (classes.toDF(f"large_{s}", f"items_{s}", "number") for s in "ab")
-    meetings = lookup(first, second, "number", "inner")
-    return meetings.groupBy("large_a", "large_b", "items_b").agg(F.count("*").alias("shared"))
+    return or_zero(F.array_size(F.array_intersect("large_a", "large_b")))
