@@ -108,7 +108,7 @@ class Baskets:
         return self._repeated_pairs(delegates, F.col("a") != F.col("b"))
 
     def companions(self, one_in: int) -> DataFrame:
-        """Each ``item`` with every ``companion`` that got at least ``one_in`` of its points.
+        """Each ``item`` with every ``companion`` that got one in ``one_in`` of its points.
 
         An item has ``POINTS`` to share out in each of its baskets, so a bulk order says little
         about any one pair, and no item can have more than ``one_in`` companions. A pair must also
