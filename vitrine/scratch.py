@@ -54,7 +54,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measured_checkpoint(rows: DataFrame) -> DataFrame:
+def measured_checkpoint(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """A checkpoint whose real size is known to the optimizer, because it is a Parquet table.
 
     A plain checkpoint inherits the size estimate of the plan behind it, which is raised to a power
@@ -62,7 +62,7 @@ def measured_checkpoint(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "checkpoint")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterable
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -87,8 +88,14 @@ def has_marker(spark: SparkSession, folder: str, marker: str) -> bool:
 
 def mark_folder(spark: SparkSession, folder: str, marker: str) -> None:
     """Leave an empty marker file in a folder."""
-    file_system, path = _resolve(spark, f"{folder}/{marker}")
-    file_system.create(path).close()
+    write_file(spark, f"{folder}/{marker}", b"")
+
+
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Store a small file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path)) as stream:
+        stream.write(bytearray(content))
 
 
 def scan_bytes(scan: DataFrame) -> int:
