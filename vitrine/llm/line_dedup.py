@@ -37,8 +37,8 @@ def deduplicate_lines(
     """
     spark = docs.sparkSession
     folder = new_folder(spark, "lines")
-    shares = [batch / batches for batch in range(1, batches)]
-    borders = sorted(set(docs.approxQuantile("doc_id", shares, 0.01)))
+    shares = [(batch + 1) / batches for batch in range(batches)]
+    borders = sorted(set(docs.approxQuantile("doc_id", shares, 0.01)[:-1]))
     batch = sum(((F.col("document.doc_id") <= at).cast("int") for at in borders), F.lit(0))
     hashed = hash_lines(docs, min_chars).withColumn("batch", F.ifnull(batch, F.lit(len(borders))))
     hashed.write.parquet(f"{folder}/hashes", partitionBy="batch")

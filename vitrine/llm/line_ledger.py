@@ -13,6 +13,7 @@ committed its folder, and so a job that was stopped can go on. There must be one
 from __future__ import annotations
 
 import re
+import secrets
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -30,13 +31,18 @@ _RUN_COLUMNS = "line_hash binary, seat int, doc_id bigint"
 
 
 class Run(NamedTuple):
-    """The seats that the batches ``first`` to ``last`` took. Its folder is named by its fields."""
+    """The seats that the batches ``first`` to ``last`` took. Its folder is named by its fields.
+
+    Attributes:
+        attempt: A random number, so that no write meets the remains of a stopped one.
+    """
 
     first: int
     last: int
     level: int
     seats: int
     buckets: int
+    attempt: int = 0
 
     @classmethod
     def parse(cls, name: str) -> Run:
@@ -44,7 +50,7 @@ class Run(NamedTuple):
         return cls(*map(int, re.findall(r"\d+", name)))
 
     def __str__(self) -> str:
-        return "{:06d}-{:06d}.level{}.seats{}.buckets{}".format(*self)
+        return "{:06d}-{:06d}.level{}.seats{}.buckets{}.{}".format(*self)
 
 
 class LineLedger:
@@ -151,10 +157,10 @@ class LineLedger:
             self._write(merged, oldest._replace(last=latest.last, level=oldest.level + 1))
 
     def _write(self, seats: DataFrame, run: Run) -> None:
+        path = self._path(run._replace(attempt=secrets.randbits(48)))
         writer = seats.write.bucketBy(run.buckets, "line_hash").sortBy("line_hash", "seat")
         with self._catalog_entry() as table:
-            writer.options(path=self._path(run), **files.MARK_COMMIT)
-            writer.saveAsTable(table, format="parquet", mode="overwrite")
+            writer.saveAsTable(table, format="parquet", path=path, **files.MARK_COMMIT)
 
     def _read(self, run: Run) -> DataFrame:
         with self._catalog_entry() as table:
