@@ -6,6 +6,8 @@ from decimal import Decimal
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from tests.support import assert_same_rows, rows_of, run_sql, sample_folder, wri
 from vitrine.definitions import definition
 from vitrine.learning import queries, recommendations
 from vitrine.learning.categories import predict_categories
+from vitrine.learning.churn import predict_churn
+from vitrine.learning.forecast import forecast_revenue
 from vitrine.learning.pricing import Advice
 from vitrine.learning.queries import BACKTEST_CUTOFF
 from vitrine.models.catalog import Tables
@@ -80,13 +84,57 @@ def test_churn_ranks_like_recency_or_better_and_beats_any_constant(spark, tables
     assert ((probability - outcome) ** 2).mean() < 0.8 * outcome.var(ddof=0)
 
 
+@pytest.fixture(scope="module")
+def large_fact():
+    """The sales of the largest sample, each with its category as its only product."""
+    sold = run_sql(
+        sample_folder("sf0.1"),
+        f"""SELECT id_cliente, data_da_venda AS data_venda, receita_total, categoria AS id_produto
+        FROM ({definition("silver_vendas")}) JOIN ({definition("silver_produtos")})
+        USING (id_produto)""",
+    )
+    return pa.table(sold)
+
+
+def since(fact, first_day):
+    return fact.filter(pc.field("data_venda") >= date.fromisoformat(first_day)).combine_chunks()
+
+
+@pytest.mark.parametrize("first_day", ["2023-01-01", "2024-06-15", "2024-07-01"])
+def test_churn_keeps_its_accuracy_on_short_histories(spark, large_fact, first_day):
+    sold = spark.createDataFrame(since(large_fact, first_day))
+    buyers = predict_churn(sold, BACKTEST_CUTOFF).toPandas()
+    outcome, probability = buyers.churned, buyers.churn_probability
+    by_recency = area_under_roc(outcome, buyers.recency_days)
+    assert area_under_roc(outcome, probability) >= by_recency - 0.01
+    assert ((probability - outcome) ** 2).mean() < outcome.var(ddof=0)
+
+
+@pytest.mark.parametrize(
+    ("first_day", "stray_days"),
+    [("2023-01-01", []), ("2024-06-01", []), ("2024-06-01", [date(2023, 1, 1), date(1924, 1, 1)])],
+)
+def test_the_forecast_beats_the_last_week_on_any_history(spark, large_fact, first_day, stray_days):
+    sold = since(large_fact, first_day)
+    stray = [sold[:1].to_pylist()[0] | {"data_venda": day} for day in stray_days]
+    fact = spark.createDataFrame(pa.concat_tables([sold, pa.Table.from_pylist(stray, sold.schema)]))
+    catalogue = fact.selectExpr("id_produto", "id_produto AS categoria").distinct()
+    daily = sold.to_pandas(date_as_object=False).astype({"receita_total": float})
+    daily = daily.pivot_table("receita_total", "data_venda", "id_produto", "sum")
+    assert_beats_the_last_week(forecast_revenue(fact, catalogue, BACKTEST_CUTOFF), daily)
+
+
 def test_forecast_beats_repeating_the_last_week(spark, tables, sales):
-    result = queries.revenue_forecast(spark, tables).toPandas()
+    daily = sales.pivot_table("receita_total", "data_da_venda", "categoria", "sum")
+    assert_beats_the_last_week(queries.revenue_forecast(spark, tables), daily)
+
+
+def assert_beats_the_last_week(result, daily):
+    result = result.toPandas()
     actual, forecast = (
         result.pivot(index="data_venda", columns="categoria", values=name).astype(float).values
         for name in ("actual_revenue", "forecast_revenue")
     )
-    daily = sales.pivot_table("receita_total", "data_da_venda", "categoria", "sum")
     daily = daily.asfreq("D").fillna(0)
     assert np.allclose(actual, daily["2024-10-01":"2024-10-28"])
     assert (forecast >= 0).all()
@@ -167,6 +215,24 @@ def test_categories_ignore_case_and_fall_back_on_the_largest(spark, tmp_path):
     assert rows_of(untrained, "predicted_category") == [(None,)] * 3
 
 
+def test_a_word_of_many_categories_still_votes_for_them(spark, tmp_path):
+    records = [(n, "Kit", f"grupo {n:03d}", None, None, None) for n in range(101)]
+    records += [(n, "Mesa", "maior", None, None, None) for n in range(200, 205)]
+    result = queries.product_category_prediction(spark, write_sources(tmp_path, produtos=records))
+    predicted = result.groupBy("predicted_category").count()
+    assert rows_of(predicted) == [("GRUPO 000", 101), ("MAIOR", 5)]
+
+
+def test_weak_ties_count_once_the_bar_for_companions_is_lowered(spark, tmp_path):
+    bulk = [(day, 1, product) for day in (1, 2) for product in range(100)]
+    purchases = [*bulk, (3, 2, 0), (3, 3, 500), (3, 4, 500)]
+    sold = [(n, f"2024-01-0{d}", c, p, None, 1, "5") for n, (d, c, p) in enumerate(purchases)]
+    folder = write_sources(tmp_path, vendas=sold)
+    for one_in, best in [(50, "500"), (200, "1")]:
+        result = queries.product_recommendations(spark, folder, k=1, companion_one_in=one_in)
+        assert rows_of(result.where("cliente_id = '2'")) == [("2", 1, best)]
+
+
 def test_prices_move_towards_the_market_as_demand_allows(spark, tmp_path):
     listed = {1: ("a", "100"), 2: ("b", "100"), 3: ("b", "200"), 4: ("b", "100"), 5: ("b", "0")}
     products = [(n, "x", group, "x", price, None) for n, (group, price) in listed.items()]
@@ -175,7 +241,8 @@ def test_prices_move_towards_the_market_as_demand_allows(spark, tmp_path):
     sold = [(n, "2024-06-01", 1, p, None, q, price) for n, (p, q, price) in enumerate(demand)]
     market = {"low": "95", "mid": "104", "also mid": "104", "high": "120", "misread": "1200"}
     seen = [(n, name, price, "2024-06-01") for n in (1, 2, 3, 5) for name, price in market.items()]
-    seen.append((4, "stale", "10", "2023-01-01"))
+    # Neither a mistyped year nor a price's age takes anything out of the market.
+    seen += [(6, "mistyped", "10", "2062-01-01"), (7, "old", "20", "2023-01-01")]
     folder = write_sources(tmp_path, produtos=products, vendas=sold, preco_competidores=seen)
 
     result = queries.price_recommendations(spark, folder)
@@ -187,5 +254,8 @@ def test_prices_move_towards_the_market_as_demand_allows(spark, tmp_path):
             ("3", Decimal(180), Advice.DEAREST, -10.0),
             ("4", Decimal(100), Advice.NO_MARKET, 0.0),
             ("5", Decimal(104), Advice.UNPRICED, None),
+            ("6", Decimal(10), Advice.UNPRICED, None),
+            ("7", Decimal(20), Advice.UNPRICED, None),
         ],
     )
+    assert rows_of(result.where("produto_id = '7'"), "newest_price_date") == [(date(2023, 1, 1),)]

@@ -198,6 +198,39 @@ def test_families_equal_the_components_of_all_regular_pairs(spark, contents, min
     assert_same_rows(rows_of(families(baskets_of(spark, contents, 4), min_percent)), expected)
 
 
+def bulk_orders(draw, products, orders, share):
+    """Two giant checkouts, some bulk orders that overlap, and a few small baskets."""
+    sizes = [products * 3 // 5] * 2 + [int(products * share)] * orders + [3] * 40
+    return [draw.sample(range(products), size) for size in sizes]
+
+
+@pytest.mark.parametrize(("orders", "min_percent"), [(12, 5), (12, 70), (20, 60)])
+def test_giant_and_bulk_baskets_give_the_families_and_neighbours_of_all_pairs(
+    spark, draw, orders, min_percent
+):
+    contents = bulk_orders(draw, 200, orders, 0.12)
+    own = {n: {at for at, items in enumerate(contents) if n in items} for n in sum(contents, [])}
+    needed = {item: max(2, len(held) * min_percent / 100) for item, held in own.items()}
+    pairs = combinations(own, 2)
+    links = [(a, b) for a, b in pairs if len(own[a] & own[b]) >= max(needed[a], needed[b])]
+    expected = [(item, min(group), len(group)) for item, group in components_of(own, links).items()]
+    neighbours = [(a, sum(bool(own[a] & own[b]) for b in own) - 1) for a in own]
+
+    baskets = baskets_of(spark, contents, 4)
+    assert baskets.large_count == orders + 2
+    assert_same_rows(rows_of(families(baskets, min_percent)), expected)
+    assert_same_rows(rows_of(baskets.neighbour_counts(baskets.small_pairs())), neighbours)
+
+
+def test_links_through_giant_baskets_grow_in_step_with_the_products(spark, draw):
+    def links(products):
+        baskets = baskets_of(spark, bulk_orders(draw, products, 12, 0.5), 64)
+        needs = baskets.item_counts().selectExpr("item", "2L AS needed")
+        return baskets.connecting_pairs(needs).count()
+
+    assert links(2000) < 2.5 * links(1000) < 100_000
+
+
 def test_a_basket_with_a_billion_pairs_is_never_expanded(spark):
     huge = spark.range(50_000).selectExpr("0 AS n", "id AS item")
     lines = huge.union(spark.range(2).selectExpr("1", "id"))

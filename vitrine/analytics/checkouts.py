@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.money import ratio
-from vitrine.operators.baskets import Baskets
+from vitrine.operators.baskets import ALWAYS_SMALL, Baskets
 from vitrine.operators.components import connected_components
 from vitrine.operators.joins import lookup
 from vitrine.operators.pagerank import basket_pagerank
@@ -14,9 +14,9 @@ from vitrine.scratch import checkpoint
 LINE_COLUMNS = ("id_cliente", "data_venda", "id_produto")
 
 
-def checkouts(lines: DataFrame) -> Baskets:
+def checkouts(lines: DataFrame, always_small: int = ALWAYS_SMALL) -> Baskets:
     """The distinct products of each checkout in the silver sales, which are read repeatedly."""
-    return Baskets.of(lines, ["id_cliente", "data_venda"], "id_produto")
+    return Baskets.of(lines, ["id_cliente", "data_venda"], "id_produto", always_small)
 
 
 def product_pairs(baskets: Baskets) -> DataFrame:
@@ -44,9 +44,9 @@ def families(baskets: Baskets, min_percent: int = 5) -> DataFrame:
     product, which keeps best sellers from tying everything together.
     """
     counts = checkpoint(baskets.item_counts())
-    regular = F.col("shared") * 100 >= F.greatest("baskets_a", "baskets_b") * min_percent
+    needed = F.greatest(F.expr(f"(baskets * {min_percent:d} + 99) DIV 100"), F.lit(2))
     products = counts.select(F.col("item").alias("node"), F.lit(1).alias("size"))
-    links = _with_counts(baskets.connecting_pairs(counts), counts).where(regular)
+    links = baskets.connecting_pairs(counts.select("item", needed.alias("needed")))
     return connected_components(products, links).select(
         F.col("node").alias("id_produto"),
         F.col("component").alias("family_id"),

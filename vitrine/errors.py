@@ -1,6 +1,6 @@
 """The failures that jobs report, each naming the table or setting at fault."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
@@ -29,6 +29,18 @@ class ModelError(JobError):
     """A model could not be built or stored."""
 
 
+class BuildError(ModelError):
+    """Some models of a build failed.
+
+    Attributes:
+        statuses: For each model of the build, ``rebuilt``, ``failed`` or ``skipped``.
+    """
+
+    def __init__(self, message: str, statuses: Mapping[str, str]) -> None:
+        super().__init__(message)
+        self.statuses = statuses
+
+
 class MalformedValueError(JobError):
     """A delivery holds a value that cannot be given its column's type."""
 

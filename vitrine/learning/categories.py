@@ -20,7 +20,7 @@ TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 _CAUTION = 1
 
 # Votes are whole points out of this many, so that the order of summing cannot break a tie.
-_FULL_VOTE = 10_000
+_FULL_VOTE = 10**12
 
 
 def predict_categories(catalogue: DataFrame, test_from: date) -> DataFrame:
@@ -60,15 +60,12 @@ def _words() -> Column:
 
 
 def _votes(examples: DataFrame) -> DataFrame:
-    """The ``points`` that each ``word`` gives to a category. No word has any for more than 100."""
+    """The ``points``, at least one, that each ``word`` gives to each category it was seen in."""
     seen = examples.select("categoria", F.explode("words").alias("word"))
     totals = seen.groupBy("word").agg(F.count("*").alias("total"))
     share = F.col("count") / (F.col("total") + _CAUTION)
-    return (
-        lookup(seen.groupBy("word", "categoria").count(), totals, "word")
-        .select("word", "categoria", F.floor(share * share * _FULL_VOTE).alias("points"))
-        .where(F.col("points") > 0)
-    )
+    counted = lookup(seen.groupBy("word", "categoria").count(), totals, "word")
+    return counted.select("word", "categoria", F.ceil(share * share * _FULL_VOTE).alias("points"))
 
 
 def _best(merit: str) -> Column:

@@ -1,63 +1,118 @@
-"""Predicting which buyers will stay away for a quarter."""
+"""Predicting which buyers will stay away for a quarter.
 
-from datetime import date, timedelta
+Each buyer shops on random days at a rate of their own, and may leave for good after any visit.
+Rates follow a gamma distribution and chances of leaving a beta distribution: the modified
+beta-geometric model of Batislam, Denizel and Filiztekin (2007). Its four parameters are fitted to
+all the time for which buyers were watched, so it needs no history as long as its horizon.
+"""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from __future__ import annotations
+
+import math
+from collections.abc import Callable
+from datetime import date
+from typing import NamedTuple
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.scratch import checkpoint
 
-_SIGNALS = ("recency_days", "tenure_days", "visits", "recent_visits")
+# A buyer's visits after the first, the days from the first to the last, and the days since.
+_HISTORY = ("returns", "active_days", "recency_days")
+
+# The fit pools buyers whose figures agree to about a sixth, which bounds what is collected.
+_CLASSES_PER_LOG_UNIT = 6
+
+_log_gamma = np.vectorize(math.lgamma, otypes=[float])
+
+
+class Habits(NamedTuple):
+    """How buyers behave. The defaults are what is believed before any buyer has been seen.
+
+    Attributes:
+        visits: With ``days``, the gamma distribution of visits per day.
+        leaves: With ``stays``, the beta distribution of the chance of leaving after a visit.
+    """
+
+    visits: float = 1.0
+    days: float = 60.0
+    leaves: float = 1.0
+    stays: float = 5.0
+
+    @classmethod
+    def fit(cls, classes: np.ndarray) -> Habits:
+        """The likeliest habits, given rows of the ``_HISTORY`` figures and a number of buyers."""
+        prior = np.log(cls())
+
+        def loss(logs: np.ndarray) -> float:
+            return ((logs - prior) ** 2).sum() / 2 - cls(*np.exp(logs))._log_likelihood(classes)
+
+        return cls(*np.exp(_minimise(loss, prior)).tolist())
+
+    def chance_of_no_visit(self, horizon: int) -> Column:
+        """That a buyer has left, or has not but stays away for ``horizon`` days all the same."""
+        returns, active, recency = map(F.col, _HISTORY)
+        shape, watched = returns + self.visits, active + recency + self.days
+        odds_gone = self.leaves / (returns + self.stays) * (watched / (watched - recency)) ** shape
+        return 1 - (1 - (watched / (watched + horizon)) ** shape) / (1 + odds_gone)
+
+    def _log_likelihood(self, classes: np.ndarray) -> float:
+        returns, active, recency, buyers = classes.T
+        distinct, places = np.unique(returns, return_inverse=True)
+
+        def log_rising(start: float) -> np.ndarray:
+            return (_log_gamma(start + distinct) - math.lgamma(start))[places]
+
+        shape, trials = returns + self.visits, self.leaves + self.stays
+        so_far = log_rising(self.visits) + log_rising(self.stays) - log_rising(trials)
+        gone = math.log(self.leaves) - shape * np.log(self.days + active)
+        waiting = np.log(self.stays + returns) - shape * np.log(self.days + active + recency)
+        since = np.logaddexp(gone, waiting) - np.log(trials + returns)
+        return float(buyers @ (self.visits * math.log(self.days) + so_far + since))
 
 
 def predict_churn(sales: DataFrame, cutoff: date, horizon: int = 92) -> DataFrame:
     """Each buyer's probability of no purchase in the ``horizon`` days after ``cutoff``.
 
-    The model learns from the same question asked one horizon earlier, whose answer is known by the
-    cut-off. Later sales only fill in ``churned``, the outcome to judge the prediction by.
+    Later sales only fill in ``churned``, the outcome to judge the prediction by.
     """
-    earlier = cutoff - timedelta(horizon)
+    age = F.datediff(F.lit(cutoff), "data_venda")
+    known = F.when(age >= 0, age)
     buyers = checkpoint(
         sales.select(F.col("id_cliente").alias("cliente_id"), "data_venda")
         .distinct()
         .groupBy("cliente_id")
-        .agg(_profile(earlier, horizon).alias("then"), _profile(cutoff, horizon).alias("now"))
-    )
-    probability = _fit(buyers.select("then.*").dropna(subset="recency_days"))
-    return (
-        buyers.select("cliente_id", "now.*")
-        .dropna(subset="recency_days")
-        .select("cliente_id", "recency_days", "churned", probability.alias("churn_probability"))
+        .agg(
+            (F.count(known) - 1).alias("returns"),
+            (F.max(known) - F.min(known)).alias("active_days"),
+            F.min(known).alias("recency_days"),
+            (F.count_if(age.between(-horizon, -1)) == 0).alias("churned"),
+        )
+        .where("returns >= 0")
     )
+    bands = [F.round(F.log1p(name) * _CLASSES_PER_LOG_UNIT) for name in _HISTORY]
+    pooled = buyers.groupBy(bands).agg(F.array(*map(F.avg, _HISTORY), F.count("*")).alias("row"))
+    classes = np.array(sorted(row for (row,) in pooled.select("row").collect())).reshape(-1, 4)
+    probability = Habits.fit(classes).chance_of_no_visit(horizon).alias("churn_probability")
+    return buyers.select("cliente_id", "recency_days", "churned", probability)
 
 
-def _profile(as_of: date, horizon: int) -> Column:
-    """Aggregate over a buyer's purchase dates: the signals known on a day, and what followed."""
-    age = F.datediff(F.lit(as_of), "data_venda")
-    known = F.when(age >= 0, age)
-    return F.struct(
-        F.min(known).alias("recency_days"),
-        F.max(known).alias("tenure_days"),
-        F.count(known).alias("visits"),
-        F.count_if(known < 2 * horizon).alias("recent_visits"),
-        (F.count_if(age.between(-horizon, -1)) == 0).alias("churned"),
-    )
+def _minimise(loss: Callable[[np.ndarray], float], point: np.ndarray) -> np.ndarray:
+    """Newton's method on numerical derivatives, with each step shortened until it helps."""
+    nudges = 1e-3 * np.eye(len(point))
 
+    def slopes(function: Callable, at: np.ndarray) -> np.ndarray:
+        return np.array([function(at + nudge) - function(at - nudge) for nudge in nudges]) / 2e-3
 
-def _fit(examples: DataFrame) -> Column:
-    """A logistic model of ``churned``, as an expression over the signals."""
-    count, churned = examples.agg(F.count("*"), F.count_if("churned")).first()
-    if churned in (0, count):
-        # One outcome alone teaches nothing but a cautious rate.
-        return F.lit((churned + 1) / (count + 2))
-    inputs = [F.log1p(name) for name in _SIGNALS]
-    labelled = examples.select(
-        array_to_vector(F.array(*inputs)).alias("features"),
-        F.col("churned").cast("double").alias("label"),
-    )
-    model = LogisticRegression(regParam=1 / count, tol=1e-4).fit(labelled)
-    weights = model.coefficients.tolist()
-    terms = (value * weight for value, weight in zip(inputs, weights, strict=True))
-    return 1 / (1 + F.exp(-sum(terms, start=F.lit(model.intercept))))
+    for _ in range(100):
+        curvatures, axes = np.linalg.eigh(slopes(lambda at: slopes(loss, at), point))
+        step = axes @ (slopes(loss, point) @ axes / np.maximum(np.abs(curvatures), 1))
+        step, before = step / max(np.abs(step).max(), 1), loss(point)
+        while loss(point - step) > before:
+            step /= 2
+        point = point - step
+        if np.abs(step).max() < 1e-4:
+            break
+    return point

@@ -1,7 +1,9 @@
 """Forecasting daily revenue per category.
 
 One category's days are too noisy to show a pattern, so all share the rhythm of the whole shop and
-differ only in level.
+differ only in level. A day on which the shop sold nothing is no evidence for either. One model
+serves any length of history: the fewer days it has seen, the less it makes of trend and season, and
+the more closely its levels follow the latest days.
 """
 
 from datetime import date, timedelta
@@ -16,13 +18,14 @@ from vitrine.operators.frames import literal_array
 from vitrine.scratch import checkpoint
 
 _YEAR = 365.25
-_HISTORY_DAYS = 3 * 365
 
-# A trend and a yearly wave can only be told apart once the seasons have begun to repeat.
-_DAYS_FOR_SEASONS = 450
+# How hard trend and season are pulled towards zero after a year of sales. The pull falls with the
+# square of the days seen, because the two can only be told apart as the seasons begin to repeat.
+_PULL_AFTER_A_YEAR = 20.0
+_PULL_ON_WEEKDAYS = 0.5
 
-# Days after which revenue counts half towards a level. Without seasons it has to follow faster.
-_HALF_LIFE, _HALF_LIFE_WITHOUT_SEASONS = 180, 28
+# The days after which revenue counts half towards a level, from no history to an endless one.
+_SHORTEST_HALF_LIFE, _LONGEST_HALF_LIFE = 14, 240
 
 
 def forecast_revenue(
@@ -37,17 +40,18 @@ def forecast_revenue(
     )
     known = daily.where(ahead <= 0)
     # One number per day of history is all that leaves the cluster.
-    shop = known.where(ahead > -_HISTORY_DAYS).groupBy(ahead).agg(F.sum(revenue).cast("double"))
-    totals = dict(sorted(shop.collect()))
-    first = min(totals, default=0)
-    days = np.arange(first, horizon + 1)
-    seasonal = -first >= _DAYS_FOR_SEASONS
-    rhythm = _rhythm(totals, days, seasonal)
+    totals = dict(sorted(known.groupBy(ahead).agg(F.sum(revenue).cast("double")).collect()))
+    seen = np.array(list(totals) or [0])
+    past, future = np.split(_rhythm(totals, np.append(seen, np.arange(horizon) + 1)), [len(seen)])
+    # A shop that sells only every few days earns that much less on an average one.
+    future /= np.median(np.diff(seen, append=1))
 
-    half_life = _HALF_LIFE if seasonal else _HALF_LIFE_WITHOUT_SEASONS
-    expected = float((rhythm * 2 ** (days / half_life))[days <= 0].sum())
-    weighted = F.when(ahead >= first, revenue * F.pow(2.0, ahead / half_life)).otherwise(0.0)
-    coming = F.posexplode(literal_array(rhythm[days > 0].tolist(), "double"))
+    maturity = len(seen) ** 2 / (len(seen) ** 2 + _YEAR**2)
+    half_life = _SHORTEST_HALF_LIFE + maturity * (_LONGEST_HALF_LIFE - _SHORTEST_HALF_LIFE)
+    latest = int(seen[-1])
+    expected = float(past @ 2 ** ((seen - latest) / half_life))
+    weighted = revenue * F.pow(2.0, (ahead - latest) / half_life)
+    coming = F.posexplode(literal_array(future.tolist(), "double"))
     return (
         known.groupBy("categoria")
         .agg((F.sum(weighted) / expected).alias("level"))
@@ -63,24 +67,25 @@ def forecast_revenue(
     )
 
 
-def _rhythm(totals: dict[int, float], days: np.ndarray, seasonal: bool) -> np.ndarray:
-    """The relative revenue to expect on each of ``days``: weekday, and trend and season if asked.
+def _rhythm(totals: dict[int, float], days: np.ndarray) -> np.ndarray:
+    """The relative revenue to expect by weekday, trend and season on ``days``.
 
-    It is a log-linear fit to the daily ``totals``, reweighted so that promotions hardly bend it.
+    Those begin with the days of ``totals``. It is a log-linear fit to these, reweighted so that
+    promotions and stray dates hardly bend it.
     """
     if not totals:
         return np.ones(len(days))
-    terms = np.eye(7)[days % 7]
-    if seasonal:
-        years = days / _YEAR
-        angle = 2 * np.pi * years
-        terms = np.column_stack([terms, years, np.sin(angle), np.cos(angle)])
-    seen = terms[np.array(list(totals)) - days[0]]
-    logs = np.log(list(totals.values()))
-    logs -= logs.mean()
-    weights, ridge = np.ones(len(logs)), 0.5 * np.eye(terms.shape[1])
+    years = days / _YEAR
+    angle = 2 * np.pi * years
+    # The trend is nearly straight for some years back and then flattens, so that no date levers it.
+    trend = 5 * np.arcsinh(years / 5)
+    terms = np.column_stack([days**0, np.eye(7)[days % 7], trend, np.sin(angle), np.cos(angle)])
+    pull = _PULL_AFTER_A_YEAR * (_YEAR / len(totals)) ** 2
+    ridge = np.diag([0, *[_PULL_ON_WEEKDAYS] * 7, *[pull] * 3])
+    seen, logs = terms[: len(totals)], np.log(list(totals.values()))
+    misses = np.abs(logs - np.median(logs))
     for _ in range(8):
+        weights = 1 / (1 + (misses / max(3 * np.median(misses), 0.01)) ** 2)
         effects = np.linalg.solve((seen.T * weights) @ seen + ridge, (seen.T * weights) @ logs)
         misses = np.abs(logs - seen @ effects)
-        weights = 1 / (1 + (misses / max(3 * np.median(misses), 0.01)) ** 2)
     return np.exp(terms @ effects)

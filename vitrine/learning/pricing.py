@@ -22,7 +22,7 @@ _PRIOR_VARIATION = 5.0
 class Advice(StrEnum):
     """Why a price is suggested."""
 
-    NO_MARKET = "keep: no current competitor price"
+    NO_MARKET = "keep: no competitor price"
     UNPRICED = "set: unpriced, so at the market's median"
     ELASTIC = "lower: demand is elastic, towards the cheapest competitor"
     DEAREST = "lower: dearer than all, towards the dearest competitor"
@@ -41,11 +41,7 @@ def category_elasticity(sales: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def suggest_prices(
-    products: DataFrame,
-    sales: DataFrame,
-    latest_prices: DataFrame,
-    max_step: float = 0.1,
-    max_age_days: int = 90,
+    products: DataFrame, sales: DataFrame, latest_prices: DataFrame, max_step: float = 0.1
 ) -> DataFrame:
     """A list price for every product, with the reason and the revenue change to expect.
 
@@ -53,8 +49,8 @@ def suggest_prices(
     Sales show how much buyers take but not who walks away, so a price only ever moves towards what
     competitors ask, and by no more than ``max_step`` at a time.
 
-    Args:
-        max_age_days: Competitor prices this much older than the newest of all are ignored.
+    Every competitor's latest price counts, however old. ``oldest_price_date`` and
+    ``newest_price_date`` show how fresh a product's market is.
     """
     listed = products.selectExpr("id_produto", "categoria", "preco_atual AS nosso_preco")
     listed = checkpoint(listed.join(_responses(sales), "id_produto", "left"))
@@ -67,7 +63,7 @@ def suggest_prices(
     return (
         lookup(listed, priors, "categoria")
         .withColumn("elasticity", evidence / (money.or_zero("variation") + _PRIOR_VARIATION))
-        .join(_market(latest_prices, max_age_days), "id_produto", "left")
+        .join(_market(latest_prices), "id_produto", "left")
         .withColumn("suggested_price", F.when(ours > 0, step).otherwise(target).cast(money.PRICE))
         .select(
             F.col("id_produto").alias("produto_id"),
@@ -78,6 +74,8 @@ def suggest_prices(
             "lowest_price",
             "median_price",
             "highest_price",
+            "oldest_price_date",
+            "newest_price_date",
             suggested,
             ((factor - 1) * 100).alias("change_pct"),
             ((factor ** (1 + F.col("elasticity")) - 1) * 100).alias("expected_revenue_change_pct"),
@@ -132,18 +130,21 @@ def _by_category(responses: DataFrame) -> DataFrame:
     )
 
 
-def _market(latest_prices: DataFrame, max_age_days: int) -> DataFrame:
-    latest_prices = checkpoint(latest_prices.drop("nome_concorrente"))
-    age = F.datediff(latest_prices.agg(F.max("data_coleta")).scalar(), "data_coleta")
-    current = latest_prices.where(age <= max_age_days).groupBy("id_produto", "preco_concorrente")
+def _market(latest_prices: DataFrame) -> DataFrame:
+    seen_on = F.col("data_coleta").cast("date")
+    histogram = latest_prices.groupBy("id_produto", "preco_concorrente").agg(
+        F.count("*").alias("count"), F.min(seen_on).alias("oldest"), F.max(seen_on).alias("newest")
+    )
     return (
-        _plausible(current.count(), "preco_concorrente")
+        _plausible(histogram, "preco_concorrente")
         .groupBy("id_produto")
         .agg(
             F.sum("count").alias("competitors"),
             F.min("preco_concorrente").alias("lowest_price"),
             F.min("median").cast(money.PRICE).alias("median_price"),
             F.max("preco_concorrente").alias("highest_price"),
+            F.min("oldest").alias("oldest_price_date"),
+            F.max("newest").alias("newest_price_date"),
         )
     )
 

@@ -16,7 +16,7 @@ from vitrine.learning.churn import predict_churn
 from vitrine.learning.clusters import cluster_buyers
 from vitrine.learning.forecast import forecast_revenue
 from vitrine.learning.pricing import category_elasticity, suggest_prices
-from vitrine.learning.recommendations import recommend
+from vitrine.learning.recommendations import COMPANION_ONE_IN, recommend
 from vitrine.models.catalog import Source, open_tables
 
 BACKTEST_CUTOFF = date(2024, 9, 30)
@@ -51,11 +51,16 @@ def price_elasticity(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def product_recommendations(
-    spark: SparkSession, source: Source, cutoff: date = BACKTEST_CUTOFF, k: int = 5
+    spark: SparkSession,
+    source: Source,
+    cutoff: date = BACKTEST_CUTOFF,
+    k: int = 5,
+    companion_one_in: int = COMPANION_ONE_IN,
 ) -> DataFrame:
     """New products for every buyer, learned from what all customers bought up to the cut-off."""
-    lines = open_tables(spark, source).reusable("silver_vendas", *LINE_COLUMNS)
-    return recommend(lines.where(F.col("data_venda").cast("date") <= cutoff), k)
+    known = F.col("data_da_venda") <= cutoff
+    lines = open_tables(spark, source).reusable("silver_vendas", *LINE_COLUMNS, where=known)
+    return recommend(lines, k, companion_one_in)
 
 
 def product_category_prediction(

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from vitrine.analytics.checkouts import checkouts
 from vitrine.functions.money import or_zero
+from vitrine.operators.baskets import ALWAYS_SMALL
 from vitrine.operators.frames import union_all
 from vitrine.operators.joins import measured_lookup, sized_lookup
 from vitrine.operators.ranking import with_rank
 from vitrine.scratch import checkpoint
 
-# A companion is, on average, at least one in this many of the other lines in a product's checkouts.
 COMPANION_ONE_IN = 50
 
 # A companion of everything a customer bought counts for up to this many times more buyers.
@@ -28,12 +28,19 @@ BOOST = 30
 CAUTION = 2
 
 
-def recommend(lines: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` best new products for each buyer in the silver sales, or all that remain."""
+def recommend(lines: DataFrame, k: int = 5, companion_one_in: int = COMPANION_ONE_IN) -> DataFrame:
+    """The ``k`` best new products for each buyer in the silver sales, or all that remain.
+
+    Args:
+        companion_one_in: What makes a companion: on average it is at least one in this many of the
+            other lines in a product's checkouts. Any positive value works. A higher one lets weaker
+            ties raise a score. Whatever is no companion still competes by its buyers.
+    """
     owned = checkpoint(lines.select("id_cliente", "id_produto").distinct())
     chart = _Chart.of(owned)
     customers = _customers(owned, chart, k)
-    companions = checkouts(lines).companions(COMPANION_ONE_IN).toDF("bought", "id_produto")
+    baskets = checkouts(lines, always_small=max(ALWAYS_SMALL, companion_one_in + 1))
+    companions = baskets.companions(companion_one_in).toDF("bought", "id_produto")
     candidates = _candidates(owned, customers, companions, chart, k)
 
     base = F.col("size") + CAUTION

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.concurrency import for_each
-from vitrine.errors import SourceError
+from vitrine.errors import SettingsError, SourceError
 from vitrine.functions.labels import CatalogueStatus
 from vitrine.models import bronze, dimensional, marts, silver
 from vitrine.operators.dedup import keep_latest
@@ -32,10 +32,12 @@ class Model:
     """Where a model is published and how it is built from other tables.
 
     Attributes:
+        inputs: The raw tables or models that it is built from.
         date_column: The column by which a large model may be partitioned.
     """
 
     schema: str
+    inputs: tuple[str, ...]
     build: Callable[[Tables], DataFrame]
     date_column: str | None = None
 
@@ -46,64 +48,77 @@ class Model:
 
 
 def _bronze(source: str) -> Model:
-    return Model("bronze", lambda t: bronze.agreed_columns(t[source], source))
+    return Model("bronze", (source,), lambda t: bronze.agreed_columns(t[source], source))
+
+
+def _plain(
+    schema: str, build: Callable[..., DataFrame], *inputs: str, date_column: str | None = None
+) -> Model:
+    """A model that is a function of its inputs alone."""
+    return Model(schema, inputs, lambda t: build(*(t[name] for name in inputs)), date_column)
 
 
 BRONZE = {f"bronze_{source}": _bronze(source) for source in SOURCES}
 
 SILVER = {
     "silver_vendas": Model(
-        "silver", lambda t: silver.sales(t["bronze_vendas"], t.parameters), "data_da_venda"
+        "silver",
+        ("bronze_vendas",),
+        lambda t: silver.sales(t["bronze_vendas"], t.parameters),
+        "data_da_venda",
     ),
-    "silver_clientes": Model("silver", lambda t: silver.customers(t["bronze_clientes"])),
+    "silver_clientes": _plain("silver", silver.customers, "bronze_clientes"),
     "silver_produtos": Model(
         "silver",
+        ("bronze_produtos", "bronze_vendas", "bronze_preco_competidores"),
         lambda t: silver.products(
             t["bronze_produtos"], [t["bronze_vendas"], t["bronze_preco_competidores"]], t.parameters
         ),
     ),
-    "silver_preco_competidores": Model(
+    "silver_preco_competidores": _plain(
         "silver",
-        lambda t: silver.competitor_prices(t["bronze_preco_competidores"]),
-        "data_da_coleta",
+        silver.competitor_prices,
+        "bronze_preco_competidores",
+        date_column="data_da_coleta",
     ),
 }
 
 STAR_SCHEMA = {
-    "gold_dim_clientes": Model(
-        "gold", lambda t: dimensional.customer_dimension(t["silver_clientes"])
-    ),
-    "gold_dim_produtos": Model(
-        "gold", lambda t: dimensional.product_dimension(t["silver_produtos"])
-    ),
+    "gold_dim_clientes": _plain("gold", dimensional.customer_dimension, "silver_clientes"),
+    "gold_dim_produtos": _plain("gold", dimensional.product_dimension, "silver_produtos"),
     "gold_dim_datas": Model(
         "gold",
+        ("silver_vendas", "silver_preco_competidores"),
         lambda t: dimensional.date_dimension(t["silver_vendas"], t.prices_seen(), t.parameters),
     ),
     "gold_dim_concorrentes": Model(
-        "gold", lambda t: dimensional.competitor_dimension(t.competitor_names())
+        "gold",
+        ("silver_preco_competidores",),
+        lambda t: dimensional.competitor_dimension(t.competitor_names()),
     ),
-    "gold_fct_vendas": Model(
-        "gold", lambda t: dimensional.sales_fact(t["silver_vendas"]), "data_venda"
+    "gold_fct_vendas": _plain(
+        "gold", dimensional.sales_fact, "silver_vendas", date_column="data_venda"
     ),
-    "gold_fct_precos_competidores": Model(
-        "gold", lambda t: dimensional.price_fact(t["silver_preco_competidores"]), "data_da_coleta"
+    "gold_fct_precos_competidores": _plain(
+        "gold", dimensional.price_fact, "silver_preco_competidores", date_column="data_da_coleta"
     ),
 }
 
 MARTS = {
-    SALES_MART: Model("gold_sales", lambda t: marts.hourly_sales(t["gold_fct_vendas"])),
+    SALES_MART: _plain("gold_sales", marts.hourly_sales, "gold_fct_vendas"),
     CUSTOMER_MART: Model(
         "gold_cs",
+        ("gold_fct_vendas", "gold_dim_clientes"),
         lambda t: marts.customer_segmentation(
             t["gold_fct_vendas"], t["gold_dim_clientes"], t.parameters
         ),
     ),
-    PRICING_MART: Model(
+    PRICING_MART: _plain(
         "gold_pricing",
-        lambda t: marts.price_competitiveness(
-            t["gold_dim_produtos"], t["gold_fct_precos_competidores"], t["gold_fct_vendas"]
-        ),
+        marts.price_competitiveness,
+        "gold_dim_produtos",
+        "gold_fct_precos_competidores",
+        "gold_fct_vendas",
     ),
 }
 
@@ -113,6 +128,23 @@ MODELS = {name: model for stage in STAGES for name, model in stage.items()}
 GOLD = {**STAR_SCHEMA, **MARTS}
 STORED_MODELS = {**SILVER, **GOLD}
 
+# The layers and tags that stand for several models.
+SELECTORS = {
+    **dict.fromkeys(("bronze", "raw"), BRONZE),
+    **dict.fromkeys(("silver", "cleaned"), SILVER),
+    "dimensional": STAR_SCHEMA,
+    **dict.fromkeys(("marts", "mart", "kpi", "metrics"), MARTS),
+    "gold": GOLD,
+}
+
+
+def select_models(selectors: Collection[str]) -> list[str]:
+    """Each model that any of these model names, layers and tags stands for, in build order."""
+    if unknown := sorted(set(selectors) - MODELS.keys() - SELECTORS.keys()):
+        raise SettingsError(f"unknown models: {', '.join(unknown)}")
+    chosen = {name for selector in selectors for name in SELECTORS.get(selector, [selector])}
+    return [name for name in MODELS if name in chosen]
+
 
 class Tables:
     """Raw tables and models by name. Stored ones are read; the others are derived on demand."""
@@ -179,9 +211,9 @@ class Tables:
         derived = [name for name in names if not self.is_stored(name)]
         return self.including(for_each(self.spark, derived, lambda name: checkpoint(self[name])))
 
-    def reusable(self, name: str, *columns: str) -> DataFrame:
-        """Some columns of a model that are read repeatedly: computed once unless it is stored."""
-        rows = self[name].select(*columns)
+    def reusable(self, name: str, *columns: str, where: Column | str = "true") -> DataFrame:
+        """A part of a model that is read repeatedly: computed once unless the model is stored."""
+        rows = self[name].where(where).select(*columns)
         return rows if self.is_stored(name) else checkpoint(rows)
 
     def catalogue(self) -> DataFrame:

@@ -3,8 +3,8 @@
 Listing a basket's pairs takes the square of its size, so that is done only for small baskets. The
 large ones are few. Items that lie in just the same large baskets form a *class*, and two items
 share as many large baskets as their classes do. So large baskets pair up classes instead of items,
-and the largest, which may hold every class, is only counted. Items of large baskets are paired only
-once their classes are known to belong in the result.
+and the sixteen largest, which may hold every class, are only counted. Items of large baskets are
+paired only once their classes are known to belong in the result.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.money import or_zero
-from vitrine.operators.frames import spread, union_all
+from vitrine.operators.frames import literal_array, spread, union_all
+from vitrine.operators.giant_baskets import GIANTS, Giants
 from vitrine.operators.joins import KeySet, lookup, sized_lookup
 from vitrine.scratch import checkpoint
 
@@ -25,6 +26,9 @@ from vitrine.scratch import checkpoint
 # that sums do not depend on their order, and this many divide evenly among up to 16.
 POINTS = 720_720
 
+# Baskets of up to this many lines count as small, however few there are.
+ALWAYS_SMALL = 64
+
 
 @dataclass(frozen=True)
 class Baskets:
@@ -47,7 +51,7 @@ class Baskets:
 
     @classmethod
     def of(
-        cls, lines: DataFrame, basket: Sequence[str], item: str, always_small: int = 64
+        cls, lines: DataFrame, basket: Sequence[str], item: str, always_small: int = ALWAYS_SMALL
     ) -> Baskets:
         """Gather the distinct values of ``item`` among the lines with equal ``basket`` columns.
 
@@ -93,19 +97,31 @@ class Baskets:
 
     def repeated_pairs(self) -> DataFrame:
         """Each pair ``a`` < ``b`` that has ``shared`` two or more baskets of any size."""
-        return self._repeated_pairs(self.members, F.col("a") < F.col("b"))
+        # Whatever shares two baskets shares one besides the largest.
+        return self._repeated_pairs(self.members, F.col("a") < F.col("b"), self._giants.numbers[:1])
 
-    def connecting_pairs(self, item_counts: DataFrame) -> DataFrame:
-        """Enough of the ``repeated_pairs`` to connect the same groups, but far from all.
+    def connecting_pairs(self, needs: DataFrame) -> DataFrame:
+        """Enough of the linked pairs ``a``, ``b`` to connect the same groups, but far from all.
 
-        Through large baskets an item is paired only with the rarest item of each class. That loses
-        no connection under a rule for links that is no harder to meet for rarer items.
+        Through large baskets an item is paired only with the least demanding item of each class,
+        which loses no connection.
+
+        Args:
+            needs: For each ``item``, the number of shared baskets ``needed`` for a link with it,
+                at least 2. A pair is linked if it shares enough for both.
         """
         if self.members is None:
-            return self.repeated_pairs()
-        rarest = F.min_by("item", F.struct("baskets", "item")).alias("item")
-        delegates = self.members.join(item_counts, "item").groupBy("large").agg(rarest)
-        return self._repeated_pairs(delegates, F.col("a") != F.col("b"))
+            pairs, through_giants = self.repeated_pairs(), []
+        else:
+            members = checkpoint(self.members.join(needs, "item"))
+            easiest = F.min_by("item", F.struct("needed", "item")).alias("item")
+            delegates, different = members.groupBy("large").agg(easiest), F.col("a") != F.col("b")
+            pairs = self._repeated_pairs(delegates, different, self._giants.numbers)
+            through_giants = [self._giants.links(members)]
+        for side in "ab":
+            enough = F.col("shared") >= F.col("needed")
+            pairs = lookup(pairs, needs.toDF(side, "needed"), side, "left_semi", enough)
+        return union_all([pairs.select("a", "b"), *through_giants])
 
     def companions(self, one_in: int) -> DataFrame:
         """Each ``item`` with every ``companion`` that got one in ``one_in`` of its points.
@@ -144,14 +160,19 @@ class Baskets:
             counts = only_small.select(*both_ends).union(self._neighbours_in_large())
         return counts.groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
 
-    def _repeated_pairs(self, partners: DataFrame | None, wanted: Column) -> DataFrame:
-        """The repeated pairs that met in a small basket, or are a member and ``wanted`` partner."""
+    def _repeated_pairs(
+        self, partners: DataFrame | None, wanted: Column, skipped: Sequence[int]
+    ) -> DataFrame:
+        """The repeated pairs that met in a small basket, or in a large one that is not ``skipped``.
+
+        In the second case they are a member and a ``wanted`` one of the ``partners``.
+        """
         pairs, repeated = self.small_pairs().drop("points"), F.col("shared") >= 2
         if partners is None:
             return pairs.where(repeated)
         recurring = self.members.where(F.size("large") >= 2)
-        # Whatever shares two baskets shares one besides the largest.
-        classes = self._meetings(recurring).withColumn("shared", _shared_large()).where(repeated)
+        meetings = _meetings(recurring, skipped)
+        classes = meetings.withColumn("shared", _shared_large()).where(repeated)
         firsts = spread(lookup(_side(recurring, "a"), classes, "large_a", "inner"), "a")
         seats = self.members.select(F.explode("large")).count()
         seconds = _side(partners, "b")
@@ -166,37 +187,26 @@ class Baskets:
 
     def _neighbours_in_large(self) -> DataFrame:
         """Each ``item`` that has ``neighbours`` in large baskets, with their number."""
-
-        def in_largest(baskets: str) -> Column:
-            return F.array_contains(baskets, self._largest)
-
-        crowd = self.members.where(in_largest("large")).count()
+        giants = self._giants
         others = (
-            self._meetings(self.members)
-            .where(~(in_largest("large_a") & in_largest("large_b")))
+            _meetings(self.members, giants.numbers)
+            .where(giants.mask("large_a").bitwiseAND(giants.mask("large_b")) == 0)
             .groupBy(F.col("large_a").alias("large"))
             .agg(F.sum("items_b").alias("others"))
         )
-        with_itself = F.when(in_largest("large"), crowd).otherwise(0) + or_zero("others")
+        with_itself = giants.crowd(self.members) + or_zero("others")
         return (
             lookup(self.members, others, "large")
             .select("item", (with_itself - 1).alias("neighbours"))
             .where(F.col("neighbours") > 0)
         )
 
-    def _meetings(self, members: DataFrame) -> DataFrame:
-        """The ordered pairs of classes that meet outside the largest basket, with ``items_b``."""
-        number = F.explode(F.array_remove("large", self._largest))
-        classes = members.groupBy("large").count().withColumn("number", number)
-        first, second = (classes.toDF(f"large_{side}", f"items_{side}", "number") for side in "ab")
-        pairs = lookup(first, second, "number", "inner")
-        return pairs.select("large_a", "large_b", "items_b").distinct()
-
     @cached_property
-    def _largest(self) -> int:
-        """The number of the largest basket."""
-        (number,) = self.large.agg(F.max_by("number", "size")).first()
-        return number
+    def _giants(self) -> Giants:
+        """The largest baskets, in falling order of size."""
+        if self.large is None:
+            return Giants([])
+        return Giants([row.number for row in self.large.orderBy(F.desc("size")).take(GIANTS)])
 
     def _with_classes(self, pairs: DataFrame) -> DataFrame:
         return lookup(lookup(pairs, _side(self.members, "a"), "a"), _side(self.members, "b"), "b")
@@ -228,9 +238,18 @@ def _gathered(small_lines: DataFrame, basket: Sequence[str]) -> DataFrame:
     return checkpoint(gathered.where("line = 1").selectExpr("size", "sort_array(items) AS items"))
 
 
+def _meetings(members: DataFrame, skipped: Sequence[int]) -> DataFrame:
+    """The ordered pairs of classes that meet outside the ``skipped`` baskets, with ``items_b``."""
+    number = F.explode(F.array_except("large", literal_array(skipped, "bigint")))
+    classes = members.groupBy("large").count().withColumn("number", number)
+    first, second = (classes.toDF(f"large_{side}", f"items_{side}", "number") for side in "ab")
+    pairs = lookup(first, second, "number", "inner")
+    return pairs.select("large_a", "large_b", "items_b").distinct()
+
+
 def _tally(meetings: DataFrame) -> DataFrame:
     """Sum up the times that ``a`` and ``b`` met in a basket of some ``size``."""
-    points = F.sum(F.expr(f"{POINTS} DIV (size - 1)"))
+    points = F.sum(F.expr(f"greatest({POINTS} DIV (size - 1), 1)"))
     return meetings.groupBy("a", "b").agg(F.count("*").alias("shared"), points.alias("points"))
 
 
