@@ -1,5 +1,6 @@
 """A store must equal a full rebuild, however its deliveries are cut, repeated or interrupted."""
 
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -9,13 +10,15 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_definition, physical_plan, rows_of, write_sources
 from vitrine.errors import JobError, ModelError, SettingsError, SourceError
-from vitrine.incremental.merge import winning_changes
+from vitrine.incremental.derived import UNDERCUT_SALES
+from vitrine.incremental.merge import MERGED, winning_changes
 from vitrine.incremental.store import Store
 from vitrine.models import silver
-from vitrine.models.catalog import CUSTOMER_MART, MARTS, PRICING_MART, SALES_MART, SILVER
+from vitrine.models.bronze import COLUMNS
+from vitrine.models.catalog import CUSTOMER_MART, MARTS, PRICING_MART, SALES_MART, SILVER, Tables
 from vitrine.operators.frames import literal_table
 from vitrine.parameters import Parameters
-from vitrine.sources.change_table import ChangeTable
+from vitrine.sources.change_table import SIGN, ChangeTable
 from vitrine.sources.files import COMMIT_MARKER, DELTA_SUFFIX, read_source, read_sources
 
 
@@ -109,6 +112,47 @@ def test_a_merge_neither_shuffles_nor_sorts_a_bucketed_history(spark, configure,
     assert "ShuffledHashJoin LeftSemi" in plan
 
 
+def rows_scanned(result, folder: str) -> int:
+    """How many rows the scans of a folder produced when ``result`` was collected."""
+
+    def scanned(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return scanned(node.plan())
+        if node.nodeName().startswith("Scan parquet"):
+            is_wanted = folder in node.relation().location().rootPaths().toString()
+            return is_wanted * node.metrics().apply("numOutputRows").value()
+        return sum(scanned(node.children().apply(n)) for n in range(node.children().size()))
+
+    return scanned(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def test_a_delivery_of_one_day_reads_little_history_yet_corrects_a_very_old_row(spark, location):
+    def delivery(numbers, hour):
+        day = "timestamp_ntz '2022-01-01' + make_dt_interval(int(id DIV 1000))"
+        time = f"{day} + INTERVAL {hour} HOURS"
+        sale = (time, "1", "1", "'ecommerce'", "1", "5.0")
+        sales = numbers.selectExpr("1000000 + id", *sale).toDF(*COLUMNS["vendas"])
+        seen = numbers.selectExpr("id % 1000", "'Alfa'", "5.0", time)
+        return {"vendas": sales, "preco_competidores": seen.toDF(*COLUMNS["preco_competidores"])}
+
+    names = ["silver_vendas", "silver_preco_competidores"]
+    store = Store(spark, location, names)
+    store.apply(delivery(spark.range(400_000, numPartitions=1), hour=1))
+    later = Tables.of(spark, delivery(spark.range(399_990, 401_000).union(spark.range(1)), hour=2))
+    for name in names:
+        changes = MERGED[name].changes(store[name].read(), later[name])
+        assert Counter(row[SIGN] for row in changes.collect()) == {1: 1011, -1: 11}
+        assert 0 < rows_scanned(changes, name) < 400_000 / 5
+
+
+def test_a_peak_day_of_undercut_sales_is_spread_over_all_buckets(spark, location):
+    table = Store(spark, location, [UNDERCUT_SALES])[UNDERCUT_SALES]
+    peak = spark.range(8000).selectExpr("string(id) AS id_venda", "date '2024-11-29' AS data_venda")
+    table.write_snapshot(0, peak, buckets=8)
+    sizes = [size for _, size in table.read().groupBy(F.input_file_name()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 1200
+
+
 def test_a_change_table_keeps_its_versions_and_ignores_an_uncommitted_one(spark, location):
     def rows(*pairs):
         return literal_table(spark, pairs, "key string, value int")

@@ -18,6 +18,7 @@ from vitrine.models import marts
 from vitrine.models.catalog import CUSTOMER_MART, MARTS, PRICING_MART, SALES_MART, SILVER, Tables
 from vitrine.operators.frames import literal_table, union_all
 from vitrine.operators.joins import KeySet
+from vitrine.operators.pruning import distinct_days, is_on
 from vitrine.scratch import checkpoint
 from vitrine.sources.change_table import SIGN
 
@@ -43,28 +44,25 @@ class DerivedTable:
         key: The columns by which rows are replaced; several rows may share a value.
         build: The first version, from the current inputs.
         revise: A later version, from the current inputs, their changes and the stored rows.
+        bucket_by: The columns that spread a large table evenly, if its key does not.
     """
 
     key: tuple[str, ...]
     inputs: tuple[str, ...]
     build: Callable[[Tables], DataFrame]
     revise: Callable[[Tables, Changes, DataFrame], Revision]
+    bucket_by: tuple[str, ...] = ()
 
 
 def touched_dates(changes: Changes) -> list[str]:
     """The old and new dates of changed sales and observations. The calendar bounds this list."""
     dated = (rows.select(SILVER[name].date_column).toDF("day") for name, rows in changes.items())
-    days = union_all(dated).distinct().select(F.col("day").cast("string"))
-    return [day for (day,) in days.collect()]
+    return distinct_days(union_all(dated))
 
 
-def is_on(column: str, days: list[str]) -> Column:
-    """Whether a date is among ``days``, in a form that Parquet scans can use to skip data."""
-    listed = ", ".join(f"DATE '{day}'" for day in days)
-    return F.expr(f"{column} IN ({listed})") if days else F.lit(False)
-
-
-def _by_date(build: Callable[[Tables], DataFrame], *inputs: str) -> DerivedTable:
+def _by_date(
+    build: Callable[[Tables], DataFrame], *inputs: str, bucket_by: tuple[str, ...] = ()
+) -> DerivedTable:
     """A table in which each ``data_venda`` depends only on its inputs' rows of that date."""
 
     def revise(tables: Tables, changes: Changes, stored: DataFrame) -> Revision:
@@ -73,7 +71,7 @@ def _by_date(build: Callable[[Tables], DataFrame], *inputs: str) -> DerivedTable
         keys = literal_table(tables.spark, zip(days), "data_venda date")
         return Revision(build(tables.including(dated)), keys)
 
-    return DerivedTable(("data_venda",), inputs, build, revise)
+    return DerivedTable(("data_venda",), inputs, build, revise, bucket_by)
 
 
 def _revise_customer_segments(tables: Tables, changes: Changes, stored: DataFrame) -> Revision:
@@ -198,5 +196,7 @@ DERIVED = {
         build=_price_alerts,
         revise=_revise_price_alerts,
     ),
-    UNDERCUT_SALES: _by_date(_undercut_sales, "silver_vendas", "silver_preco_competidores"),
+    UNDERCUT_SALES: _by_date(
+        _undercut_sales, "silver_vendas", "silver_preco_competidores", bucket_by=("id_venda",)
+    ),
 }

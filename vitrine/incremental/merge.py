@@ -1,7 +1,8 @@
 """Merging cleaned deliveries into stored tables: the winning version of each record stays."""
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from vitrine.models import silver
 from vitrine.models.catalog import SILVER, Tables
 from vitrine.operators.dedup import Precedence
+from vitrine.operators.pruning import in_same_ranges, on_same_days
+from vitrine.scratch import measured_checkpoint
 from vitrine.sources.change_table import SIGN, VERSION, ChangeTable
 
 PRODUCT_CATALOGUE = "product_catalogue"
@@ -22,28 +25,47 @@ class MergedTable:
     Attributes:
         sources: The raw tables that feed it; the first decides its size.
         clean: Turns one delivery into at most one row per key.
+        reach: From a cleaned delivery, a filter that passes every stored row that it may replace.
+        sort_by: The order of the rows in a file, which lets that filter skip most of it.
     """
 
     sources: tuple[str, ...]
     clean: Callable[[Tables], DataFrame]
     precedence: Precedence
+    reach: Callable[[DataFrame], Column] | None = None
     sort_by: tuple[str, ...] = ()
 
+    def changes(self, stored: DataFrame, delivered: DataFrame) -> DataFrame:
+        """The ``winning_changes`` of a cleaned delivery, from as little history as possible."""
+        if self.reach:
+            delivered = measured_checkpoint(delivered)
+            stored = stored.where(self.reach(delivered))
+        return winning_changes(stored, delivered, self.precedence)
 
-def _silver(name: str, precedence: Precedence, *sources: str) -> MergedTable:
-    model = SILVER[name]
-    table = MergedTable(sources, model.build, precedence)
-    return replace(table, sort_by=(model.date_column,)) if model.date_column else table
+
+def _silver(name: str, precedence: Precedence, *sources: str, **layout: object) -> MergedTable:
+    return MergedTable(sources, SILVER[name].build, precedence, **layout)
 
 
 MERGED = {
-    "silver_vendas": _silver("silver_vendas", silver.LATEST_SALE, "vendas"),
+    # A correction may change a sale's date, so only ids can narrow the search. They rise with time.
+    "silver_vendas": _silver(
+        "silver_vendas",
+        silver.LATEST_SALE,
+        "vendas",
+        reach=partial(in_same_ranges, column="id_venda"),
+        sort_by=("data_da_venda", "id_venda"),
+    ),
     "silver_clientes": _silver("silver_clientes", silver.LATEST_CUSTOMER, "clientes"),
     "silver_produtos": _silver(
         "silver_produtos", silver.LATEST_PRODUCT, "produtos", "vendas", "preco_competidores"
     ),
     "silver_preco_competidores": _silver(
-        "silver_preco_competidores", silver.LATEST_OBSERVATION, "preco_competidores"
+        "silver_preco_competidores",
+        silver.LATEST_OBSERVATION,
+        "preco_competidores",
+        reach=partial(on_same_days, column="data_da_coleta"),
+        sort_by=("data_da_coleta",),
     ),
     PRODUCT_CATALOGUE: MergedTable(("produtos",), Tables.catalogue, silver.LATEST_PRODUCT),
     LATEST_PRICES: MergedTable(

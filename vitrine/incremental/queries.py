@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.incremental.derived import DERIVED, is_on, touched_dates
+from vitrine.incremental.derived import DERIVED, touched_dates
 from vitrine.incremental.merge import MERGED, with_change_type
 from vitrine.incremental.store import Store
 from vitrine.models.bronze import COLUMNS
 from vitrine.models.catalog import CUSTOMER_MART, PRICING_MART, SALES_MART
+from vitrine.operators.pruning import is_on
 from vitrine.sources.change_table import ChangeTable
 from vitrine.sources.files import DELTA_SUFFIX, read_sources
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitrine.concurrency import for_each
 from vitrine.errors import ModelError, SettingsError, reported_as
 from vitrine.incremental.derived import DERIVED
-from vitrine.incremental.merge import MERGED, winning_changes
+from vitrine.incremental.merge import MERGED
 from vitrine.models.catalog import MARTS, Tables
 from vitrine.operators.frames import literal_table
 from vitrine.parameters import DEFAULTS, Parameters
@@ -137,7 +137,8 @@ class Store:
     def _open(self, name: str) -> ChangeTable:
         location = f"{self.location}/{name}"
         if name in DERIVED:
-            return ChangeTable(self.spark, location, DERIVED[name].key)
+            recipe = DERIVED[name]
+            return ChangeTable(self.spark, location, recipe.key, bucket_by=recipe.bucket_by)
         return ChangeTable(self.spark, location, MERGED[name].precedence.key, MERGED[name].sort_by)
 
     def _versions(self) -> dict[str, int]:
@@ -152,7 +153,7 @@ class Store:
                 size = scan_bytes(delivered[recipe.sources[0]])
                 table.write_snapshot(version, rows, self._buckets(size))
             else:
-                table.write_changes(version, winning_changes(table.read(), rows, recipe.precedence))
+                table.write_changes(version, recipe.changes(table.read(), rows))
 
     def _derive(self, tables: Tables, version: int, name: str) -> None:
         table, recipe = self[name], DERIVED[name]

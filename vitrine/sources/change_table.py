@@ -48,15 +48,22 @@ class ChangeTable:
 
     Args:
         sort_by: Columns to sort each file by, so that filters on them skip most of it.
+        bucket_by: The columns that choose a row's bucket, by default the key.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, key: Sequence[str], sort_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        location: str,
+        key: Sequence[str],
+        sort_by: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.location = absolute_location(spark, location)
         self.key = list(key)
         self._sort_by = list(sort_by)
+        self._bucket_by = list(bucket_by or key)
         self._schema: StructType | None = None
 
     def version(self) -> int | None:
@@ -97,11 +104,12 @@ class ChangeTable:
         """Commit ``rows`` as the whole table.
 
         Args:
-            buckets: If positive, bucket the rows by key, so that joins on it never shuffle them.
+            buckets: If positive, bucket the rows, so that joins on those columns never move them.
         """
         folder = _Folder(version, _SNAPSHOT, buckets)
         if buckets:
-            writer = rows.repartition(buckets, *self.key).write.bucketBy(buckets, self.key)
+            dealt = rows.repartition(buckets, *self._bucket_by)
+            writer = dealt.write.bucketBy(buckets, self._bucket_by)
             writer.sortBy(self._sort_by or self.key).options(**MARK_COMMIT).saveAsTable(
                 self._catalog_name(folder), "parquet", "overwrite", path=self._path(folder)
             )
@@ -146,8 +154,8 @@ class ChangeTable:
         # Spark uses buckets only through the catalog, which may be new to this session.
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._catalog_name(folder)} ({rows.schema.toDDL()}) "
-            f"USING parquet CLUSTERED BY ({', '.join(self.key)}) INTO {folder.buckets} BUCKETS "
-            f"LOCATION {sql_string(self._path(folder))}"
+            f"USING parquet CLUSTERED BY ({', '.join(self._bucket_by)}) "
+            f"INTO {folder.buckets} BUCKETS LOCATION {sql_string(self._path(folder))}"
         )
         return self.spark.table(self._catalog_name(folder))
 
