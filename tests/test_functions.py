@@ -44,6 +44,8 @@ def assert_maps(spark, expression, source_type, expected):
             {
                 "guiné-bissau": "Guiné-Bissau",
                 "GAMA.NET": "Gama.Net",
+                "ǆab": "Ǆab",
+                "a ⓐb": "A ⓐB",
                 "côte d'ivoire": "Côte D'Ivoire",
                 "NAO_INFORMADO": "Nao_Informado",
                 "loja 24HORAS": "Loja 24horas",

@@ -1,5 +1,7 @@
 """Ad hoc SQL and the order of alerts."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import rows_of
@@ -57,3 +59,13 @@ def test_price_alerts_lead_with_the_largest_gap(spark, sample):
     gaps = [alert.diferenca_percentual_vs_media for alert in alerts]
     assert len(gaps) > 1
     assert gaps == sorted(gaps, reverse=True)
+
+
+def test_concurrent_questions_each_read_their_own_tables_and_leave_no_views(spark):
+    def count_sales(size: int) -> int:
+        own = Tables.of(spark, {"gold_fct_vendas": spark.range(size)})
+        return ask(own, "SELECT count(*), '{braces}' FROM gold_fct_vendas").first()[0]
+
+    with ThreadPoolExecutor(8) as pool:
+        assert list(pool.map(count_sales, range(16))) == list(range(16))
+    assert not spark.catalog.tableExists("gold_fct_vendas")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 # The marker that stands for a missing description.
 NOT_INFORMED = "NAO_INFORMADO"
 
-_SEPARATOR = r"([^\p{L}\p{Nd} ])"
+_WORD_OR_GAP = r"[\p{L}\p{Nd}]+|[^\p{L}\p{Nd}]+"
+_WORD_START = r"\A[\p{L}\p{Nd}]"
 _ALREADY_TITLE_CASE = r"\A(?:[\p{Lu}0-9][\p{Ll}0-9]*+(?:[ \p{Punct}]++|\z))*+\z"
 
 
@@ -20,11 +21,16 @@ def is_filled(text: Column | str) -> Column:
 def title_case(text: Column) -> Column:
     """Capitalise each run of letters and digits: ``guiné-bissau`` gives ``Guiné-Bissau``.
 
-    ``initcap`` starts a word only after a space, so every other separator is followed by a space
-    while it runs. Most values arrive well spelt and skip that work.
+    ``initcap`` would start words only after spaces, and would change signs that are not letters.
+    Most values arrive well spelt and skip the work.
     """
-    spaced = F.regexp_replace(text, _SEPARATOR, "$1 ")
-    recased = F.regexp_replace(F.initcap(spaced), f"{_SEPARATOR} ", "$1")
+
+    def recase(run: Column) -> Column:
+        word = F.concat(F.upper(F.left(run, F.lit(1))), F.lower(F.substr(run, F.lit(2))))
+        return F.when(run.rlike(_WORD_START), word).otherwise(run)
+
+    runs = F.regexp_extract_all(text, F.lit(_WORD_OR_GAP), 0)
+    recased = F.array_join(F.transform(runs, recase), "")
     return F.when(text.rlike(_ALREADY_TITLE_CASE), text).otherwise(recased)
 
 

@@ -28,9 +28,12 @@ def ask(tables: Tables, statement: str, values: Mapping[str, object] | None = No
     values = dict(values or {})
     # Opening a model that is not stored may start work, so only those named are opened.
     words = set(re.findall(r"\w+", " ".join([statement, *map(str, values.values())]).lower()))
-    for name in words & GOLD.keys():
-        tables[name].createOrReplaceTempView(name)
+    named = {name: tables[name].select("*") for name in GOLD if name in words}
+    # The names are bound within the statement, so concurrent callers cannot see each other's.
+    bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in named)
     # Only a query can stand in parentheses, so Spark's own parser refuses `WITH ... INSERT`.
     enclosed = f"(\n{statement.strip().rstrip(';')}\n)"
+    if named:
+        enclosed = f"WITH {bindings} " + enclosed.replace("{", "{{").replace("}", "}}")
     with reported_as(StatementError, "not a valid read-only query"):
-        return tables.spark.sql(enclosed, args=values)
+        return tables.spark.sql(enclosed, args=values, **named)
