@@ -121,4 +121,6 @@ def hostile_delivery(seed: int = 1) -> dict[str, list[tuple]]:
             6: [1.005, 99999999.995, 1e300, math.inf, math.nan],
         },
     )
-    return {name: damaged(rows) for name, rows in tables.items()}
+    tables = {name: damaged(rows) for name, rows in tables.items()}
+    costs = [(key(27), price(), draw.choice(times)) for _ in range(600)]
+    return tables | {"custos_produtos": damaged(costs)}

@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +22,7 @@ _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_n
 SCHEMAS = {
     **SOURCE_SCHEMAS,
     **{name + DELTA_SUFFIX: schema for name, schema in SOURCE_SCHEMAS.items()},
+    "custos_produtos": "id_produto bigint, custo_unitario decimal(10,3), data_custo timestamp_ntz",
     "vendas_texto": (
         "id_venda string, data_venda string, id_cliente string, id_produto string, "
         "canal_venda string, quantidade string, preco_unitario string"
@@ -34,6 +36,8 @@ SCHEMAS = {
 
 def sample_folder(scale: str) -> str:
     """The folder of sample tables at a scale such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -58,8 +62,8 @@ def write_sources(folder: Path, **tables: list[tuple]) -> str:
 def run_sql(folder: str, statement: str) -> duckdb.DuckDBPyRelation:
     """Run a statement in DuckDB, with the folder's tables as views."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+    for table in Path(folder).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
     return connection.sql(statement)
 
 

@@ -3,14 +3,36 @@
 import os
 import shutil
 from dataclasses import replace
+from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of, write_table
-from vitrine.errors import LoadError, ModelError, SettingsError, SourceError
-from vitrine.models.catalog import BRONZE, BUILD_TIME, MODELS, SILVER, Tables
+from vitrine.errors import (
+    SPARK_ERRORS,
+    BuildError,
+    LoadError,
+    ModelError,
+    SettingsError,
+    SourceError,
+)
+from vitrine.models.catalog import (
+    BRONZE,
+    BUILD_TIME,
+    CUSTOMER_MART,
+    MARTS,
+    MODELS,
+    SALES_MART,
+    SILVER,
+    Tables,
+    select_models,
+)
+from vitrine.parameters import Parameters
+from vitrine.plans.erasure import Erasure
 from vitrine.plans.load import attach_raw, load_database, load_raw
 from vitrine.plans.refresh import refresh, refresh_summary
 from vitrine.plans.transform import publish, transform
@@ -33,7 +55,8 @@ def is_published(warehouse, schema, name):
 
 
 def files_of(warehouse, schema, name):
-    return sorted(Path(warehouse.location, schema, name).rglob("*.parquet"))
+    current = warehouse.versions(schema, name).current()
+    return sorted(Path(current.removeprefix("file:")).rglob("*.parquet"))
 
 
 def test_a_load_keeps_every_value_and_replaces_rows_and_schema(spark, warehouse, hostile):
@@ -137,6 +160,78 @@ def test_a_restart_repairs_stale_and_half_written_tables(
     assert (files_of(warehouse, "raw", "vendas") == loaded) == bool(run_id)
 
 
+def test_a_failed_write_leaves_the_table_readable_also_for_a_new_catalog(spark, warehouse):
+    before = warehouse.replace_table("raw", "numbers", spark.range(3))
+    failing = spark.range(0, 100, 1, 4).selectExpr("if(id < 99, id, raise_error('disk full')) id")
+    with pytest.raises(SPARK_ERRORS, match="disk full"):
+        warehouse.replace_table("raw", "numbers", failing)
+    reopened = replace(warehouse, prefix=unique_name("reopened"))
+    assert [each.table("raw", "numbers").count() for each in (warehouse, reopened)] == [3, 3]
+
+    assert reopened.replace_table("raw", "numbers", spark.range(5)).count() == 5
+    assert before.count() == 3
+    assert len(warehouse.obsolete_folders()) == 2
+
+
+def test_a_rerun_under_the_same_id_notices_a_corrected_source_or_threshold(warehouse, delivery):
+    warehouse = replace(warehouse, run_id="monday")
+
+    def run(parameters):
+        load_raw(str(delivery), warehouse)
+        sales = transform(warehouse, parameters, ["bronze", "silver_vendas"])["silver_vendas"]
+        return rows_of(sales, "id_venda", "faixa_preco"), files_of(warehouse, "raw", "clientes")
+
+    _, customers = run(Parameters())
+    write_table(delivery / "vendas.parquet", "vendas", ONE_SALE)
+    assert run(Parameters()) == ([("7", "barato")], customers)
+    assert run(Parameters(faixa_venda_barato_max=Decimal(1))) == ([("7", "medio")], customers)
+
+
+def test_layers_tags_and_names_select_their_union_and_need_published_inputs(warehouse):
+    assert select_models(["kpi", "gold_dim_datas", "marts"]) == ["gold_dim_datas", *MARTS]
+    assert select_models(["gold", "cleaned", "raw"]) == list(MODELS)
+    with pytest.raises(BuildError, match="silver_vendas is not published") as error:
+        transform(warehouse, models=["gold_fct_vendas", SALES_MART])
+    assert error.value.statuses == {"gold_fct_vendas": "failed", SALES_MART: "skipped"}
+
+
+@pytest.mark.parametrize("name", MODELS)
+def test_a_model_can_be_built_from_its_declared_inputs_alone(spark, example, name):
+    tables = Tables.from_folder(spark, example)
+    inputs = Tables.of(spark, {table: tables[table] for table in MODELS[name].inputs})
+    assert inputs[name].columns
+
+
+def test_a_scratch_warehouse_leaves_the_catalog_but_its_results_stay_readable(spark):
+    with Warehouse.scratch(spark) as scratch:
+        stored = scratch.replace_table("raw", "numbers", spark.range(3))
+    assert not spark.catalog.databaseExists(scratch.namespace("raw"))
+    assert stored.count() == 3
+
+
+def test_an_erasure_leaves_no_name_in_its_own_files_and_lists_those_of_others(warehouse, delivery):
+    # The names are made up for the test.
+    people = [(1, "Still Buying"), (2, "Long Gone"), (None, "Long Gone")]
+    records = [(*person, "SP", None, "2020-01-01") for person in people]
+    write_table(delivery / "clientes.parquet", "clientes", records)
+    old_sale = (8, "2023-12-31 23:59:59", 2, 10, "ecommerce", 1, "5")
+    write_table(delivery / "vendas.parquet", "vendas", [*ONE_SALE, old_sale])
+    figures = rows_of(refresh(str(delivery), warehouse)[CUSTOMER_MART].drop("nome_cliente"))
+    own = files_of(warehouse, "raw", "clientes")[0].parent
+    foreign = shutil.copytree(own, own.with_name("0000000000-0"))
+
+    assert Erasure(warehouse, date(2024, 1, 1)).run() == [f"file:{foreign}"]
+    stored = set(Path(warehouse.location).rglob("*.parquet"))
+    holding = [path for path in stored if "Long Gone" in str(pq.read_table(path).to_pylist())]
+    assert {path.parent for path in holding} == {foreign}
+    mart = Tables.from_warehouse(warehouse)[CUSTOMER_MART]
+    assert rows_of(mart, "nome_cliente") == [("NAO_INFORMADO",), ("Still Buying",)]
+    assert rows_of(mart.drop("nome_cliente")) == figures
+
+    Erasure(warehouse, date(2024, 1, 1)).run()
+    assert set(Path(warehouse.location).rglob("*.parquet")) == stored
+
+
 def test_partitioned_tables_lose_vanished_days_and_are_found_by_a_new_catalog(
     spark, configure, warehouse, delivery
 ):
@@ -168,8 +263,8 @@ def test_names_cannot_carry_sql_or_leave_the_warehouse(spark, warehouse):
         warehouse.replace_table("raw", "../elsewhere", spark.range(1))
     with pytest.raises(SettingsError):
         replace(warehouse, prefix="a; DROP").namespace("raw")
-    with pytest.raises(SettingsError, match="unknown models: gold"):
-        transform(warehouse, models=["gold"])
+    with pytest.raises(SettingsError, match="unknown models: platinum"):
+        transform(warehouse, models=["gold", "platinum"])
 
 
 def test_a_database_gets_back_every_value_and_nothing_earlier(spark, hostile):
@@ -187,9 +282,10 @@ def test_database_settings_and_errors_keep_their_secrets(spark, example):
     environment = {
         "VITRINE_DB_URL": "jdbc:derby:memory:absent;password=opensesame",
         "VITRINE_DB_PASSWORD": "opensesame",
+        "VITRINE_DB_CONNECTIONS": "3",
     }
     database = Database.from_environment(spark, environment)
-    assert (database.schema, database.ssl_mode) == ("public", "require")
+    assert (database.schema, database.ssl_mode, database.connections) == ("public", "require", 3)
     with pytest.raises(LoadError, match="table vendas") as failure:
         load_database(example, database)
     assert "opensesame" not in f"{database} {failure.value} {failure.value.__cause__}"

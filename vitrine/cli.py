@@ -15,9 +15,11 @@ from vitrine.errors import SPARK_ERRORS, JobError, SettingsError, headline
 from vitrine.incremental.derived import DERIVED
 from vitrine.incremental.merge import MERGED
 from vitrine.incremental.store import Store
-from vitrine.models.catalog import MARTS, MODELS, Tables
+from vitrine.models.catalog import MARTS, MODELS, SELECTORS, Tables
 from vitrine.parameters import DEFAULTS, Parameters
+from vitrine.plans.erasure import Erasure
 from vitrine.plans.load import attach_raw, copy_to_database, load_database, load_raw
+from vitrine.plans.margins import publish_margins
 from vitrine.plans.refresh import refresh, refresh_summary
 from vitrine.plans.transform import transform
 from vitrine.quality.report import evaluate
@@ -82,6 +84,25 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     refresh_summary(tables).show(100, truncate=False)
 
 
+def _margins(spark: SparkSession, args: Namespace) -> None:
+    """Replace the cleaned unit costs with a delivery's, then the margin mart."""
+    warehouse = _warehouse(spark, args)
+    publish_margins(args.source, Tables.from_warehouse(warehouse), warehouse)
+
+
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase the names of inactive customers, and fail while replaced versions may hold any."""
+    if left := Erasure(_warehouse(spark, args), args.retention_date).run():
+        print(*left, sep="\n")
+        raise JobError("the tables are erased, but the folders listed must still be expired")
+
+
+def _obsolete(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of replaced versions and failed writes, which may be expired."""
+    for folder in _warehouse(spark, args).obsolete_folders():
+        print(folder)
+
+
 def _check(spark: SparkSession, args: Namespace) -> None:
     """Evaluate all data rules on the published models, and fail if any does."""
     report = checkpoint(evaluate(Tables.from_warehouse(_warehouse(spark, args))))
@@ -219,9 +240,15 @@ def _parser() -> ArgumentParser:
     command(_load, _from_files, _in_warehouse, _writing)
     command(_load_database, _from_files)
     rebuild = command(_transform, _in_warehouse, _writing, _building)
-    rebuild.add_argument("--models", nargs="+", choices=MODELS, default=MODELS, metavar="MODEL")
+    selectors = f"names of models, or any of: {', '.join(SELECTORS)}"
+    rebuild.add_argument("--models", nargs="+", default=MODELS, metavar="MODEL", help=selectors)
     rebuild.add_argument("--source", help="use this delivery as the raw tables, without a copy")
     command(_refresh, _from_files, _in_warehouse, _writing, _building)
+    command(_margins, _from_files, _in_warehouse)
+    command(_erase, _in_warehouse).add_argument(
+        "--retention-date", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD"
+    )
+    command(_obsolete, _in_warehouse)
     command(_check, _in_warehouse, _with_result)
     command(_export, _in_warehouse).add_argument(
         "--models", nargs="+", choices=MODELS, default=list(MARTS), metavar="MODEL"

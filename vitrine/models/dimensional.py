@@ -7,6 +7,12 @@ from vitrine.functions import dates
 from vitrine.functions.keys import competitor_key, composite_key
 from vitrine.parameters import DEFAULTS, Parameters
 
+# The columns of the silver sales that the fact is made of, in its order.
+SALES_FACT_INPUTS = (
+    *("id_venda", "id_cliente", "id_produto", "data_da_venda", "canal_venda"),
+    *("quantidade", "preco_unitario", "receita_total", "hora_venda"),
+)
+
 
 def customer_dimension(customers: DataFrame) -> DataFrame:
     """One row per customer with a record, buyer or not."""
@@ -57,9 +63,7 @@ def competitor_dimension(prices: DataFrame) -> DataFrame:
 
 def sales_fact(sales: DataFrame) -> DataFrame:
     """One row per sale. ``data_venda`` is a date here, and the hour has its own column."""
-    keys = ("id_venda", "id_cliente", "id_produto", F.col("data_da_venda").alias("data_venda"))
-    measures = ("quantidade", "preco_unitario", "receita_total")
-    return sales.select(*keys, "canal_venda", *measures, "hora_venda")
+    return sales.select(*SALES_FACT_INPUTS).withColumnRenamed("data_da_venda", "data_venda")
 
 
 def price_fact(prices: DataFrame) -> DataFrame:

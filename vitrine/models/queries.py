@@ -20,7 +20,7 @@ from vitrine.models.catalog import (
     Tables,
     open_tables,
 )
-from vitrine.plans.transform import publish, quarantine_malformed
+from vitrine.plans.transform import publish
 from vitrine.sources.files import read_source
 from vitrine.sources.warehouse import Warehouse
 
@@ -131,12 +131,12 @@ def customer_segments_as_of(
 
 
 def _published(spark: SparkSession, source: Source, model: str) -> DataFrame:
-    return publish(open_tables(spark, source), Warehouse.scratch(spark), [model])[model]
+    with Warehouse.scratch(spark) as warehouse:
+        return publish(open_tables(spark, source), warehouse, [model])[model]
 
 
 def _cleaned_delivery(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    warehouse = Warehouse.scratch(spark)
     tables = Tables.of(spark, {"vendas": read_source(spark, folder, name)})
-    tables = quarantine_malformed(tables, warehouse, ["vendas"])
-    sales = publish(tables, warehouse, ["silver_vendas"])["silver_vendas"]
-    return sales.select(*COLUMNS["vendas"], "receita_total")
+    with Warehouse.scratch(spark) as warehouse:
+        tables = publish(tables, warehouse, ["silver_vendas"], quarantine=True)
+    return tables["silver_vendas"].select(*COLUMNS["vendas"], "receita_total")

@@ -1,5 +1,7 @@
 """The batch jobs as one-off runs: each builds in a scratch warehouse and returns its receipt."""
 
+from collections.abc import Collection
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +10,9 @@ from pyspark.sql import functions as F
 from vitrine.models.catalog import BRONZE, CUSTOMER_MART, MODELS, Tables
 from vitrine.operators.frames import union_all
 from vitrine.parameters import Parameters
+from vitrine.plans.erasure import Erasure
 from vitrine.plans.load import attach_raw, load_database, load_raw
+from vitrine.plans.margins import publish_margins
 from vitrine.plans.refresh import refresh, refresh_summary
 from vitrine.plans.transform import publish, transform
 from vitrine.quality.profile import filled_counts
@@ -34,7 +38,8 @@ _LABEL_COLUMNS = {
 
 def extract_load_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the four sources into raw tables and show the verified row counts."""
-    return load_raw(folder, Warehouse.scratch(spark))
+    with Warehouse.scratch(spark) as warehouse:
+        return load_raw(folder, warehouse)
 
 
 def extract_load_database(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,13 +52,13 @@ def extract_load_database(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_views(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the bronze views, which store no rows, and count each column's values."""
-    tables = transform(_over_delivery(spark, folder), models=BRONZE)
+    tables = _transformed_in_place(spark, folder, BRONZE)
     return filled_counts({name: tables[name] for name in BRONZE})
 
 
 def transform_models(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild all 17 models and show where and how each is published, with its size."""
-    tables = transform(_over_delivery(spark, folder))
+    tables = _transformed_in_place(spark, folder, MODELS)
     return union_all(
         tables[name].agg(
             F.lit(name).alias("model"),
@@ -70,7 +75,8 @@ def transform_with_parameters(
 ) -> DataFrame:
     """Rebuild the models that depend on thresholds with other values, and count each label."""
     sources = Tables.from_folder(spark, folder, parameters)
-    tables = publish(sources, Warehouse.scratch(spark), _LABEL_COLUMNS)
+    with Warehouse.scratch(spark) as warehouse:
+        tables = publish(sources, warehouse, _LABEL_COLUMNS)
     labelled = union_all(
         tables[name].select(F.lit(name).alias("model"), F.col(column).alias("label"))
         for name, column in _LABEL_COLUMNS.items()
@@ -80,11 +86,29 @@ def transform_with_parameters(
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Run the daily job and show the size and revenue of everything it published."""
-    return refresh_summary(refresh(folder, Warehouse.scratch(spark)))
+    with Warehouse.scratch(spark) as warehouse:
+        return refresh_summary(refresh(folder, warehouse))
 
 
-def _over_delivery(spark: SparkSession, folder: str) -> Warehouse:
-    """A scratch warehouse whose raw tables are the delivered files themselves."""
-    warehouse = Warehouse.scratch(spark)
-    attach_raw(folder, warehouse)
-    return warehouse
+def gross_margin_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the unit costs, cost each sale at its time, and publish monthly margins by product."""
+    with Warehouse.scratch(spark) as warehouse:
+        return publish_margins(folder, Tables.from_folder(spark, folder), warehouse)
+
+
+def erase_inactive_customers(
+    spark: SparkSession, folder: str, retention_date: date = date(2024, 1, 1)
+) -> DataFrame:
+    """Refresh, erase the names of customers inactive since a date, and show all stored names."""
+    with Warehouse.scratch(spark) as warehouse:
+        refresh(folder, warehouse)
+        erasure = Erasure(warehouse, retention_date)
+        erasure.run()
+        return erasure.stored_names()
+
+
+def _transformed_in_place(spark: SparkSession, folder: str, models: Collection[str]) -> Tables:
+    """Models published in a scratch warehouse whose raw tables are the delivered files."""
+    with Warehouse.scratch(spark) as warehouse:
+        attach_raw(folder, warehouse)
+        return transform(warehouse, models=models)

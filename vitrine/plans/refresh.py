@@ -1,5 +1,7 @@
 """The daily job from delivered files to marts."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ def refresh(
 ) -> Tables:
     """Load the raw tables, then rebuild every model. A failed load leaves all models as they were.
 
-    Stale and half-written tables are replaced like any other, so a run that stopped anywhere is
+    Each table keeps its rows until its replacement is complete, and a run that stopped anywhere is
     repaired by running again; give the warehouse a ``run_id`` to keep what that run had finished.
     Data checks are a separate job and never hold back publication.
     """
@@ -26,7 +28,7 @@ def refresh(
     return transform(warehouse, parameters, quarantine=quarantine)
 
 
-def refresh_summary(tables: Tables) -> DataFrame:
+def refresh_summary(tables: Tables, names: Iterable[str] = (*SOURCES, *MODELS)) -> DataFrame:
     """Layer, size and, where it has any, total revenue of each raw table and model."""
     layers = dict.fromkeys(SOURCES, RAW) | {name: model.layer for name, model in MODELS.items()}
 
@@ -41,4 +43,4 @@ def refresh_summary(tables: Tables) -> DataFrame:
             revenue.alias("receita_total"),
         )
 
-    return union_all(summarise(name, layer) for name, layer in layers.items())
+    return union_all(summarise(name, layers[name]) for name in names)

@@ -1,20 +1,20 @@
 """Publishing the models, stage by stage."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import UTC, datetime
+from enum import StrEnum
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.concurrency import for_each
-from vitrine.errors import ModelError, SettingsError, reported_as
+from vitrine.errors import BuildError, ModelError, reported_as
 from vitrine.models.bronze import COLUMNS
-from vitrine.models.catalog import BRONZE, BUILD_TIME, MODELS, SILVER, STAGES, Tables
+from vitrine.models.catalog import BRONZE, BUILD_TIME, MODELS, SILVER, STAGES, Tables, select_models
 from vitrine.operators.coercion import split_malformed
 from vitrine.parameters import DEFAULTS, Parameters
-from vitrine.sources.files import SOURCES
 from vitrine.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -22,82 +22,99 @@ log = logging.getLogger(__name__)
 QUARANTINE = "quarantine"
 
 
+class Status(StrEnum):
+    """What a build did with a model. It skips those whose inputs failed or were skipped."""
+
+    REBUILT = "rebuilt"
+    FAILED = "failed"
+    SKIPPED = "skipped"
+
+
 def transform(
     warehouse: Warehouse,
     parameters: Parameters = DEFAULTS,
     models: Collection[str] = tuple(MODELS),
     quarantine: bool = False,
 ) -> Tables:
-    """Rebuild the named models, all by default, from what the warehouse already holds.
-
-    Args:
-        quarantine: Set rows with malformed values aside instead of failing on them.
-    """
-    tables = Tables.from_warehouse(warehouse, parameters)
-    tables = publish(tables, warehouse, [name for name in models if name in BRONZE])
-    if quarantine:
-        tables = quarantine_malformed(tables, warehouse)
-    return publish(tables, warehouse, [name for name in models if name not in BRONZE])
+    """``publish`` some models, all by default. Their other inputs are read as they are stored."""
+    return publish(Tables.from_warehouse(warehouse, parameters), warehouse, models, quarantine)
 
 
 def publish(
-    tables: Tables, warehouse: Warehouse, models: Collection[str], built_at: datetime | None = None
+    tables: Tables, warehouse: Warehouse, models: Collection[str], quarantine: bool = False
 ) -> Tables:
-    """Build the named models from ``tables`` and replace them in the warehouse.
+    """Build models from ``tables`` and replace them in the warehouse.
 
-    The models of a stage are built side by side, and later stages read what was stored.
+    The models of a stage are built side by side, and later stages read what was stored. Silver
+    rows are stamped with the start of this call.
 
     Args:
-        built_at: The time stamped on silver rows; the start of this call by default.
+        models: Names of models, layers and tags.
+        quarantine: Store rows with malformed values, unchanged, as
+            ``quarantine.<source>_malformed``, instead of failing on them.
 
     Returns:
-        ``tables``, with the named models read from the warehouse.
+        ``tables``, with the selected models read from the warehouse.
 
     Raises:
-        ModelError: A model failed. No later stage has been touched.
+        BuildError: Some models failed. They and those that depend on them keep their earlier rows,
+            and all others have been rebuilt.
     """
-    if unknown := sorted(set(models) - set(MODELS)):
-        raise SettingsError(f"unknown models: {', '.join(unknown)}")
-    built_at = built_at or datetime.now(UTC)
+    selected, build = select_models(models), _Build(warehouse, quarantine)
     for stage in STAGES:
-        job = partial(_publish_model, tables, warehouse, built_at)
-        due = [name for name in stage if name in models]
-        tables = tables.including(for_each(warehouse.spark, due, job))
+        due = [name for name in selected if name in stage]
+        if quarantine and stage is SILVER:
+            views = {view for name in due for view in SILVER[name].inputs if build.is_sound(view)}
+            tables = tables.including(build.each(sorted(views), partial(build.set_aside, tables)))
+        tables = tables.including(build.each(due, partial(build.replace, tables)))
+    if failures := [build.failures[name] for name in MODELS if name in build.failures]:
+        raise BuildError("; ".join(map(str, failures)), build.statuses) from failures[0]
     return tables
 
 
-def quarantine_malformed(
-    tables: Tables, warehouse: Warehouse, sources: Collection[str] = SOURCES
-) -> Tables:
-    """Store each source's malformed rows, unchanged, as ``quarantine.<source>_malformed``.
+class _Build:
+    """One call of ``publish``, with what has become of each model so far."""
 
-    Returns:
-        ``tables``, with only the well-formed rows of those sources left for silver to read.
-    """
-
-    def set_aside(name: str) -> DataFrame:
-        source = name.removeprefix("bronze_")
-        with reported_as(ModelError, f"cannot quarantine rows of {source}"):
-            well_formed, malformed = split_malformed(tables[name], COLUMNS[source])
-            warehouse.replace_table(QUARANTINE, f"{source}_malformed", malformed)
-        return well_formed
+    def __init__(self, warehouse: Warehouse, quarantine: bool) -> None:
+        self._warehouse, self._quarantine = warehouse, quarantine
+        self._started = datetime.now(UTC)
+        self.statuses: dict[str, Status] = {}
+        self.failures: dict[str, ModelError] = {}
 
-    names = [f"bronze_{source}" for source in sources]
-    return tables.including(for_each(warehouse.spark, names, set_aside))
+    def is_sound(self, name: str) -> bool:
+        return self.statuses.get(name, Status.REBUILT) is Status.REBUILT
 
+    def each(self, names: list[str], job: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+        """The results of ``job`` for the models whose inputs are sound and for which it works."""
+        results = for_each(self._warehouse.spark, names, partial(self._attempt, job))
+        return {name: rows for name, rows in results.items() if rows is not None}
 
-def _publish_model(
-    tables: Tables, warehouse: Warehouse, built_at: datetime, name: str
-) -> DataFrame:
-    model = MODELS[name]
-    with reported_as(ModelError, f"cannot build model {name}"):
+    def replace(self, tables: Tables, name: str) -> DataFrame:
+        model, warehouse = MODELS[name], self._warehouse
         if name in BRONZE:
-            source = name.removeprefix("bronze_")
-            published = warehouse.replace_view(model.schema, name, source, list(COLUMNS[source]))
-        else:
-            rows = model.build(tables)
-            if name in SILVER:
-                rows = rows.withColumn(BUILD_TIME, F.lit(built_at))
-            published = warehouse.replace_table(model.schema, name, rows, model.date_column)
-    log.info("published %s", warehouse.qualified(model.schema, name))
-    return published
+            (source,) = model.inputs
+            return warehouse.replace_view(model.schema, name, source, list(COLUMNS[source]))
+        rows = model.build(tables)
+        if name in SILVER:
+            rows = rows.withColumn(BUILD_TIME, F.lit(self._started))
+        inputs = (tables[table] for table in model.inputs)
+        origin = warehouse.origin(inputs, tables.parameters, self._quarantine)
+        return warehouse.replace_table(model.schema, name, rows, model.date_column, origin)
+
+    def set_aside(self, tables: Tables, view: str) -> DataFrame:
+        (source,) = BRONZE[view].inputs
+        well_formed, malformed = split_malformed(tables[view], COLUMNS[source])
+        self._warehouse.replace_table(QUARANTINE, f"{source}_malformed", malformed)
+        return well_formed
+
+    def _attempt(self, job: Callable[[str], DataFrame], name: str) -> DataFrame | None:
+        rows, status = None, Status.SKIPPED
+        if all(map(self.is_sound, MODELS[name].inputs)):
+            try:
+                with reported_as(ModelError, f"cannot build model {name}"):
+                    rows, status = job(name), Status.REBUILT
+            except ModelError as error:
+                self.failures[name], status = error, Status.FAILED
+        self.statuses[name] = status
+        log.info("model %s: %s", name, status)
+        return rows

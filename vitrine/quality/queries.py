@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vitrine.concurrency import for_each
 from vitrine.functions import money
 from vitrine.functions.casts import to_wall_clock
-from vitrine.models import silver
+from vitrine.models import dimensional, silver
 from vitrine.models.bronze import COLUMNS, TIME_COLUMNS
 from vitrine.models.catalog import MARTS, STORED_MODELS, Source, Tables, open_tables
 from vitrine.operators.coercion import coerce, malformed_values
@@ -18,7 +18,7 @@ from vitrine.quality.profile import profile_columns
 from vitrine.quality.report import evaluate, violations
 from vitrine.quality.rules import CHANNELS
 from vitrine.sources.files import DELTA_SUFFIX, SOURCES, read_source, read_sources
-from vitrine.sources.warehouse import Warehouse
+from vitrine.sources.warehouse import Warehouse, given_or_scratch
 
 _RAW_IDS = {"vendas": "id_venda", "clientes": "id_cliente", "produtos": "id_produto"}
 
@@ -89,8 +89,8 @@ def quarantine_sales(
 ) -> DataFrame:
     """Replace ``quarantine.vendas_rejected`` with the raw sales that cleaning rejects, and why."""
     rejected = audits.rejected_rows(open_tables(spark, source)["bronze_vendas"], "vendas")
-    warehouse = warehouse or Warehouse.scratch(spark)
-    return warehouse.replace_table(QUARANTINE, "vendas_rejected", rejected)
+    with given_or_scratch(spark, warehouse) as target:
+        return target.replace_table(QUARANTINE, "vendas_rejected", rejected)
 
 
 def cleaning_row_balance(spark: SparkSession, source: Source) -> DataFrame:
@@ -104,7 +104,9 @@ def cleaning_row_balance(spark: SparkSession, source: Source) -> DataFrame:
 
 def revenue_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Proof that the sales fact and the marts neither lose nor multiply sales."""
-    return audits.reconcile_revenue(open_tables(spark, source).sharing("silver_vendas"))
+    tables = open_tables(spark, source)
+    sales = tables.reusable("silver_vendas", *dimensional.SALES_FACT_INPUTS)
+    return audits.reconcile_revenue(tables.including({"silver_vendas": sales}))
 
 
 def raw_column_profile(spark: SparkSession, source: Source) -> DataFrame:
@@ -182,4 +184,5 @@ def delivery_impact(spark: SparkSession, folder: str) -> DataFrame:
 def _all_published(spark: SparkSession, source: Source) -> Tables:
     tables = open_tables(spark, source)
     missing = [name for name in STORED_MODELS if not tables.is_stored(name)]
-    return publish(tables, Warehouse.scratch(spark), missing) if missing else tables
+    with Warehouse.scratch(spark) as warehouse:
+        return publish(tables, warehouse, missing)

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterable
 from contextlib import closing
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -76,9 +77,14 @@ def absolute_location(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def committed_folders(spark: SparkSession, parent: str) -> list[str]:
-    """Names of the folders in ``parent`` whose write has committed."""
-    return [path.split("/")[-2] for path in _glob(spark, f"{parent}/*/{COMMIT_MARKER}")]
+def committed_folders(spark: SparkSession, parent: str, marker: str = COMMIT_MARKER) -> list[str]:
+    """Names of the folders in ``parent`` whose write has committed, as their ``marker`` shows."""
+    return [path.split("/")[-2] for path in _glob(spark, f"{parent}/*/{marker}")]
+
+
+def entries(spark: SparkSession, parent: str) -> list[str]:
+    """Names of the files and folders in ``parent``, apart from hidden ones and markers."""
+    return [path.split("/")[-1] for path in _glob(spark, f"{parent}/[^_.]*")]
 
 
 def has_marker(spark: SparkSession, folder: str, marker: str) -> bool:
@@ -98,6 +104,20 @@ def write_file(spark: SparkSession, location: str, content: bytes) -> None:
         stream.write(bytearray(content))
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller made itself in this run."""
+    file_system, path = _resolve(spark, folder)
+    file_system.delete(path, True)
+
+
+def fingerprint(scan: DataFrame) -> int | None:
+    """A number that changes with the name, size or time of any file behind ``scan``."""
+    if not (paths := [unquote(path) for path in scan.inputFiles()]):
+        return None
+    listing = scan.sparkSession.read.format("binaryFile").load(paths)
+    return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
+
 def scan_bytes(scan: DataFrame) -> int:
     """The size of the files behind a plain scan, or 0 if Spark cannot tell. No data is read."""
     size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -1,16 +1,21 @@
 """Published tables and views: Parquet folders, registered in the session's catalog."""
 
+from __future__ import annotations
+
+import hashlib
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import cached_property
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from vitrine.errors import SettingsError, SourceError
 from vitrine.scratch import shared_folder, unique_name
 from vitrine.sources import files
+from vitrine.sources.table_versions import TableVersions
 
 RAW = "raw"
 
@@ -19,12 +24,15 @@ RAW = "raw"
 class Warehouse:
     """Tables stored at ``<location>/<schema>/<name>`` and named ``<prefix>_<schema>.<name>``.
 
+    A table is replaced by writing a new version beside it and then pointing the catalog there, so
+    it stays readable during the write and after a failed one.
+
     Attributes:
         prefix: Keeps warehouses apart that share a catalog. May be empty.
         partition_by_date: Store the large tables in one folder per day, so that date filters skip
             files. It costs a shuffle per table and pays off once a day fills whole files.
-        run_id: Names one build from fixed inputs, such as the date of a delivery. Tables that this
-            run has finished are not written again, so a restart resumes instead of starting over.
+        run_id: Names one build, such as the date of a delivery. A table that this run has finished
+            from the same files and settings is not written again, so a restart resumes.
     """
 
     spark: SparkSession
@@ -34,10 +42,18 @@ class Warehouse:
     run_id: str | None = None
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse in the shared working folder, for a one-off build."""
+    @contextmanager
+    def scratch(cls, spark: SparkSession) -> Iterator[Warehouse]:
+        """A new, empty warehouse in the shared working folder, for a one-off build.
+
+        Its namespaces leave the catalog with the block. DataFrames obtained by then keep working.
+        """
         prefix = unique_name("warehouse")
-        return cls(spark, f"{shared_folder(spark)}/{prefix}", prefix)
+        try:
+            yield cls(spark, f"{shared_folder(spark)}/{prefix}", prefix)
+        finally:
+            for (namespace,) in spark.sql(f"SHOW NAMESPACES LIKE '{prefix}_*'").collect():
+                spark.sql(f"DROP NAMESPACE {namespace} CASCADE")
 
     @cached_property
     def root(self) -> str:
@@ -52,45 +68,60 @@ class Warehouse:
         """The name by which SQL finds a table or view."""
         return f"{self.namespace(schema)}.{_identifier(name)}"
 
-    def path(self, schema: str, name: str) -> str:
-        """The folder that holds a table's files."""
-        return f"{self.root}/{_identifier(schema)}/{_identifier(name)}"
+    def versions(self, schema: str, name: str) -> TableVersions:
+        """The stored versions of a table."""
+        return TableVersions(self.spark, f"{self.root}/{_identifier(schema)}/{_identifier(name)}")
+
+    def obsolete_folders(self) -> list[str]:
+        """All tables' replaced versions and failed attempts, for a retention job to expire."""
+        return [
+            folder
+            for schema in files.entries(self.spark, self.root)
+            for name in files.entries(self.spark, f"{self.root}/{schema}")
+            for folder in self.versions(schema, name).obsolete()
+        ]
+
+    def origin(self, inputs: Iterable[DataFrame], *settings: object) -> str | None:
+        """A digest of the run, the ``settings`` and the files of ``inputs``, if runs are named."""
+        if not self.run_id:
+            return None
+        parts = [self.run_id, self.partition_by_date, *settings, *map(files.fingerprint, inputs)]
+        return hashlib.sha256(repr(parts).encode()).hexdigest()[:32]
 
     def table(self, schema: str, name: str) -> DataFrame:
         """A published table or view.
 
-        A catalog without a metastore forgets its tables with the session, so a table that was
-        written completely is registered again from its files.
+        A catalog without a metastore forgets its tables with the session, so a table is registered
+        again from its latest complete version.
 
         Raises:
-            SourceError: The table was never published, or its last write did not finish.
+            SourceError: No write of the table has ever finished.
         """
         qualified = self.qualified(schema, name)
         if not self.spark.catalog.tableExists(qualified):
-            if not files.has_marker(self.spark, self.path(schema, name), files.COMMIT_MARKER):
+            if not (folder := self.versions(schema, name).current()):
                 raise SourceError(f"table {qualified} is not published in {self.location}")
-            self._register(schema, name, self.path(schema, name))
+            self._register(schema, name, folder)
         return self.spark.table(qualified)
 
     def replace_table(
-        self, schema: str, name: str, rows: DataFrame, date_column: str | None = None
+        self,
+        schema: str,
+        name: str,
+        rows: DataFrame,
+        date_column: str | None = None,
+        origin: str | None = None,
     ) -> DataFrame:
-        """Store ``rows`` in place of a table's earlier rows and columns, and read them back."""
-        qualified, path = self.qualified(schema, name), self.path(schema, name)
-        marker = self.run_id and f"_RUN_{quote(self.run_id, safe='')}"
-        if marker and files.has_marker(self.spark, path, marker):
-            return self.table(schema, name)
-        self._create_namespace(schema)
-        if date_column and self.partition_by_date:
-            # Rebalancing gathers each day into few files, yet splits a day that is too large.
-            _overwrite(rows.hint("rebalance", date_column), qualified, path, date_column)
-            if self.spark.table(qualified).isEmpty():
-                # Without a day there is no file that a later session could take the columns from.
-                _overwrite(rows.limit(0), qualified, path)
-        else:
-            _overwrite(rows, qualified, path)
-        if marker:
-            files.mark_folder(self.spark, path, marker)
+        """Store ``rows`` in place of a table's earlier rows and columns, and read them back.
+
+        Args:
+            origin: The ``origin`` of the rows, by which a restart knows them as already stored.
+        """
+        qualified = self.qualified(schema, name)
+        partition_by = date_column if self.partition_by_date else None
+        folder = self.versions(schema, name).publish(rows, partition_by, origin)
+        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        self._register(schema, name, folder, None if partition_by else rows.schema.toNullable())
         return self.spark.table(qualified)
 
     def attach_table(self, schema: str, name: str, path: str) -> None:
@@ -115,17 +146,24 @@ class Warehouse:
         return self.spark.table(qualified)
 
     def _create_namespace(self, schema: str) -> None:
+        # Dropping a namespace removes its folder, so it gets an empty one apart from the tables.
         self.spark.sql(
             f"CREATE NAMESPACE IF NOT EXISTS {self.namespace(schema)} "
-            f"LOCATION {sql_string(f'{self.root}/{schema}')}"
+            f"LOCATION {sql_string(f'{self.root}/_namespaces/{schema}')}"
         )
 
-    def _register(self, schema: str, name: str, path: str) -> None:
+    def _register(
+        self, schema: str, name: str, path: str, flat_columns: StructType | None = None
+    ) -> None:
+        """Enter a folder in the catalog. Unless they are given, it is inspected for its columns."""
         self._create_namespace(schema)
         qualified = self.qualified(schema, name)
-        location = sql_string(path)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION {location}")
-        if any(column.isPartition for column in self.spark.catalog.listColumns(qualified)):
+        declared = f"({flat_columns.toDDL()})" if flat_columns else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {qualified} {declared} "
+            f"USING parquet LOCATION {sql_string(path)}"
+        )
+        if not flat_columns and files.has_marker(self.spark, path, "*=*"):
             self.spark.catalog.recoverPartitions(qualified)
 
 
@@ -134,10 +172,11 @@ def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _overwrite(rows: DataFrame, table: str, path: str, partition_by: str | None = None) -> None:
-    # A session set to dynamic overwrites would keep the days that the new rows no longer have.
-    writer = rows.write.options(path=path, partitionOverwriteMode="static", **files.MARK_COMMIT)
-    writer.saveAsTable(table, format="parquet", mode="overwrite", partitionBy=partition_by)
+def given_or_scratch(
+    spark: SparkSession, warehouse: Warehouse | None
+) -> AbstractContextManager[Warehouse]:
+    """The caller's warehouse, or else a scratch one for the length of the block."""
+    return nullcontext(warehouse) if warehouse else Warehouse.scratch(spark)
 
 
 def _identifier(name: str) -> str:
