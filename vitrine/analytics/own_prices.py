@@ -9,8 +9,12 @@ from vitrine.models.silver import LATEST_PRODUCT
 from vitrine.operators.as_of import as_of_join
 from vitrine.operators.dedup import keep_latest
 from vitrine.operators.history import validity_periods
+from vitrine.operators.median import with_median
 from vitrine.scratch import checkpoint
 
+# Price changes are measured to a hundredth of a percent.
+_STEPS_PER_LOG_UNIT = 10_000
+
 
 def sales_against_list(timed_sales: DataFrame, product_records: DataFrame) -> DataFrame:
     """Each silver sale with the list price in force at its time, and its discount on that price.
@@ -63,32 +67,56 @@ def price_change_effects(
 
 
 def paid_price_index(sales: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Per category and month, how the prices paid moved on the month before, and chained from 100.
+    """For each month from a category's first sale to its last, the prices paid, chained from 100.
 
-    It is a Fisher index over the products sold in both months, so unlike the mean ticket it does
-    not move when buyers merely shift towards dearer products.
+    A month's factor is the median change in the mean price of the products sold in both it and the
+    month before, each weighted by the lesser of its two numbers of sales. So it moves neither when
+    buyers shift towards dearer products nor for one misread price. Without such a product the
+    ``link`` is ``broken``: the factor is null and the index is carried over.
     """
     month = dates.month_start("data_venda").alias("sale_month")
     monthly = sales.groupBy("id_produto", month).agg(
-        money.total_revenue().alias("revenue"), F.sum("quantidade").alias("units")
+        money.ratio(money.total_revenue(), F.sum("quantidade")).alias("price"),
+        F.count("*").alias("sales"),
+    )
+    monthly = checkpoint(with_category(monthly, catalogue))
+    span = dates.months_apart(F.max("sale_month"), F.min("sale_month"))
+    months = (
+        monthly.groupBy("categoria")
+        .agg(F.min("sale_month").alias("base"), F.sequence(F.lit(0), span).alias("ages"))
+        .withColumn("age", F.explode("ages"))
+        .withColumn("sale_month", F.add_months("base", "age"))
+    )
+    factor, so_far = F.col("monthly_factor"), Window.partitionBy("categoria").orderBy("sale_month")
+    link = F.when(F.col("age") == 0, "base").when(factor.isNull(), "broken").otherwise("matched")
+    return months.join(_monthly_factors(monthly), ["categoria", "sale_month"], "left").select(
+        "categoria",
+        "sale_month",
+        money.or_zero("products").alias("total_produtos"),
+        factor,
+        (100 * F.product(F.coalesce(factor, F.lit(1))).over(so_far)).alias("price_index"),
+        link.alias("link"),
     )
+
+
+def _monthly_factors(monthly: DataFrame) -> DataFrame:
+    """Changes are counted in small steps first, so a category's size does not weigh on a task."""
     timeline = Window.partitionBy("id_produto").orderBy("sale_month")
     matched = monthly.withColumn(
-        "earlier", F.lag(F.struct("sale_month", "revenue", "units")).over(timeline)
+        "earlier", F.lag(F.struct("sale_month", "price", "sales")).over(timeline)
     ).where(dates.months_apart("sale_month", "earlier.sale_month") == 1)
-
-    growth = money.ratio("units", "earlier.units")
-    for_earlier_basket = money.ratio(F.sum(F.col("revenue") / growth), F.sum("earlier.revenue"))
-    for_current_basket = money.ratio(F.sum("revenue"), F.sum(F.col("earlier.revenue") * growth))
-    so_far = Window.partitionBy("categoria").orderBy("sale_month")
+    steps = F.floor(F.log(F.col("price") / F.col("earlier.price")) * _STEPS_PER_LOG_UNIT + 0.5)
+    histogram = matched.groupBy(
+        F.struct("categoria", "sale_month").alias("link"), steps.alias("steps")
+    ).agg(F.sum(F.least("sales", "earlier.sales")).alias("weight"), F.count("*").alias("products"))
     return (
-        with_category(matched, catalogue)
-        .groupBy("categoria", "sale_month")
+        with_median(histogram, "link", "steps", "weight")
+        .groupBy("link")
         .agg(
-            F.count("*").alias("total_produtos"),
-            F.sqrt(for_earlier_basket * for_current_basket).alias("monthly_factor"),
+            F.sum("products").alias("products"),
+            F.exp(F.min("median") / _STEPS_PER_LOG_UNIT).alias("monthly_factor"),
         )
-        .withColumn("price_index", 100 * F.product("monthly_factor").over(so_far))
+        .select("link.*", "products", "monthly_factor")
     )
 
 

@@ -8,7 +8,7 @@ from vitrine.models.catalog import SALES_MART, Source, open_tables
 from vitrine.models.marts import customer_totals
 from vitrine.operators.baskets import Baskets
 from vitrine.operators.history import validity_periods
-from vitrine.sources.warehouse import Warehouse
+from vitrine.sources.warehouse import Warehouse, given_or_scratch
 
 ANALYTICS = "analytics"
 
@@ -49,9 +49,9 @@ def revenue_bridge(spark: SparkSession, source: Source, year: int = 2024) -> Dat
     return sales.revenue_bridge(tables[_SALES], tables.catalogue(), year)
 
 
-def suspected_stockouts(spark: SparkSession, source: Source, missed_days: int = 7) -> DataFrame:
+def suspected_stockouts(spark: SparkSession, source: Source, max_chance: float = 0.01) -> DataFrame:
     """The spells without a sale that are too long to be chance for how often a product sells."""
-    return sales.silences(open_tables(spark, source)[_SALES], missed_days)
+    return sales.silences(open_tables(spark, source)[_SALES], max_chance)
 
 
 def customer_history(
@@ -210,4 +210,5 @@ def _checkouts(spark: SparkSession, source: Source) -> Baskets:
 
 
 def _stored(rows: DataFrame, name: str, warehouse: Warehouse | None) -> DataFrame:
-    return (warehouse or Warehouse.scratch(rows.sparkSession)).replace_table(ANALYTICS, name, rows)
+    with given_or_scratch(rows.sparkSession, warehouse) as target:
+        return target.replace_table(ANALYTICS, name, rows)

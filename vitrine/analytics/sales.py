@@ -11,8 +11,8 @@ from vitrine.functions import dates, labels, money
 from vitrine.functions.text import NOT_INFORMED
 from vitrine.models.marts import product_totals
 from vitrine.operators.frames import union_all
-from vitrine.operators.joins import measured_lookup
-from vitrine.operators.ranking import with_running_totals
+from vitrine.operators.joins import measured_lookup, sized_lookup
+from vitrine.operators.ranking import with_rank, with_running_totals
 from vitrine.scratch import checkpoint
 
 # What a cube shows in a column that it sums over. Cleaned values are never in mixed case.
@@ -211,35 +211,42 @@ def revenue_bridge(sales: DataFrame, catalogue: DataFrame, year: int) -> DataFra
     )
 
 
-def silences(sales: DataFrame, missed_days: int) -> DataFrame:
+def silences(sales: DataFrame, max_chance: float) -> DataFrame:
     """The spells in which a product did not sell although it usually does: likely stock-outs.
 
-    A spell is listed if, at the product's rate on its other days since its first sale, it should
-    have held ``missed_days`` days with a sale. One that lasts to the newest sale is ``ongoing``.
+    Only days on which the shop sold anything are counted, and a product's first is left out, since
+    it has a sale by definition. Had its other selling days fallen at random, ``chance`` bounds the
+    probability of a spell this long anywhere among them. That assumes no rate, so a product with
+    few sales proves little. A spell that lasts to the newest sale is ``ongoing``.
     """
-    day = F.col("data_venda")
+    day, number = F.col("data_venda"), F.col("number")
     days = checkpoint(sales.select("id_produto", day).distinct())
-    end = days.agg(F.date_add(F.max(day), 1)).scalar()
+    trading = with_rank(days.select(day).distinct(), [day], "number")
+    newest = trading.count()
     product = Window.partitionBy("id_produto")
-    silent, selling = F.col("silent_days"), F.col("selling_days")
-    other_days = F.datediff(end, "launch") - silent
+    silent, sold, watched = F.col("silent_days"), F.col("sold"), F.col("watched")
+    in_one_place = F.least(
+        (1 - money.ratio(silent, watched)) ** sold, (1 - money.ratio(sold, watched)) ** silent
+    )
     return (
-        days.withColumns(
+        sized_lookup(days, trading, newest, "data_venda")
+        .withColumns(
             {
-                "resumed": F.lead(day).over(product.orderBy(day)),
-                "launch": F.min(day).over(product),
-                "selling_days": F.count("*").over(product),
+                "resumed": F.lead(number).over(product.orderBy(number)),
+                "watched": newest - F.min(number).over(product),
+                "sold": F.count("*").over(product) - 1,
             }
         )
-        .withColumn("silent_days", F.datediff(F.coalesce("resumed", end), day) - 1)
-        .where(silent * selling >= other_days * missed_days)
+        .withColumn("silent_days", F.coalesce("resumed", F.lit(newest + 1)) - number - 1)
         .select(
             "id_produto",
             day.alias("last_sale_date"),
-            silent,
-            money.ratio(silent * selling, other_days).alias("expected_selling_days"),
+            silent.cast("int"),
+            money.ratio(silent * sold, watched - silent).alias("expected_selling_days"),
+            ((sold + 1) * in_one_place).alias("chance"),
             F.col("resumed").isNull().alias("ongoing"),
         )
+        .where(F.col("chance") <= max_chance)
     )
 
 
@@ -262,5 +269,7 @@ def _first_cell_marks() -> dict[str, Column]:
 
 def _calendar(dated: DataFrame) -> DataFrame:
     """Each ``data_venda`` from the earliest in ``dated`` to the latest."""
-    days = dates.each_day(F.min("data_venda"), F.max("data_venda"))
-    return dated.agg(days.alias("days")).select(F.explode("days").alias("data_venda"))
+    number = F.unix_date("data_venda")
+    first, stop = dated.agg(F.min(number), F.max(number) + 1).first()
+    numbers = dated.sparkSession.range(first or 0, stop or 0)
+    return numbers.select(F.date_from_unix_date(F.col("id").cast("int")).alias("data_venda"))

@@ -1,18 +1,23 @@
 WITH days AS (
-    SELECT DISTINCT id_produto, data_da_venda AS day, max(data_da_venda) OVER () + 1 AS horizon
+    SELECT DISTINCT
+        id_produto, data_da_venda AS day, dense_rank() OVER (ORDER BY data_da_venda) AS number
     FROM silver_vendas
 ),
 spells AS (
     SELECT
         *,
-        lead(day, 1, horizon) OVER (PARTITION BY id_produto ORDER BY day) - day - 1 AS silent,
-        count(*) OVER (PARTITION BY id_produto) AS selling,
-        horizon - min(day) OVER (PARTITION BY id_produto) AS lifetime
+        (SELECT max(number) FROM days) AS newest,
+        lead(number) OVER (PARTITION BY id_produto ORDER BY day) AS resumed,
+        count(*) OVER (PARTITION BY id_produto) - 1 AS sold,
+        min(number) OVER (PARTITION BY id_produto) AS launch,
+        coalesce(resumed - 1, newest) - number AS silent,
+        newest - launch AS watched
     FROM days
 )
 SELECT
     id_produto, day AS last_sale_date, silent::INT AS silent_days,
-    silent * selling / (lifetime - silent) AS expected_selling_days,
-    horizon - day - 1 = silent AS ongoing
+    silent * sold / (watched - silent) AS expected_selling_days,
+    (sold + 1) * least((1 - silent / watched) ** sold, (1 - sold / watched) ** silent) AS chance,
+    resumed IS NULL AS ongoing
 FROM spells
-WHERE expected_selling_days >= 7
+WHERE sold > 0 AND chance <= 0.01

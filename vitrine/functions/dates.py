@@ -58,8 +58,3 @@ def month_label(day: Column) -> Column:
 def months_apart(later: Column | str, earlier: Column | str) -> Column:
     """The difference of two dates in calendar months, whatever their days."""
     return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
-
-
-def each_day(first: Column | str, last: Column | str) -> Column:
-    """The array of dates from ``first`` through ``last``, which must not lie before it."""
-    return F.transform(F.sequence(F.unix_date(first), F.unix_date(last)), F.date_from_unix_date)

@@ -93,7 +93,7 @@ def corrections(sale_records: DataFrame) -> DataFrame:
     age = F.expr("TIMESTAMP_NTZ '1970-01-01'") - time
     version = F.struct(time, *values)
     first, kept = F.col("first"), F.col("kept")
-    changed = (F.when(first[name] != kept[name], name) for name in values)
+    changed = (F.when(first[name] != kept[name], name) for name in ("data_venda", *values))
     before = money.line_revenue(first["quantidade"], first["preco_unitario"])
     after = money.line_revenue(kept["quantidade"], kept["preco_unitario"])
     return (

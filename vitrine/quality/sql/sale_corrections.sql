@@ -9,6 +9,7 @@ SELECT
     kept.data_venda AS kept_time,
     concat_ws(
         ',',
+        'data_venda',
         if(earliest.id_cliente <> kept.id_cliente, 'id_cliente', NULL),
         if(earliest.id_produto <> kept.id_produto, 'id_produto', NULL),
         if(earliest.canal_venda <> kept.canal_venda, 'canal_venda', NULL),
