@@ -6,7 +6,7 @@ WITH days AS (
 spells AS (
     SELECT
         *,
-        (SELECT max(number) FROM days) AS newest,
+        max(number) OVER () AS newest,
         lead(number) OVER (PARTITION BY id_produto ORDER BY day) AS resumed,
         count(*) OVER (PARTITION BY id_produto) - 1 AS sold,
         min(number) OVER (PARTITION BY id_produto) AS launch,

@@ -143,7 +143,7 @@ def _revise_pricing_mart(tables: Tables, changes: Changes, stored: DataFrame) ->
     )
     rows = marts.position_products(
         affected.inside(tables["gold_dim_produtos"]),
-        marts.market_totals(affected.inside(tables["gold_fct_precos_competidores"])),
+        marts.market_totals(affected.inside(tables.daily_prices())),
         marts.product_totals(sold_since.union(sold_before)),
     )
     return Revision(rows, affected.keys)

@@ -113,12 +113,12 @@ MARTS = {
             t["gold_fct_vendas"], t["gold_dim_clientes"], t.parameters
         ),
     ),
-    PRICING_MART: _plain(
+    PRICING_MART: Model(
         "gold_pricing",
-        marts.price_competitiveness,
-        "gold_dim_produtos",
-        "gold_fct_precos_competidores",
-        "gold_fct_vendas",
+        ("gold_dim_produtos", "gold_fct_precos_competidores", "gold_fct_vendas"),
+        lambda t: marts.price_competitiveness(
+            t["gold_dim_produtos"], t.daily_prices(), t["gold_fct_vendas"]
+        ),
     ),
 }
 
@@ -228,6 +228,13 @@ class Tables:
             return self["silver_preco_competidores"].select(*bronze.COLUMNS["preco_competidores"])
         return silver.price_records(self["bronze_preco_competidores"])
 
+    def daily_prices(self) -> DataFrame:
+        """The price fact for readers that only tell competitors apart, and so need no hashes."""
+        if self.is_stored("gold_fct_precos_competidores"):
+            return self["gold_fct_precos_competidores"]
+        prices = self["silver_preco_competidores"]
+        return prices.withColumn("concorrente_key", F.lower("nome_concorrente"))
+
     def latest_prices(self) -> DataFrame:
         """Each competitor's most recent price of each product."""
         return keep_latest(self.prices_seen(), silver.LATEST_PRICE_EVER)

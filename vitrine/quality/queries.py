@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from vitrine.concurrency import for_each
 from vitrine.functions import money
 from vitrine.functions.casts import to_wall_clock
+from vitrine.incremental.store import Store
 from vitrine.models import dimensional, silver
 from vitrine.models.bronze import COLUMNS, TIME_COLUMNS
 from vitrine.models.catalog import MARTS, STORED_MODELS, Source, Tables, open_tables
@@ -176,9 +177,11 @@ def delivery_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_impact(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows of each mart the follow-up delivery would add, remove or restate, by column."""
-    first, later = (read_sources(spark, folder, suffix=suffix) for suffix in ("", DELTA_SUFFIX))
-    grown = {name: first[name].unionByName(later[name]) for name in SOURCES}
-    return compare_models(Tables.of(spark, first), Tables.of(spark, grown), MARTS)
+    store = Store.scratch(spark, *MARTS)
+    store.apply(read_sources(spark, folder))
+    before = Tables.of(spark, {name: store[name].read() for name in MARTS})
+    store.apply(read_sources(spark, folder, suffix=DELTA_SUFFIX))
+    return compare_models(before, store.tables(), MARTS)
 
 
 def _all_published(spark: SparkSession, source: Source) -> Tables:

@@ -1,18 +1,21 @@
-"""Evaluating any number of rules with one scan per model and one large shuffle.
+"""Evaluating any number of rules in two shuffles: one of key hashes and one of value counts.
 
-Every check can be decided from how often each value occurs in a column. So all checked columns are
-counted together and the rules are applied to the counts. A value that fills a third of a table is
-reduced to one count per task before it is shuffled.
+Every check can be decided from how often each value occurs in a column. So the values that matter
+to any rule are counted together, and the rules are applied to the counts. A value that fills a
+third of a table is reduced to one count per task before it is shuffled.
 """
 
+import operator
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.models.catalog import Tables
 from vitrine.operators.frames import literal_table, union_all
+from vitrine.operators.joins import KeySet
 from vitrine.quality.rules import RULES, Check, Rule
 
 _RULE = ("model", "column_name", "check_name")
@@ -43,8 +46,10 @@ def violations(tables: Tables, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Each ``value`` that breaks a rule, as text, with the number of rows that hold it."""
     own = [(rule, (rule.model, rule.column), False) for rule in rules]
     readings = own + [(rule, rule.parent, True) for rule in rules if rule.parent]
-    columns = list(dict.fromkeys(column for _, column, _ in readings))
-    compared = {column for rule, column, _ in readings if rule.check != Check.NOT_NULL}
+    rules_of = defaultdict(list)
+    for rule, column, _ in readings:
+        rules_of[column].append(rule)
+    columns = list(rules_of)
     readers = literal_table(
         tables.spark,
         [
@@ -54,7 +59,7 @@ def violations(tables: Tables, rules: Sequence[Rule] = RULES) -> DataFrame:
         f"{_RULE_SCHEMA}, accepted array<string>, column_number int, is_parent boolean",
     )
     return (
-        _value_counts(tables, columns, compared)
+        _value_counts(tables, rules_of)
         .join(F.broadcast(readers), "column_number")
         .where(_is_suspect())
         .groupBy(*_RULE, "value")
@@ -64,16 +69,30 @@ def violations(tables: Tables, rules: Sequence[Rule] = RULES) -> DataFrame:
     )
 
 
-def _value_counts(
-    tables: Tables, columns: Sequence[_ModelColumn], compared: Collection[_ModelColumn]
-) -> DataFrame:
-    """The ``count`` of each ``value`` per ``column_number``; of nulls only, unless ``compared``."""
-    cells = defaultdict(list)
-    for number, (model, name) in enumerate(columns):
-        cell = F.expr(f"struct({number} AS column_number, string(`{name}`) AS value)")
-        cells[model].append(cell if (model, name) in compared else F.when(F.isnull(name), cell))
-    stacked = union_all(tables[model].select(F.inline(F.array(cells[model]))) for model in cells)
-    return stacked.dropna(subset="column_number").groupBy("column_number", "value").count()
+def _value_counts(tables: Tables, rules_of: Mapping[_ModelColumn, Sequence[Rule]]) -> DataFrame:
+    """Per ``column_number``, the ``count`` of each ``value`` that the column's rules must see.
+
+    Keys are compared by their hashes first, and only those with a repeated hash are counted.
+    """
+    cells, keys = defaultdict(list), []
+    for number, ((model, name), rules) in enumerate(rules_of.items()):
+        value, checks = F.col(name).cast("string"), {rule.check for rule in rules}
+        cell = F.struct(F.lit(number).alias("column_number"), value.alias("value"))
+        if checks - {Check.NOT_NULL} == {Check.UNIQUE}:
+            keys.append(tables[model].where(value.isNotNull()).select(cell.alias("cell")))
+        elif checks & {Check.UNIQUE, Check.RELATIONSHIPS}:
+            cells[model].append(cell)
+            continue
+        lists = (rule.accepted for rule in rules if rule.check == Check.ACCEPTED_VALUES)
+        unlisted = (~value.isin(*accepted) for accepted in lists)
+        cells[model].append(F.when(reduce(operator.or_, unlisted, F.isnull(name)), cell))
+    stacked = [tables[model].select(F.inline(F.array(cells[model]))) for model in cells]
+    if keys:
+        hashed = union_all(keys).select("cell.*", F.xxhash64("cell").alias("hash"))
+        repeated = KeySet.of(hashed.groupBy("hash").count().where("count > 1").drop("count"))
+        stacked.append(repeated.inside(hashed).drop("hash"))
+    found = union_all(stacked).dropna(subset="column_number")
+    return found.groupBy("column_number", "value").count()
 
 
 def _is_suspect() -> Column:
