@@ -61,8 +61,11 @@ def test_few_or_no_vectors_give_what_there_is(spark):
 
 
 def test_a_score_that_could_overflow_is_refused(spark):
+    vectors = frame(spark, [(1, [2**60 + 1]), (2, [3])], VECTORS)
+    index = PivotIndex.build(vectors)
+    assert rows_of(index.search(vectors.where("vec_id = 2"), 1)) == [(2, 1, 1, 3 * 2**60 + 3)]
     with pytest.raises(MalformedValueError):
-        PivotIndex.build(frame(spark, [(1, [2**40])], VECTORS))
+        index.search(vectors, 1)
 
 
 def test_the_query_matches_its_definition_and_skips_broken_vectors(spark, sample, tmp_path):

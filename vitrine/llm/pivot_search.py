@@ -30,8 +30,7 @@ BLOCK_ROWS = 8192
 
 # This outweighs all rounding in the stored distances, so that no ceiling is ever too low.
 _ROUNDING_MARGIN = 1e-5
-_FIRST_ROUND = 64
-_LONGEST_VECTOR = 2.0**31
+_FIRST_STEP = 64
 
 
 class Matches(NamedTuple):
@@ -82,7 +81,7 @@ class IndexBlock:
     def search(self, query: np.ndarray, k: int, skipped_id: int | None = None) -> Matches:
         """The ``k`` highest scores, with ties to the smaller id.
 
-        Candidates are scored in rounds that double in size, so that numpy does the work.
+        Candidates are scored in steps that double in size, so that numpy does the work.
         """
         ceilings = self._ceilings(query)
         waiting = np.argsort(-ceilings)
@@ -91,7 +90,7 @@ class IndexBlock:
         ids = scores = np.empty(0, np.int64)
         n_scored, needed = 0, -np.inf
         while len(waiting):
-            size = max(n_scored, k, _FIRST_ROUND)
+            size = max(n_scored, k, _FIRST_STEP)
             taken, waiting = waiting[:size], waiting[size:]
             n_scored += len(taken)
             found = np.einsum("ij,j->i", self._vectors.take(taken, axis=0), query)
@@ -129,11 +128,7 @@ class PivotIndex:
     def build(
         cls, vectors: DataFrame, n_pivots: int = PIVOTS, sample_rows: int = PIVOT_SAMPLE
     ) -> PivotIndex:
-        """Index all rows. The pivots come from ``sample_rows`` of them and affect only speed.
-
-        Raises:
-            MalformedValueError: A vector is so long that a score might not fit in 64 bits.
-        """
+        """Index all rows. The pivots come from ``sample_rows`` of them and affect only speed."""
         rows = _usable(vectors)
         size, dimensions, radius = _measure(rows)
         sample = rows.orderBy(F.xxhash64("vec_id"), "vector").limit(sample_rows).toArrow()
@@ -161,10 +156,16 @@ class PivotIndex:
 
         Returns:
             ``query_id``, ``rank`` (from 1, with ties to the smaller id), ``vec_id`` and ``score``.
+
+        Raises:
+            MalformedValueError: Some vectors are so long that a score might not fit in 64 bits.
         """
         queries, space = _stored(_usable(queries)), self.space
+        n_queries, _, longest = _measure(queries)
+        if longest * space.radius >= 2**63:
+            raise MalformedValueError(f"a score of {longest * space.radius:.3g} would overflow")
         blocks = {
-            "query_block": _measure(queries)[0] // block_rows + 1,
+            "query_block": n_queries // block_rows + 1,
             "index_block": self.size // block_rows + 1,
         }
 
@@ -232,8 +233,6 @@ def _measure(rows: DataFrame) -> tuple[int, int, float]:
     size, dimensions, longest = rows.agg(
         F.count("*"), F.max(F.size("vector")), F.max(F.sqrt(squares))
     ).first()
-    if size and longest >= _LONGEST_VECTOR:
-        raise MalformedValueError(f"a vector of length {longest:.3g} could overflow its scores")
     return size, dimensions or 1, longest or 0.0
 
 

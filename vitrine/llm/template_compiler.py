@@ -1,6 +1,6 @@
 """Compiling a chat template: fold what is constant, then turn each node into a Python closure.
 
-The tree is walked once, on the driver. Rendering a turn only calls the closures.
+The tree is walked once, before any task starts. Rendering a turn only calls the closures.
 """
 
 import re
