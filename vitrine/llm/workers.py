@@ -24,12 +24,20 @@ Batches = Iterator[pa.RecordBatch]
 # Working arrays take some twenty times the text they describe, so text is taken in slices.
 SLICE_BYTES = 4 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _supplied_contexts = weakref.WeakSet()
 _supply_lock = threading.Lock()
 
 
-def supply_library(spark: SparkSession) -> None:
-    """Send this library to the executors, once, so that it need not be installed there."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this library to the executors, once, so that it need not be installed there.
+
+    A session that has no size of its own for Arrow batches is given ``SLICE_BYTES``. Each task
+    holds several copies of a batch outside the heap, and Spark's default is sixteen times that.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
     with _supply_lock:
         if spark.sparkContext in _supplied_contexts:
             return
@@ -47,24 +55,24 @@ def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
     """Pass each partition through ``function`` as a stream of Arrow batches."""
-    supply_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
 def array_function(
     spark: SparkSession, function: Callable[..., pa.Array], result_type: str
 ) -> Callable[..., Column]:
-    """A column function that runs ``function`` on Arrow arrays, once for each row.
+    """A column function that runs ``function`` on Arrow arrays.
 
-    It is declared non-deterministic only because the optimizer would otherwise copy it into every
-    filter on its result.
+    Spark runs several of these in one Python process. It also copies them into any filter on their
+    result, so a costly result is best stored before it is filtered.
     """
-    supply_library(spark)
+    prepare_workers(spark)
 
     def apply(*columns: pa.Array) -> pa.Array:
         return function(*columns)
 
-    return F.arrow_udf(apply, result_type).asNondeterministic()
+    return F.arrow_udf(apply, result_type)
 
 
 def text_function(
