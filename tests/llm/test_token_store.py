@@ -24,13 +24,22 @@ from vitrine.llm.tokenizing import Encoder
 
 SPACES = [chr(code) for code in range(0x3001) if chr(code).isspace()]
 LOOKALIKES = ["\N{MONGOLIAN VOWEL SEPARATOR}", "\N{ZERO WIDTH SPACE}"]
-FRAGMENTS = [*SPACES, *LOOKALIKES, *" " * 9, *"\n" * 4, "a", "é", "7", "!", "'s", "<|endoftext|>"]
+LETTERS = "aéàЖठ語\N{GRINNING FACE}"
+FRAGMENTS = [*SPACES, *LOOKALIKES, *LETTERS, *" " * 9, *"\n" * 4, "7", "!", "'s", "<|endoftext|>"]
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join))
-def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoder, ids_of, text):
-    assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=2))
+def test_encoding_word_by_word_gives_the_ids_of_whole_texts(encoder, ids_of, texts):
+    ids, lengths = encoder.encode(pa.array(texts)[1:])
+    found = [each.tolist() for each in np.split(ids, np.cumsum(lengths)[:-1])]
+    assert found == list(map(ids_of, texts[1:]))
+
+
+def test_a_memo_that_overflows_gives_the_same_ids(encoder, ids_of, monkeypatch):
+    monkeypatch.setattr("vitrine.llm.tokenizing._MEMO_BYTES", 40_000)
+    for text in (prose(seed, 100) for seed in range(20)):
+        assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)
 
 
 def test_other_kinds_of_tokenizer_and_wide_ids_work_too(spark):
@@ -94,6 +103,15 @@ def test_odd_rows_come_back_whole_and_in_order(spark, encoder, ids_of, tmp_path,
     assert store.document(49).isEmpty()
 
 
+def test_a_task_starts_a_new_shard_once_one_is_full(spark, configure, encoder, ids_of, tmp_path):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 2})
+    texts = [prose(seed, 30) for seed in range(7)]
+    store = TokenStore(spark, str(tmp_path))
+    store.write(frame(spark, list(enumerate(texts))), encoder, shard_ids=1)
+    assert rows_of(store.manifest(), "first_doc_id") == [(0,), (2,), (4,), (6,)]
+    assert store.window(0, 10**6).tolist() == list(chain.from_iterable(map(ids_of, texts)))
+
+
 def test_an_empty_store_exists_once_written_and_is_never_overwritten(spark, encoder, tmp_path):
     store = TokenStore(spark, str(tmp_path))
     with pytest.raises(SourceError):

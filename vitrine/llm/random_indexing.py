@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.text import Words, scramble
+from vitrine.llm.text import Words, scramble, utf8_content
 from vitrine.llm.workers import Batches, map_batches, sliced_batches
 
 DIMENSIONS = 64
@@ -111,14 +111,11 @@ def _table_rows(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _shapes(spellings: pa.Array) -> np.ndarray:
-    if not len(spellings):
-        return np.empty(0, np.uint64)
     kind_of_byte = np.full(256, 1 << len(_CHARACTER_KINDS), np.uint8)
     for number, characters in enumerate(_CHARACTER_KINDS):
         kind_of_byte[list(characters.encode())] = 1 << number
-    _, offsets, content = spellings.buffers()
-    borders = np.frombuffer(offsets, np.int32, len(spellings) + 1)
-    kinds = kind_of_byte[np.frombuffer(content, np.uint8, borders[-1])]
+    content, borders = utf8_content(spellings)
+    kinds = kind_of_byte[content]
     traits = (
         np.bitwise_or.reduceat(kinds, borders[:-1]),
         kinds[borders[:-1]],

@@ -41,6 +41,14 @@ def utf8_texts(texts: pa.Array) -> np.ndarray:
     return texts.cast(pa.binary()).fill_null(b"").to_numpy(zero_copy_only=False)
 
 
+def utf8_content(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, and where each text begins and the last one ends."""
+    texts = texts.cast(pa.binary()).fill_null(b"")
+    _, offsets, content = texts.buffers()
+    borders = np.frombuffer(offsets, np.int32)[texts.offset :][: len(texts) + 1].astype(np.int64)
+    return np.frombuffer(content, np.uint8)[borders[0] : borders[-1]], borders - borders[0]
+
+
 def scramble(numbers: np.ndarray) -> np.ndarray:
     """Unsigned 64-bit numbers mapped one to one onto random-looking ones, as in SplitMix64."""
     mixed = numbers ^ (numbers >> 30)

@@ -6,7 +6,7 @@ import os
 import re
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain, filterfalse
+from itertools import filterfalse, islice
 from pathlib import Path
 
 import numpy as np
@@ -16,13 +16,9 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
 from vitrine.errors import SettingsError
-from vitrine.llm.text import utf8_texts
+from vitrine.llm.text import utf8_content, utf8_texts
 from vitrine.llm.workers import binary_rows
 
-# The characters with Unicode's White_Space property.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_SPACE_AND_WORD = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
-
 _MEMO_BYTES = 160 << 20
 _MEMO_BYTES_PER_ENTRY = 130
 _STRETCHES_PER_CALL = 8192
@@ -42,7 +38,7 @@ class Encoder:
 
     @classmethod
     def load(cls, spark: SparkSession, tokenizer_file: str, end_id: int) -> Encoder:
-        """Read a tokenizer file. Only the driver needs to see it."""
+        """Read a tokenizer file. The executors need not be able to see it."""
         try:
             definition = Path(tokenizer_file).read_text(encoding="utf-8")
         except OSError as error:
@@ -57,11 +53,8 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each closed by ``end_id``, and the number for each."""
-        decoded = [text.decode(errors="replace") for text in utf8_texts(texts)]
-        documents = _memo(self.definition.value, self.id_type).encode(decoded)
-        end = np.array(self.end_id, self.id_type).tobytes()
-        lengths = np.array([len(ids) // len(end) + 1 for ids in documents], np.int64)
-        return np.frombuffer(end.join([*documents, b""]), self.id_type), lengths
+        ids, lengths = _memo(self.definition.value, self.id_type).encode(texts)
+        return np.insert(ids, np.cumsum(lengths), self.end_id), lengths + 1
 
 
 class _WordMemo:
@@ -79,18 +72,27 @@ class _WordMemo:
         self._id_type = id_type
         self._known: dict[str, bytes] = {}
         self._bytes = 0
+        self._lasting = (0, 0)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if self._bytes > _MEMO_BYTES:
-            self._known, self._bytes = {}, 0
-        cut = [_SPACE_AND_WORD.findall(text) if self._by_word else [text] for text in texts]
-        new = list(set(filterfalse(self._known.__contains__, chain.from_iterable(cut))))
-        for first in range(0, len(new), _STRETCHES_PER_CALL):
-            self._learn(new[first : first + _STRETCHES_PER_CALL])
-        return [b"".join(map(self._known.__getitem__, stretches)) for stretches in cut]
-
-    def _learn(self, stretches: list[str]) -> None:
-        encodings = self._tokenizer.encode_batch_fast(stretches, add_special_tokens=False)
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        self._make_room()
+        content, borders = utf8_content(texts)
+        is_cut = _word_ends(content) if self._by_word else np.zeros(len(content) + 1, bool)
+        is_cut[borders] = True
+        cuts = np.flatnonzero(is_cut)
+        stretches = binary_rows(content, cuts).dictionary_encode()
+        distinct = utf8_texts(stretches.dictionary).tolist()
+        unknown = filterfalse(self._known.__contains__, distinct)
+        while new := list(islice(unknown, _STRETCHES_PER_CALL)):
+            self._learn(new)
+        encoded = pa.array(list(map(self._known.__getitem__, distinct)), pa.binary())
+        id_bytes, id_borders = utf8_content(encoded.take(stretches.indices))
+        ids = id_bytes.view(self._id_type)
+        return ids, np.diff(id_borders[np.searchsorted(cuts, borders)]) // ids.itemsize
+
+    def _learn(self, stretches: list[bytes]) -> None:
+        texts = [stretch.decode(errors="replace") for stretch in stretches]
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         lists = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
         ids = lists.values.to_numpy().astype(self._id_type)
         encoded = binary_rows(ids, lists.offsets.to_numpy()).to_numpy(zero_copy_only=False)
@@ -98,6 +100,29 @@ class _WordMemo:
         self._bytes += ids.nbytes + sum(map(len, stretches))
         self._bytes += _MEMO_BYTES_PER_ENTRY * len(stretches)
 
+    def _make_room(self) -> None:
+        """Forget the newer half when full. The frequent words were among the first to be met."""
+        if self._bytes <= _MEMO_BYTES // 2:
+            self._lasting = len(self._known), self._bytes
+        elif self._bytes > _MEMO_BYTES:
+            entries, self._bytes = self._lasting
+            self._known = dict(islice(self._known.items(), entries))
+
+
+def _word_ends(content: np.ndarray) -> np.ndarray:
+    """For each place in UTF-8 text, whether ASCII white space follows what surely is none.
+
+    That is a visible ASCII character, or a longer one whose first byte rules white space out.
+    """
+    padded = np.pad(content, (3, 1))
+    third_last, second_last, last, following = padded[:-3], padded[1:-2], padded[2:-1], padded[3:]
+    after_word = (
+        (last > 0x20) & (last < 0x7F)
+        | (second_last >= 0xC3) & (last >= 0x80)
+        | ((third_last == 0xE0) | (third_last >= 0xE4)) & (last >= 0x80)
+    )
+    return after_word & ((following == 0x20) | (following >= 0x09) & (following <= 0x0D))
+
 
 @lru_cache(maxsize=1)
 def _memo(definition: str, id_type: str) -> _WordMemo:
@@ -114,5 +139,5 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.rstrip or re.search(f"[{_SPACE}]", token.content) for token in added)
+        and not any(token.rstrip or re.search(r"\s", token.content) for token in added)
     )
