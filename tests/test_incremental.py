@@ -126,7 +126,10 @@ def rows_scanned(result, folder: str) -> int:
     return scanned(result._jdf.queryExecution().executedPlan().executedPlan())
 
 
-def test_a_delivery_of_one_day_reads_little_history_yet_corrects_a_very_old_row(spark, location):
+@pytest.mark.parametrize("bucket_bytes", [2**20, 2**30], ids=["bucketed", "plain"])
+def test_a_delivery_of_one_day_reads_little_history_yet_corrects_a_very_old_row(
+    spark, location, bucket_bytes
+):
     def delivery(numbers, hour):
         day = "timestamp_ntz '2022-01-01' + make_dt_interval(int(id DIV 1000))"
         time = f"{day} + INTERVAL {hour} HOURS"
@@ -136,7 +139,7 @@ def test_a_delivery_of_one_day_reads_little_history_yet_corrects_a_very_old_row(
         return {"vendas": sales, "preco_competidores": seen.toDF(*COLUMNS["preco_competidores"])}
 
     names = ["silver_vendas", "silver_preco_competidores"]
-    store = Store(spark, location, names)
+    store = Store(spark, location, names, bucket_bytes=bucket_bytes)
     store.apply(delivery(spark.range(400_000, numPartitions=1), hour=1))
     later = Tables.of(spark, delivery(spark.range(399_990, 401_000).union(spark.range(1)), hour=2))
     for name in names:

@@ -28,6 +28,9 @@ VERSION = "_version"
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
+# A page is the least that a filter can skip, and these are a tenth of the usual size.
+_WRITE_OPTIONS = {**MARK_COMMIT, "parquet.page.row.count.limit": "2000"}
+
 
 class _Folder(NamedTuple):
     version: int
@@ -110,7 +113,7 @@ class ChangeTable:
         if buckets:
             dealt = rows.repartition(buckets, *self._bucket_by)
             writer = dealt.write.bucketBy(buckets, self._bucket_by)
-            writer.sortBy(self._sort_by or self.key).options(**MARK_COMMIT).saveAsTable(
+            writer.sortBy(self._sort_by or self.key).options(**_WRITE_OPTIONS).saveAsTable(
                 self._catalog_name(folder), "parquet", "overwrite", path=self._path(folder)
             )
         else:
@@ -172,7 +175,7 @@ class ChangeTable:
 
     def _write(self, rows: DataFrame, folder: _Folder) -> None:
         # Overwriting only ever meets the uncommitted remains of a stopped attempt.
-        rows.write.options(**MARK_COMMIT).parquet(self._path(folder), mode="overwrite")
+        rows.write.options(**_WRITE_OPTIONS).parquet(self._path(folder), mode="overwrite")
 
     def _path(self, folder: _Folder) -> str:
         return f"{self.location}/{folder}"
