@@ -102,3 +102,15 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
     assert listed.keys() == QUERIES.keys()
     assert all(listed.values())
+
+
+def test_layers_margins_and_an_erasure_run_on_a_published_warehouse(
+    spark, published, example, capsys
+):
+    assert main(["transform", *published, "--models", "dimensional"], spark) == 0
+    assert main(["transform", *published, "--models", "platinum"], spark) == 1
+    capsys.readouterr()
+    assert main(["obsolete", *published], spark) == 0
+    assert len(capsys.readouterr().out.splitlines()) == 6
+    assert main(["margins", "--source", example, *published], spark) == 0
+    assert main(["erase", *published, "--retention-date", "2000-01-01"], spark) == 0
