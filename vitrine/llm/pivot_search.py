@@ -131,8 +131,11 @@ class PivotIndex:
         """Index all rows. The pivots come from ``sample_rows`` of them and affect only speed."""
         rows = _usable(vectors)
         size, dimensions, radius = _measure(rows)
-        sample = rows.orderBy(F.xxhash64("vec_id"), "vector").limit(sample_rows).toArrow()
-        points = _matrix(sample["vector"], dimensions) if size else np.zeros((1, dimensions))
+        lot = F.xxhash64("vec_id")
+        # Thinning comes first, or every partition would send a full sample to one task.
+        thinned = rows.where(lot % max(size // sample_rows, 1) == 0)
+        sample = thinned.orderBy(lot, "vector").limit(sample_rows).toArrow()["vector"]
+        points = _matrix(sample, dimensions) if len(sample) else np.zeros((1, dimensions))
         space = PivotSpace.choose(points, radius or 1.0, n_pivots)
 
         def distances(column: pa.Array) -> pa.Array:
