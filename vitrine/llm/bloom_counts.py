@@ -5,7 +5,8 @@ inserted. A key is looked up by probing one level after the other until a probe
 themselves are not kept. A level is never read too low, and too high in about 1% of lookups.
 
 The filter is cut into parts by the keys' leading bits. Each part is counted and built by one task,
-and sized for what it holds, so the error rate is the same for any amount of data.
+and sized for what it holds, so the error rate is the same for any amount of data. Within its part a
+key is known by its lowest 40 bits, and only those are shuffled.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ MAX_LEVEL = 63
 # The middle of the range of counts that each level stands for: 0, 1, 2.5, 5.5, 11.5 and so on.
 LEVEL_COUNTS = np.array([0, *((3 * 2**level - 1) / 2 for level in range(MAX_LEVEL))])
 
+_KEY_BYTES = 5
 _BITS_PER_ENTRY = 12
 _BITS_PER_PROBE = 5
 _LEVEL_SALTS = scramble(np.arange(MAX_LEVEL + 1, dtype=np.uint64))
@@ -83,8 +85,8 @@ class BloomCounts:
 
     def _probes(self, keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
         """The word that records whether each key has reached a level, and the bits in it."""
-        parts, hashes = _part_of(keys, len(self.sizes)), scramble(keys ^ _LEVEL_SALTS[level])
-        starts = np.cumsum(self.sizes) - self.sizes
+        hashes = scramble((keys << (64 - 8 * _KEY_BYTES)) ^ _LEVEL_SALTS[level])
+        parts, starts = _part_of(keys, len(self.sizes)), np.cumsum(self.sizes) - self.sizes
         masks = np.zeros(len(keys), np.uint64)
         for bit in range(_BITS_PER_PROBE):
             masks |= np.uint64(1) << (hashes >> 6 * bit & 63)
@@ -111,7 +113,8 @@ class StoredCounts:
                 yield rows_by_part(keys, n_parts, counts=counts.astype("<u4"))
 
         def build(tallies: pa.Table) -> pa.Table:
-            keys, places = np.unique(joined_values(tallies["keys"], "<u8"), return_inverse=True)
+            sent = _widened(joined_values(tallies["keys"], "u1"))
+            keys, places = np.unique(sent, return_inverse=True)
             counts = np.bincount(places, joined_values(tallies["counts"], "<u4"))
             words = BloomCounts.of(keys, counts).words
             return pa.table({"part": tallies["part"][:1], "words": [words.tobytes()]})
@@ -147,7 +150,7 @@ class StoredCounts:
                         words = np.frombuffer(row["words"] or bytes(8), "<u8")
                         held, part = row["part"], BloomCounts.of_part(words)
                     if row["keys"]:
-                        levels.append(part.levels(np.frombuffer(row["keys"], "<u8")).tobytes())
+                        levels.append(part.levels(_widened(row["keys"])).tobytes())
                 asked = batch.select(["sender", "part"]).filter(batch["keys"].is_valid())
                 yield asked.append_column("levels", pa.array(levels, pa.binary()))
 
@@ -164,11 +167,18 @@ def rows_by_part(keys: np.ndarray, n_parts: int, **values: np.ndarray) -> pa.Rec
     parts = _part_of(keys, n_parts)
     firsts = np.flatnonzero(np.diff(parts, prepend=-1))
     borders = np.append(firsts, len(keys))
-    columns = {"keys": keys.astype("<u8", copy=False), **values}
+    low_bytes = keys.astype("<u8", copy=False).view("u1").reshape(-1, 8)[:, :_KEY_BYTES]
+    columns = {"keys": low_bytes.copy().view(f"S{_KEY_BYTES}"), **values}
     cut = {name: binary_rows(column, borders) for name, column in columns.items()}
     return pa.record_batch({"part": parts[firsts], **cut})
 
 
+def _widened(sent: bytes | np.ndarray) -> np.ndarray:
+    """Keys as ``rows_by_part`` sends them, as numbers that their own part answers for."""
+    low_bytes = np.frombuffer(sent, "u1").reshape(-1, _KEY_BYTES)
+    return np.pad(low_bytes, [(0, 0), (0, 8 - _KEY_BYTES)]).view("<u8").reshape(-1)
+
+
 def _part_of(hashes: np.ndarray, parts: np.ndarray | int) -> np.ndarray:
     """Which of so many equal ranges each hash falls in."""
     return (hashes >> 32).view(np.int64) * parts >> 32
