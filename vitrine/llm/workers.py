@@ -22,7 +22,7 @@ from vitrine.sources.files import write_file
 Batches = Iterator[pa.RecordBatch]
 
 # Working arrays take some twenty times the text they describe, so text is taken in slices.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -34,7 +34,7 @@ def prepare_workers(spark: SparkSession) -> None:
     """Send this library to the executors, once, so that it need not be installed there.
 
     A session that has no size of its own for Arrow batches is given ``SLICE_BYTES``. Each task
-    holds several copies of a batch outside the heap, and Spark's default is sixteen times that.
+    holds several copies of a batch outside the heap, and Spark's default is 32 times that.
     """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
@@ -94,13 +94,14 @@ def sliced_batches(batches: Batches, column: str = "text") -> Batches:
 
 
 def text_slices(texts: pa.Array) -> list[slice]:
-    """Runs of whole texts that each hold at most ``SLICE_BYTES``, apart from their first text."""
+    """Runs of whole texts that each hold at most ``SLICE_BYTES``, apart from their last text."""
     return even_slices(pc.binary_length(texts).fill_null(0).to_numpy(), SLICE_BYTES)
 
 
 def even_slices(sizes: np.ndarray, limit: int) -> list[slice]:
-    """Non-empty runs of items whose sizes, apart from the first, add up to less than ``limit``."""
-    firsts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // limit, prepend=-1))
+    """Non-empty runs of items whose sizes, apart from the last, add up to less than ``limit``."""
+    starts = np.cumsum(sizes, dtype=np.int64) - sizes
+    firsts = np.flatnonzero(np.diff(starts // limit, prepend=-1))
     return [slice(*ends) for ends in pairwise([*firsts.tolist(), len(sizes)])]
 
 
