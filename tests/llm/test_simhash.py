@@ -1,13 +1,14 @@
 """Fingerprints and their groups, against comparing all pairs."""
 
 import random
+import re
 from itertools import combinations
 
 import pytest
 import xxhash
 
 from tests.llm.support import ODD_DOCUMENTS, ascii_lower, frame, prose, with_clashes, words_of
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of
 from vitrine.llm import queries
 from vitrine.llm.hamming_index import link_fingerprints
 from vitrine.llm.simhash import drop_near_duplicates, near_duplicate_groups
@@ -80,6 +81,12 @@ def test_odd_rows_are_grouped_and_exactly_one_of_each_group_stays(spark, many_pa
     assert rows_of(kept, "doc_id") == [(n,) for n in (-2, *range(1, 7), 50, 50, 60, 2**62, None)]
 
 
+def test_dropping_shuffles_the_texts_and_the_kept_keys_once_each(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    plan = physical_plan(drop_near_duplicates(frame(spark, [(1, "a"), (2, "b")]).repartition(2)))
+    assert len(re.findall(r"hashpartitioning\((?:cast\()?document", plan)) == 2
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(frame(spark, [])).isEmpty()
     assert drop_near_duplicates(frame(spark, [])).isEmpty()

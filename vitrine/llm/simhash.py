@@ -75,7 +75,7 @@ def drop_near_duplicates(
     """
     components = _components(_fingerprints(docs, shingle_words), max_distance)
     kept = _firsts(components, "component").select("first.document")
-    rest_of_row = F.xxhash64(F.to_json(F.col("row").withField("text", F.isnull("row.text"))))
+    rest_of_row = F.xxhash64(F.to_json(F.col("row").dropFields("text")))
     copy = F.row_number().over(Window.partitionBy("document").orderBy(rest_of_row))
     rows = docs.select(F.struct("*").alias("row"), document_key().alias("document"))
     once_each = rows.withColumn("copy", copy).where("copy = 1")

@@ -32,8 +32,12 @@ def words(text: Column) -> Column:
 
 
 def document_key() -> Column:
-    """A join key that is never null, and tells apart different texts under one ``doc_id``."""
-    return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash"))
+    """A join key that is never null, and tells apart different texts under one ``doc_id``.
+
+    Its fields may be null, as they may once stored. Otherwise a join with a stored key would cast
+    it, and shuffle again rows that already lie by it.
+    """
+    return F.struct("doc_id", F.when(F.isnotnull("text"), F.xxhash64("text")).alias("text_hash"))
 
 
 def utf8_texts(texts: pa.Array) -> np.ndarray:
