@@ -1,10 +1,11 @@
 """Which documents first held each line, kept as levelled runs of sorted line hashes.
 
 A line has a few seats, and the first documents to show it take them in turn. It is common once its
-last seat is taken, and then belongs to the document in the first. A run lists taken seats and is
-never changed. Each batch is merge-anti-joined with the runs to find the seats still free, and adds
-those it takes as a run of level 0. Whenever enough runs of one level have gathered, they are merged
-into one of the next, so a batch meets only logarithmically many.
+last seat is taken, and then belongs to the document in the first. A run lists taken seats, each
+with the leading document of the batch that took it, and is never changed. Each batch is
+merge-anti-joined with the runs to find the seats still free, and adds those it takes as a run of
+level 0. Whenever enough runs of one level have gathered, they are merged into one of the next, so a
+batch meets only logarithmically many.
 
 Runs are bucketed by hash, so adding a batch shuffles that batch alone. A run counts once Spark has
 committed its folder, and so a job that was stopped can go on. There must be one writer at a time.
@@ -123,30 +124,21 @@ class LineLedger:
         return keepers.join(full, "line_hash", "left_semi")
 
     def _claims(self, lines: DataFrame) -> DataFrame:
-        """Every ``seat`` of every line, with the ``queue`` of the documents next in turn.
-
-        Spark cuts each queue to length before the shuffle, so a line in every document is no load.
-        """
-        turn = F.row_number().over(Window.partitionBy("line_hash").orderBy(F.desc("doc_id")))
+        """Every ``seat`` of every line, with the number of its ``holders`` and the largest."""
         return (
             lines.select("line_hash", F.col("doc_id").cast("bigint"))
             .distinct()
-            .withColumn("turn", turn)
-            .where(F.col("turn") <= self._seats)
-            .repartition(self._buckets, "line_hash")
             .groupBy("line_hash")
-            .agg(F.sort_array(F.collect_list(F.struct("turn", "doc_id"))).alias("queue"))
+            .agg(F.count("*").alias("holders"), F.max("doc_id").alias("doc_id"))
+            .repartition(self._buckets, "line_hash")
             .withColumn("seat", F.explode(F.sequence(F.lit(1), F.lit(self._seats))))
         )
 
     def _seated(self, free: DataFrame) -> DataFrame:
-        """Give each line's free seats to the head of its queue."""
+        """The first free seats of each line, one for each holder."""
         turn = F.row_number().over(Window.partitionBy("line_hash").orderBy("seat"))
-        return (
-            free.withColumn("taker", F.try_element_at("queue", turn))
-            .where("taker IS NOT NULL")
-            .select("line_hash", "seat", "taker.doc_id")
-        )
+        taken = free.withColumn("turn", turn).where("turn <= holders")
+        return taken.select("line_hash", "seat", "doc_id")
 
     def _compact(self) -> None:
         while len(newest := self.runs()[-self._fan_in :]) == self._fan_in:
