@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.deliveries import WORKED_EXAMPLE, hostile_delivery
-from tests.support import sample_folder, write_sources
+from tests.support import physical_plan, sample_folder, write_sources
 from vitrine.scratch import unique_name
 from vitrine.session import build_session
 from vitrine.sources.warehouse import Warehouse
@@ -51,6 +51,23 @@ def many_partitions(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """A function that starts recording the plans which a module passes to a checkpoint function."""
+
+    def record(module, function: str) -> list[str]:
+        plans, store = [], getattr(module, function)
+
+        def recording(rows):
+            plans.append(physical_plan(rows))
+            return store(rows)
+
+        monkeypatch.setattr(module, function, recording)
+        return plans
+
+    return record
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     """The smallest sample delivery."""
