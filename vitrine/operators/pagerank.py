@@ -7,35 +7,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.operators.baskets import Baskets
-from vitrine.operators.frames import spread
-from vitrine.operators.joins import fits_broadcast, sized_lookup
+from vitrine.operators.joins import sized_lookup
 from vitrine.scratch import cached, checkpoint
 
+# A task sends on one sum per node that its edges reach, so a few large tasks send the least.
+_FEWEST_EDGES_PER_TASK = 50_000
+_MOST_EDGES_PER_TASK = 10_000_000
+
 
 def basket_pagerank(baskets: Baskets, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """Each ``item`` with a neighbour, its number of ``neighbours`` and its ``score``.
 
-    Scores start equal and add up to 1 after every step.
+    Scores start equal and add up to 1 after every step. Edges stay in place, partitioned by their
+    origin, and a step shuffles only scores and their sums. No scores are collected or broadcast.
     """
     pairs = checkpoint(baskets.small_pairs().drop("points"))
     # The loop runs on numbers, which join and aggregate much faster than text.
     number = F.monotonically_increasing_id()
     items = checkpoint(baskets.neighbour_counts(pairs).withColumn("node", number))
     count = max(items.count(), 1)
-    nodes = count + baskets.large_count
 
     hops = _hops(baskets, pairs, items.select("item", "node"), count)
-    if fits_broadcast(nodes):
-        # With the scores broadcast, edges that lie with their target need no shuffle in any step.
-        hops = [spread(edges, "node", edges.count()) for edges in hops]
+    tasks = max(map(_tasks, hops))
     with ExitStack() as held:
-        hops = [held.enter_context(cached(edges)) for edges in hops]
-        scores = _pass_on(items.selectExpr("node", "0D AS amount", "1 AS weight"), hops, nodes)
+        hops = [held.enter_context(cached(edges.repartition(tasks, "origin"))) for edges in hops]
+        for edges in hops:
+            # Spark relies on the partitioning of a cache only once it is filled.
+            edges.count()
+        scores = _pass_on(items.selectExpr("node", "0D AS amount", "1 AS weight"), hops, tasks)
         scores = scores.select("node", "weight", F.lit(1 / count).alias("score"))
         new_score = (F.col("amount") * damping + (1 - damping) / count).alias("score")
         for _ in range(steps):
             offers = scores.selectExpr("node", "score / weight AS amount", "1 AS weight")
-            scores = checkpoint(_pass_on(offers, hops, nodes).select("node", "weight", new_score))
+            scores = checkpoint(_pass_on(offers, hops, tasks).select("node", "weight", new_score))
     return items.join(scores, "node").select("item", "neighbours", "score")
 
 
@@ -64,12 +68,18 @@ def _hops(baskets: Baskets, pairs: DataFrame, numbers: DataFrame, count: int) ->
     return [direct.union(to_basket).union(to_itself), staying.union(to_member)]
 
 
-def _pass_on(offers: DataFrame, hops: Sequence[DataFrame], nodes: int) -> DataFrame:
+def _tasks(edges: DataFrame) -> int:
+    """One task per core, unless that gives each too few or too many edges."""
+    size, cores = edges.count(), edges.sparkSession.sparkContext.defaultParallelism
+    return max(min(cores, size // _FEWEST_EDGES_PER_TASK), size // _MOST_EDGES_PER_TASK + 1)
+
+
+def _pass_on(offers: DataFrame, hops: Sequence[DataFrame], tasks: int) -> DataFrame:
     """Per ``node``, the ``amount`` and the ``weight`` that reach it from its neighbours."""
     for edges in hops:
-        sent = offers.withColumnRenamed("node", "origin")
+        sent = offers.withColumnRenamed("node", "origin").repartition(tasks, "origin")
         offers = (
-            sized_lookup(edges, sent, nodes, "origin", "inner")
+            edges.join(sent.hint("shuffle_hash"), "origin")
             .groupBy("node")
             .agg(F.expr("sum(factor * amount) AS amount"), F.expr("sum(factor * weight) AS weight"))
         )
