@@ -79,6 +79,23 @@ def physical_plan(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffles(frame: DataFrame) -> list[tuple[int, int]]:
+    """Run ``frame``, and return the number of columns and of rows in each of its shuffles."""
+
+    def below(node) -> list[tuple[int, int]]:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        children = node.children()
+        found = [each for n in range(children.size()) for each in below(children.apply(n))]
+        if node.nodeName() == "Exchange":
+            rows = node.metrics().apply("shuffleRecordsWritten").value()
+            found.append((node.output().size(), rows))
+        return found
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Equal rows in any order. Only floats may differ, and only by rounding."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"

@@ -11,15 +11,36 @@ from vitrine.functions import dates, labels, money
 from vitrine.operators.ranking import with_rank
 from vitrine.parameters import DEFAULTS, Parameters
 
+# An hour with more sales than this is split by customer, which bounds each set of customers.
+_SALES_PER_SET = 100_000
+
 
 def hourly_sales(sales_fact: DataFrame) -> DataFrame:
-    """Revenue, units, sales, distinct customers and mean ticket per date and hour with a sale."""
-    # Sale ids are unique in the fact, so a plain count avoids a second distinct aggregate.
-    hours = sales_fact.groupBy("data_venda", "hora_venda").agg(
-        money.total_revenue().alias("receita_total"),
-        F.sum("quantidade").alias("quantidade_total"),
-        F.count("*").alias("total_vendas"),
-        F.count_distinct("id_cliente").alias("total_clientes_unicos"),
+    """Revenue, units, sales, distinct customers and mean ticket per date and hour with a sale.
+
+    A distinct count would shuffle a row of totals for nearly every sale. Here each task sends an
+    hour's totals once, with the set of its customers.
+    """
+    hour = ["data_venda", "hora_venda"]
+    sizes = sales_fact.groupBy(hour).agg(F.ceil(F.count("*") / _SALES_PER_SET).alias("parts"))
+    part = F.pmod(F.xxhash64("id_cliente"), "parts")
+    # Sale ids are unique in the fact, so a plain count serves for them.
+    hours = (
+        sales_fact.join(F.broadcast(sizes.where("parts > 1")), hour, "left")
+        .groupBy(*hour, part)
+        .agg(
+            money.total_revenue().alias("receita_total"),
+            F.sum("quantidade").alias("units"),
+            F.count("*").alias("sales"),
+            F.size(F.collect_set("id_cliente")).alias("customers"),
+        )
+        .groupBy(hour)
+        .agg(
+            money.total_revenue().alias("receita_total"),
+            F.sum("units").alias("quantidade_total"),
+            F.sum("sales").alias("total_vendas"),
+            F.sum("customers").alias("total_clientes_unicos"),
+        )
     )
     return hours.select(
         "data_venda",
