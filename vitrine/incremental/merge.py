@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from vitrine.models import silver
 from vitrine.models.catalog import SILVER, Tables
 from vitrine.operators.dedup import Precedence
+from vitrine.operators.joins import KeySet
 from vitrine.operators.pruning import in_same_ranges, on_same_days
 from vitrine.scratch import measured_checkpoint
 from vitrine.sources.change_table import SIGN, VERSION, ChangeTable
@@ -36,11 +37,19 @@ class MergedTable:
     sort_by: tuple[str, ...] = ()
 
     def changes(self, stored: DataFrame, delivered: DataFrame) -> DataFrame:
-        """The ``winning_changes`` of a cleaned delivery, from as little history as possible."""
-        if self.reach:
-            delivered = measured_checkpoint(delivered)
-            stored = stored.where(self.reach(delivered))
-        return winning_changes(stored, delivered, self.precedence)
+        """The ``winning_changes`` of a cleaned delivery, from as little history as possible.
+
+        Most delivered facts are new. So their keys are matched first, and whole rows are shuffled
+        only where both sides have one.
+        """
+        if not self.reach:
+            return winning_changes(stored, delivered, self.precedence)
+        key = list(self.precedence.key)
+        delivered = measured_checkpoint(delivered, compression="zstd")
+        stored = stored.where(self.reach(delivered))
+        shared = KeySet.of(stored.select(key).join(delivered.select(key), key, "left_semi"))
+        winners = winning_changes(shared.inside(stored), shared.inside(delivered), self.precedence)
+        return winners.unionByName(shared.outside(delivered).withColumn(SIGN, F.lit(1)))
 
 
 def _silver(name: str, precedence: Precedence, *sources: str, **layout: object) -> MergedTable:
