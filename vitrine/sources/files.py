@@ -39,6 +39,9 @@ DELTA_SUFFIX = "_delta"
 COMMIT_MARKER = "_SUCCESS"
 MARK_COMMIT = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# Spark's default leaves hash keys at full size, and stores rising ids and times without deltas.
+COMPACT_PARQUET = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 # Spark assumes exabytes for rows that do not come from files.
 _UNKNOWN_SIZE = 2**56
 

@@ -45,10 +45,12 @@ class TableVersions:
             _own_folders.add(folder)
         if partition_by:
             # Rebalancing gathers each day into few files, yet splits a day that is too large.
-            rows.hint("rebalance", partition_by).write.parquet(folder, partitionBy=partition_by)
+            days = rows.hint("rebalance", partition_by)
+            days.write.options(**files.COMPACT_PARQUET).parquet(folder, partitionBy=partition_by)
         if not partition_by or not files.has_marker(self._spark, folder, f"{partition_by}=*"):
             # Without a day there would be no file that a later session could take the columns from.
-            (rows.limit(0) if partition_by else rows).write.parquet(folder, mode="append")
+            flat = rows.limit(0) if partition_by else rows
+            flat.write.options(**files.COMPACT_PARQUET).parquet(folder, mode="append")
         files.mark_folder(self._spark, folder, _PUBLISHED + (origin or ""))
         return folder
 
