@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vitrine.functions import dates, labels, money
 from vitrine.functions.text import NOT_INFORMED
 from vitrine.models.marts import product_totals
-from vitrine.operators.frames import union_all
+from vitrine.operators.frames import spread, union_all
 from vitrine.operators.joins import measured_lookup, sized_lookup
 from vitrine.operators.ranking import with_rank, with_running_totals
 from vitrine.scratch import checkpoint
@@ -39,16 +39,22 @@ def cube(sales: DataFrame, catalogue: DataFrame) -> DataFrame:
 
     A distinct count inside a cube shuffles eight copies of every row. Here each customer's first
     cell in every group is marked instead. Marks add up, so only the totals per cell are cubed.
+
+    Few sales share both customer and cell, so they are spread before they are grouped: grouping
+    first would hold nearly all of a task's rows in memory. A busy account is spread over its cells.
     """
     measures = ("receita_total", "quantidade_total", "total_vendas")
     marks = _first_cell_marks()
     customers = F.get(F.array(*map(F.sum, sorted(marks))), F.grouping_id().cast("int"))
-    return (
-        with_category(sales, catalogue)
-        .withColumn("sale_month", dates.month_start("data_venda"))
+    dated = sales.withColumn("sale_month", dates.month_start("data_venda"))
+    cells = (
+        spread(with_category(dated, catalogue), ["id_cliente", *_CUBE_AXES])
         .groupBy("id_cliente", *_CUBE_AXES)
         .agg(money.total_revenue(), F.sum("quantidade"), F.count("*"))
         .toDF("id_cliente", *_CUBE_AXES, *measures)
+    )
+    return (
+        spread(cells, "id_cliente")
         .withColumns(marks)
         .groupBy(*_CUBE_AXES)
         .agg(*(F.sum(name).alias(name) for name in (*measures, *marks)))

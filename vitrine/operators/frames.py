@@ -16,8 +16,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
-def spread(rows: DataFrame, column: str, size: int | None = None) -> DataFrame:
-    """Partition rows by a column, in a way that adaptive execution leaves alone.
+def spread(rows: DataFrame, columns: str | Sequence[str], size: int | None = None) -> DataFrame:
+    """Partition rows by some columns, in a way that adaptive execution leaves alone.
 
     It sizes tasks by their input, so it would give a small input to one task even ahead of a step
     that multiplies the rows. All shuffle partitions are used, unless ``size`` rows need fewer.
@@ -25,7 +25,7 @@ def spread(rows: DataFrame, column: str, size: int | None = None) -> DataFrame:
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if size is not None:
         partitions = min(partitions, size // _ROWS_WORTH_A_TASK + 1)
-    return rows.repartition(partitions, column)
+    return rows.repartition(partitions, *([columns] if isinstance(columns, str) else columns))
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
