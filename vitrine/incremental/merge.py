@@ -56,12 +56,19 @@ def _silver(name: str, precedence: Precedence, *sources: str, **layout: object)
     return MergedTable(sources, SILVER[name].build, precedence, **layout)
 
 
+def _sales(delivery: Tables) -> DataFrame:
+    """Silver sales, partitioned by their id as it is stored, so bucketing needs no new shuffle."""
+    records = silver.sale_records(delivery["bronze_vendas"])
+    as_text = F.col("id_venda").cast("string")
+    return silver.latest_sales(records.withColumn("id_venda", as_text), delivery.parameters)
+
+
 MERGED = {
     # A correction may change a sale's date, so only ids can narrow the search. They rise with time.
-    "silver_vendas": _silver(
-        "silver_vendas",
+    "silver_vendas": MergedTable(
+        ("vendas",),
+        _sales,
         silver.LATEST_SALE,
-        "vendas",
         reach=partial(in_same_ranges, column="id_venda"),
         sort_by=("data_da_venda", "id_venda"),
     ),

@@ -105,8 +105,13 @@ def sale_records(bronze: DataFrame) -> DataFrame:
 
 def sales(bronze: DataFrame, parameters: Parameters = DEFAULTS) -> DataFrame:
     """The latest valid version of each sale, with its revenue, price band and calendar parts."""
+    return latest_sales(sale_records(bronze), parameters)
+
+
+def latest_sales(records: DataFrame, parameters: Parameters = DEFAULTS) -> DataFrame:
+    """The ``sales`` that follow from some ``sale_records``."""
     price, day = F.col("preco_unitario"), F.col("data_venda").cast("date")
-    return keep_latest(sale_records(bronze), LATEST_SALE).withColumns(
+    return keep_latest(records, LATEST_SALE).withColumns(
         {
             "id_venda": F.col("id_venda").cast("string"),
             "receita_total": money.line_revenue(F.col("quantidade"), price),

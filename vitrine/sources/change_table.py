@@ -20,7 +20,14 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from vitrine.errors import SourceError
 from vitrine.operators.frames import union_all
-from vitrine.sources.files import MARK_COMMIT, absolute_location, committed_folders, scan_bytes
+from vitrine.operators.joins import fits_broadcast
+from vitrine.sources.files import (
+    COMPACT_PARQUET,
+    MARK_COMMIT,
+    absolute_location,
+    committed_folders,
+    scan_bytes,
+)
 from vitrine.sources.warehouse import sql_string
 
 SIGN = "_sign"
@@ -29,7 +36,7 @@ VERSION = "_version"
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
 # A page is the least that a filter can skip, and these are a tenth of the usual size.
-_WRITE_OPTIONS = {**MARK_COMMIT, "parquet.page.row.count.limit": "2000"}
+_WRITE_OPTIONS = {**MARK_COMMIT, **COMPACT_PARQUET, "parquet.page.row.count.limit": "2000"}
 
 
 class _Folder(NamedTuple):
