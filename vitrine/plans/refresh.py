@@ -11,12 +11,15 @@ from vitrine.operators.frames import union_all
 from vitrine.parameters import DEFAULTS, Parameters
 from vitrine.plans.load import load_raw
 from vitrine.plans.transform import transform
-from vitrine.sources.files import SOURCES
+from vitrine.sources.files import SOURCES, Delivery
 from vitrine.sources.warehouse import RAW, Warehouse
 
 
 def refresh(
-    folder: str, warehouse: Warehouse, parameters: Parameters = DEFAULTS, quarantine: bool = False
+    folder: Delivery,
+    warehouse: Warehouse,
+    parameters: Parameters = DEFAULTS,
+    quarantine: bool = False,
 ) -> Tables:
     """Load the raw tables, then rebuild every model. A failed load leaves all models as they were.
 
