@@ -108,12 +108,13 @@ def product_totals(sales_fact: DataFrame) -> DataFrame:
 
 def market_totals(price_fact: DataFrame) -> DataFrame:
     """Per observed product: sum, number and range of its daily prices, and its competitors."""
+    # A distinct count would shuffle all these totals once per competitor.
     return price_fact.groupBy("id_produto").agg(
         F.sum("preco_concorrente").alias("price_sum"),
         F.count("*").alias("observations"),
         F.min("preco_concorrente").alias("lowest_price"),
         F.max("preco_concorrente").alias("highest_price"),
-        F.count_distinct("concorrente_key").alias("competitors"),
+        F.size(F.collect_set("concorrente_key")).cast("bigint").alias("competitors"),
     )
 
 

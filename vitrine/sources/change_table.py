@@ -88,6 +88,9 @@ class ChangeTable:
             return rows
         changes = self._read_changes(later)
         removed = changes.where(F.col(SIGN) < 0).select(*self.key, VERSION).alias("removed")
+        # Spark would size these few keys by all the changes, and shuffle the table to meet them.
+        if fits_broadcast(removed.count()):
+            removed = F.broadcast(removed)
         added = changes.where(F.col(SIGN) > 0).alias("added")
         if len(later) > 1:
             same_key = [F.col(f"added.{name}") == F.col(f"removed.{name}") for name in self.key]
